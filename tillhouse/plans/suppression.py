@@ -1,0 +1,19 @@
+"""Keeping the rows of erased customers out of the warehouse, although the feeds may still hold them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.silver import read_payloads
+from tillhouse.schemas import ERASED_CUSTOMERS
+from tillhouse.storage.warehouse import Warehouse
+
+
+def without_erased(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The rows whose `customer_id`, or failing that whose `raw_payload`, does not name an erased customer."""
+    if not warehouse.exists(ERASED_CUSTOMERS):
+        return rows
+    identified = rows if "customer_id" in rows.columns else read_payloads(rows).select(*rows.columns, "customer_id")
+    erased = warehouse.read(ERASED_CUSTOMERS).selectExpr("customer_id AS _customer")
+    remaining = join_lookup(identified.withColumn("_customer", F.trim("customer_id")), erased, ["_customer"], "left_anti")
+    return remaining.select(rows.columns)

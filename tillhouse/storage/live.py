@@ -1,0 +1,98 @@
+"""Keyed tables that a stream keeps current at the cost of its changes, not of the table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillhouse.storage.warehouse import Warehouse
+
+
+class LiveTable:
+    """A view `<name>` that lays the append-only `<name>_changes` over `<name>_base`.
+
+    A change is a whole row with a flag `_removed`. Per key the latest load wins, and within a load a new row wins
+    over a removal. After `fold_after` loads the changes are folded into the base, which keeps reads cheap.
+    `bucket_by` names a key that is never null; lookups by it do not shuffle the base.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, keys: Sequence[str], bucket_by: str | None = None, fold_after: int = 30
+    ):
+        self.warehouse = warehouse
+        self.name = name
+        self.keys = list(keys)
+        self.bucket_by = bucket_by
+        self.fold_after = fold_after
+        self.base_table = f"{name}_base"
+        self.changes_table = f"{name}_changes"
+
+    def create(self, schema: StructType | str, first_rows: DataFrame | None = None, as_of_load: int = 0) -> None:
+        """Create whatever part of the table is missing.
+
+        `first_rows` are computed only for a new table. Loads up to `as_of_load` count as contained in them.
+        """
+        warehouse = self.warehouse
+        if warehouse.exists(self.name):
+            return
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        warehouse.create(self.changes_table, StructType(list(schema)).add("_removed", "boolean").add("_load", "long"))
+        if first_rows is not None and not warehouse.exists(self.base_table):
+            if as_of_load:
+                warehouse.append(self.changes_table, warehouse.read(self.changes_table).limit(0), as_of_load)
+            warehouse.replace(self.base_table, first_rows, bucket_by=self.bucket_by)
+        warehouse.create(self.base_table, schema)
+
+        columns, keys = ", ".join(schema.names), ", ".join(self.keys)
+        base, changes = warehouse.qualified(self.base_table), warehouse.qualified(self.changes_table)
+        same_key = " AND ".join(f"b.{key} {'=' if key == self.bucket_by else '<=>'} c.{key}" for key in self.keys)
+        warehouse.spark.sql(f"""
+            CREATE VIEW {warehouse.qualified(self.name)} AS
+            SELECT {columns} FROM {base} b LEFT ANTI JOIN {changes} c ON {same_key}
+            UNION ALL
+            SELECT {columns} FROM (
+                SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY _load DESC, _removed) AS _age FROM {changes}
+            ) WHERE _age = 1 AND NOT _removed
+        """)
+
+    def read(self) -> DataFrame:
+        return self.warehouse.read(self.name)
+
+    def last_load(self) -> int:
+        return self.warehouse.last_load(self.changes_table)
+
+    def progress_folder(self) -> str:
+        return self.warehouse.progress_folder(self.changes_table)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `wanted` in all its columns, which are non-null keys."""
+        base = self.warehouse.read(self.base_table).join(wanted, wanted.columns, "left_semi")
+        changes = self.warehouse.read(self.changes_table).join(wanted, wanted.columns, "left_semi")
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_load"), "_removed")
+        return (
+            changes.unionByName(base.selectExpr("*", "false AS _removed", "0L AS _load"))
+            .withColumn("_age", F.row_number().over(newest_first))
+            .where("_age = 1 AND NOT _removed")
+            .select(base.columns)
+        )
+
+    def apply(self, load_id: int, changes: DataFrame) -> None:
+        """Commit one load of changes. Repeating a load does nothing."""
+        warehouse = self.warehouse
+        loads = warehouse.load_folders(warehouse.current_folder(self.changes_table))
+        if load_id <= max(loads, default=0):
+            return
+        if len(loads) >= self.fold_after:
+            self.fold()
+        columns = warehouse.read(self.changes_table).columns
+        warehouse.append(self.changes_table, changes.selectExpr("*", f"{load_id}L AS _load").select(columns), load_id)
+
+    def changes(self, load_id: int) -> DataFrame:
+        """The changes that a load committed. They stay available at least until the next load."""
+        return self.warehouse.read_load(self.changes_table, load_id).drop("_load")
+
+    def fold(self) -> None:
+        """Rewrite the base with all changes applied. Stopping halfway is harmless, as they then apply twice."""
+        self.warehouse.replace(self.base_table, self.read(), bucket_by=self.bucket_by)
+        self.warehouse.replace(self.changes_table, self.warehouse.read(self.changes_table).limit(0))
