@@ -13,9 +13,7 @@ from tillhouse.storage.scratch import materialize
 
 def basket_items(sales: DataFrame) -> DataFrame:
     known = sales.where("customer_id <> '' AND product <> '' AND sold_at IS NOT NULL")
-    return known.select("customer_id", "sold_at", "product").distinct().selectExpr(
-        "concat(unix_micros(sold_at), ' ', customer_id) AS basket", "product"
-    )
+    return known.selectExpr("concat(unix_micros(sold_at), ' ', customer_id) AS basket", "product").distinct()
 
 
 def bought_together(sales: DataFrame, large_basket: int = 100) -> DataFrame:
@@ -130,8 +128,10 @@ def _count_with_large_baskets(small_items: DataFrame, large_items: DataFrame, bl
     taking_part = largest.join(large_items).where("basket <> largest.basket").select("basket", "product")
     met = _count_pairs(_pairs_in_small_baskets(small_items).union(_pairs_in_blocks(taking_part, block_size)))
 
-    missed = _for_both_products(materialize(met), largest, "largest").selectExpr(
-        "*", "least(largest_a, largest_b).basket AS basket", "if(largest_a <=> least(largest_a, largest_b), product_b, product_a) AS product"
+    missed = (
+        _for_both_products(materialize(met), largest, "largest")
+        .withColumn("sat_out", F.least("largest_a", "largest_b"))
+        .selectExpr("*", "sat_out.basket", "if(largest_a <=> sat_out, product_b, product_a) AS product")
     )
     contents = large_items.selectExpr("basket", "product", "1 AS shared")
     return join_lookup(missed, contents, ["basket", "product"], "left").selectExpr(

@@ -11,6 +11,8 @@ from tillhouse.operators.ordering import number_rows, top_per_key
 # Distinct-count sketches of 2**14 entries have a standard error below 1%.
 _SKETCH_BITS = 14
 _ACTIVE_PERIODS = (1, 7, 28)
+# Where groups are few, the tasks' sketches are merged in lanes first, so that no task has to merge them all.
+_LANE = "spark_partition_id() div 256 AS lane"
 
 
 def active_customers(sales: DataFrame) -> DataFrame:
@@ -49,13 +51,17 @@ def heavy_keys(silver: DataFrame, min_share: float = 0.0025) -> DataFrame:
     The frequent-items sketch is sized to err by less than a tenth of that share.
     """
     reported = math.ceil(1 / min_share) + 1
+    tracked = 40 * reported
     return (
         silver.unpivot([], ["sale_id", "customer_id", "product"], "field", "value")
+        .selectExpr("*", _LANE)
+        .groupBy("field", "lane")
+        .agg(F.expr("count(*) AS all_rows"), F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"))
         .groupBy("field")
-        .agg(F.count("*").alias("all_rows"), F.expr(f"approx_top_k(value, {reported}, {40 * reported}) AS heaviest"))
-        .selectExpr("field", "all_rows", "inline(heaviest) AS (key_value, estimated_rows)")
+        .agg(F.expr("sum(all_rows) AS all_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {reported})) AS (key_value, estimated_rows)")
         .where(f"key_value IS NOT NULL AND estimated_rows >= {min_share} * all_rows")
-        .drop("all_rows")
+        .select("field", "key_value", "estimated_rows")
     )
 
 
@@ -63,8 +69,11 @@ def channel_overlap(sales: DataFrame) -> DataFrame:
     """For every two channels, the estimated customers of either and of both."""
     sketches = (
         sales.where("customer_id <> '' AND channel <> ''")
-        .groupBy("channel")
+        .selectExpr("channel", "customer_id", _LANE)
+        .groupBy("channel", "lane")
         .agg(F.theta_sketch_agg("customer_id", _SKETCH_BITS).alias("buyers"))
+        .groupBy("channel")
+        .agg(F.theta_union_agg("buyers", _SKETCH_BITS).alias("buyers"))
     )
     channels = number_rows(sketches, ["channel"], "place")
     earlier = channels.selectExpr("place", "channel AS channel_a", "buyers AS buyers_a")
@@ -83,5 +92,5 @@ def stratified_sample(sales: DataFrame, seed: int, per_group: int = 20) -> DataF
     grouped = sales.withColumn("_group", F.struct("channel", "category"))
     lot = F.xxhash64(F.xxhash64("sale_id"), F.lit(seed))
     drawn = top_per_key(grouped, ["channel", "category"], [lot, "sale_id"], per_group, "draw_no")
-    sizes = sales.groupBy("channel", "category").count().selectExpr("struct(channel, category) _group", "count group_size")
-    return drawn.join(sizes, "_group").drop("_group")
+    sizes = sales.groupBy("channel", "category").agg(F.count("*").alias("group_size"))
+    return drawn.join(sizes.selectExpr("struct(channel, category) AS _group", "group_size"), "_group").drop("_group")

@@ -58,7 +58,10 @@ def median_prices(sales: DataFrame, min_sales: int) -> DataFrame:
 def judge_prices(sales: DataFrame, factor: float = 4, min_sales: int = 5) -> DataFrame:
     """Add `median_price`, and a `direction` of `high` or `low` where a price is off it by more than `factor`."""
     direction = f"""
-        CASE WHEN unit_price > median_price * {factor} THEN 'high' WHEN unit_price * {factor} < median_price THEN 'low' END
+        CASE
+            WHEN unit_price > median_price * {factor} THEN 'high'
+            WHEN unit_price * {factor} < median_price THEN 'low'
+        END
     """
     judged = join_lookup(sales, median_prices(sales, min_sales), ["product"], "left")
     return judged.withColumn("direction", F.expr(direction))

@@ -78,7 +78,8 @@ def restated_days(booked: DataFrame, streamed: DataFrame, commit_times: Sequence
         .selectExpr("sold_at", "line_total", "stack(2, since, 1, displaced_in, -1) AS (version_no, sign)")
         .where("version_no IS NOT NULL")
         .groupBy("version_no", utc_date("sold_at").alias("sale_date"))
-        .agg(F.sum("sign").alias("orders"), money.cents(money.total_or_zero(F.expr("sign * line_total"))).alias("cents"))
+        .agg(F.sum("sign").alias("orders"), F.sum(money.cents("line_total") * F.col("sign")).alias("cents"))
+        .fillna(0, ["cents"])
     )
     so_far = "OVER (PARTITION BY sale_date ORDER BY version_no)"
     return (

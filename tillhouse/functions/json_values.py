@@ -1,26 +1,24 @@
 """Strict reading of JSON payloads with Spark's own parser."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.evaluation import computed_once
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def parse_object(payload: Column | str, schema: str) -> Column:
-    """The payload as the struct or map `schema`, or null unless it is exactly one well-formed JSON object.
+def with_object(rows: DataFrame, name: str, payload: Column | str, schema: str) -> DataFrame:
+    """Add the column `name`: the payload as the struct or map `schema`, if it is one well-formed JSON object.
 
     `from_json` alone ignores whatever follows the first value and gives the same nulls for `{}` as for garbage.
     Parsed inside a frame, a payload is sound only if the parser gets past it to the frame's last member.
     """
     framed = F.concat(F.lit('{"body":['), payload, F.lit('],"closed":true}'))
     frame = F.from_json(framed, f"body array<{schema}>, closed boolean", _STANDARD_JSON)
-
-    def only_value(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.size(parsed["body"]) == 1), F.get(parsed["body"], 0))
-
-    # Binding the frame to a lambda variable parses it once for its three uses.
-    return F.get(F.transform(F.array(frame), only_value), 0)
+    only_value = F.expr(f"if({name}.closed AND size({name}.body) = 1, get({name}.body, 0), NULL)")
+    return rows.withColumn(name, computed_once(frame)).withColumn(name, only_value)
 
 
 def json_number(variant: Column) -> Column:
@@ -33,12 +31,12 @@ def json_int(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast("int"))
 
 
-def member_types(payload: Column | str) -> Column:
-    """The top-level members of a JSON object in order, as an array of (member_name, json_type).
+def with_member_types(rows: DataFrame, name: str, payload: Column | str) -> DataFrame:
+    """Add the column `name`: a JSON object's top-level members as an array of (member_name, json_type).
 
-    Read as text, `"1"` and `1` look the same, so every string gets a marking letter before it is parsed.
+    Of a repeated name only the last counts. Read as text, `"1"` and `1` look the same, so every string gets a
+    marking letter before it is parsed.
     """
-    marked = F.regexp_replace(payload, _STRING_LITERAL, '"s$1"')
 
     def describe(member: Column) -> Column:
         value = member["value"]
@@ -53,4 +51,11 @@ def member_types(payload: Column | str) -> Column:
         )
         return F.struct(F.substr(member["key"], F.lit(2)).alias("member_name"), json_type.alias("json_type"))
 
-    return F.transform(F.map_entries(parse_object(marked, "map<string,string>")), describe)
+    def is_last_of_its_name(member: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(F.map_keys(name), index + 2, F.size(name)), member["key"])
+
+    members = F.map_entries(name)
+    names_differ = F.size(F.array_distinct(F.map_keys(name))) == F.size(name)
+    counting = F.when(names_differ, members).otherwise(F.filter(members, is_last_of_its_name))
+    parsed = with_object(rows, name, F.regexp_replace(payload, _STRING_LITERAL, '"s$1"'), "map<string,string>")
+    return parsed.withColumn(name, F.transform(counting, describe))

@@ -7,7 +7,7 @@ from tillhouse.jobs.replay import Layers, Replay
 from tillhouse.operators import explore, gold
 from tillhouse.operators.unify import any_row_per_sale
 from tillhouse.plans.refresh import rebuild_channel_mart
-from tillhouse.schemas import GOLD_CHANNEL, SALE_COLUMNS
+from tillhouse.schemas import GOLD_CHANNEL, SALE_COLUMNS, SILVER_UNIFIED
 
 
 def channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,12 @@ def preview_rows(spark: SparkSession, data_dir: str, count: int = 10) -> DataFra
     return explore.preview(layers.bronze_batch(spark, data_dir), count)
 
 
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query the stored unified table in SQL by its qualified name, for a listing without customer ids."""
+    table = Replay(spark, data_dir).with_unified().namespace.qualified(SILVER_UNIFIED)
+    return spark.sql(f"SELECT sale_id, sold_at, product, category, line_total, channel, _source FROM {table}")
+
+
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep any one row per sale id across both feeds, for uses that need no particular survivor."""
     return any_row_per_sale(Layers(spark, data_dir).silver().drop("_ingestion_time"))

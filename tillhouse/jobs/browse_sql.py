@@ -2,7 +2,9 @@
 
 from tillhouse.jobs.replay_sql import LAYERS, total
 
-REVENUE_PER_CHANNEL = f"{LAYERS} SELECT channel, {total('line_total')}::DOUBLE AS revenue FROM silver_unified GROUP BY 1"
+REVENUE_PER_CHANNEL = f"""{LAYERS}
+    SELECT channel, {total("line_total")}::DOUBLE AS revenue FROM silver_unified GROUP BY channel
+"""
 
 LATEST_SALES = f"""{LAYERS}
     SELECT row_number() OVER (ORDER BY sold_at DESC, sale_id)::INTEGER AS place, *, count(*) OVER () AS total_sales
@@ -10,3 +12,5 @@ LATEST_SALES = f"""{LAYERS}
 """
 
 SALES_BY_ID = f"{LAYERS} SELECT row_number() OVER (ORDER BY sale_id) AS place, * FROM silver_unified"
+
+SALES_WITHOUT_CUSTOMERS = f"{LAYERS} SELECT * EXCLUDE (customer_id, unit_price, quantity) FROM silver_unified"

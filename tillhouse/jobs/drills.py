@@ -16,7 +16,8 @@ from tillhouse.plans.inventory import table_totals, write_modes
 from tillhouse.plans.refresh import refresh_all, refresh_first_stage, refresh_second_stage
 from tillhouse.schemas import BRONZE_STREAM, COORDINATES, GOLD_CHANNEL, GOLD_DAILY, MARTS
 from tillhouse.session import side_by_side
-from tillhouse.storage.warehouse import Warehouse, stored_load_id
+from tillhouse.storage.folders import folder_numbers
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.ingest import message_ingestion
 
 MARCH = midnight(2025, 3, 1)
@@ -37,6 +38,14 @@ def refresh_rerun(spark: SparkSession, data_dir: str, first_run_at: datetime = A
     return reduce(DataFrame.union, marts)
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str, first_run_at: datetime = JUNE) -> DataFrame:
+    """Refresh twice, the second time parsing only the new messages. The table totals equal a single full run's."""
+    replay = Replay(spark, data_dir)
+    refresh_all(replay.warehouse, replay.feeds(end=first_run_at), incremental=True)
+    refresh_all(replay.warehouse, replay.feeds(start=first_run_at), incremental=True)
+    return table_totals(replay.warehouse).drop("present")
+
+
 def full_refresh(spark: SparkSession, data_dir: str, retained_from: datetime = MARCH) -> DataFrame:
     """Refresh, let the old messages expire, then start clean. Returns the channel mart of what the feeds retain."""
     replay = Replay(spark, data_dir)
@@ -64,29 +73,29 @@ def refresh_after_failure(spark: SparkSession, data_dir: str, first_run_at: date
     return stopped.union(measure("recovered"))
 
 
-def stream_resume(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = (MARCH, MARCH, JUNE)) -> DataFrame:
-    """Ingest at each of `run_times` and once more at the end. Returns each stored message with the run that added it."""
+def stream_resume(spark: SparkSession, data_dir: str, times: Sequence[datetime] = (MARCH, MARCH, JUNE)) -> DataFrame:
+    """Ingest at each of `times` and once more at the end. Returns each stored message with the run that added it."""
     replay = Replay(spark, data_dir)
     warehouse = replay.warehouse
     last_loads = []
-    for start, end in pairwise([None, *run_times, None]):
+    for start, end in pairwise([None, *times, None]):
         if start is None or start != end:
             replay.deliver(start, end)
         message_ingestion(warehouse, replay.topic).drain()
-        last_loads.append(warehouse.last_load(BRONZE_STREAM))
-    run_no = " + ".join(["1", *(f"int(_load_id > {last_load})" for last_load in last_loads)])
-    messages = warehouse.read(BRONZE_STREAM).withColumn("_load_id", stored_load_id()).withColumnsRenamed(COORDINATES)
+        last_loads.append(warehouse.folder(BRONZE_STREAM).last_load())
+    run_no = " + ".join(["1", *(f"int(load_id > {last_load})" for last_load in last_loads)])
+    messages = warehouse.read(BRONZE_STREAM).withColumns(folder_numbers()).withColumnsRenamed(COORDINATES)
     return messages.selectExpr(*COORDINATES.values(), f"{run_no} AS run_no")
 
 
-def stream_lost_input(spark: SparkSession, data_dir: str, lost: tuple[datetime, datetime] = (MARCH, APRIL)) -> DataFrame:
+def stream_lost_input(spark: SparkSession, data_dir: str, start: datetime = MARCH, end: datetime = APRIL) -> DataFrame:
     """Let a period's messages expire while ingestion is stopped, resume, and count the offsets that bronze lacks."""
     replay = Replay(spark, data_dir)
-    replay.deliver(end=lost[0])
+    replay.deliver(end=start)
     ingestion = message_ingestion(replay.warehouse, replay.topic)
     ingestion.drain()
-    replay.topic.expire(spark, replay.deliver(*lost))
-    replay.deliver(start=lost[1])
+    replay.topic.expire(spark, replay.deliver(start, end))
+    replay.deliver(start=end)
     ingestion.drain()
     return offset_coverage(replay.table(BRONZE_STREAM))
 
@@ -117,7 +126,7 @@ def reads_during_refresh(spark: SparkSession, data_dir: str, first_run_at: datet
     warehouse = replay.warehouse
     refresh_all(warehouse, replay.feeds(end=first_run_at))
     refresh_first_stage(warehouse, replay.feeds(start=first_run_at))
-    reports = Warehouse(spark.newSession(), warehouse.root, warehouse.namespace)
+    reports = Warehouse(spark.newSession(), warehouse.root, warehouse.namespace.name)
     refreshed = Event()
 
     def look(source: Warehouse) -> set[Row]:

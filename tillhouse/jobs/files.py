@@ -16,6 +16,16 @@ from tillhouse.sources.topics import FolderTopic
 from tillhouse.storage.scratch import scratch_path
 
 
+def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the export with Spark's type inference, and report each column's inferred type and number of values.
+
+    A column that comes out as text although it should hold numbers or times shows why bronze does not infer.
+    """
+    typed = Replay(spark, data_dir).export.read_inferred(spark)
+    per_column = ", ".join(f"'{name}', '{inferred}', count({name})" for name, inferred in typed.dtypes)
+    return typed.selectExpr(f"stack({len(typed.columns)}, {per_column}) AS (column_name, inferred_type, value_count)")
+
+
 def till_append(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Load the old till's CSV file `loads` times into a new table. Each load appends its positive prices."""
     replay = Replay(spark, data_dir)

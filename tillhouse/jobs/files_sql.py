@@ -16,7 +16,9 @@ DROP_TABLES = rf"""
         FROM split_lines WHERE NOT is_header)
 """
 
-TILL_ENTRIES_TWICE = "SELECT nullif(product, '') AS product, unnest([price, price]) AS price FROM till_entries WHERE price > 0"
+TILL_ENTRIES_TWICE = """
+    SELECT nullif(product, '') AS product, unnest([price, price]) AS price FROM till_entries WHERE price > 0
+"""
 
 DROP_RECORDS = f"WITH {DROP_TABLES} FROM drop_records"
 
@@ -24,7 +26,8 @@ COLUMN_TYPES = rf"""
     WITH {DROP_TABLES},
     cells AS (SELECT *, generate_subscripts(fields, 1)::INTEGER AS column_no, unnest(fields) AS cell FROM split_lines),
     readings AS (
-        SELECT file_name, column_no, count(*) AS value_count, bool_and(regexp_full_match(cell, ' *[+-]?\d+ *')) AS whole,
+        SELECT file_name, column_no, count(*) AS value_count,
+            bool_and(regexp_full_match(cell, ' *[+-]?\d+ *')) AS whole,
             bool_and(try_cast(cell AS INTEGER) IS NOT NULL) AS fits_32,
             bool_and(try_cast(cell AS BIGINT) IS NOT NULL) AS fits_64,
             bool_and({number("cell")} IS NOT NULL) AS numbers, bool_and({sale_time("cell")} IS NOT NULL) AS times

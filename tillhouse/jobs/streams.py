@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.replay import Replay
 from tillhouse.operators.reconciliation import file_totals
-from tillhouse.schemas import COORDINATES, SALE_COLUMNS
+from tillhouse.schemas import AMENDMENT_SCHEMA, COORDINATES, SALE_COLUMNS
 from tillhouse.storage.scratch import scratch_path
 from tillhouse.streaming import amendments, conflicts, dedup, ingest, sessions, unified, windows
 from tillhouse.streaming.job import StreamJob
@@ -79,7 +79,7 @@ def stream_amendment_match(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.recording.amendments(start, end).write.parquet(folder, mode="append")
 
     def matching() -> StreamJob:
-        arriving = spark.readStream.schema(replay.recording.amendments().schema).parquet(folder)
+        arriving = spark.readStream.schema(AMENDMENT_SCHEMA).parquet(folder)
         return amendments.amendment_matching(replay.warehouse, replay.topic, arriving)
 
     replay.run_in_waves(matching, also_deliver=deliver_amendments)

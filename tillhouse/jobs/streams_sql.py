@@ -39,7 +39,8 @@ PROMPT_AMENDMENTS = f"""{LAYERS}, {AMENDMENT_TABLES}
 """
 
 FILE_TOTALS = f"""WITH {DROP_SALES_TABLES}
-    SELECT file_name, record_count, ragged_count, count(sale_id) AS valid_count, {total_or_zero("line_total")} AS revenue
+    SELECT file_name, record_count, ragged_count, count(sale_id) AS valid_count,
+        {total_or_zero("line_total")} AS revenue
     FROM (SELECT file_name, count(*) AS record_count, count(*) FILTER (ragged) AS ragged_count
         FROM drop_records GROUP BY ALL) LEFT JOIN drop_sales USING (file_name)
     GROUP BY ALL

@@ -43,7 +43,8 @@ SALE_STATES = f"""{LAYERS}, {AMENDMENT_TABLES}
 SALES_WITH_FILLED_CATEGORIES = f"""{LAYERS},
     usual AS (
         SELECT product, category AS usual_category FROM silver_unified WHERE product <> '' AND category <> ''
-        GROUP BY product, category QUALIFY row_number() OVER (PARTITION BY product ORDER BY count(*) DESC, category) = 1),
+        GROUP BY product, category
+        QUALIFY row_number() OVER (PARTITION BY product ORDER BY count(*) DESC, category) = 1),
     flagged AS (
         SELECT *, coalesce(category, '') = '' AND usual_category IS NOT NULL AS updated
         FROM silver_unified LEFT JOIN usual USING (product))

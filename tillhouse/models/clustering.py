@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def assign_clusters(rows: DataFrame, features: Sequence[Column], count: int, label: str, seed: int, passes: int) -> DataFrame:
+def assign_clusters(
+    rows: DataFrame, features: Sequence[Column], count: int, label: str, seed: int, passes: int
+) -> DataFrame:
     """Add the column `label`, from 0 to below `count`. Rows with equal features get the same one."""
     if rows.isEmpty():
         return rows.withColumn(label, F.lit(0))
     points = rows.withColumn("_point", array_to_vector(F.array(*features)))
-    learner = KMeans(featuresCol="_point", predictionCol=label, k=count, seed=seed, maxIter=passes, tol=0.01)
+    # The block solver fails when there are fewer distinct points than clusters.
+    learner = KMeans(k=count, seed=seed, maxIter=passes, tol=0.01, solver="row")
+    learner.setFeaturesCol("_point").setPredictionCol(label)
     return learner.fit(points).transform(points).drop("_point")

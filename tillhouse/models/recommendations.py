@@ -23,7 +23,8 @@ _PLACES_PER_TASK = 10_000
 
 def recommend(sales: DataFrame, count: int = 10, clusters: int = 16, seed: int = 0) -> DataFrame:
     """For each customer, the `count` best products that they have not bought, from `place` 1 down."""
-    purchases = materialize(sales.where("customer_id <> '' AND product <> ''").select("customer_id", "product").distinct())
+    known = sales.where("customer_id <> '' AND product <> ''")
+    purchases = materialize(known.select("customer_id", "product").distinct())
     customers = Lookup(_taste_clusters(purchases, clusters, seed), ["customer_id"])
     rankings = _rank_products(customers.join(purchases), clusters, customers.row_count)
 
@@ -36,7 +37,8 @@ def recommend(sales: DataFrame, count: int = 10, clusters: int = 16, seed: int =
         .selectExpr("*", f"explode(sequence(start, least(start + {_PLACES_PER_TASK - 1}, {last_place}))) AS rank")
         .select("customer_id", "cluster", "rank")
     )
-    unbought = join_lookup(places, rankings, ["cluster", "rank"]).join(purchases, ["customer_id", "product"], "left_anti")
+    candidates = join_lookup(places, rankings, ["cluster", "rank"])
+    unbought = candidates.join(purchases, ["customer_id", "product"], "left_anti")
     return top_per_key(unbought, ["customer_id"], ["rank"], count, "place").select("customer_id", "place", "product")
 
 
@@ -74,11 +76,12 @@ def _taste_clusters(purchases: DataFrame, clusters: int, seed: int) -> DataFrame
 def _rank_products(purchases: DataFrame, clusters: int, customer_count: int) -> DataFrame:
     """(cluster, rank, product): for each cluster all products, from the most popular there to the least."""
     buyers_by_cluster = ", ".join(f"count_if(cluster = {cluster})" for cluster in range(clusters))
+    prior_buyers = f"try_divide({_PRIOR_CUSTOMERS} * all_buyers, {customer_count})"
     scores = (
         purchases.groupBy("product")
         .agg(F.count("*").alias("all_buyers"), F.expr(f"array({buyers_by_cluster}) AS by_cluster"))
         .selectExpr("*", "posexplode(by_cluster) AS (cluster, buyers)")
-        .selectExpr("cluster", "product", "1 AS places", f"buyers + try_divide({_PRIOR_CUSTOMERS} * all_buyers, {customer_count}) AS score")
+        .selectExpr("cluster", "product", "1 AS places", f"buyers + {prior_buyers} AS score")
     )
     ranked = running_totals(scores, ["cluster"], [F.desc("score"), "product"], ["places"])
     return ranked.selectExpr("cluster", "running_places AS rank", "product")

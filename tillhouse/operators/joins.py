@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.settings import broadcast_limit, shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
-BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _HOT_SHARE = 0.001
 
 
@@ -19,11 +18,10 @@ class Lookup:
         measured = Observation()
         row_bytes = f"octet_length(string(struct(*))) + {16 * len(table.columns) + 32}"
         measures = F.expr("count(*) AS row_count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
         self.keys = list(keys)
         self.table = materialize(table.observe(measured, *measures))
         self.row_count = measured.get["row_count"]
-        self.fits_broadcast = measured.get["bytes"] <= int(limit)
+        self.fits_broadcast = measured.get["bytes"] <= broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to the table; `how` is inner, left, left_semi or left_anti.
@@ -45,7 +43,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     One extra pass finds the keys above a thousandth of the rows; by construction it names at most a thousand.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(keys)})"
     hot_hashes = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], _HOT_SHARE).first()[0]
     is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{hot}L' for hot in hot_hashes)})" if hot_hashes else "false")

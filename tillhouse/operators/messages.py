@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import format_time
 from tillhouse.schemas import SALE_FIELDS
+from tillhouse.settings import field_names
 
 
 def encode_sales(sales: DataFrame) -> DataFrame:
     """One message `value` per silver row: a one-line JSON object in UTF-8."""
     fields = sales.withColumns({"sold_at": format_time("sold_at"), "price": F.col("unit_price")})
-    return fields.select(F.to_json(F.struct(*SALE_FIELDS)).cast("binary").alias("value"))
+    members = fields.select(*SALE_FIELDS).toDF(*field_names(sales.sparkSession))
+    return members.selectExpr("binary(to_json(struct(*))) AS value")

@@ -1,16 +1,17 @@
 """What the raw feeds really contain."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_lines import BLANK_LINE, split_fields
-from tillhouse.functions.json_values import member_types
+from tillhouse.functions.json_values import with_member_types
 from tillhouse.functions.numbers import parse_number, parse_whole_number
 from tillhouse.functions.text import empty_as_null, visual_form
 from tillhouse.functions.times import parse_time
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.silver import read_payloads
 from tillhouse.schemas import BATCH_SOURCE, SALE_FIELDS, STREAM_SOURCE, TEXT_FIELDS
+from tillhouse.settings import field_names
 
 
 def profile_fields(bronze_cells: DataFrame, bronze_messages: DataFrame) -> DataFrame:
@@ -36,21 +37,17 @@ def profile_fields(bronze_cells: DataFrame, bronze_messages: DataFrame) -> DataF
 
 def payload_members(bronze_messages: DataFrame) -> DataFrame:
     """Each top-level member name and JSON type that producers send, how often, and from when to when."""
-
-    def is_last_of_its_name(member: Column, index: Column) -> Column:
-        later_names = F.slice("members.member_name", index + 2, F.size("members"))
-        return ~F.array_contains(later_names, member["member_name"])
-
     return (
-        bronze_messages.withColumn("members", F.explode(F.array(member_types("raw_payload"))))
-        .select("_kafka_timestamp", F.inline(F.filter("members", is_last_of_its_name)))
+        with_member_types(bronze_messages, "members", "raw_payload")
+        .select("_kafka_timestamp", F.inline_outer("members"))
+        .where("member_name IS NOT NULL")
         .groupBy("member_name", "json_type")
         .agg(
             F.count("*").alias("message_count"),
             F.min("_kafka_timestamp").alias("first_seen"),
             F.max("_kafka_timestamp").alias("last_seen"),
         )
-        .withColumn("in_schema", F.col("member_name").isin(*SALE_FIELDS))
+        .withColumn("in_schema", F.col("member_name").isin(*field_names(bronze_messages.sparkSession)))
     )
 
 

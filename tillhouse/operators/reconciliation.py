@@ -100,9 +100,8 @@ def compare_feeds(booked: DataFrame, streamed: DataFrame) -> DataFrame:
         survivors(booked, "batch")
         .join(survivors(streamed, "stream"), "sale_id", "full")
         .selectExpr("*", f"if(batch IS NULL OR stream IS NULL, NULL, concat_ws(',', {differing})) AS differing_fields")
-        .selectExpr(
-            "sale_id", status, "differing_fields", "batch.line_total AS batch_total", "stream.line_total AS stream_total"
-        )
+        .withColumns({"batch_total": F.col("batch.line_total"), "stream_total": F.col("stream.line_total")})
+        .selectExpr("sale_id", status, "differing_fields", "batch_total", "stream_total")
     )
 
 

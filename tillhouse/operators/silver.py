@@ -5,30 +5,28 @@ one cleaning. Every step works row by row, on batches and streams alike.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
-from tillhouse.functions.json_values import json_int, json_number, parse_object
+from tillhouse.functions.evaluation import computed_once
+from tillhouse.functions.json_values import json_int, json_number, with_object
 from tillhouse.functions.numbers import parse_number, parse_quantity
 from tillhouse.functions.text import clean_label, empty_as_null
 from tillhouse.functions.times import parse_time
 from tillhouse.schemas import SALE_FIELDS, SILVER_COLUMNS, TEXT_FIELDS
+from tillhouse.settings import field_names
 
 # Members that producers added to the payload after the sale schema was fixed.
 ADDED_COLUMNS = ("coupon", "shipping_method", "shipping_fee")
-
-# Numbers are parsed as variants, which keep `2`, `2.0` and `"2"` apart.
-_PAYLOAD_MEMBERS = ", ".join(f"{field} {'string' if field in TEXT_FIELDS else 'variant'}" for field in SALE_FIELDS)
 _ADDED_MEMBERS = "coupon string, shipping struct<method string, fee variant>"
 
 
 def read_cells(cells: DataFrame) -> DataFrame:
     """The sale fields of CSV cells. Empty cells, and prices and quantities that are no numbers, are null."""
-    fields = {field: empty_as_null(field) for field in TEXT_FIELDS}
-    numbers = {"price": parse_number(F.col("price")), "quantity": parse_quantity(F.col("quantity"))}
-    return cells.withColumns(fields | numbers)
+    return _with_fields(cells, *_cell_fields())
 
 
 def read_payloads(messages: DataFrame, added_members: bool = False) -> DataFrame:
@@ -36,14 +34,14 @@ def read_payloads(messages: DataFrame, added_members: bool = False) -> DataFrame
 
     A member of the wrong type is null and leaves the others alone. `added_members` adds `ADDED_COLUMNS` too.
     """
-    members = f"{_PAYLOAD_MEMBERS}, {_ADDED_MEMBERS}" if added_members else _PAYLOAD_MEMBERS
-    # Filters are not pushed through a generator, which would make each of them parse the payload again.
-    sale = F.explode(F.array(parse_object("raw_payload", f"struct<{members}>")))
-    parsed = messages.withColumn("_sale", sale).selectExpr("*", "_sale.*", "_sale IS NOT NULL AS readable")
-    typed = {"price": json_number(F.col("price")), "quantity": json_int(F.col("quantity"))}
+    names = field_names(messages.sparkSession)
+    # Numbers are parsed as variants, which keep `2`, `2.0` and `"2"` apart.
+    types = ("string" if field in TEXT_FIELDS else "variant" for field in SALE_FIELDS)
+    members = [f"`{name}` {member_type}" for name, member_type in zip(names, types, strict=True)]
     if added_members:
-        typed |= {"shipping_method": F.col("shipping.method"), "shipping_fee": json_number(F.col("shipping.fee"))}
-    return parsed.withColumns(typed).drop("_sale", "shipping")
+        members.append(_ADDED_MEMBERS)
+    parsed = with_object(messages, "_sale", "raw_payload", f"struct<{', '.join(members)}>")
+    return _with_fields(parsed, *_payload_fields(names, added_members)).drop("_sale")
 
 
 def is_valid_sale() -> Column:
@@ -53,14 +51,7 @@ def is_valid_sale() -> Column:
 
 def clean_sales(fields: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The valid sales in the silver layout, followed by the columns `keep`. Repeated sales all stay."""
-    cleaned = {
-        **{name: F.trim(name) for name in ("sale_id", "customer_id", "product")},
-        **{name: clean_label(name) for name in ("category", "channel")},
-        "sold_at": parse_time("sold_at"),
-        "unit_price": F.col("price"),
-        "line_total": money.line_total(F.col("price"), F.col("quantity")),
-    }
-    return fields.where(is_valid_sale()).withColumns(cleaned).select(*SILVER_COLUMNS, *keep)
+    return fields.where(is_valid_sale()).withColumns(_cleaned_columns()).select(*SILVER_COLUMNS, *keep)
 
 
 def clean_cells(bronze_cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -70,3 +61,39 @@ def clean_cells(bronze_cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def clean_messages(bronze_messages: DataFrame, keep: Sequence[str] = (), added_members: bool = False) -> DataFrame:
     added = ADDED_COLUMNS if added_members else ()
     return clean_sales(read_payloads(bronze_messages, added_members), [*added, *keep])
+
+
+def _with_fields(rows: DataFrame, price: Column, others: dict[str, Column]) -> DataFrame:
+    """The price is set apart because the validity filter and the line total use it several times."""
+    return rows.withColumns(others).withColumn("price", computed_once(price))
+
+
+# Assembling the expressions below takes hundreds of calls to the JVM, so each set is built once.
+
+
+@cache
+def _cell_fields() -> tuple[Column, dict[str, Column]]:
+    texts = {field: empty_as_null(field) for field in TEXT_FIELDS}
+    return parse_number(F.col("price")), texts | {"quantity": parse_quantity(F.col("quantity"))}
+
+
+@cache
+def _payload_fields(names: tuple[str, ...], added_members: bool) -> tuple[Column, dict[str, Column]]:
+    members = {field: F.expr(f"_sale.`{name}`") for field, name in zip(SALE_FIELDS, names, strict=True)}
+    price = json_number(members.pop("price"))
+    others = members | {"quantity": json_int(members["quantity"]), "readable": F.isnotnull("_sale")}
+    if added_members:
+        added = F.expr("_sale.coupon"), F.expr("_sale.shipping.method"), json_number(F.expr("_sale.shipping.fee"))
+        others |= dict(zip(ADDED_COLUMNS, added, strict=True))
+    return price, others
+
+
+@cache
+def _cleaned_columns() -> dict[str, Column]:
+    return {
+        **{name: F.trim(name) for name in ("sale_id", "customer_id", "product")},
+        **{name: clean_label(name) for name in ("category", "channel")},
+        "sold_at": parse_time("sold_at"),
+        "unit_price": F.col("price"),
+        "line_total": money.line_total(F.col("price"), F.col("quantity")),
+    }

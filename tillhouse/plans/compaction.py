@@ -18,10 +18,11 @@ def compact_messages(warehouse: Warehouse, target_file_bytes: int = DEFAULT_FILE
     No row changes and the stream's progress is kept. Do not run it while messages are being ingested.
     """
     messages = warehouse.read(BRONZE_STREAM).withColumn("arrival_month", utc_month("_kafka_timestamp"))
-    stored_bytes = warehouse.files.size(warehouse.current_folder(BRONZE_STREAM))
+    stored_bytes = warehouse.files.size(warehouse.folder(BRONZE_STREAM).current())
 
     # A month's share of the stored bytes is taken to be its share of the text, plus a little for each envelope.
-    weights = messages.groupBy("arrival_month").agg(F.expr("sum(coalesce(octet_length(raw_payload), 0) + 32)")).collect()
+    text_bytes = F.expr("sum(coalesce(octet_length(raw_payload), 0) + 32)")
+    weights = messages.groupBy("arrival_month").agg(text_bytes).collect()
     total_weight = sum(weight for _, weight in weights)
     layout, file_total = [], 0
     for month, weight in weights:

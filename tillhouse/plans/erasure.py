@@ -7,6 +7,7 @@ from tillhouse.plans.suppression import without_erased
 from tillhouse.schemas import BRONZE_BATCH, BRONZE_STREAM, ERASED_CUSTOMERS, LAYER_TABLES, QUARANTINE
 from tillhouse.session import side_by_side
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.unified import live_daily_mart, recompute_live_daily_mart
 
 
 def erase_customers(warehouse: Warehouse, requests: DataFrame) -> list[str]:
@@ -15,8 +16,8 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> list[str]:
     The layers above bronze are rebuilt rather than filtered, as another report of a sale may now survive. The ids
     are recorded first, so running again finishes an erasure that was interrupted.
 
-    Returns the folders that earlier runs wrote and that may still hold such rows. No table uses them any more,
-    but this job removes only what it wrote itself; the caller must have them deleted.
+    Returns the warehouse's `leftovers`: folders of earlier runs, which may still hold such rows. No table reads
+    them, but this job removes only what its own run wrote, so the caller must have them deleted.
     """
     erased = requests.selectExpr("trim(customer_id) AS customer_id").where("customer_id <> ''")
     if warehouse.exists(ERASED_CUSTOMERS):
@@ -24,7 +25,8 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> list[str]:
     warehouse.replace(ERASED_CUSTOMERS, erased.distinct())
 
     def delete_from(name: str) -> None:
-        warehouse.replace(name, without_erased(warehouse, warehouse.read(name)))
+        remaining = without_erased(warehouse, warehouse.read(name))
+        warehouse.replace(name, remaining, bucket_by=warehouse.folder(name).layout().bucket_by)
 
     def erase_booked() -> None:
         delete_from(BRONZE_BATCH)
@@ -37,12 +39,14 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> list[str]:
     side_by_side(warehouse.spark, erase_booked, erase_streamed)
     refresh.refresh_second_stage(warehouse)
 
-    rewritten = list(LAYER_TABLES)
     for name in sorted(set(warehouse.stored_names()) - {*LAYER_TABLES, ERASED_CUSTOMERS}):
         if name == QUARANTINE:
             refresh.rebuild_quarantine(warehouse)
-            rewritten.append(name)
         elif "customer_id" in warehouse.read(name).columns:
             delete_from(name)
-            rewritten.append(name)
-    return [folder for name in rewritten for folder in warehouse.purge(name)]
+    if live_daily_mart(warehouse).exists():
+        recompute_live_daily_mart(warehouse)
+
+    for name in warehouse.stored_names():
+        warehouse.purge(name)
+    return warehouse.leftovers()

@@ -15,7 +15,7 @@ _REVENUE_COLUMN = {"silver": "line_total", "gold": "revenue"}
 
 def table_totals(warehouse: Warehouse, names: Sequence[str] = LAYER_TABLES) -> DataFrame:
     """One row per table: its layer, whether it is `present`, and the rows and revenue that it holds."""
-    present = set(warehouse.table_names()).intersection(names)
+    present = set(warehouse.namespace.table_names()).intersection(names)
 
     def amounts(name: str) -> DataFrame:
         revenue = _REVENUE_COLUMN.get(name.split("_")[0], "double(NULL)")
@@ -40,8 +40,6 @@ def table_totals(warehouse: Warehouse, names: Sequence[str] = LAYER_TABLES) -> D
 
 def write_modes(warehouse: Warehouse, names: Sequence[str] = LAYER_TABLES) -> DataFrame:
     """The row-change write modes that the catalog holds for each table."""
-    per_table = (
-        warehouse.properties(name).selectExpr(f"'{name}' AS table_name", "key AS property_name", "value AS property_value")
-        for name in names
-    )
-    return reduce(DataFrame.union, per_table).where(F.col("property_name").isin(*WRITE_MODE_PROPERTIES))
+    per_table = (warehouse.namespace.properties(name).selectExpr(f"'{name}'", "key", "value") for name in names)
+    properties = reduce(DataFrame.union, per_table).toDF("table_name", "property_name", "property_value")
+    return properties.where(F.col("property_name").isin(*WRITE_MODE_PROPERTIES))

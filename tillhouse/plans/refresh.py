@@ -41,22 +41,29 @@ class Feeds:
     topic: Topic
 
 
-def refresh_all(warehouse: Warehouse, feeds: Feeds, clean: bool = False, strict: bool = False) -> None:
+def refresh_all(
+    warehouse: Warehouse, feeds: Feeds, *, clean: bool = False, strict: bool = False, incremental: bool = False
+) -> None:
     """Run both stages. With `clean`, start from nothing and read the topic again from its earliest message."""
     if clean:
         check_feeds(warehouse, feeds)
         discard_layers(warehouse)
-    refresh_first_stage(warehouse, feeds, strict)
+    refresh_first_stage(warehouse, feeds, strict=strict, incremental=incremental)
     refresh_second_stage(warehouse)
 
 
-def refresh_first_stage(warehouse: Warehouse, feeds: Feeds, strict: bool = False) -> None:
-    """Land both feeds in bronze and rebuild their silver tables; with `strict`, only if every value can be typed."""
+def refresh_first_stage(warehouse: Warehouse, feeds: Feeds, *, strict: bool = False, incremental: bool = False) -> None:
+    """Land both feeds in bronze and rebuild their silver tables.
+
+    With `strict`, silver is left alone unless every value can be typed. With `incremental`, only new messages are
+    parsed; the result is the same as long as the cleaning rules have not changed.
+    """
     check_first_stage(warehouse, feeds)
     land_feeds(warehouse, feeds)
     if strict:
         refuse_untypable_values(warehouse)
-    side_by_side(warehouse.spark, lambda: rebuild_silver_batch(warehouse), lambda: rebuild_silver_stream(warehouse))
+    update_stream = extend_silver_stream if incremental else rebuild_silver_stream
+    side_by_side(warehouse.spark, lambda: rebuild_silver_batch(warehouse), lambda: update_stream(warehouse))
 
 
 def refresh_second_stage(warehouse: Warehouse) -> None:
@@ -110,7 +117,7 @@ def refuse_untypable_values(warehouse: Warehouse) -> None:
     """Store the bronze values that the cleaning would turn into nulls, and fail if there are any."""
     warehouse.replace(STRICT_FINDINGS, untypable_values(warehouse.read(BRONZE_BATCH), warehouse.read(BRONZE_STREAM)))
     if not warehouse.read(STRICT_FINDINGS).isEmpty():
-        raise StrictValidationError(f"some values cannot be typed; see {warehouse.qualified(STRICT_FINDINGS)}")
+        raise StrictValidationError(f"some values cannot be typed; the table {STRICT_FINDINGS} lists them")
 
 
 def rebuild_quarantine(warehouse: Warehouse) -> None:
@@ -124,12 +131,29 @@ def rebuild_silver_batch(warehouse: Warehouse) -> None:
 
 def rebuild_silver_stream(warehouse: Warehouse, widen: bool = False) -> None:
     """Parse the whole message log. `widen` adds the members that producers introduced later, for good."""
-    is_wide = warehouse.exists(SILVER_STREAM) and set(ADDED_COLUMNS) <= set(warehouse.read(SILVER_STREAM).columns)
-    warehouse.replace(SILVER_STREAM, clean_messages(warehouse.read(BRONZE_STREAM), added_members=widen or is_wide))
+    sales = clean_messages(warehouse.read(BRONZE_STREAM), added_members=widen or _is_wide(warehouse))
+    warehouse.replace(SILVER_STREAM, sales, load_id=warehouse.folder(BRONZE_STREAM).last_load())
+
+
+def extend_silver_stream(warehouse: Warehouse) -> None:
+    """Parse only the loads of the message log that silver does not have yet."""
+    loads = warehouse.folder(BRONZE_STREAM).loads()
+    parsed_up_to = warehouse.folder(SILVER_STREAM).last_load()
+    # If that load is gone, there is no silver yet, or a rewrite has merged it with messages that are still new.
+    if parsed_up_to not in loads or not warehouse.exists(SILVER_STREAM):
+        rebuild_silver_stream(warehouse)
+    elif parsed_up_to < max(loads):
+        new_messages = warehouse.read_loads(BRONZE_STREAM, parsed_up_to + 1)
+        warehouse.append(SILVER_STREAM, clean_messages(new_messages, added_members=_is_wide(warehouse)), max(loads))
+
+
+def unified_silver(warehouse: Warehouse) -> DataFrame:
+    """One row per sale id from the silver tables as they are stored now."""
+    return unify_sales(*_silver_tables(warehouse))
 
 
 def rebuild_unified(warehouse: Warehouse) -> None:
-    store_unified(warehouse, unify_sales(*_silver_tables(warehouse)))
+    store_unified(warehouse, unified_silver(warehouse))
 
 
 def store_unified(warehouse: Warehouse, sales: DataFrame) -> None:
@@ -149,5 +173,9 @@ def rebuild_channel_mart(warehouse: Warehouse) -> None:
     warehouse.replace(GOLD_CHANNEL, gold.channel_performance(warehouse.read(SILVER_UNIFIED)))
 
 
+def _is_wide(warehouse: Warehouse) -> bool:
+    return warehouse.exists(SILVER_STREAM) and set(ADDED_COLUMNS) <= set(warehouse.read(SILVER_STREAM).columns)
+
+
 def _silver_tables(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     return warehouse.read(SILVER_BATCH), warehouse.read(SILVER_STREAM).drop(*ADDED_COLUMNS)

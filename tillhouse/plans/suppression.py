@@ -15,5 +15,5 @@ def without_erased(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         return rows
     identified = rows if "customer_id" in rows.columns else read_payloads(rows).select(*rows.columns, "customer_id")
     erased = warehouse.read(ERASED_CUSTOMERS).selectExpr("customer_id AS _customer")
-    remaining = join_lookup(identified.withColumn("_customer", F.trim("customer_id")), erased, ["_customer"], "left_anti")
-    return remaining.select(rows.columns)
+    keyed = identified.withColumn("_customer", F.trim("customer_id"))
+    return join_lookup(keyed, erased, ["_customer"], "left_anti").select(rows.columns)

@@ -33,7 +33,10 @@ SALE_FIELDS = ("sale_id", "sold_at", "customer_id", "product", "category", "pric
 TEXT_FIELDS = tuple(field for field in SALE_FIELDS if field not in ("price", "quantity"))
 SALE_CELLS_SCHEMA = ", ".join(f"{field} string" for field in SALE_FIELDS)
 
-# The same line once it is cleaned and typed.
+# A correction (UPSERT) with the whole new line, or a cancellation (DELETE) with only its sale id.
+AMENDMENT_SCHEMA = f"change_id bigint, changed_at timestamp, change_type string, {SALE_CELLS_SCHEMA}"
+
+# A line once it is cleaned and typed.
 SALE_COLUMNS = (
     "sale_id",
     "sold_at",

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.errors import InputError
 from tillhouse.schemas import SALE_CELLS_SCHEMA
@@ -20,16 +20,19 @@ class CsvFiles:
     """A file, folder or glob of RFC 4180 files whose header names the columns of `schema`.
 
     Set `multiline` if quoted cells may hold line breaks. Spark then reads each file in a single task, so leave it
-    off for feeds that come as a few huge files.
+    off for feeds that come as a few huge files. `header` gives the files' own column names, if they differ.
     """
 
     path: str
     schema: str = SALE_CELLS_SCHEMA
     multiline: bool = False
+    header: tuple[str, ...] | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every record, with outer spaces kept and empty cells null. A file with another header fails the read."""
-        return self._reader(spark).csv(self.path, schema=self.schema, enforceSchema=False)
+        columns = StructType.fromDDL(self.schema)
+        as_named = StructType([StructField(n, c.dataType) for n, c in zip(self._names(), columns, strict=True)])
+        return self._reader(spark).csv(self.path, schema=as_named, enforceSchema=False).toDF(*columns.names)
 
     def read_inferred(self, spark: SparkSession) -> DataFrame:
         """Every record, typed as Spark infers from an extra pass. For exploring: one odd cell changes a type."""
@@ -41,13 +44,16 @@ class CsvFiles:
             header = self._reader(spark).csv(self.path).columns
         except AnalysisException as error:
             raise InputError(f"there are no CSV files at {self.path}") from error
-        expected = StructType.fromDDL(self.schema).names
-        if header != expected:
-            raise InputError(f"{self.path} has the columns {header}, expected {expected}")
+        if header != self._names():
+            raise InputError(f"{self.path} has the columns {header}, expected {self._names()}")
 
     def write(self, rows: DataFrame) -> None:
         """Write `rows` to a new folder so that `read` gives them back."""
-        rows.write.options(**_DIALECT).csv(self.path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        writer = rows.toDF(*self._names()).write.options(**_DIALECT)
+        writer.csv(self.path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+    def _names(self) -> list[str]:
+        return list(self.header or StructType.fromDDL(self.schema).names)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.options(**_DIALECT, multiLine=self.multiline)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_lines import BLANK_LINE
+from tillhouse.functions.evaluation import computed_once
 from tillhouse.schemas import SALE_CELLS_SCHEMA, SALE_FIELDS
 
 _SCHEMA = f"{SALE_CELLS_SCHEMA}, _ragged_line string"
@@ -13,6 +14,8 @@ _OPTIONS = {
     "header": "true",
     "escape": "\\",
     "columnNameOfCorruptRecord": "_ragged_line",
+    # Spark fails the whole read, even a permissive one, on a line with more fields than this.
+    "maxColumns": "1000000",
     "recursiveFileLookup": "true",
     # Copied files keep their old modification time, and a stream would skip those older than a week.
     "maxFileAge": "36500d",
@@ -71,6 +74,6 @@ def _records(cells: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     parts_folder = F.nullif(F.regexp_extract(path, _PARTS_FOLDER, 1), F.lit(""))
     file_name = unescape(F.coalesce(unescape(parts_folder), F.substring_index(path, "/", -1)))
-    # Unpacking by a generator makes Spark parse whole lines. A pruned read would not notice that they are ragged.
-    record = F.struct(*SALE_FIELDS, F.isnotnull("_ragged_line").alias("ragged"))
-    return cells.select(file_name.alias("file_name"), F.inline(F.array(record)))
+    # A read pruned to some columns would not notice that a line is ragged.
+    record = computed_once(F.struct(*SALE_FIELDS, F.isnotnull("_ragged_line").alias("ragged")))
+    return cells.select(file_name.alias("file_name"), record.alias("record")).select("file_name", "record.*")

@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import SALE_CELLS_SCHEMA
+from tillhouse.schemas import AMENDMENT_SCHEMA, SALE_CELLS_SCHEMA
 from tillhouse.sources.csv_files import TILL_SCHEMA
 from tillhouse.storage.files import Files
 from tillhouse.storage.warehouse import Snapshot
@@ -53,8 +53,7 @@ class Recording:
 
     def amendments(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """Corrections (`UPSERT`) and cancellations (`DELETE`) of sales, delivered at least once."""
-        schema = f"change_id bigint, changed_at timestamp, change_type string, {SALE_CELLS_SCHEMA}"
-        return _during(self._table("sale_amendments", schema), "changed_at", start, end)
+        return _during(self._table("sale_amendments", AMENDMENT_SCHEMA), "changed_at", start, end)
 
     def erasure_requests(self) -> DataFrame:
         return self._table("erasure_requests", "request_id bigint, customer_id string, requested_at timestamp")

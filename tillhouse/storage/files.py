@@ -29,6 +29,13 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def write_new(self, path: str, text: str) -> None:
         """Write a small file that must not exist yet."""
         stream = self._system.create(self._path(path), False)

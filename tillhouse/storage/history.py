@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
+from tillhouse.storage.folders import folder_numbers
 from tillhouse.storage.warehouse import Warehouse
 
 _LOG_SCHEMA = (
@@ -18,10 +19,10 @@ class TableHistory:
     """A table's commits. A version is the last replacement up to it, plus the loads appended since."""
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self._warehouse = warehouse
-        self._name = name
-        folder = warehouse.history_folder(name)
-        self._log = warehouse.spark.read.schema(_LOG_SCHEMA).json([folder] if warehouse.files.exists(folder) else [])
+        self._spark = warehouse.spark
+        self._folder = warehouse.folder(name)
+        log = self._folder.history()
+        self._log = self._spark.read.schema(_LOG_SCHEMA).json([log] if warehouse.files.exists(log) else [])
 
     def commits(self) -> DataFrame:
         """One row per commit, in order, with its parent and the number of rows that it wrote."""
@@ -41,34 +42,24 @@ class TableHistory:
     def read(self, snapshot_id: int) -> DataFrame:
         """The table as that commit left it, with the columns it had then. Only that version's files are read."""
         commit = self._log.where(F.col("snapshot_id") == snapshot_id).select("folder", "load_id").first()
-        loads = self._warehouse.load_folders(commit.folder) if commit else {}
+        loads = self._folder.loads(commit.folder) if commit else {}
         if not loads:
-            raise InputError(f"table {self._name} has no stored snapshot {snapshot_id}")
-        folders = [folder for load_id, folder in loads.items() if load_id <= commit.load_id]
-        return self._warehouse.spark.read.parquet(*folders, recursiveFileLookup=True)
+            raise InputError(f"{self._folder.path} holds no snapshot {snapshot_id}")
+        contained = [path for load_id, path in loads.items() if load_id <= commit.load_id]
+        return self._spark.read.parquet(*contained, recursiveFileLookup=True)
 
     def row_counts(self) -> DataFrame:
-        """The rows that each stored version holds, counted in the files themselves in one pass for all versions."""
-        warehouse = self._warehouse
-        stored = [*warehouse.superseded_folders(self._name), *filter(None, [warehouse.current_folder(self._name)])]
-        load_path = r"'.*/version-([0-9]+)/load-([0-9]+)/'"
-        per_load = (
-            warehouse.spark.read.schema("unread int")
-            .parquet(*stored, recursiveFileLookup=True)
-            .groupBy(F.col("_metadata.file_path").alias("path"))
-            .count()
-            .selectExpr(
-                f"bigint(regexp_extract(path, {load_path}, 1)) AS folder_no",
-                f"bigint(regexp_extract(path, {load_path}, 2)) AS load_id",
-                "count",
-            )
-        )
+        """The rows of each version that is still stored, counted in the files in one pass for all versions."""
+        stored = self._folder.versions()
+        # No column is read, so any schema serves, even if the versions' own differ.
+        files = self._spark.read.schema("unread int").parquet(*stored, recursiveFileLookup=True)
+        per_file = files.groupBy("_metadata.file_path").count().withColumns(folder_numbers("file_path"))
         commits = self._log.where(F.col("folder").isin(stored)).selectExpr(
-            "bigint(substring_index(folder, '-', -1)) AS folder_no", "load_id", "version_no", "snapshot_id", "0L count"
+            "bigint(substring_index(folder, '-', -1)) AS version_id", "load_id", "version_no", "snapshot_id", "0L count"
         )
-        loads_so_far = Window.partitionBy("folder_no").orderBy("load_id")
+        loads_so_far = Window.partitionBy("version_id").orderBy("load_id")
         return (
-            commits.unionByName(per_load, allowMissingColumns=True)
+            commits.unionByName(per_file, allowMissingColumns=True)
             .select("version_no", "snapshot_id", F.sum("count").over(loads_so_far).alias("row_count"))
             .where("version_no IS NOT NULL")
             .orderBy("version_no")

@@ -1,9 +1,8 @@
-"""Keyed tables that a stream keeps current at the cost of its changes, not of the table."""
+"""Keyed tables that a stream keeps current by writing its changes, not the table."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tillhouse.storage.warehouse import Warehouse
@@ -13,86 +12,105 @@ class LiveTable:
     """A view `<name>` that lays the append-only `<name>_changes` over `<name>_base`.
 
     A change is a whole row with a flag `_removed`. Per key the latest load wins, and within a load a new row wins
-    over a removal. After `fold_after` loads the changes are folded into the base, which keeps reads cheap.
+    over a removal. Every `tidy_after` loads the changes are merged, which keeps reads cheap.
     `bucket_by` names a key that is never null; lookups by it do not shuffle the base.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, keys: Sequence[str], bucket_by: str | None = None, fold_after: int = 30
+        self, warehouse: Warehouse, name: str, keys: Sequence[str], bucket_by: str | None = None, tidy_after: int = 30
     ):
         self.warehouse = warehouse
         self.name = name
         self.keys = list(keys)
         self.bucket_by = bucket_by
-        self.fold_after = fold_after
-        self.base_table = f"{name}_base"
-        self.changes_table = f"{name}_changes"
+        self.tidy_after = tidy_after
+        self._base = f"{name}_base"
+        self._changes = f"{name}_changes"
+        self._age = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _load DESC, _removed) AS _age"
 
-    def create(self, schema: StructType | str, first_rows: DataFrame | None = None, as_of_load: int = 0) -> None:
-        """Create whatever part of the table is missing.
+    def exists(self) -> bool:
+        return self.warehouse.exists(self._base)
 
-        `first_rows` are computed only for a new table. Loads up to `as_of_load` count as contained in them.
-        """
-        warehouse = self.warehouse
-        if warehouse.exists(self.name):
-            return
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        warehouse.create(self.changes_table, StructType(list(schema)).add("_removed", "boolean").add("_load", "long"))
-        if first_rows is not None and not warehouse.exists(self.base_table):
+    def create(self, schema: StructType | str, first_rows: DataFrame | None = None, as_of_load: int = 0) -> None:
+        """Create the table unless it exists. It starts with `first_rows`, which reflect the loads to `as_of_load`."""
+        if not self.exists():
+            schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self.warehouse.create(self._changes, StructType([*schema]).add("_removed", "boolean").add("_load", "long"))
             if as_of_load:
-                warehouse.append(self.changes_table, warehouse.read(self.changes_table).limit(0), as_of_load)
-            warehouse.replace(self.base_table, first_rows, bucket_by=self.bucket_by)
-        warehouse.create(self.base_table, schema)
-
-        columns, keys = ", ".join(schema.names), ", ".join(self.keys)
-        base, changes = warehouse.qualified(self.base_table), warehouse.qualified(self.changes_table)
-        same_key = " AND ".join(f"b.{key} {'=' if key == self.bucket_by else '<=>'} c.{key}" for key in self.keys)
-        warehouse.spark.sql(f"""
-            CREATE VIEW {warehouse.qualified(self.name)} AS
-            SELECT {columns} FROM {base} b LEFT ANTI JOIN {changes} c ON {same_key}
-            UNION ALL
-            SELECT {columns} FROM (
-                SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY _load DESC, _removed) AS _age FROM {changes}
-            ) WHERE _age = 1 AND NOT _removed
-        """)
+                self._clear_changes(as_of_load)
+            if first_rows is None:
+                self.warehouse.create(self._base, schema)
+            else:
+                self.warehouse.replace(self._base, first_rows, bucket_by=self.bucket_by)
+        self.register_view()
 
     def read(self) -> DataFrame:
+        self.register_view()
+        for table in (self._base, self._changes):
+            self.warehouse.spark.catalog.refreshTable(self.warehouse.namespace.qualified(table))
         return self.warehouse.read(self.name)
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `wanted` in all its columns, which are non-null keys."""
+        base = self.warehouse.read(self._base).join(wanted, wanted.columns, "left_semi")
+        changes = self.warehouse.read(self._changes).join(wanted, wanted.columns, "left_semi")
+        states = changes.unionByName(base.selectExpr("*", "false AS _removed", "0L AS _load"))
+        return states.selectExpr("*", self._age).where("_age = 1 AND NOT _removed").select(base.columns)
+
     def last_load(self) -> int:
-        return self.warehouse.last_load(self.changes_table)
+        return self.warehouse.folder(self._changes).last_load()
 
     def progress_folder(self) -> str:
-        return self.warehouse.progress_folder(self.changes_table)
+        return self.warehouse.folder(self._changes).progress()
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `wanted` in all its columns, which are non-null keys."""
-        base = self.warehouse.read(self.base_table).join(wanted, wanted.columns, "left_semi")
-        changes = self.warehouse.read(self.changes_table).join(wanted, wanted.columns, "left_semi")
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_load"), "_removed")
-        return (
-            changes.unionByName(base.selectExpr("*", "false AS _removed", "0L AS _load"))
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1 AND NOT _removed")
-            .select(base.columns)
-        )
+    def apply(self, load_id: int, changes: DataFrame) -> bool:
+        """Commit one load of changes. The result is false, and nothing is written, if the table already has it."""
+        loads = self.warehouse.folder(self._changes).loads()
+        if load_id <= max(loads, default=0):
+            return False
+        if len(loads) >= self.tidy_after:
+            self.tidy()
+        numbered = changes.selectExpr("*", f"{load_id}L AS _load").select(self.warehouse.read(self._changes).columns)
+        return self.warehouse.append(self._changes, numbered, load_id)
+
+    def latest_changes(self) -> DataFrame:
+        """The changes of the last load."""
+        load_id = self.last_load()
+        return self.warehouse.read_loads(self._changes, load_id).where(f"_load = {load_id}").drop("_load")
 
-    def apply(self, load_id: int, changes: DataFrame) -> None:
-        """Commit one load of changes. Repeating a load does nothing."""
+    def tidy(self) -> None:
+        """Merge the loads into one, or into the base once they are a tenth of its size.
+
+        The base is thus rewritten only in proportion to the changes, however large it is.
+        """
         warehouse = self.warehouse
-        loads = warehouse.load_folders(warehouse.current_folder(self.changes_table))
-        if load_id <= max(loads, default=0):
+        base_bytes, change_bytes = (
+            warehouse.files.size(warehouse.folder(table).current()) for table in (self._base, self._changes)
+        )
+        if 10 * change_bytes >= base_bytes:
+            self.reset(self.read(), self.last_load())
+        else:
+            newest = warehouse.read(self._changes).selectExpr("*", self._age).where("_age = 1").drop("_age")
+            warehouse.replace(self._changes, newest)
+
+    def reset(self, rows: DataFrame, as_of_load: int) -> None:
+        """Make `rows` the whole table. If they are its own, stopping halfway is harmless: changes apply twice."""
+        self.warehouse.replace(self._base, rows, bucket_by=self.bucket_by)
+        self._clear_changes(as_of_load)
+
+    def register_view(self) -> None:
+        """Put the view in the catalog, which forgets it between sessions unless it has a persistent metastore."""
+        if self.warehouse.exists(self.name):
             return
-        if len(loads) >= self.fold_after:
-            self.fold()
-        columns = warehouse.read(self.changes_table).columns
-        warehouse.append(self.changes_table, changes.selectExpr("*", f"{load_id}L AS _load").select(columns), load_id)
-
-    def changes(self, load_id: int) -> DataFrame:
-        """The changes that a load committed. They stay available at least until the next load."""
-        return self.warehouse.read_load(self.changes_table, load_id).drop("_load")
-
-    def fold(self) -> None:
-        """Rewrite the base with all changes applied. Stopping halfway is harmless, as they then apply twice."""
-        self.warehouse.replace(self.base_table, self.read(), bucket_by=self.bucket_by)
-        self.warehouse.replace(self.changes_table, self.warehouse.read(self.changes_table).limit(0))
+        columns = ", ".join(self.warehouse.read(self._base).columns)
+        view, base, changes = map(self.warehouse.namespace.qualified, (self.name, self._base, self._changes))
+        same_key = " AND ".join(f"b.{key} {'=' if key == self.bucket_by else '<=>'} c.{key}" for key in self.keys)
+        self.warehouse.spark.sql(f"""
+            CREATE VIEW {view} AS
+            SELECT {columns} FROM {base} b LEFT ANTI JOIN {changes} c ON {same_key}
+            UNION ALL
+            SELECT {columns} FROM (SELECT *, {self._age} FROM {changes}) WHERE _age = 1 AND NOT _removed
+        """)
+
+    def _clear_changes(self, load_id: int) -> None:
+        self.warehouse.replace(self._changes, self.warehouse.read(self._changes).limit(0), load_id=load_id)

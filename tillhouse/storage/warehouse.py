@@ -1,36 +1,25 @@
-"""Named Parquet tables that are replaced or appended to without readers seeing a partial write.
+"""Named Parquet tables that are replaced or appended to without readers ever seeing a partial write.
 
-Spark's overwrite empties a table first and forgets its properties. Here every write goes to a new folder, and the
-catalog table is pointed at it once it is complete:
-
-    <root>/<table>/version-000002/load-000000/   what replaced the table
-    <root>/<table>/version-000002/load-000001/   rows appended since
-    <root>/<table>/progress-000000/              checkpoint of the stream that feeds the table
-    <root>/<table>/history-000000/               one line per commit, if history is kept
-    <root>/<table>/dropped-000003/               marks everything with a lower number as discarded
-
-Each table takes one writer at a time.
+Spark's own overwrite empties a table first, cannot read from it meanwhile, and forgets its properties. Here every
+write goes to a new folder, which the table takes on once it is complete. Each table takes one writer at a time.
 """
 
-import hashlib
-import json
-import re
 import secrets
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import InputError
-from tillhouse.schemas import WRITE_MODE_PROPERTIES
+from tillhouse.settings import shuffle_partitions
+from tillhouse.storage.catalog import Namespace, sql_name
 from tillhouse.storage.files import Files
+from tillhouse.storage.folders import Layout, TableFolder, load_folder
 from tillhouse.storage.scratch import scratch_path
 
-_LAYOUT_PROPERTY = "tillhouse.layout"
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -43,66 +32,59 @@ class Snapshot:
 class Warehouse:
     """The tables of one catalog namespace, stored under `root`.
 
-    Opening it creates the namespace if it is missing and registers stored tables that the catalog does not know,
-    so it works with or without a persistent metastore. With `keep_history`, every commit stays readable.
+    Opening it creates the namespace if it is missing and brings the catalog in line with what is stored, so it
+    works with or without a persistent metastore. With `keep_history`, every commit is logged and stays readable.
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "sales", keep_history: bool = False):
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.absolute(root)
-        self.namespace = _identifier(namespace)
+        self.namespace = Namespace(spark, namespace, self.root)
         self.keep_history = keep_history
         self._own_versions: set[str] = set()
 
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        self.namespace.create()
         for name in self.stored_names():
-            folder = self.current_folder(name)
-            if self.load_folders(folder) and not self.exists(name):
-                self._register(name, folder, spark.read.parquet(folder, recursiveFileLookup=True).schema)
+            folder = self.folder(name)
+            if self.namespace.location(name) != folder.current():
+                self.namespace.point(name, folder.current(), folder.layout())
 
     @classmethod
     def temporary(cls, spark: SparkSession, keep_history: bool = False) -> "Warehouse":
         """An empty warehouse in scratch space, under a namespace of its own."""
         return cls(spark, scratch_path(spark, "warehouse"), f"sales_{uuid4().hex[:12]}", keep_history)
 
-    def qualified(self, name: str) -> str:
-        return f"{self.namespace}.{_identifier(name)}"
-
-    def table_names(self) -> list[str]:
-        listed = self.spark.sql(f"SHOW TABLES IN {self.namespace}").collect()
-        return sorted(table.tableName for table in listed if not table.isTemporary)
+    def folder(self, name: str) -> TableFolder:
+        return TableFolder(self.files, f"{self.root}/{sql_name(name)}")
 
     def stored_names(self) -> list[str]:
-        """The tables that have files under the root. Unlike `table_names`, this leaves out views."""
-        return [name for name in self.files.names(self.root) if self.current_folder(name)]
+        """The tables that have a current version under the root."""
+        return [name for name, folder in self._all_folders().items() if folder.current()]
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
-
-    def properties(self, name: str) -> DataFrame:
-        """A table's properties as (key, value) rows."""
-        return self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}")
+        return self.namespace.has(name)
 
     def read(self, name: str) -> DataFrame:
         """The table as it stands now, whichever session wrote it. Later commits do not change the result."""
+        table = self.namespace.qualified(name)
         if not self.exists(name):
-            raise InputError(f"table {self.qualified(name)} does not exist")
-        self.spark.catalog.refreshTable(self.qualified(name))
-        return self.spark.table(self.qualified(name))
+            raise InputError(f"table {table} does not exist")
+        self.spark.catalog.refreshTable(table)
+        return self.spark.table(table)
 
-    def read_load(self, name: str, load_id: int) -> DataFrame:
-        """The rows that one `append` added, until the table is next replaced."""
-        schema = self.spark.table(self.qualified(name)).schema
-        return self.spark.read.schema(schema).parquet(self.load_folders(self.current_folder(name))[load_id])
+    def read_loads(self, name: str, first_load: int) -> DataFrame:
+        """The rows of the loads from `first_load` on. A replacement counts as one load with the last one's id."""
+        folder = self.folder(name)
+        loads = [path for load_id, path in folder.loads().items() if load_id >= first_load]
+        return self.spark.read.schema(folder.layout().columns).parquet(*loads, recursiveFileLookup=True)
 
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table unless there is one of that name."""
-        if not self.exists(name):
-            folder = self._next_folder(name, "version")
-            self.files.make_folder(folder)
-            self._own_versions.add(folder)
-            self._register(name, folder, schema)
+        folder = self.folder(name)
+        if not folder.current():
+            self.namespace.check_free_or_own(name)
+            self._publish(name, folder.new_staging(), Layout.of(schema))
 
     def replace(
         self,
@@ -111,191 +93,116 @@ class Warehouse:
         *,
         bucket_by: str | None = None,
         folders_by: str | None = None,
+        load_id: int | None = None,
         snapshot: Snapshot | None = None,
     ) -> None:
         """Swap the table's contents for `rows`, which may be computed from the table itself.
 
-        Properties and stream progress are kept. `bucket_by` hashes the files by a key without hot values, so that
-        joins and groupings on it do not shuffle the table. `folders_by` names a helper column that sorts the
-        files into folders and is not stored.
+        Properties and stream progress are kept, and so is the last load id unless `load_id` sets it. `bucket_by`
+        hashes the files by a key without hot values, so that joins and groupings on it do not shuffle the table.
+        Otherwise `folders_by` may name a helper column that sorts the files into folders and is not stored.
         """
-        load_id = self.last_load(name)
-        staging = self._staging_folder(name)
-        schema = StructType([column for column in rows.schema if column.name != folders_by])
-        if bucket_by:
-            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            clustering = f"CLUSTERED BY ({bucket_by}) INTO {buckets} BUCKETS"
-            rows, counted = self._counted(rows.repartition(buckets, bucket_by))
-            self._write_buckets(rows, f"{staging}/load-{load_id:06d}", buckets, bucket_by)
-        else:
-            clustering = ""
-            rows, counted = self._counted(rows)
-            rows.write.parquet(f"{staging}/load-{load_id:06d}", partitionBy=folders_by)
-
-        folder = self._next_folder(name, "version")
-        self.files.rename(staging, folder)
-        self._own_versions.add(folder)
-        self._register(name, folder, schema, clustering)
-        if counted:
-            self._log_commit(name, "replace", load_id, counted, snapshot or Snapshot())
-        else:
-            # The version just replaced stays for queries that are still reading it.
-            self._remove_own(self.superseded_folders(name)[:-1])
+        folder = self.folder(name)
+        if not folder.current():
+            self.namespace.check_free_or_own(name)
+        load_id = folder.last_load() if load_id is None else load_id
+        stored_columns = StructType([column for column in rows.schema if column.name != folders_by])
+        layout = Layout.of(stored_columns, bucket_by, shuffle_partitions(self.spark) if bucket_by else None)
+
+        staging = folder.new_staging()
+        row_count = self._write(rows, load_folder(staging, load_id), layout, folders_by)
+        self._publish(name, staging, layout)
+        self._log(folder, "replace", load_id, row_count, snapshot)
+        if not self.keep_history:
+            # The version just replaced stays for the queries that are still reading it.
+            self._remove_own(folder.superseded()[:-1])
 
-    def append(
-        self, name: str, rows: DataFrame, load_id: int | None = None, *, snapshot: Snapshot | None = None
-    ) -> bool:
+    def append(self, name: str, rows: DataFrame, load_id: int | None = None, snapshot: Snapshot | None = None) -> bool:
         """Add `rows` all at once, creating the table if need be.
 
         Loads are numbered upward from 1. One whose `load_id` the table has already reached is a retry: nothing is
         written and the result is false.
         """
         self.create(name, rows.schema)
-        last_load = self.last_load(name)
-        if load_id is not None and load_id <= last_load:
-            return False
-        load_id = load_id or last_load + 1
         self.check_appendable(name, rows.schema)
+        folder = self.folder(name)
+        last_load = folder.last_load()
+        load_id = last_load + 1 if load_id is None else load_id
+        if load_id <= last_load:
+            return False
 
-        staging = self._staging_folder(name)
-        rows, counted = self._counted(rows)
-        rows.write.parquet(staging)
-        self.files.rename(staging, f"{self.current_folder(name)}/load-{load_id:06d}")
-        self.spark.catalog.refreshTable(self.qualified(name))
-        if counted:
-            self._log_commit(name, "append", load_id, counted, snapshot or Snapshot())
+        staging = folder.new_staging()
+        row_count = self._write(rows, staging, Layout.of(rows.schema))
+        self.files.rename(staging, load_folder(folder.current(), load_id))
+        self.spark.catalog.refreshTable(self.namespace.qualified(name))
+        self._log(folder, "append", load_id, row_count, snapshot)
         return True
 
     def check_appendable(self, name: str, schema: StructType) -> None:
-        """Fail if the table exists with other columns than `schema`, or in buckets."""
-        if self._stored_layout(name) not in (None, _fingerprint(_layout(schema))):
-            raise InputError(f"table {self.qualified(name)} cannot take rows of {schema.simpleString()}")
+        """Fail if the table is stored with other columns than `schema`, or in buckets."""
+        folder = self.folder(name)
+        if folder.current() and folder.layout() != Layout.of(schema):
+            raise InputError(f"table {self.namespace.qualified(name)} cannot take rows of {schema.simpleString()}")
 
     def drop(self, name: str) -> None:
         """Discard a table together with its history and the progress of the stream that fed it."""
-        if self.current_folder(name):
-            self.files.make_folder(self._next_folder(name, "dropped"))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.namespace.drop(name)
+        if self.folder(name).current():
+            self.folder(name).mark_dropped()
         self.purge(name)
 
-    def purge(self, name: str) -> list[str]:
-        """Remove the superseded versions that this run wrote. Returns those of earlier runs, which are left."""
-        self._remove_own(self.superseded_folders(name))
-        return self.superseded_folders(name)
-
-    def current_folder(self, name: str) -> str | None:
-        versions = self._numbered(f"{self.root}/{name}", "version")
-        newest = max(versions, default=0)
-        return versions[newest] if newest > self._last_drop(name) else None
-
-    def superseded_folders(self, name: str) -> list[str]:
-        """The folders of versions that were replaced or dropped, oldest first."""
-        current = self.current_folder(name)
-        return [folder for folder in self._numbered(f"{self.root}/{name}", "version").values() if folder != current]
-
-    def load_folders(self, version_folder: str) -> dict[int, str]:
-        """The folders of a version's loads by load id."""
-        return self._numbered(version_folder, "load")
-
-    def last_load(self, name: str) -> int:
-        """The id of the last load appended to the table; 0 if there was none."""
-        folder = self.current_folder(name)
-        return max(self.load_folders(folder), default=0) if folder else 0
-
-    def progress_folder(self, name: str) -> str:
-        return f"{self.root}/{name}/progress-{self._last_drop(name):06d}"
-
-    def history_folder(self, name: str) -> str:
-        return f"{self.root}/{name}/history-{self._last_drop(name):06d}"
-
-    def _numbered(self, parent: str, kind: str) -> dict[int, str]:
-        matches = filter(None, (re.fullmatch(rf"(?:{kind})-(\d+)", entry) for entry in self.files.names(parent)))
-        return dict(sorted((int(match[1]), f"{parent}/{match[0]}") for match in matches))
-
-    def _last_drop(self, name: str) -> int:
-        return max(self._numbered(f"{self.root}/{name}", "dropped"), default=0)
-
-    def _next_folder(self, name: str, kind: str) -> str:
-        taken = self._numbered(f"{self.root}/{name}", "version|dropped")
-        return f"{self.root}/{name}/{kind}-{max(taken, default=0) + 1:06d}"
-
-    def _staging_folder(self, name: str) -> str:
-        return f"{self.root}/{_identifier(name)}/staging-{uuid4().hex}"
-
-    def _remove_own(self, folders: list[str]) -> None:
-        for folder in self._own_versions.intersection(folders):
-            self.files.remove(folder)
-            self._own_versions.discard(folder)
-
-    def _write_buckets(self, rows: DataFrame, path: str, buckets: int, key: str) -> None:
-        # Spark writes buckets only through a table. This one is external, so dropping it leaves the files.
-        carrier = self.qualified(f"staging_{uuid4().hex}")
-        rows.write.bucketBy(buckets, key).saveAsTable(carrier, format="parquet", path=path)
-        self.spark.sql(f"DROP TABLE {carrier}")
-
-    def _stored_layout(self, name: str) -> str | None:
-        return dict(self.properties(name).collect()).get(_LAYOUT_PROPERTY, "") if self.exists(name) else None
-
-    def _register(self, name: str, folder: str, schema: StructType, clustering: str = "") -> None:
-        """Point the catalog table at `folder`: in one step, unless its columns or buckets have changed."""
-        table, layout = self.qualified(name), _layout(schema, clustering)
-        properties = dict(self.properties(name).collect()) if self.exists(name) else None
-        if properties is not None:
-            if _LAYOUT_PROPERTY not in properties:
-                raise InputError(f"{table} exists and does not belong to this warehouse")
-            if properties[_LAYOUT_PROPERTY] == _fingerprint(layout):
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
-                return
-            self.spark.sql(f"DROP TABLE {table}")
-        properties = {**WRITE_MODE_PROPERTIES, **(properties or {}), _LAYOUT_PROPERTY: _fingerprint(layout)}
-        listed = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
-        self.spark.sql(
-            f"CREATE TABLE {table} {layout} OPTIONS (recursiveFileLookup 'true') "
-            f"LOCATION {_literal(folder)} TBLPROPERTIES ({listed})"
-        )
-
-    def _counted(self, rows: DataFrame) -> tuple[DataFrame, Observation | None]:
-        if not self.keep_history:
-            return rows, None
-        counted = Observation()
-        return rows.observe(counted, F.count("*").alias("rows")), counted
-
-    def _log_commit(self, name: str, operation: str, load_id: int, counted: Observation, snapshot: Snapshot) -> None:
-        folder = self.history_folder(name)
-        version_no = len(self._numbered(folder, "commit"))
-        line = {
-            "version_no": version_no,
-            "snapshot_id": snapshot.snapshot_id,
-            "committed_at": snapshot.committed_at.astimezone(UTC).isoformat(),
-            "operation": operation,
-            "added_rows": counted.get["rows"],
-            "folder": self.current_folder(name),
-            "load_id": load_id,
-        }
-        draft = f"{folder}/_draft-{uuid4().hex}"
-        self.files.write_new(draft, json.dumps(line))
-        self.files.rename(draft, f"{folder}/commit-{version_no:06d}")
-
-
-def stored_load_id() -> Column:
-    """For rows read straight from a table's files: the id of the load that holds them."""
-    return F.regexp_extract("_metadata.file_path", r".*/version-\d+/load-(\d+)/", 1).cast("bigint")
+    def purge(self, name: str) -> None:
+        """Remove the table's superseded versions, as far as this object wrote them."""
+        self._remove_own(self.folder(name).superseded())
 
+    def leftovers(self) -> list[str]:
+        """The data folders that no current table reads.
 
-def _identifier(name: str) -> str:
-    if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
-        raise ValueError(f"{name!r} is not a lower-case SQL name")
-    return name
-
+        The warehouse never deletes what an earlier run wrote. Hand these to the storage's own clean-up when no job
+        is running and their history is no longer wanted.
+        """
+        return [path for folder in self._all_folders().values() for path in folder.superseded() + folder.unfinished()]
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _all_folders(self) -> dict[str, TableFolder]:
+        return {name: TableFolder(self.files, f"{self.root}/{name}") for name in self.files.names(self.root)}
 
+    def _write(self, rows: DataFrame, path: str, layout: Layout, folders_by: str | None = None) -> int | None:
+        """Write Parquet files to a new folder. Their rows are counted only for the history."""
+        if layout.bucket_by:
+            rows = rows.repartition(layout.buckets, layout.bucket_by)
+        counted = Observation()
+        if self.keep_history:
+            rows = rows.observe(counted, F.count("*").alias("rows"))
+        if layout.bucket_by:
+            # Spark writes buckets only through a table. This one is external, so dropping it leaves the files.
+            carrier = self.namespace.qualified(f"staging_{uuid4().hex}")
+            rows.write.bucketBy(layout.buckets, layout.bucket_by).saveAsTable(carrier, format="parquet", path=path)
+            self.spark.sql(f"DROP TABLE {carrier}")
+        else:
+            rows.write.parquet(path, partitionBy=folders_by)
+        return counted.get["rows"] if self.keep_history else None
 
-def _layout(schema: StructType, clustering: str = "") -> str:
-    columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
-    return f"({columns}) USING parquet {clustering}"
+    def _publish(self, name: str, staging: str, layout: Layout) -> None:
+        version = self.folder(name).commit_version(staging, layout)
+        self._own_versions.add(version)
+        self.namespace.point(name, version, layout)
 
+    def _log(self, folder: TableFolder, operation: str, load_id: int, rows: int | None, at: Snapshot | None) -> None:
+        if not self.keep_history:
+            return
+        at = at or Snapshot()
+        folder.log_commit(
+            {
+                "snapshot_id": at.snapshot_id,
+                "committed_at": at.committed_at.astimezone(UTC).isoformat(),
+                "operation": operation,
+                "added_rows": rows,
+                "folder": folder.current(),
+                "load_id": load_id,
+            }
+        )
 
-def _fingerprint(layout: str) -> str:
-    return hashlib.sha256(layout.encode()).hexdigest()[:16]
+    def _remove_own(self, versions: list[str]) -> None:
+        for version in self._own_versions.intersection(versions):
+            self.files.remove(version)
+            self._own_versions.discard(version)

@@ -29,7 +29,9 @@ def live_prompt_amendments(warehouse: Warehouse) -> LiveTable:
     return LiveTable(warehouse, "live_prompt_amendments", ["change_id"])
 
 
-def amendment_matching(warehouse: Warehouse, topic: Topic, amendments: DataFrame, within_seconds: int = DAY) -> StreamJob:
+def amendment_matching(
+    warehouse: Warehouse, topic: Topic, amendments: DataFrame, within_seconds: int = DAY
+) -> StreamJob:
     """Keeps `live_prompt_amendments` current from the topic and a stream of `amendments`, whichever comes first."""
     within = within_seconds * MICROS_PER_SECOND
     events = timeline(streamed_sales(warehouse.spark, topic), amendments)
@@ -38,7 +40,7 @@ def amendment_matching(warehouse: Warehouse, topic: Topic, amendments: DataFrame
 
     def commit(batch: DataFrame, load_id: int) -> None:
         warehouse.append(_TIMELINE, _without_repeats(batch), load_id)
-        arrived = warehouse.read_load(_TIMELINE, load_id)
+        arrived = warehouse.read_loads(_TIMELINE, load_id)
         first, last = arrived.selectExpr("min(micros)", "max(micros)").first()
         if first is None:
             return

@@ -36,4 +36,4 @@ def conflict_alerts(warehouse: Warehouse, topic: Topic) -> StreamJob:
         warehouse.append(BOOKING_CONFLICTS, alerts, load_id)
 
     stream = streamed_sales(warehouse.spark, topic).select(*COORDINATES.values(), *SALE_COLUMNS)
-    return StreamJob(stream, warehouse.progress_folder(BOOKING_CONFLICTS), commit)
+    return StreamJob(stream, warehouse.folder(BOOKING_CONFLICTS).progress(), commit)

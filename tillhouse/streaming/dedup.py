@@ -74,15 +74,15 @@ def bounded_dedup(warehouse: Warehouse, topic: Topic, horizon: timedelta = timed
         clocks = rows.selectExpr("max(unix_micros(_clock)) AS micros")
         too_late = "_overdue"
         if load_id > 1:
-            clock_before = warehouse.read_load(_SCREENING_CLOCK, load_id - 1)
+            clock_before = warehouse.read(_SCREENING_CLOCK)
             clocks = clocks.union(clock_before)
             if (reached := clock_before.first().micros) is not None:
                 too_late += f" OR unix_micros(_clock) <= {reached - horizon_micros}"
         screened = rows.where(f"_unseen <> ({too_late})").selectExpr(*output)
         warehouse.append(SCREENED_SALES, without_erased(warehouse, screened), load_id)
-        warehouse.append(_SCREENING_CLOCK, clocks.selectExpr("max(micros) AS micros"), load_id)
+        warehouse.replace(_SCREENING_CLOCK, clocks.selectExpr("max(micros) AS micros"))
 
-    return StreamJob(stream, warehouse.progress_folder(SCREENED_SALES), commit)
+    return StreamJob(stream, warehouse.folder(SCREENED_SALES).progress(), commit)
 
 
 def _first_of_each(sales: DataFrame, key: str) -> DataFrame:

@@ -11,12 +11,14 @@ from tillhouse.plans.suppression import without_erased
 from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.warehouse import Warehouse
 
-# State that grows with the data belongs on the executors' disks, not on their heaps.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # State that grows with the data belongs on the executors' disks, not on their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job holds rows back for a watermark, so a batch without input would only write empty loads.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -49,7 +51,7 @@ class StreamJob:
                 self.commit(batch, batch_id + 1)
 
         writer = self.stream.writeStream.foreachBatch(on_batch).outputMode(self.output_mode).trigger(**trigger)
-        with _defaults(spark, _STATE_SETTINGS):
+        with _defaults(spark, _STREAM_SETTINGS):
             return writer.start(checkpointLocation=self.progress_folder)
 
 
@@ -61,7 +63,7 @@ def appending(warehouse: Warehouse, table: str, stream: DataFrame) -> StreamJob:
         if not warehouse.append(table, without_erased(warehouse, batch), load_id):
             replay_for_state(batch)
 
-    return StreamJob(stream, warehouse.progress_folder(table), commit)
+    return StreamJob(stream, warehouse.folder(table).progress(), commit)
 
 
 def replay_for_state(batch: DataFrame) -> None:

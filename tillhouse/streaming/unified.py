@@ -34,9 +34,9 @@ def unified_upserts(warehouse: Warehouse, topic: Topic, booked: DataFrame, daily
     """
     sales, mart = live_sales(warehouse), live_daily_mart(warehouse)
     sales.create(booked.schema, pick_survivors(booked))
-    daily_mart = daily_mart or warehouse.exists(mart.base_table)
+    daily_mart = daily_mart or mart.exists()
     if daily_mart:
-        first_figures = _daily_figures(_contributions(sales.read().withColumn("_removed", F.lit(False))))
+        first_figures = _figures_of(sales)
         mart.create(first_figures.schema, first_figures, as_of_load=sales.last_load())
 
     def commit(batch: DataFrame, load_id: int) -> None:
@@ -44,12 +44,18 @@ def unified_upserts(warehouse: Warehouse, topic: Topic, booked: DataFrame, daily
             arriving = materialize(pick_survivors(without_erased(warehouse, batch)), warehouse.spark)
             sales.apply(load_id, survivor_changes(sales.lookup(arriving.select("sale_id")), arriving))
         if daily_mart:
-            mart.apply(load_id, daily_changes(mart.read(), sales.changes(load_id)))
+            mart.apply(load_id, daily_changes(mart.read(), sales.latest_changes()))
 
     stream = streamed_sales(warehouse.spark, topic).select(*SILVER_COLUMNS)
     return StreamJob(stream, sales.progress_folder(), commit)
 
 
+def recompute_live_daily_mart(warehouse: Warehouse) -> None:
+    """Bring the live daily mart in line after live sales were changed outside the stream."""
+    sales = live_sales(warehouse)
+    live_daily_mart(warehouse).reset(_figures_of(sales), sales.last_load())
+
+
 def survivor_changes(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """The arriving rows that win their sale id, and the stored rows that they displace, marked `_removed`.
 
@@ -69,6 +75,10 @@ def daily_changes(mart: DataFrame, sale_changes: DataFrame) -> DataFrame:
     return revised.where("_touched").drop("_touched").withColumn("_removed", F.expr("order_count = 0"))
 
 
+def _figures_of(sales: LiveTable) -> DataFrame:
+    return _daily_figures(_contributions(sales.read().withColumn("_removed", F.lit(False))))
+
+
 def _contributions(sale_changes: DataFrame) -> DataFrame:
     """What each sale adds to its group; a removed one takes the same back out."""
     signed = sale_changes.withColumns({"sale_date": utc_date("sold_at"), "sign": F.expr("if(_removed, -1L, 1L)")})

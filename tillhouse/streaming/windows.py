@@ -33,9 +33,7 @@ def window_tracking(warehouse: Warehouse, topic: Topic, length: str = "1 hour",
     table.create(totals.schema)
 
     def commit(revised: DataFrame, load_id: int) -> None:
-        if load_id > table.last_load():
-            table.apply(load_id, revised.withColumn("_removed", F.lit(False)))
-        else:
+        if not table.apply(load_id, revised.withColumn("_removed", F.lit(False))):
             replay_for_state(revised)
 
     return StreamJob(totals, table.progress_folder(), commit, output_mode="update")
