@@ -10,6 +10,15 @@ from tillhouse.settings import BROADCAST_LIMIT
 from tillhouse.sources.topics import FolderTopic
 from tillhouse.storage.warehouse import Warehouse
 
+# Suited to thousands of tiny jobs, on which the optimising compiler costs more than it gains.
+_JVM_OPTIONS = (
+    "+IgnoreUnrecognizedVMOptions",
+    "TieredStopAtLevel=1",
+    "ReservedCodeCacheSize=512m",
+    "+UseParallelGC",
+    "+UseTransparentHugePages",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,8 +30,7 @@ def spark(tmp_path_factory):
         # Not UTC on purpose: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
-        # The optimising compiler costs more than it gains on thousands of tiny jobs.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(f"-XX:{option}" for option in _JVM_OPTIONS),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,8 +1,9 @@
 from tests.support import amendment, amendments, at, bag, cell, frame, sale, sales, tuples
 from tillhouse.operators import changes
 from tillhouse.plans import corrections
-from tillhouse.plans.refresh import store_unified
-from tillhouse.schemas import SALE_CELLS_SCHEMA, SALE_COLUMNS, SILVER_UNIFIED
+from tillhouse.plans.compaction import compact_table
+from tillhouse.plans.refresh import rebuild_unified, store_unified
+from tillhouse.schemas import CORRECTIONS, SALE_CELLS_SCHEMA, SALE_COLUMNS, SILVER_BATCH, SILVER_STREAM, SILVER_UNIFIED
 
 STORED = [sale("kept"), sale("fixed"), sale("cancelled"), sale("revived"), sale("")]
 FEED = [
@@ -22,7 +23,7 @@ FEED = [
 ]
 
 
-def test_the_last_valid_amendment_decides_and_a_repeat_changes_nothing(spark, warehouse):
+def test_the_last_valid_amendment_decides_and_a_repeat_changes_nothing(spark, warehouse, either_join):
     store_unified(warehouse, sales(spark, STORED))
     outcomes = corrections.merge_amendments(warehouse, amendments(spark, FEED))
     assert dict(tuples(outcomes)) == {
@@ -39,6 +40,21 @@ def test_the_last_valid_amendment_decides_and_a_repeat_changes_nothing(spark, wa
     assert bag(warehouse.read(SILVER_UNIFIED), *SALE_COLUMNS) == merged
 
 
+def test_a_refresh_keeps_each_sales_last_correction(spark, warehouse):
+    warehouse.replace(SILVER_BATCH, sales(spark, STORED))
+    warehouse.replace(SILVER_STREAM, sales(spark, []))
+    rebuild_unified(warehouse)
+    corrections.merge_amendments(warehouse, amendments(spark, FEED))
+    later = [amendment(20, at(days=5), "DELETE", sale_id="new"), amendment(21, at(days=5), sale_id="cancelled")]
+    corrections.merge_amendments(warehouse, amendments(spark, later))
+    merged = bag(warehouse.read(SILVER_UNIFIED))
+    assert sorted(row[0] for row in merged) == ["cancelled", "fixed", "kept", "revived"]
+
+    compact_table(warehouse, CORRECTIONS)
+    rebuild_unified(warehouse)
+    assert bag(warehouse.read(SILVER_UNIFIED)) == merged
+
+
 def test_each_state_lasts_until_the_next_valid_amendment(spark):
     states = changes.sale_states(sales(spark, STORED), amendments(spark, FEED * 2))
     assert sorted(tuples(states, "sale_id", "change_id", "valid_from", "valid_to", "is_current"), key=repr) == [

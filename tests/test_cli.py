@@ -47,7 +47,15 @@ def test_a_day_in_the_warehouse(spark, topic, tmp_path, configure, capsys):
     run("stream", "unified", "--topic", topic.folder)
     assert sorted(values(run("show", "live_unified"), "sale_id")) == ["a", "b", "c"]
     assert "bronze_batch/version-000001" in run("erase", requests)
-    assert sorted(values(run("show", "silver_unified"), "sale_id")) == ["a", "c"]
+    for table in ("bronze_stream", "silver_unified", "silver_batch"):
+        run("compact", "--table", table)
+    assert tuples(run("report", "by-id"), "place", "sale_id") == [(1, "c")]
+    run("backfill", "2025-03-01", "2025-03-31")
+    assert values(run("report", "trend"), "revenue") == [20]
+
+    run("publish", "--topic", topic.folder)
+    run("stream", "bronze", "--topic", topic.folder)
+    assert sorted(values(run("report", "payloads"), "sale_id")) == ["a", "c"]
     run("discard")
     assert not dict(tuples(run("tables"), "table_name", "present"))["bronze_stream"]
 

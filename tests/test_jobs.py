@@ -81,6 +81,7 @@ STATED_IN_SQL = {
     quality.arrival_lateness: quality_sql.LATENESS_BY_DAY,
     upkeep.drop_files_upsert: upkeep_sql.SALES_AFTER_DROPS,
     upkeep.amendments_merge: upkeep_sql.SALES_AFTER_AMENDMENTS,
+    upkeep.refresh_keeps_corrections: upkeep_sql.SALES_AFTER_AMENDMENTS,
     upkeep.amendment_history: upkeep_sql.SALE_STATES,
     upkeep.category_fill_update: upkeep_sql.SALES_WITH_FILLED_CATEGORIES,
     upkeep.customer_erasure: upkeep_sql.TOTALS_AROUND_ERASURE,

@@ -1,6 +1,7 @@
 """The models on held-out months of the recording, against simple baselines, and on degenerate inputs."""
 
 import math
+import random
 from collections import Counter
 from datetime import date, timedelta
 from itertools import islice
@@ -8,7 +9,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from tests.support import at, frame, sale, sales, tuples, values
+from tests.support import at, bag, frame, sale, sales, tuples, values
 from tillhouse.jobs import learning
 from tillhouse.models.categories import predict_categories
 from tillhouse.models.elasticity import elasticity_by_category
@@ -54,6 +55,12 @@ def test_recommendations_are_new_and_beat_popularity(spark, data_dir, recorded_s
     assert len(recommended & bought_later) > 1.1 * len(baseline & bought_later)
 
 
+def test_recommendations_do_not_depend_on_the_order_of_sales(spark):
+    draw = random.Random(10)
+    rows = [sale(customer_id=str(draw.randrange(200)), product=str(draw.randrange(60))) for _ in range(1500)]
+    assert bag(recommend(sales(spark, rows))) == bag(recommend(sales(spark, rows[::-1]).repartition(3)))
+
+
 def test_a_customer_is_offered_all_that_is_left(spark):
     owned = {"has all": "abc", "has two": "aab", "has one": "c"}
     rows = sales(spark, [sale(customer_id=who, product=product) for who, has in owned.items() for product in has])

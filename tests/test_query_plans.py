@@ -8,7 +8,6 @@ from tests.support import physical_plan, sale, sales
 from tillhouse.jobs import reports
 from tillhouse.jobs.replay import Layers
 from tillhouse.operators import gold
-from tillhouse.operators.changes import apply_changes
 from tillhouse.operators.unify import unify_sales
 from tillhouse.plans.refresh import store_unified
 from tillhouse.schemas import SILVER_UNIFIED
@@ -45,12 +44,17 @@ def test_a_mart_reads_only_its_columns_and_shuffles_only_partial_sums(silver):
     assert "partial_sum" in plan
 
 
-def test_merges_and_lookups_shuffle_only_the_changes(warehouse, silver, configure):
+def test_a_merge_shuffles_only_the_changes(warehouse, silver, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     store_unified(warehouse, silver)
-    merged = apply_changes(warehouse.read(SILVER_UNIFIED), silver.selectExpr("*", "false AS _removed"))
-    assert shuffles(merged) == 1 and "Bucketed: true" in physical_plan(merged)
+    written = []
+    monkeypatch.setattr(warehouse, "_write_version", lambda name, rows, layout: written.append(rows))
+    warehouse.merge(SILVER_UNIFIED, silver.select("sale_id"), silver)
+    assert shuffles(written[0]) == 2 and "Bucketed: true" in physical_plan(written[0])
 
+
+def test_a_lookup_does_not_shuffle_a_live_tables_base(warehouse, silver, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     live = LiveTable(warehouse, "live", ["sale_id"], bucket_by="sale_id")
     live.create(silver.schema, silver)
     assert "Bucketed: true" in physical_plan(live.lookup(silver.select("sale_id")))

@@ -24,9 +24,9 @@ def test_csv_cells_survive_being_written_and_read(spark, tmp_path, multiline):
     rows = [tuple("".join(draw.choices(letters, k=draw.randint(0, 4))) or None for _ in range(8)) for _ in range(500)]
     rows += [SALE_FIELDS, (None,) * 8, ("x" * 50_000,) * 8]
     export = CsvFiles(str(tmp_path / "export"), multiline=multiline)
-    export.write(cells(spark, rows))
+    export.write(cells(spark, [*rows, ("",) * 8]))
     export.check(spark)
-    assert bag(export.read(spark)) == Counter(rows)
+    assert bag(export.read(spark)) == Counter([*rows, (None,) * 8])
 
 
 def test_an_export_is_checked_for_files_and_header(spark, tmp_path):

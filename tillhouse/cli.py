@@ -11,12 +11,24 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 import tillhouse.jobs
+from tillhouse.analytics import baskets, customers, products, revenue
 from tillhouse.errors import InputError, WarehouseError
+from tillhouse.operators import delivery, explore, gold, profiling
 from tillhouse.operators.messages import encode_sales
+from tillhouse.operators.silver import read_payloads
 from tillhouse.plans import compaction, corrections, refresh
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.inventory import table_totals
-from tillhouse.schemas import AMENDMENT_SCHEMA, LAYER_TABLES, QUARANTINE, SILVER_BATCH, SILVER_UNIFIED
+from tillhouse.schemas import (
+    AMENDMENT_SCHEMA,
+    BRONZE_STREAM,
+    GOLD_CHANNEL,
+    GOLD_DAILY,
+    LAYER_TABLES,
+    QUARANTINE,
+    SILVER_BATCH,
+    SILVER_UNIFIED,
+)
 from tillhouse.session import build_session
 from tillhouse.settings import field_names
 from tillhouse.sources.csv_files import TILL_SCHEMA, CsvFiles
@@ -43,6 +55,24 @@ _TOPIC_STREAMS = {
     "windows": windows.window_tracking,
     "sessions": sessions.session_tracking,
 }
+# Each report with the stored table that it reads.
+_REPORTS = {
+    "channel-revenue": (gold.revenue_per_channel, GOLD_CHANNEL),
+    "trend": (revenue.with_trends, GOLD_DAILY),
+    "latest": (explore.most_recent, SILVER_UNIFIED),
+    "by-id": (explore.listed_by_id, SILVER_UNIFIED),
+    "cube": (revenue.subtotals, SILVER_UNIFIED),
+    "cohorts": (customers.cohort_activity, SILVER_UNIFIED),
+    "channel-moves": (customers.channel_moves, SILVER_UNIFIED),
+    "best-sellers": (products.best_sellers, SILVER_UNIFIED),
+    "abc": (products.abc_classes, SILVER_UNIFIED),
+    "price-outliers": (products.unusual_prices, SILVER_UNIFIED),
+    "pairs": (baskets.bought_together, SILVER_UNIFIED),
+    "payloads": (read_payloads, BRONZE_STREAM),
+    "payload-drift": (profiling.payload_members, BRONZE_STREAM),
+    "offset-gaps": (delivery.missing_offset_ranges, BRONZE_STREAM),
+    "lateness": (delivery.lateness_by_day, BRONZE_STREAM),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -128,6 +158,12 @@ def _history(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     return history.commits().join(history.row_counts(), ["version_no", "snapshot_id"], "left").orderBy("version_no")
 
 
+def _report(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
+    """Run a standard report on the stored tables."""
+    report, table = _REPORTS[arguments.name]
+    return report(warehouse.read(table))
+
+
 def _sql(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Run a query in which the tables are known as NAMESPACE.TABLE."""
     return warehouse.spark.sql(arguments.query)
@@ -167,10 +203,12 @@ def _erase(warehouse: Warehouse, arguments: Arguments) -> str:
     return "\n".join(erase_customers(warehouse, warehouse.spark.read.parquet(arguments.requests)))
 
 
-def _compact(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
-    """Rewrite the message log into few large files."""
-    compaction.compact_messages(warehouse, arguments.file_mb * 1024 * 1024)
-    return compaction.monthly_files(warehouse).orderBy("arrival_month")
+def _compact(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Rewrite the message log, or another table, into few large files."""
+    if arguments.table == BRONZE_STREAM:
+        compaction.compact_messages(warehouse, arguments.file_mb * 1024 * 1024)
+    else:
+        compaction.compact_table(warehouse, arguments.table)
 
 
 def _leftovers(warehouse: Warehouse, _: Arguments) -> str:
@@ -287,13 +325,17 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("first_day", type=date.fromisoformat)
     options.add_argument("last_day", type=date.fromisoformat)
 
+    options = command("compact", _compact)
+    options.add_argument("--table", default=BRONZE_STREAM)
+    options.add_argument("--file-mb", type=int, default=128, help="the message log's target file size")
+
     command("tables", _tables)
     command("history", _history).add_argument("table")
     command("sql", _sql).add_argument("query")
     command("quarantine", _quarantine)
     command("load-till", _load_till).add_argument("path")
     command("publish", _publish, topic)
-    command("compact", _compact).add_argument("--file-mb", type=int, default=128, help="the target file size")
+    command("report", _report).add_argument("name", choices=list(_REPORTS))
     command("erase", _erase).add_argument("requests")
     command("discard", _discard)
     command("leftovers", _leftovers)

@@ -7,8 +7,8 @@ from tillhouse.operators.bronze import land_messages
 from tillhouse.operators.messages import encode_sales
 from tillhouse.operators.profiling import infer_column_types
 from tillhouse.operators.silver import read_payloads
-from tillhouse.plans.corrections import TILL_SALES, load_till_file
-from tillhouse.schemas import COORDINATES, SALE_FIELDS
+from tillhouse.plans.corrections import load_till_file
+from tillhouse.schemas import COORDINATES, SALE_FIELDS, TILL_SALES
 from tillhouse.sources.csv_files import TILL_SCHEMA, CsvFiles
 from tillhouse.sources.drops import DropFolder
 from tillhouse.sources.recording import Recording

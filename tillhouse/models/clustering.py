@@ -7,15 +7,22 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.settings import shuffle_partitions
+
 
 def assign_clusters(
-    rows: DataFrame, features: Sequence[Column], count: int, label: str, seed: int, passes: int
+    rows: DataFrame, key: str, features: Sequence[Column], count: int, label: str, seed: int, passes: int
 ) -> DataFrame:
-    """Add the column `label`, from 0 to below `count`. Rows with equal features get the same one."""
+    """Add the column `label`, from 0 to below `count`. Rows with equal features get the same one.
+
+    K-means picks its first centres by position. Ordering the rows by their unique `key` makes the clusters depend
+    on the rows and the seed alone, not on how they happened to be stored.
+    """
     if rows.isEmpty():
         return rows.withColumn(label, F.lit(0))
     points = rows.withColumn("_point", array_to_vector(F.array(*features)))
     # The block solver fails when there are fewer distinct points than clusters.
     learner = KMeans(k=count, seed=seed, maxIter=passes, tol=0.01, solver="row")
     learner.setFeaturesCol("_point").setPredictionCol(label)
-    return learner.fit(points).transform(points).drop("_point")
+    in_fixed_order = points.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key)
+    return learner.fit(in_fixed_order).transform(points).drop("_point")

@@ -69,7 +69,7 @@ def _taste_clusters(purchases: DataFrame, clusters: int, seed: int) -> DataFrame
     offsets = [f"({axis} - double({mean!r}))" for axis, mean in zip(_AXES, centre, strict=True)]
     measured = customers.selectExpr("*", f"sqrt({' + '.join(f'{x} * {x}' for x in offsets)}) + 1e-12 AS distance")
     direction = [F.expr(f"{offset} / distance") for offset in offsets]
-    clustered = assign_clusters(measured, direction, clusters, "cluster", seed, passes=10)
+    clustered = assign_clusters(measured, "customer_id", direction, clusters, "cluster", seed, passes=10)
     return clustered.select("customer_id", "products", "cluster")
 
 

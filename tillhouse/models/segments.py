@@ -21,4 +21,4 @@ def segment_customers(sales: DataFrame, as_of: date, segments: int = 5, seed: in
         (F.expr(feature) - mean) / deviation if varies else F.lit(0.0)
         for feature, (mean, deviation, varies) in zip(_FEATURES, spreads.first(), strict=True)
     ]
-    return assign_clusters(customers, scaled, segments, "segment", seed, passes=50)
+    return assign_clusters(customers, "customer_id", scaled, segments, "segment", seed, passes=50)

@@ -17,9 +17,10 @@ from tillhouse.schemas import AMENDMENT_SOURCE, SILVER_COLUMNS
 _CHANGE_COLUMNS = ("change_id", "changed_at", "change_type")
 
 
-def apply_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
-    untouched = sales.join(changes.select("sale_id"), "sale_id", "left_anti")
-    return untouched.unionByName(changes.where("NOT _removed").select(sales.columns))
+def unify_corrected(silver: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Unify `silver` while the change with the highest `_merge_no` overrules all other rows of its sale."""
+    rivals = silver.withColumn("_removed", F.lit(False)).unionByName(corrections, allowMissingColumns=True)
+    return pick_survivors(rivals, prefer=[F.desc_nulls_last("_merge_no")]).where("NOT _removed").select(silver.columns)
 
 
 def change_outcomes(sales: DataFrame, changes: DataFrame) -> DataFrame:

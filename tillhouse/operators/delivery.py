@@ -24,12 +24,15 @@ def offset_coverage(bronze_messages: DataFrame) -> DataFrame:
     )
 
 
-def missing_offset_ranges(bronze_messages: DataFrame, block_bits: int = 16) -> DataFrame:
-    """Each run of offsets that is missing between two stored messages, with the times of those two."""
+def missing_offset_ranges(bronze_messages: DataFrame, block_bits: int = 13) -> DataFrame:
+    """Each run of offsets that is missing between two stored messages, with the times of those two.
+
+    Neighbours are compared within blocks of `2**block_bits` offsets, so no task sorts a whole partition.
+    """
     messages = bronze_messages.select(*COORDINATES, "_kafka_timestamp").toDF(*COORDINATES.values(), "msg_time")
-    block = F.shiftright("msg_offset", block_bits)
+    blocks = [F.shiftright("msg_offset", bits) for bits in (block_bits, 2 * block_bits)]
     return (
-        with_previous(messages, ["topic", "msg_partition"], ["msg_offset"], ["msg_offset", "msg_time"], [block])
+        with_previous(messages, ["topic", "msg_partition"], ["msg_offset"], ["msg_offset", "msg_time"], blocks)
         .selectExpr(
             "topic",
             "msg_partition",

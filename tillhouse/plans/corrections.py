@@ -1,7 +1,7 @@
 """Changing stored tables between refreshes.
 
-Parquet files cannot be edited, so a merge writes the table's next version. A refresh rebuilds the unified table
-from the two main feeds; run these merges again after it, which is safe as often as needed.
+Parquet files cannot be edited, so a merge writes the table's next version. Merges from outside the two main feeds
+are also logged as corrections, which every later refresh applies again.
 """
 
 from datetime import UTC, date, datetime, time, timedelta
@@ -10,38 +10,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import changes, gold
-from tillhouse.plans.refresh import store_unified
 from tillhouse.plans.suppression import without_erased
-from tillhouse.schemas import GOLD_DAILY, SALE_HISTORY, SILVER_UNIFIED
+from tillhouse.schemas import CORRECTIONS, GOLD_DAILY, SALE_HISTORY, SILVER_UNIFIED, TILL_SALES
 from tillhouse.sources.csv_files import CsvFiles
 from tillhouse.sources.drops import DropFolder
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
-TILL_SALES = "till_sales"
-
 
 def merge_changes(warehouse: Warehouse, change_set: DataFrame) -> DataFrame:
-    """Apply a change set to the unified table in one commit. Returns each change's (sale_id, outcome)."""
-    change_set = materialize(without_erased(warehouse, change_set))
+    """Apply a stored change set to the unified table in one commit. Returns each change's (sale_id, outcome)."""
     before = warehouse.read(SILVER_UNIFIED)
-    store_unified(warehouse, changes.apply_changes(before, change_set))
+    warehouse.merge(SILVER_UNIFIED, change_set.select("sale_id"), change_set.where("NOT _removed"))
     return changes.change_outcomes(before, change_set)
 
 
+def correct_sales(warehouse: Warehouse, change_set: DataFrame) -> DataFrame:
+    """Log a change set, so that it outlasts refreshes, and merge it. It overrules all earlier ones."""
+    warehouse.require(SILVER_UNIFIED)
+    merge_no = warehouse.folder(CORRECTIONS).last_load() + 1
+    numbered = without_erased(warehouse, change_set).selectExpr("*", f"{merge_no}L AS _merge_no")
+    warehouse.append(CORRECTIONS, numbered, merge_no)
+    return merge_changes(warehouse, warehouse.read_loads(CORRECTIONS, merge_no))
+
+
 def merge_drops(warehouse: Warehouse, drops: DropFolder) -> DataFrame:
     """Upsert the sales in the branches' files."""
-    return merge_changes(warehouse, changes.changes_from_drops(drops.read(warehouse.spark)))
+    return correct_sales(warehouse, changes.changes_from_drops(drops.read(warehouse.spark)))
 
 
 def merge_amendments(warehouse: Warehouse, amendments: DataFrame) -> DataFrame:
-    """Correct, add and cancel sales as the last amendment of each says."""
-    return merge_changes(warehouse, changes.changes_from_amendments(amendments))
+    """Correct, add and cancel sales as the last amendment of each says. Give it all amendments of a sale at once."""
+    return correct_sales(warehouse, changes.changes_from_amendments(amendments))
 
 
 def fill_categories(warehouse: Warehouse) -> DataFrame:
-    """Give sales without a category the one that their product usually has."""
-    return merge_changes(warehouse, changes.changes_filling_categories(warehouse.read(SILVER_UNIFIED)))
+    """Give sales without a category their product's usual one. Being a guess, it lasts until the next refresh."""
+    return merge_changes(warehouse, materialize(changes.changes_filling_categories(warehouse.read(SILVER_UNIFIED))))
 
 
 def rebuild_sale_history(warehouse: Warehouse, original_sales: DataFrame, amendments: DataFrame) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tillhouse.errors import InputError, StrictValidationError
 from tillhouse.operators import gold
 from tillhouse.operators.bronze import land_cells, land_messages
+from tillhouse.operators.changes import unify_corrected
 from tillhouse.operators.silver import ADDED_COLUMNS, clean_cells, clean_messages
 from tillhouse.operators.unify import combine_feeds, unify_sales
 from tillhouse.operators.validation import rejections, untypable_values
@@ -18,6 +19,7 @@ from tillhouse.plans.suppression import without_erased
 from tillhouse.schemas import (
     BRONZE_BATCH,
     BRONZE_STREAM,
+    CORRECTIONS,
     GOLD_CHANNEL,
     GOLD_DAILY,
     LAYER_TABLES,
@@ -74,8 +76,8 @@ def refresh_second_stage(warehouse: Warehouse) -> None:
 
 
 def discard_layers(warehouse: Warehouse) -> None:
-    """Drop the seven tables and the topic's progress. The list of erased customers stays in force."""
-    for name in reversed(LAYER_TABLES):
+    """Drop the seven tables, their corrections and the topic's progress. Erased customers stay erased."""
+    for name in (*reversed(LAYER_TABLES), CORRECTIONS):
         warehouse.drop(name)
 
 
@@ -148,8 +150,10 @@ def extend_silver_stream(warehouse: Warehouse) -> None:
 
 
 def unified_silver(warehouse: Warehouse) -> DataFrame:
-    """One row per sale id from the silver tables as they are stored now."""
-    return unify_sales(*_silver_tables(warehouse))
+    """One row per sale id from the silver tables as they are stored now, with any corrections merged so far."""
+    if not warehouse.exists(CORRECTIONS):
+        return unify_sales(*_silver_tables(warehouse))
+    return unify_corrected(combine_feeds(*_silver_tables(warehouse)), warehouse.read(CORRECTIONS))
 
 
 def rebuild_unified(warehouse: Warehouse) -> None:

@@ -11,10 +11,12 @@ GOLD_CHANNEL = "gold_channel_performance"
 MARTS = (GOLD_DAILY, GOLD_CHANNEL)
 LAYER_TABLES = (BRONZE_BATCH, BRONZE_STREAM, SILVER_BATCH, SILVER_STREAM, SILVER_UNIFIED, *MARTS)
 
+CORRECTIONS = "corrections"
 ERASED_CUSTOMERS = "erased_customers"
 QUARANTINE = "quarantine"
 SALE_HISTORY = "sale_history"
 STRICT_FINDINGS = "strict_findings"
+TILL_SALES = "till_sales"
 
 # The write modes for row-level changes, set as properties on every table.
 WRITE_MODE_PROPERTIES = {

@@ -39,7 +39,7 @@ class DropFolder:
         reader = spark.readStream.schema(_SCHEMA).options(**_OPTIONS, maxBytesPerTrigger=bytes_per_batch)
         return _records(reader.csv(self.folder))
 
-    def deliver(self, lines: DataFrame, lines_per_part: int = 250_000) -> None:
+    def deliver(self, lines: DataFrame, lines_per_part: int = 100_000) -> None:
         """Write (file_name, line_no, line_text) rows as drops, in parts so that no task gets a whole large file."""
         lines = lines.where(~F.col("line_text").rlike(BLANK_LINE)).selectExpr(
             "file_name",

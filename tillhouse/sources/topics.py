@@ -32,6 +32,7 @@ class KafkaTopic:
     servers: str
     name: str
     messages_per_batch: int = 100_000_000
+    messages_per_task: int = 500_000
     client_options: dict[str, str] = field(default_factory=dict)
 
     def reader_options(self) -> dict[str, str]:
@@ -41,6 +42,8 @@ class KafkaTopic:
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             "maxOffsetsPerTrigger": str(self.messages_per_batch),
+            # Otherwise the partition of a hot message key is read, and parsed, by a single task.
+            "maxRecordsPerPartition": str(self.messages_per_task),
             **self.client_options,
         }
 
@@ -81,10 +84,10 @@ class FolderTopic:
     def check(self, spark: SparkSession) -> None:
         if not Files(spark, self.folder).exists(self.folder):
             raise InputError(f"there is no topic folder {self.folder}")
-        for file in self.read(spark).inputFiles()[:1]:
+        if self.read(spark).inputFiles():
             expected = {(column.name, column.dataType.simpleString()) for column in StructType.fromDDL(ENVELOPE_SCHEMA)}
             if missing := expected - set(spark.read.parquet(self.folder, recursiveFileLookup=True).dtypes):
-                raise InputError(f"{file} lacks the envelope columns {sorted(missing)}")
+                raise InputError(f"{self.folder} lacks the envelope columns {sorted(missing)}")
 
     def send(self, values: DataFrame) -> None:
         spark = values.sparkSession

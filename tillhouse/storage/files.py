@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on whichever file system a path names."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -37,12 +39,14 @@ class Files:
             stream.close()
 
     def write_new(self, path: str, text: str) -> None:
-        """Write a small file that must not exist yet."""
-        stream = self._system.create(self._path(path), False)
+        """Write a small file that must not exist yet. It appears whole or not at all."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:
         """Give `source` a name that nothing has yet."""

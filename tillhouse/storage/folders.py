@@ -1,12 +1,12 @@
-"""How a table's Parquet files are arranged. Folders are written once and never changed:
+"""How a table's Parquet files are arranged. Files are written once and never changed:
 
     <table>/version-000002/load-000000/   the rows that replaced the table
     <table>/version-000002/load-000001/   rows appended since
-    <table>/version-000002/_layout.json   columns and buckets, for registering the table in a new catalog
+    <table>/version-000002/_layout.json   columns and buckets; written last, so it marks the version as complete
     <table>/progress-000000/              checkpoint of the stream that feeds the table
     <table>/history-000000/               one line per commit, if history is kept
     <table>/dropped-000003/               marks everything with a lower number as discarded
-    <table>/staging-<random>/             a write in progress, or one that failed
+    <table>/staging-<random>/             an append in progress, or one that failed
 """
 
 import json
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.storage.files import Files
 
+_LAYOUT_FILE = "_layout.json"
 _LOAD_PATH = r".*/version-(\d+)/load-(\d+)/"
 
 
@@ -46,13 +47,17 @@ class TableFolder:
     path: str
 
     def current(self) -> str | None:
-        """The newest version's folder, unless the table was dropped since or never written."""
-        newest = [*self._numbered(self.path, "version|dropped").values()][-1:]
-        return newest[0] if newest and newest[0].startswith(f"{self.path}/version") else None
+        """The newest complete version's folder, unless the table was dropped since or never written."""
+        for folder in reversed(self._numbered(self.path, "version|dropped").values()):
+            if folder.startswith(f"{self.path}/dropped"):
+                break
+            if self._is_complete(folder):
+                return folder
+        return None
 
     def versions(self) -> list[str]:
-        """The folders of all stored versions, oldest first."""
-        return list(self._numbered(self.path, "version").values())
+        """The folders of all complete versions, oldest first."""
+        return list(filter(self._is_complete, self._numbered(self.path, "version").values()))
 
     def superseded(self) -> list[str]:
         """The folders of versions that were replaced or dropped, oldest first."""
@@ -61,7 +66,9 @@ class TableFolder:
 
     def unfinished(self) -> list[str]:
         """The folders of writes that are running or have failed."""
-        return [f"{self.path}/{name}" for name in self.files.names(self.path) if name.startswith("staging-")]
+        names = self.files.names(self.path)
+        written = (f"{self.path}/{name}" for name in names if name.startswith(("version-", "staging-")))
+        return [folder for folder in written if not self._is_complete(folder)]
 
     def loads(self, version: str | None = None) -> dict[int, str]:
         """The load folders of a version, by default the current one, by load id."""
@@ -73,7 +80,7 @@ class TableFolder:
         return max(self.loads(), default=0)
 
     def layout(self) -> Layout:
-        return Layout(**json.loads(self.files.read_text(f"{self.current()}/_layout.json")))
+        return Layout(**json.loads(self.files.read_text(f"{self.current()}/{_LAYOUT_FILE}")))
 
     def progress(self) -> str:
         return f"{self.path}/progress-{self._last_drop():06d}"
@@ -84,12 +91,12 @@ class TableFolder:
     def new_staging(self) -> str:
         return f"{self.path}/staging-{uuid4().hex}"
 
-    def commit_version(self, staging: str, layout: Layout) -> str:
-        """Make a finished staging folder the current version, and return its new path."""
-        self.files.write_new(f"{staging}/_layout.json", json.dumps(asdict(layout)))
-        version = self._next("version")
-        self.files.rename(staging, version)
-        return version
+    def new_version(self) -> str:
+        return self._next("version")
+
+    def complete(self, version: str, layout: Layout) -> None:
+        """Make a fully written version the current one."""
+        self.files.write_new(f"{version}/{_LAYOUT_FILE}", json.dumps(asdict(layout)))
 
     def mark_dropped(self) -> None:
         self.files.make_folder(self._next("dropped"))
@@ -98,9 +105,10 @@ class TableFolder:
         """Add a line to the history, numbered as `version_no`."""
         history = self.history()
         version_no = len(self._numbered(history, "commit"))
-        draft = f"{history}/_draft-{uuid4().hex}"
-        self.files.write_new(draft, json.dumps({"version_no": version_no, **entry}))
-        self.files.rename(draft, f"{history}/commit-{version_no:06d}")
+        self.files.write_new(f"{history}/commit-{version_no:06d}", json.dumps({"version_no": version_no, **entry}))
+
+    def _is_complete(self, version: str) -> bool:
+        return self.files.exists(f"{version}/{_LAYOUT_FILE}")
 
     def _numbered(self, parent: str, kinds: str) -> dict[int, str]:
         matches = filter(None, (re.fullmatch(rf"(?:{kinds})-(\d+)", name) for name in self.files.names(parent)))

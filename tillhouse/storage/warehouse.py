@@ -65,11 +65,14 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.namespace.has(name)
 
+    def require(self, name: str) -> None:
+        if not self.exists(name):
+            raise InputError(f"table {self.namespace.qualified(name)} does not exist")
+
     def read(self, name: str) -> DataFrame:
         """The table as it stands now, whichever session wrote it. Later commits do not change the result."""
+        self.require(name)
         table = self.namespace.qualified(name)
-        if not self.exists(name):
-            raise InputError(f"table {table} does not exist")
         self.spark.catalog.refreshTable(table)
         return self.spark.table(table)
 
@@ -84,7 +87,7 @@ class Warehouse:
         folder = self.folder(name)
         if not folder.current():
             self.namespace.check_free_or_own(name)
-            self._publish(name, folder.new_staging(), Layout.of(schema))
+            self._publish(name, folder.new_version(), Layout.of(schema))
 
     def replace(
         self,
@@ -102,20 +105,22 @@ class Warehouse:
         hashes the files by a key without hot values, so that joins and groupings on it do not shuffle the table.
         Otherwise `folders_by` may name a helper column that sorts the files into folders and is not stored.
         """
-        folder = self.folder(name)
-        if not folder.current():
+        if not self.folder(name).current():
             self.namespace.check_free_or_own(name)
-        load_id = folder.last_load() if load_id is None else load_id
         stored_columns = StructType([column for column in rows.schema if column.name != folders_by])
         layout = Layout.of(stored_columns, bucket_by, shuffle_partitions(self.spark) if bucket_by else None)
+        self._write_version(name, _in_buckets(rows, layout), layout, folders_by, load_id, snapshot)
 
-        staging = folder.new_staging()
-        row_count = self._write(rows, load_folder(staging, load_id), layout, folders_by)
-        self._publish(name, staging, layout)
-        self._log(folder, "replace", load_id, row_count, snapshot)
-        if not self.keep_history:
-            # The version just replaced stays for the queries that are still reading it.
-            self._remove_own(folder.superseded()[:-1])
+    def merge(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """In one commit, remove the stored rows that match a row of `keys` in all its columns, and add `rows`.
+
+        The table is rewritten, but if it is bucketed by that key, only `keys` and `rows` are shuffled.
+        """
+        stored, layout = self.read(name), self.folder(name).layout()
+        kept = stored.join(keys, keys.columns, "left_anti").select(stored.columns)
+        if keys.columns != [layout.bucket_by]:
+            kept = _in_buckets(kept, layout)
+        self._write_version(name, kept.union(_in_buckets(rows.to(stored.schema), layout)), layout)
 
     def append(self, name: str, rows: DataFrame, load_id: int | None = None, snapshot: Snapshot | None = None) -> bool:
         """Add `rows` all at once, creating the table if need be.
@@ -166,10 +171,27 @@ class Warehouse:
     def _all_folders(self) -> dict[str, TableFolder]:
         return {name: TableFolder(self.files, f"{self.root}/{name}") for name in self.files.names(self.root)}
 
+    def _write_version(
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout,
+        folders_by: str | None = None,
+        load_id: int | None = None,
+        snapshot: Snapshot | None = None,
+    ) -> None:
+        folder = self.folder(name)
+        load_id = folder.last_load() if load_id is None else load_id
+        version = folder.new_version()
+        row_count = self._write(rows, load_folder(version, load_id), layout, folders_by)
+        self._publish(name, version, layout)
+        self._log(folder, "replace", load_id, row_count, snapshot)
+        if not self.keep_history:
+            # The version just replaced stays for the queries that are still reading it.
+            self._remove_own(folder.superseded()[:-1])
+
     def _write(self, rows: DataFrame, path: str, layout: Layout, folders_by: str | None = None) -> int | None:
         """Write Parquet files to a new folder. Their rows are counted only for the history."""
-        if layout.bucket_by:
-            rows = rows.repartition(layout.buckets, layout.bucket_by)
         counted = Observation()
         if self.keep_history:
             rows = rows.observe(counted, F.count("*").alias("rows"))
@@ -182,8 +204,8 @@ class Warehouse:
             rows.write.parquet(path, partitionBy=folders_by)
         return counted.get["rows"] if self.keep_history else None
 
-    def _publish(self, name: str, staging: str, layout: Layout) -> None:
-        version = self.folder(name).commit_version(staging, layout)
+    def _publish(self, name: str, version: str, layout: Layout) -> None:
+        self.folder(name).complete(version, layout)
         self._own_versions.add(version)
         self.namespace.point(name, version, layout)
 
@@ -206,3 +228,8 @@ class Warehouse:
         for version in self._own_versions.intersection(versions):
             self.files.remove(version)
             self._own_versions.discard(version)
+
+
+def _in_buckets(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Give each task whole buckets, or it would write a file to every one. Free if the rows already lie so."""
+    return rows.repartition(layout.buckets, layout.bucket_by) if layout.bucket_by else rows
