@@ -57,7 +57,8 @@ def test_recommendations_are_new_and_beat_popularity(spark, data_dir, recorded_s
 
 def test_recommendations_do_not_depend_on_the_order_of_sales(spark):
     draw = random.Random(10)
-    rows = [sale(customer_id=str(draw.randrange(200)), product=str(draw.randrange(60))) for _ in range(1500)]
+    bought = [(str(draw.randrange(200)), str(draw.randrange(60)), at(hours=hour)) for hour in range(1500)]
+    rows = [sale(customer_id=who, product=product, sold_at=time) for who, product, time in bought]
     assert bag(recommend(sales(spark, rows))) == bag(recommend(sales(spark, rows[::-1]).repartition(3)))
 
 

@@ -1,87 +1,116 @@
 """Recommending what customers of similar taste buy.
 
-Customers are placed in a small taste space, clustered there, and offered their cluster's most popular products.
-No customer is compared with another and no product with another, so the work is linear in the purchases.
+Customers are placed in a small taste space and clustered there. Each is offered what is popular in their cluster,
+blended with what is popular overall; the most recent purchases are held back to learn the blend. No customer is
+compared with another and no product with another, so the work is linear in the purchases.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import DAY, time_slot
 from tillhouse.models.clustering import assign_clusters
 from tillhouse.operators.joins import Lookup, join_lookup
 from tillhouse.operators.ordering import running_totals, top_per_key
 from tillhouse.storage.scratch import materialize
 
 _AXES = [f"taste_{axis}" for axis in range(12)]
-_SMOOTHING_PASSES = 2
-# A product with this many buyers says half as much about taste as a best seller.
-_HALF_TRUST_BUYERS = 20
-# Each cluster is padded with this many average customers, so a small one leans on overall popularity.
-_PRIOR_CUSTOMERS = 30
-_PLACES_PER_TASK = 10_000
+_SMOOTHING_PASSES = 3
+# Below about this many buyers, a product's place in the taste space is mostly noise.
+_FEW_BUYERS = 20
+_HELD_BACK_SHARE = 0.1
+_CLUSTER_WEIGHTS = [tenths / 10 for tenths in range(10)]
+_RANKS_PER_TASK = 10_000
 
 
 def recommend(sales: DataFrame, count: int = 10, clusters: int = 16, seed: int = 0) -> DataFrame:
-    """For each customer, the `count` best products that they have not bought, from `place` 1 down."""
-    known = sales.where("customer_id <> '' AND product <> ''")
-    purchases = materialize(known.select("customer_id", "product").distinct())
-    customers = Lookup(_taste_clusters(purchases, clusters, seed), ["customer_id"])
-    rankings = _rank_products(customers.join(purchases), clusters, customers.row_count)
-
-    # Whatever a customer bought, `count` more places than they have products are sure to hold enough new ones.
-    # The guest account's many places are dealt out to several tasks.
-    last_place = f"products + {count}"
-    places = (
-        customers.table.selectExpr("*", f"explode(sequence(1, {last_place}, {_PLACES_PER_TASK})) AS start")
+    """For each customer with a dated sale, the `count` best products that they have not bought, by `place`."""
+    purchases = _purchases(sales)
+    tastes = _taste_clusters(purchases.where("NOT held_back"), clusters, seed)
+    # Customers with only held-back purchases form one more cluster.
+    everyone = purchases.groupBy("customer_id").agg(F.count("*").alias("products"))
+    customers = Lookup(everyone.join(tastes, "customer_id", "left").fillna({"cluster": clusters}), ["customer_id"])
+    rankings = _rank_products(customers.join(purchases), clusters + 1)
+
+    # Whatever a customer bought, `count` more ranks than they have products are sure to hold enough new ones.
+    # The guest account's many ranks are dealt out to several tasks.
+    last_rank = f"products + {count}"
+    ranks = (
+        customers.table.selectExpr("*", f"explode(sequence(1, {last_rank}, {_RANKS_PER_TASK})) AS start")
         .repartition("customer_id", "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {_PLACES_PER_TASK - 1}, {last_place}))) AS rank")
+        .selectExpr("*", f"explode(sequence(start, least(start + {_RANKS_PER_TASK - 1}, {last_rank}))) AS rank")
         .select("customer_id", "cluster", "rank")
     )
-    candidates = join_lookup(places, rankings, ["cluster", "rank"])
+    candidates = join_lookup(ranks, rankings, ["cluster", "rank"])
     unbought = candidates.join(purchases, ["customer_id", "product"], "left_anti")
     return top_per_key(unbought, ["customer_id"], ["rank"], count, "place").select("customer_id", "place", "product")
 
 
+def _purchases(sales: DataFrame) -> DataFrame:
+    """(customer_id, product, held_back), where the purchases first made in the latest days are held back."""
+    purchases = materialize(
+        sales.where("customer_id <> '' AND product <> '' AND sold_at IS NOT NULL")
+        .groupBy("customer_id", "product")
+        .agg(F.min(time_slot("sold_at", DAY)).alias("day"))
+    )
+    per_day = dict(sorted(purchases.groupBy("day").count().collect()))
+    enough = (1 - _HELD_BACK_SHARE) * sum(per_day.values())
+    days_so_far = zip(per_day, accumulate(per_day.values()), strict=True)
+    last_kept = next((day for day, so_far in days_so_far if so_far >= enough), 0)
+    return purchases.selectExpr("customer_id", "product", f"day > {last_kept} AS held_back")
+
+
 def _taste_clusters(purchases: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """(customer_id, products, cluster), by power iteration on the purchase graph.
+    """(customer_id, cluster), by power iteration on the purchase graph.
 
     Products start at random points. Customers move to the mean of their products and products to the mean of
-    their buyers, which soon pulls together those who buy alike.
+    their buyers, which soon pulls together those who buy alike. Products that hardly anyone or nearly everyone
+    buys weigh little.
     """
-
-    def customer_points(placed: DataFrame) -> DataFrame:
-        means = (F.expr(f"sum(trust * {axis}) / sum(trust) AS {axis}") for axis in _AXES)
-        return placed.groupBy("customer_id").agg(F.count("*").alias("products"), *means)
-
-    def product_points(placed: DataFrame) -> DataFrame:
-        trust = F.expr(f"count(*) / (count(*) + {_HALF_TRUST_BUYERS}) AS trust")
-        return placed.groupBy("product").agg(trust, *(F.expr(f"avg({axis}) AS {axis}") for axis in _AXES))
-
+    customer_means = [F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in _AXES]
+    product_means = [F.expr(f"avg({axis}) AS {axis}") for axis in _AXES]
     random_points = (f"xxhash64(product, '{axis}', {seed}) / 1e19 AS {axis}" for axis in _AXES)
-    customers = customer_points(purchases.selectExpr("customer_id", "1 AS trust", *random_points))
+    placed = purchases.selectExpr("customer_id", "1 AS weight", *random_points)
     for _ in range(_SMOOTHING_PASSES):
-        products = product_points(join_lookup(purchases, customers, ["customer_id"]))
-        customers = customer_points(join_lookup(purchases, products, ["product"]))
+        buyers = Lookup(placed.groupBy("customer_id").agg(*customer_means), ["customer_id"])
+        weight = F.expr(f"count(*) / (count(*) + {_FEW_BUYERS}) * log1p({buyers.row_count} / count(*)) AS weight")
+        products = buyers.join(purchases).groupBy("product").agg(weight, *product_means)
+        placed = join_lookup(purchases, products, ["product"])
 
     # Taste is the direction away from the average customer; the distance mostly reflects how little one bought.
-    customers = materialize(customers)
+    customers = materialize(placed.groupBy("customer_id").agg(*customer_means))
     centre = customers.selectExpr(*(f"coalesce(avg({axis}), 0)" for axis in _AXES)).first()
     offsets = [f"({axis} - double({mean!r}))" for axis, mean in zip(_AXES, centre, strict=True)]
     measured = customers.selectExpr("*", f"sqrt({' + '.join(f'{x} * {x}' for x in offsets)}) + 1e-12 AS distance")
     direction = [F.expr(f"{offset} / distance") for offset in offsets]
     clustered = assign_clusters(measured, "customer_id", direction, clusters, "cluster", seed, passes=10)
-    return clustered.select("customer_id", "products", "cluster")
+    return clustered.select("customer_id", "cluster")
 
 
-def _rank_products(purchases: DataFrame, clusters: int, customer_count: int) -> DataFrame:
-    """(cluster, rank, product): for each cluster all products, from the most popular there to the least."""
-    buyers_by_cluster = ", ".join(f"count_if(cluster = {cluster})" for cluster in range(clusters))
-    prior_buyers = f"try_divide({_PRIOR_CUSTOMERS} * all_buyers, {customer_count})"
-    scores = (
+def _rank_products(purchases: DataFrame, clusters: int) -> DataFrame:
+    """(cluster, rank, product): for each cluster all products, from the likeliest purchase there to the least."""
+    per_cluster = ", ".join(
+        f"struct(count_if(cluster = {cluster}) AS buyers, count_if(cluster = {cluster} AND NOT held_back) AS early)"
+        for cluster in range(clusters)
+    )
+    counts = materialize(
         purchases.groupBy("product")
-        .agg(F.count("*").alias("all_buyers"), F.expr(f"array({buyers_by_cluster}) AS by_cluster"))
-        .selectExpr("*", "posexplode(by_cluster) AS (cluster, buyers)")
-        .selectExpr("cluster", "product", "1 AS places", f"buyers + {prior_buyers} AS score")
+        .agg(*map(F.expr, ("count(*) all_buyers", "count_if(NOT held_back) all_early", f"array({per_cluster}) split")))
+        .selectExpr("*", "posexplode(split) AS (cluster, counted)")
+        .select("cluster", "product", "all_buyers", "all_early", "counted.*")
     )
-    ranked = running_totals(scores, ["cluster"], [F.desc("score"), "product"], ["places"])
-    return ranked.selectExpr("cluster", "running_places AS rank", "product")
+    totals = sorted(counts.groupBy("cluster").sum("buyers", "early").collect())
+
+    def chance(counted: str, cluster_weight: float) -> str:
+        """A product's share of its cluster's purchases, blended with its share of all."""
+        sums = [max(row[f"sum({counted})"], 1) for row in totals] or [1]
+        in_cluster = f"{counted} / array({', '.join(map(str, sums))})[cluster]"
+        return f"{cluster_weight}d * {in_cluster} + {1 - cluster_weight}d * all_{counted} / {sum(sums)}"
+
+    log_likelihoods = (f"coalesce(sum((buyers - early) * ln({chance('early', w)})), 0)" for w in _CLUSTER_WEIGHTS)
+    fit = dict(zip(_CLUSTER_WEIGHTS, counts.where("all_early > 0").selectExpr(*log_likelihoods).first(), strict=True))
+    scores = counts.selectExpr("cluster", "product", "1 AS ranks", f"{chance('buyers', max(fit, key=fit.get))} score")
+    ranked = running_totals(scores, ["cluster"], [F.desc("score"), "product"], ["ranks"])
+    return ranked.selectExpr("cluster", "running_ranks AS rank", "product")

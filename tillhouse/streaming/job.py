@@ -20,6 +20,12 @@ _STREAM_SETTINGS = {
     # No job holds rows back for a watermark, so a batch without input would only write empty loads.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# On a mounted file system, Spark's default way to commit a checkpoint file starts several shell processes.
+_MOUNTED_STORAGE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -51,7 +57,8 @@ class StreamJob:
                 self.commit(batch, batch_id + 1)
 
         writer = self.stream.writeStream.foreachBatch(on_batch).outputMode(self.output_mode).trigger(**trigger)
-        with _defaults(spark, _STREAM_SETTINGS):
+        storage_settings = _MOUNTED_STORAGE_SETTINGS if self.progress_folder.startswith("file:") else {}
+        with _defaults(spark, _STREAM_SETTINGS | storage_settings):
             return writer.start(checkpointLocation=self.progress_folder)
 
 
