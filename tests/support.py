@@ -121,13 +121,13 @@ def open_recording(data_dir):
 
 
 def assert_equals_sql(result, connection, sql):
-    """Same columns and same rows in any order. Only the last bits of a ratio may differ."""
+    """An Arrow table has the same columns, and the same rows in any order. Only the last bits of a ratio may differ."""
 
     def order(row):
         return repr([float(f"{value:.8g}") + 0 if isinstance(value, float) else value for value in row])
 
     expected = connection.sql(sql).to_arrow_table()
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     actual_rows, expected_rows = sorted(tuples(result), key=order), sorted(tuples(expected), key=order)
     assert len(actual_rows) == len(expected_rows)
     for actual, wanted in zip(actual_rows, expected_rows, strict=True):

@@ -120,7 +120,7 @@ def test_a_class_ends_exactly_at_its_share(spark):
     assert values(products.best_sellers(rows, 5).orderBy("place"), "product") == ["a", "b", "c", "d", "free"]
 
 
-def test_prices_are_judged_against_the_lower_median(spark, either_join):
+def test_prices_are_compared_with_the_lower_median(spark, either_join):
     prices = {"even": [2.49, 2.5, 10.0, 11.0, 40.0, 40.01], "rare": [1.0, 1.0, 1.0, 99.0]}
     rows = [sale(product=product, unit_price=price) for product, listed in prices.items() for price in listed]
     flagged = products.unusual_prices(sales(spark, rows)).drop("sale_id")

@@ -1,6 +1,7 @@
 """Every job with a fixed result against its SQL in DuckDB, and the others against what must hold for them."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import pairwise
 
@@ -116,9 +117,19 @@ def select(duck, sql):
     return tuples(duck.sql(sql).to_arrow_table())
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Runs the selected jobs a few at a time, which is faster and shows that they do not disturb each other."""
+    selected = [test for test in request.session.items if test.originalname == test_job_equals_its_sql.__name__]
+    pool = ThreadPoolExecutor(4)
+    jobs = (test.callspec.params["job"] for test in selected)
+    yield {job: pool.submit(lambda job=job: job(spark, data_dir).toArrow()) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
-def test_job_equals_its_sql(spark, data_dir, duck, job):
-    assert_equals_sql(job(spark, data_dir), duck, STATED_IN_SQL[job])
+def test_job_equals_its_sql(results, duck, job):
+    assert_equals_sql(results[job].result(), duck, STATED_IN_SQL[job])
 
 
 @pytest.mark.parametrize(
@@ -151,7 +162,7 @@ def test_published_messages_read_back_as_the_sales_that_were_sent(spark, data_di
             unit_price AS price, quantity, channel
         FROM ({layers_sql.SILVER_BATCH})
     """
-    assert_equals_sql(files.encode_messages(spark, data_dir).drop("payload"), duck, sent)
+    assert_equals_sql(files.encode_messages(spark, data_dir).drop("payload").toArrow(), duck, sent)
 
 
 def test_inference_types_a_dirty_export_as_text_and_loses_no_value(spark, data_dir, duck):

@@ -152,6 +152,19 @@ def test_erased_customers_leave_every_file_and_do_not_come_back(spark, warehouse
     assert row_counts(warehouse)[:2] == [1, 3]
 
 
+def test_marts_are_read_as_a_matching_pair_while_only_one_is_replaced(spark, warehouse):
+    def revenues():
+        return [values(mart, "revenue") for mart in refresh.read_marts(warehouse).values()]
+
+    refresh.store_unified(warehouse, sales(spark, [sale("a")]))
+    refresh.rebuild_marts(warehouse)
+    refresh.store_unified(warehouse, sales(spark, [sale("a"), sale("b")]))
+    refresh.rebuild_daily_mart(warehouse)
+    assert revenues() == [[20], [20]]
+    refresh.rebuild_channel_mart(warehouse)
+    assert revenues() == [[40], [40]]
+
+
 def test_a_backfill_replaces_only_its_days(spark, warehouse):
     edges = [at(hours=-12, microseconds=-1), at(hours=-12), at(hours=36, microseconds=-1), at(hours=36), None]
     warehouse.replace(GOLD_DAILY, daily_summary(sales(spark, [sale(sold_at=t, category="OLD") for t in edges])))

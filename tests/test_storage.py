@@ -122,6 +122,20 @@ def test_every_version_stays_readable(spark):
         history.read(404)
 
 
+def test_a_backlog_becomes_one_version_per_snapshot_even_an_empty_one(spark):
+    warehouse = Warehouse.temporary(spark, keep_history=True)
+    rows = frame(spark, [(7, 3), (5, 1), (6, 1)], "id bigint, commit_no int")
+    snapshots = [Snapshot(snapshot_id) for snapshot_id in range(4)]
+    with pytest.raises(ValueError):
+        warehouse.append_backlog("t", rows, "commit_no", snapshots[:3])
+    warehouse.append_backlog("t", rows, "commit_no", snapshots)
+
+    history = TableHistory(warehouse, "t")
+    assert values(history.commits(), "added_rows") == [0, 2, 0, 1]
+    assert [ids(history.read(snapshot_id)) for snapshot_id in range(4)] == [[], [5, 6], [5, 6], [5, 6, 7]]
+    assert ids(warehouse.read("t")) == [5, 6, 7]
+
+
 @pytest.mark.parametrize("base_rows", [3, 100_000])
 def test_a_live_table_equals_a_dictionary_under_the_same_changes(spark, warehouse, base_rows):
     table = LiveTable(warehouse, "live", ["id"], tidy_after=2)

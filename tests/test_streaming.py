@@ -23,6 +23,7 @@ from tests.support import (
     tuples,
     values,
 )
+from tillhouse.errors import InputError
 from tillhouse.operators.bronze import land_messages
 from tillhouse.operators.gold import daily_summary
 from tillhouse.operators.silver import clean_messages
@@ -70,6 +71,12 @@ def test_ingestion_goes_on_when_a_planned_batch_has_expired(spark, warehouse, to
     assert values(warehouse.read(BRONZE_STREAM), "_kafka_offset") == [1]
 
 
+def test_a_table_without_its_progress_is_refused_rather_than_skipping_messages(spark, warehouse, topic):
+    warehouse.append(BRONZE_STREAM, land_messages(envelopes(spark, [message(0, record())])))
+    with pytest.raises(InputError, match="no stream progress"):
+        message_ingestion(warehouse, topic)
+
+
 def test_seen_ids_are_remembered_through_a_crash(spark, warehouse, topic):
     send(spark, topic, 0, record("a"), record(" a"), record(""))
     crash(dedup.lasting_dedup(warehouse, topic))
@@ -84,7 +91,7 @@ def test_bounded_dedup_forgets_old_ids_and_sets_late_rows_aside(spark, warehouse
         return message(offset, sold(sale_id, days=sold_day), at(days=sent_day))
 
     waves = [
-        [sent(n, f"old {n}", 0, 0) for n in range(50)],
+        [sent(n, f"old {n}", 0, 0) for n in range(50)] + [sent(99, "clock not set", -30_000, -30_000)],
         [sent(50, "old 0", 0, 1), sent(51, "far future", 9000, 1), sent(52, "new", 30, 30)],
         [sent(53, "old 1", 0, 30), sent(54, "straggler", 5, 5), sent(55, "new", 30, 31)],
         [sent(56, "old 2", 0, 0), sent(57, "last", 31, 31)],
@@ -98,7 +105,7 @@ def test_bounded_dedup_forgets_old_ids_and_sets_late_rows_aside(spark, warehouse
     finally:
         query.stop()
 
-    expected = dict.fromkeys([*range(50), 51, 52, 57], "passed") | dict.fromkeys([53, 54, 56], "set_aside")
+    expected = dict.fromkeys([*range(50), 51, 52, 57], "passed") | dict.fromkeys([53, 54, 56, 99], "set_aside")
     assert bag(warehouse.read(dedup.SCREENED_SALES), "msg_offset", "disposition") == Counter(expected.items())
     assert max(remembered) <= 3
 

@@ -55,7 +55,7 @@ def median_prices(sales: DataFrame, min_sales: int) -> DataFrame:
     )
 
 
-def judge_prices(sales: DataFrame, factor: float = 4, min_sales: int = 5) -> DataFrame:
+def flag_prices(sales: DataFrame, factor: float = 4, min_sales: int = 5) -> DataFrame:
     """Add `median_price`, and a `direction` of `high` or `low` where a price is off it by more than `factor`."""
     direction = f"""
         CASE
@@ -63,11 +63,12 @@ def judge_prices(sales: DataFrame, factor: float = 4, min_sales: int = 5) -> Dat
             WHEN unit_price * {factor} < median_price THEN 'low'
         END
     """
-    judged = join_lookup(sales, median_prices(sales, min_sales), ["product"], "left")
-    return judged.withColumn("direction", F.expr(direction))
+    flagged = join_lookup(sales, median_prices(sales, min_sales), ["product"], "left")
+    return flagged.withColumn("direction", F.expr(direction))
 
 
 def unusual_prices(sales: DataFrame, factor: float = 4, min_sales: int = 5) -> DataFrame:
-    """The sales that `judge_prices` flags, such as those with a slipped decimal point."""
-    judged = judge_prices(sales.select("sale_id", "product", "unit_price"), factor, min_sales)
-    return judged.where("direction IS NOT NULL").select("sale_id", "product", "unit_price", "median_price", "direction")
+    """The sales that `flag_prices` flags, such as those with a slipped decimal point."""
+    shown = ["sale_id", "product", "unit_price"]
+    flagged = flag_prices(sales.select(shown), factor, min_sales)
+    return flagged.where("direction IS NOT NULL").select(*shown, "median_price", "direction")

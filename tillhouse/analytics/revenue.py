@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
-from tillhouse.functions.times import utc_date, utc_month
+from tillhouse.functions.times import first_not_before, utc_date, utc_month
 from tillhouse.operators.ordering import first_per_key
 from tillhouse.operators.unify import survivor_order
 
@@ -18,23 +18,30 @@ def subtotals(sales: DataFrame) -> DataFrame:
     `total_level` adds 4 if months are totalled over, 2 for channels and 1 for categories, which tells a total from
     a group whose value is null.
     """
-    dimensions = ["sale_month", "channel", "category"]
-    # A cube copies each input row eight times, so the sales are first reduced to one row per cell and customer.
+    level_bits = {"sale_month": 4, "channel": 2, "category": 1}
+    sums = (
+        F.sum("order_count").alias("order_count"),
+        F.sum("units_sold").alias("units_sold"),
+        money.total("revenue").alias("revenue"),
+    )
     per_customer = (
-        sales.withColumn("sale_month", utc_month("sold_at"))
-        .groupBy(*dimensions, "customer_id")
-        .agg(F.count("*").alias("orders"), F.sum("quantity").alias("units"), money.total("line_total").alias("spent"))
+        sales.withColumns({"sale_month": utc_month("sold_at"), "order_count": F.lit(1)})
+        .withColumnsRenamed({"quantity": "units_sold", "line_total": "revenue"})
+        .groupBy(*level_bits, "customer_id")
+        .agg(*sums)
     )
+    # Spark's cube would shuffle eight copies of these rows to count distinct customers. With each customer's cells
+    # in one task, the copies are made and merged there instead.
+    totalled_over = {name: F.expr(f"if(total_level & {bit} = 0, {name}, NULL)") for name, bit in level_bits.items()}
     return (
-        per_customer.cube(*dimensions)
-        .agg(
-            F.expr("int(grouping_id()) AS total_level"),
-            F.expr("sum(orders) AS order_count"),
-            F.expr("count(DISTINCT nullif(customer_id, '')) AS customer_count"),
-            F.expr("sum(units) AS units_sold"),
-            money.total("spent").alias("revenue"),
-        )
-        .select("total_level", *dimensions, "order_count", "customer_count", "units_sold", "revenue")
+        per_customer.repartition("customer_id")
+        .withColumn("total_level", F.expr("explode(sequence(0, 7))"))
+        .withColumns(totalled_over)
+        .groupBy("total_level", *level_bits, "customer_id")
+        .agg(*sums)
+        .groupBy("total_level", *level_bits)
+        .agg(*sums, F.expr("count_if(customer_id <> '') AS customer_count"))
+        .select("total_level", *level_bits, "order_count", "customer_count", "units_sold", "revenue")
     )
 
 
@@ -61,8 +68,8 @@ def restated_days(booked: DataFrame, streamed: DataFrame, commit_times: Sequence
     Version n unifies the `booked` rows with the `streamed` rows whose `_kafka_timestamp` is at or before commit n.
     No version is built: one pass finds the versions during which each row is its sale's survivor.
     """
-    commits = F.array(*map(F.lit, sorted(commit_times))).cast("array<timestamp>")
-    first_version = F.size(F.filter(commits, lambda commit: commit < F.col("_kafka_timestamp")))
+    commits = F.lit(sorted(commit_times)).cast("array<timestamp>")
+    first_version = first_not_before(commit_times, F.col("_kafka_timestamp"))
     reports = (
         booked.withColumn("since", F.lit(0))
         .unionByName(streamed.withColumn("since", first_version).drop("_kafka_timestamp"))

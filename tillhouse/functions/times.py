@@ -1,5 +1,8 @@
 """Sale times. The warehouse keeps its calendar in UTC, whatever zone the session has."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +41,11 @@ def time_slot(time: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(time) / seconds)
 
 
+def first_not_before(moments: Sequence[datetime], time: Column) -> Column:
+    """The place, from 0, of the first of the ascending `moments` at or after `time`; their number if none is."""
+    return F.size(F.filter(F.lit(list(moments)).cast("array<timestamp>"), lambda moment: moment < time))
+
+
 def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(time, DAY).cast("int"))
 

@@ -7,13 +7,12 @@ from itertools import pairwise
 from threading import Event
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.jobs.replay import Replay, midnight
 from tillhouse.operators.delivery import offset_coverage
 from tillhouse.operators.gold import highest_revenue_first
-from tillhouse.plans.inventory import table_totals, write_modes
-from tillhouse.plans.refresh import refresh_all, refresh_first_stage, refresh_second_stage
+from tillhouse.plans.inventory import measure_tables, table_totals, write_modes
+from tillhouse.plans.refresh import read_marts, refresh_all, refresh_first_stage, refresh_second_stage
 from tillhouse.schemas import BRONZE_STREAM, COORDINATES, GOLD_CHANNEL, GOLD_DAILY, MARTS
 from tillhouse.session import side_by_side
 from tillhouse.storage.folders import folder_numbers
@@ -119,8 +118,8 @@ def table_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 def reads_during_refresh(spark: SparkSession, data_dir: str, first_run_at: datetime = APRIL) -> DataFrame:
     """Query both marts from a second session, again and again, while a refresh replaces them.
 
-    Returns every distinct answer that the reader got. Its `version` is `before` or `after` if it equals what was
-    committed then (`both` if the refresh changed nothing), and would be `torn` otherwise.
+    Returns the marts' totals in every distinct answer that the reader got. An answer's `version` is `before` or
+    `after` if both marts were as committed then, and would be `torn` otherwise.
     """
     replay = Replay(spark, data_dir)
     warehouse = replay.warehouse
@@ -129,8 +128,11 @@ def reads_during_refresh(spark: SparkSession, data_dir: str, first_run_at: datet
     reports = Warehouse(spark.newSession(), warehouse.root, warehouse.namespace.name)
     refreshed = Event()
 
-    def look(source: Warehouse) -> set[Row]:
-        return set(table_totals(source, MARTS).select("table_name", "row_count", "revenue").collect())
+    def answer(totals: DataFrame) -> frozenset[Row]:
+        return frozenset(totals.select("table_name", "row_count", "revenue").collect())
+
+    def look() -> frozenset[Row]:
+        return answer(measure_tables(reports.spark, read_marts(reports)))
 
     def write() -> None:
         try:
@@ -140,14 +142,11 @@ def reads_during_refresh(spark: SparkSession, data_dir: str, first_run_at: datet
 
     def keep_reading() -> None:
         while not refreshed.is_set():
-            seen.update(look(reports))
-        seen.update(look(reports))
+            seen.add(look())
+        seen.add(look())
 
-    before = look(reports)
-    seen = set(before)
+    before, seen = answer(table_totals(warehouse, MARTS)), {look()}
     side_by_side(spark, write, keep_reading)
-    after = look(warehouse)
-
-    versions = {(True, False): "before", (False, True): "after", (True, True): "both", (False, False): "torn"}
-    answers = [(*answer, versions[answer in before, answer in after]) for answer in seen]
-    return spark.createDataFrame(answers, "table_name string, row_count bigint, revenue double, version string")
+    versions = {answer(table_totals(warehouse, MARTS)): "after", before: "before"}
+    rows = [(*mart, versions.get(marts, "torn")) for marts in seen for mart in marts]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, revenue double, version string")

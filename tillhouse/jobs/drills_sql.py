@@ -43,9 +43,11 @@ WRITE_MODES = f"""
     FROM ({TABLE_TOTALS})
 """
 
+_MART_TOTALS = "SELECT table_name, row_count, revenue FROM ({}) WHERE layer = 'gold'"
+
 COMMITTED_MART_TOTALS = f"""
-    SELECT table_name, row_count, revenue, if(count(*) = 2, 'both', any_value(moment)) AS version
-    FROM (SELECT *, 'before' AS moment FROM ({_BEFORE_APRIL} {TOTALS_PER_TABLE})
-        UNION ALL SELECT *, 'after' FROM ({TABLE_TOTALS}))
-    WHERE layer = 'gold' GROUP BY ALL
+    WITH early AS ({_MART_TOTALS.format(_BEFORE_APRIL + TOTALS_PER_TABLE)}),
+        whole AS ({_MART_TOTALS.format(TABLE_TOTALS)})
+    SELECT *, 'before' AS version FROM early
+    UNION ALL SELECT *, 'after' FROM whole WHERE EXISTS (FROM whole EXCEPT FROM early)
 """

@@ -68,5 +68,5 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late sales reach the topic, to judge when a day's figures can be trusted."""
+    """Measure how late sales reach the topic, to tell when a day's figures can be trusted."""
     return delivery.lateness_by_day(Layers(spark, data_dir).messages())

@@ -27,7 +27,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bounded_dedup(spark: SparkSession, data_dir: str, horizon: timedelta = timedelta(days=7)) -> DataFrame:
-    """Deduplicate with bounded state. Returns the rows that `passed` and those `set_aside` as too late to judge."""
+    """Deduplicate with bounded state. Returns the rows that `passed` and those `set_aside` as too late to check."""
     replay = Replay(spark, data_dir)
     replay.run_in_waves(lambda: dedup.bounded_dedup(replay.warehouse, replay.topic, horizon))
     return replay.table(dedup.SCREENED_SALES)

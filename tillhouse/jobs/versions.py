@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import first_not_before
 from tillhouse.jobs.replay import Replay, midnight
 from tillhouse.operators.silver import clean_messages
 from tillhouse.schemas import BRONZE_STREAM, SILVER_COLUMNS, SILVER_STREAM
@@ -43,10 +44,8 @@ def _silver_history(replay: Replay) -> TableHistory:
 
 def _commit_snapshots(replay: Replay, table: str, rows: DataFrame, columns: Sequence[str]) -> TableHistory:
     """Append one version per recorded commit, with the rows whose message arrived since the commit before."""
-    replay.warehouse.create(table, rows.select(*columns).schema)
-    uncommitted = rows
-    for snapshot in replay.recording.snapshots():
-        has_arrived = F.col("_kafka_timestamp") <= snapshot.committed_at
-        replay.warehouse.append(table, uncommitted.where(has_arrived).select(*columns), snapshot=snapshot)
-        uncommitted = rows.where(~has_arrived)
+    snapshots = replay.recording.snapshots()
+    commit_no = first_not_before([snapshot.committed_at for snapshot in snapshots], F.col("_kafka_timestamp"))
+    committed = rows.select(*columns, commit_no.alias("commit_no")).where(f"commit_no < {len(snapshots)}")
+    replay.warehouse.append_backlog(table, committed, "commit_no", snapshots)
     return TableHistory(replay.warehouse, table)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.products import judge_prices
+from tillhouse.analytics.products import flag_prices
 
 
 def elasticity_by_category(sales: DataFrame) -> DataFrame:
@@ -12,7 +12,7 @@ def elasticity_by_category(sales: DataFrame) -> DataFrame:
     Each product's centred sums come out of one aggregation, so no sale has to be joined to its product's means.
     The slope is null where no product was sold at two prices.
     """
-    judged = judge_prices(sales.select("product", "category", "unit_price", "quantity"))
+    flagged = flag_prices(sales.select("product", "category", "unit_price", "quantity"))
     per_product = (
         "count(*) AS sales",
         "min(unit_price) < max(unit_price) AS price_varies",
@@ -25,7 +25,7 @@ def elasticity_by_category(sales: DataFrame) -> DataFrame:
         "round(try_divide(sum(if(price_varies, xy, 0)), sum(if(price_varies, xx, 0))), 6) AS elasticity",
     )
     return (
-        judged.where("direction IS NULL AND quantity > 0 AND product <> '' AND category <> ''")
+        flagged.where("direction IS NULL AND quantity > 0 AND product <> '' AND category <> ''")
         .groupBy("category", "product")
         .agg(*map(F.expr, per_product))
         .groupBy("category")

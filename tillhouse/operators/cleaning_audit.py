@@ -1,4 +1,4 @@
-"""What each cleaning rule does to the data, so that a rule can be judged before it is trusted or changed."""
+"""What each cleaning rule does to the data, so that a rule can be weighed before it is trusted or changed."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -1,9 +1,9 @@
 """Reports on what a warehouse holds."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
@@ -15,17 +15,22 @@ _REVENUE_COLUMN = {"silver": "line_total", "gold": "revenue"}
 
 def table_totals(warehouse: Warehouse, names: Sequence[str] = LAYER_TABLES) -> DataFrame:
     """One row per table: its layer, whether it is `present`, and the rows and revenue that it holds."""
-    present = set(warehouse.namespace.table_names()).intersection(names)
+    listed = warehouse.namespace.table_names()
+    return measure_tables(warehouse.spark, {name: warehouse.read(name) if name in listed else None for name in names})
 
-    def amounts(name: str) -> DataFrame:
-        revenue = _REVENUE_COLUMN.get(name.split("_")[0], "double(NULL)")
-        return warehouse.read(name).selectExpr(f"'{name}'", "1L", revenue)
 
+def measure_tables(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
+    """`table_totals` of tables that are already read; an absent one is None."""
+    amounts = (
+        rows.selectExpr(f"'{name}'", "1L", _REVENUE_COLUMN.get(name.split("_")[0], "double(NULL)"))
+        for name, rows in tables.items()
+        if rows is not None
+    )
     # Weightless rows keep empty and absent tables in the report.
-    listed = ", ".join(f"('{name}', bigint({0 if name in present else 'NULL'}), double(NULL))" for name in names)
-    every_table = warehouse.spark.sql(f"VALUES {listed} AS listed(table_name, weight, amount)")
+    weightless = (f"('{name}', bigint({'NULL' if rows is None else 0}), double(NULL))" for name, rows in tables.items())
+    every_table = spark.sql(f"VALUES {', '.join(weightless)} AS listed(table_name, weight, amount)")
     return (
-        reduce(DataFrame.union, map(amounts, sorted(present)), every_table)
+        reduce(DataFrame.union, amounts, every_table)
         .groupBy("table_name")
         .agg(F.sum("weight").alias("row_count"), money.total("amount").alias("revenue"))
         .selectExpr(

@@ -4,6 +4,7 @@ Every table but the message log is recomputed from committed tables, and the log
 refresh can be repeated, or restarted after a failure at any point, without cleaning up first.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from tillhouse.schemas import (
     GOLD_CHANNEL,
     GOLD_DAILY,
     LAYER_TABLES,
+    MARTS,
     QUARANTINE,
     SILVER_BATCH,
     SILVER_COLUMNS,
@@ -33,6 +35,7 @@ from tillhouse.schemas import (
 from tillhouse.session import side_by_side
 from tillhouse.sources.csv_files import CsvFiles
 from tillhouse.sources.topics import Topic
+from tillhouse.storage.folders import version_id
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.ingest import message_ingestion
 
@@ -170,11 +173,30 @@ def rebuild_marts(warehouse: Warehouse) -> None:
 
 
 def rebuild_daily_mart(warehouse: Warehouse) -> None:
-    warehouse.replace(GOLD_DAILY, gold.daily_summary(warehouse.read(SILVER_UNIFIED)))
+    _rebuild_mart(warehouse, GOLD_DAILY, gold.daily_summary)
 
 
 def rebuild_channel_mart(warehouse: Warehouse) -> None:
-    warehouse.replace(GOLD_CHANNEL, gold.channel_performance(warehouse.read(SILVER_UNIFIED)))
+    _rebuild_mart(warehouse, GOLD_CHANNEL, gold.channel_performance)
+
+
+def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Both marts as built from one and the same unified table, even if a refresh has replaced only one so far."""
+    versions = {}
+    for name in MARTS:
+        warehouse.require(name)
+        folder = warehouse.folder(name)
+        versions[name] = {source: version for version in folder.versions() for source in folder.loads(version)}
+    shared = set.intersection(*map(set, versions.values()))
+    if not shared:
+        raise InputError("the stored marts come from different unified tables; run the second stage")
+    return {name: warehouse.read_version(name, versions[name][max(shared)], max(shared)) for name in MARTS}
+
+
+def _rebuild_mart(warehouse: Warehouse, name: str, summarise: Callable[[DataFrame], DataFrame]) -> None:
+    """A mart's load id names the version of the unified table that it was built from."""
+    sales = warehouse.read(SILVER_UNIFIED)
+    warehouse.replace(name, summarise(sales), load_id=version_id(warehouse.folder(SILVER_UNIFIED).current()))
 
 
 def _is_wide(warehouse: Warehouse) -> bool:

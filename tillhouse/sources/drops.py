@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.csv_lines import BLANK_LINE
 from tillhouse.functions.evaluation import computed_once
 from tillhouse.schemas import SALE_CELLS_SCHEMA, SALE_FIELDS
+from tillhouse.settings import shuffle_partitions
 
 _SCHEMA = f"{SALE_CELLS_SCHEMA}, _ragged_line string"
 _OPTIONS = {
@@ -57,7 +58,7 @@ class DropFolder:
         )
         (
             lines.unionByName(repeated_headers)
-            .repartition("file_name", "part_no")
+            .repartition(shuffle_partitions(lines.sparkSession), "file_name", "part_no")
             .sortWithinPartitions("file_name", "part_no", "line_no")
             .drop("line_no")
             .write.mode("append")

@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.errors import InputError
 from tillhouse.storage.files import Files
 
 _LAYOUT_FILE = "_layout.json"
@@ -79,11 +80,15 @@ class TableFolder:
         """The id of the last load that the table has taken; 0 if there was none."""
         return max(self.loads(), default=0)
 
-    def layout(self) -> Layout:
-        return Layout(**json.loads(self.files.read_text(f"{self.current()}/{_LAYOUT_FILE}")))
+    def layout(self, version: str | None = None) -> Layout:
+        return Layout(**json.loads(self.files.read_text(f"{version or self.current()}/{_LAYOUT_FILE}")))
 
     def progress(self) -> str:
-        return f"{self.path}/progress-{self._last_drop():06d}"
+        """The checkpoint folder of the table's stream. A fresh one would count loads from 1 and have them ignored."""
+        progress = f"{self.path}/progress-{self._last_drop():06d}"
+        if self.last_load() and not self.files.exists(progress):
+            raise InputError(f"{self.path} holds loads but no stream progress; restore it, or drop the table")
+        return progress
 
     def history(self) -> str:
         return f"{self.path}/history-{self._last_drop():06d}"
@@ -121,6 +126,10 @@ class TableFolder:
         return f"{self.path}/{kind}-{max(self._numbered(self.path, 'version|dropped'), default=0) + 1:06d}"
 
 
+def version_id(version: str) -> int:
+    return int(version.rpartition("-")[2])
+
+
 def load_folder(version: str, load_id: int) -> str:
     return f"{version}/load-{load_id:06d}"
 

@@ -19,10 +19,11 @@ class TableHistory:
     """A table's commits. A version is the last replacement up to it, plus the loads appended since."""
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self._spark = warehouse.spark
+        self._warehouse = warehouse
+        self._name = name
         self._folder = warehouse.folder(name)
         log = self._folder.history()
-        self._log = self._spark.read.schema(_LOG_SCHEMA).json([log] if warehouse.files.exists(log) else [])
+        self._log = warehouse.spark.read.schema(_LOG_SCHEMA).json([log] if warehouse.files.exists(log) else [])
 
     def commits(self) -> DataFrame:
         """One row per commit, in order, with its parent and the number of rows that it wrote."""
@@ -42,17 +43,15 @@ class TableHistory:
     def read(self, snapshot_id: int) -> DataFrame:
         """The table as that commit left it, with the columns it had then. Only that version's files are read."""
         commit = self._log.where(F.col("snapshot_id") == snapshot_id).select("folder", "load_id").first()
-        loads = self._folder.loads(commit.folder) if commit else {}
-        if not loads:
-            raise InputError(f"{self._folder.path} holds no snapshot {snapshot_id}")
-        contained = [path for load_id, path in loads.items() if load_id <= commit.load_id]
-        return self._spark.read.parquet(*contained, recursiveFileLookup=True)
+        if not commit or commit.folder not in self._folder.versions():
+            raise InputError(f"table {self._name} has no snapshot {snapshot_id}")
+        return self._warehouse.read_version(self._name, commit.folder, commit.load_id)
 
     def row_counts(self) -> DataFrame:
         """The rows of each version that is still stored, counted in the files in one pass for all versions."""
         stored = self._folder.versions()
         # No column is read, so any schema serves, even if the versions' own differ.
-        files = self._spark.read.schema("unread int").parquet(*stored, recursiveFileLookup=True)
+        files = self._warehouse.spark.read.schema("unread int").parquet(*stored, recursiveFileLookup=True)
         per_file = files.groupBy("_metadata.file_path").count().withColumns(folder_numbers("file_path"))
         commits = self._log.where(F.col("folder").isin(stored)).selectExpr(
             "bigint(substring_index(folder, '-', -1)) AS version_id", "load_id", "version_no", "snapshot_id", "0L count"

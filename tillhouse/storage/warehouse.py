@@ -5,6 +5,7 @@ write goes to a new folder, which the table takes on once it is complete. Each t
 """
 
 import secrets
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -70,7 +71,7 @@ class Warehouse:
             raise InputError(f"table {self.namespace.qualified(name)} does not exist")
 
     def read(self, name: str) -> DataFrame:
-        """The table as it stands now, whichever session wrote it. Later commits do not change the result."""
+        """The table as it stands now, whichever session wrote it. The result outlasts the next commit."""
         self.require(name)
         table = self.namespace.qualified(name)
         self.spark.catalog.refreshTable(table)
@@ -82,6 +83,12 @@ class Warehouse:
         loads = [path for load_id, path in folder.loads().items() if load_id >= first_load]
         return self.spark.read.schema(folder.layout().columns).parquet(*loads, recursiveFileLookup=True)
 
+    def read_version(self, name: str, version: str, last_load: int) -> DataFrame:
+        """The rows of a stored version's loads up to `last_load`, with the columns that the table had then."""
+        folder = self.folder(name)
+        loads = [path for load_id, path in folder.loads(version).items() if load_id <= last_load]
+        return self.spark.read.schema(folder.layout(version).columns).parquet(*loads, recursiveFileLookup=True)
+
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table unless there is one of that name."""
         folder = self.folder(name)
@@ -139,10 +146,33 @@ class Warehouse:
         staging = folder.new_staging()
         row_count = self._write(rows, staging, Layout.of(rows.schema))
         self.files.rename(staging, load_folder(folder.current(), load_id))
-        self.spark.catalog.refreshTable(self.namespace.qualified(name))
         self._log(folder, "append", load_id, row_count, snapshot)
+        self.spark.catalog.refreshTable(self.namespace.qualified(name))
         return True
 
+    def append_backlog(self, name: str, rows: DataFrame, commit_no: str, snapshots: Sequence[Snapshot]) -> None:
+        """Commit one load per snapshot, in a single pass over `rows`.
+
+        The helper column `commit_no` gives the place of each row's snapshot in `snapshots`, and is not stored.
+        """
+        stored_columns = rows.drop(commit_no).schema
+        self.create(name, stored_columns)
+        self.check_appendable(name, stored_columns)
+        folder = self.folder(name)
+        version, first_load, staging = folder.current(), folder.last_load() + 1, folder.new_staging()
+        rows.write.parquet(staging, partitionBy=commit_no)
+        row_counts = dict(self.spark.read.schema(rows.schema).parquet(staging).groupBy(commit_no).count().collect())
+        if not row_counts.keys() <= set(range(len(snapshots))):
+            raise ValueError(f"{commit_no} must number one of the {len(snapshots)} snapshots")
+
+        for number, snapshot in enumerate(snapshots):
+            part = f"{staging}/{commit_no}={number}"
+            self.files.make_folder(part)
+            self.files.rename(part, load_folder(version, first_load + number))
+            self._log(folder, "append", first_load + number, row_counts.get(number, 0), snapshot)
+        self.files.remove(staging)
+        self.spark.catalog.refreshTable(self.namespace.qualified(name))
+
     def check_appendable(self, name: str, schema: StructType) -> None:
         """Fail if the table is stored with other columns than `schema`, or in buckets."""
         folder = self.folder(name)

@@ -1,13 +1,14 @@
 """Suppressing repeated deliveries in a stream.
 
-Spark's streaming deduplication shuffles all rows of a key to one task. So repeats are first dropped within lanes
-that the message offsets spread them over, and a hot key reaches its task at most once per lane.
+Spark's streaming deduplication shuffles all rows of a key to one task, so each task thins out its own repeats first.
 """
 
+from collections.abc import Iterable
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.plans.suppression import without_erased
 from tillhouse.schemas import SALE_COLUMNS, SILVER_COLUMNS
@@ -21,16 +22,14 @@ FIRST_DELIVERIES = "first_deliveries"
 SCREENED_SALES = "screened_sales"
 _SCREENING_CLOCK = "screened_sales_clock"
 
-_LANE = "pmod(hash(msg_partition, msg_offset), 1024) AS _lane"
 
-
-def distinct_sales(sales: DataFrame) -> DataFrame:
-    """Streamed sales without the rows that equal an earlier one in every cleaned column.
+def distinct_sales(sales: DataFrame, *columns: str) -> DataFrame:
+    """These `columns` of streamed sales, without the rows that equal an earlier one in every cleaned column.
 
     The state keeps a 256-bit digest per row rather than the row.
     """
     values = ", ".join("unix_micros(sold_at)" if name == "sold_at" else name for name in SALE_COLUMNS)
-    digested = sales.selectExpr("*", f"unhex(sha2(to_json(struct({values})), 256)) AS _digest")
+    digested = sales.selectExpr(*columns, f"unhex(sha2(to_json(struct({values})), 256)) AS _digest")
     return _first_of_each(digested, "_digest").drop("_digest")
 
 
@@ -56,12 +55,9 @@ def bounded_dedup(warehouse: Warehouse, topic: Topic, horizon: timedelta = timed
         f"coalesce(unix_micros(msg_time) - unix_micros(sold_at) > {horizon_micros}, false) AS _overdue",
     )
     unseen = (
-        sales.where("NOT _overdue")
-        .selectExpr("*", _LANE)
+        _thinned(sales.where("NOT _overdue"), "sale_id")
         .withWatermark("_clock", f"{horizon_micros} microseconds")
-        .dropDuplicatesWithinWatermark(["sale_id", "_lane"])
         .dropDuplicatesWithinWatermark(["sale_id"])
-        .drop("_lane")
     )
     # Spark discards rows behind the watermark in silence, so a copy of every row bypasses the state.
     stream = unseen.selectExpr("*", "true AS _unseen").unionByName(sales.selectExpr("*", "false AS _unseen"))
@@ -71,19 +67,25 @@ def bounded_dedup(warehouse: Warehouse, topic: Topic, horizon: timedelta = timed
 
     def commit(batch: DataFrame, load_id: int) -> None:
         rows = materialize(batch, spark)
-        clocks = rows.selectExpr("max(unix_micros(_clock)) AS micros")
-        too_late = "_overdue"
-        if load_id > 1:
-            clock_before = warehouse.read(_SCREENING_CLOCK)
-            clocks = clocks.union(clock_before)
-            if (reached := clock_before.first().micros) is not None:
-                too_late += f" OR unix_micros(_clock) <= {reached - horizon_micros}"
+        reached = warehouse.read(_SCREENING_CLOCK).first().micros if load_id > 1 else 0
+        # Like Spark's watermark, this limit starts at the epoch. It is never behind the watermark.
+        too_late = f"_overdue OR unix_micros(_clock) <= {max(reached - horizon_micros, 0)}"
         screened = rows.where(f"_unseen <> ({too_late})").selectExpr(*output)
         warehouse.append(SCREENED_SALES, without_erased(warehouse, screened), load_id)
-        warehouse.replace(_SCREENING_CLOCK, clocks.selectExpr("max(micros) AS micros"))
+        warehouse.replace(_SCREENING_CLOCK, rows.selectExpr(f"greatest(max(unix_micros(_clock)), {reached}) AS micros"))
 
     return StreamJob(stream, warehouse.folder(SCREENED_SALES).progress(), commit)
 
 
 def _first_of_each(sales: DataFrame, key: str) -> DataFrame:
-    return sales.selectExpr("*", _LANE).dropDuplicates([key, "_lane"]).dropDuplicates([key]).drop("_lane")
+    return _thinned(sales, key).dropDuplicates([key])
+
+
+def _thinned(sales: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key of every few thousand. Streams have no built-in step that does so without state."""
+
+    def first_rows(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return sales.mapInArrow(first_rows, sales.schema)

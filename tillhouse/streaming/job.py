@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +27,8 @@ _MOUNTED_STORAGE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+# The settings are the session's for a moment, so streams start one at a time.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,7 @@ class StreamJob:
 
         writer = self.stream.writeStream.foreachBatch(on_batch).outputMode(self.output_mode).trigger(**trigger)
         storage_settings = _MOUNTED_STORAGE_SETTINGS if self.progress_folder.startswith("file:") else {}
-        with _defaults(spark, _STREAM_SETTINGS | storage_settings):
+        with _STARTING, _defaults(spark, _STREAM_SETTINGS | storage_settings):
             return writer.start(checkpointLocation=self.progress_folder)
 
 

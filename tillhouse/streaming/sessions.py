@@ -38,7 +38,7 @@ def session_tracking(warehouse: Warehouse, topic: Topic, gap_seconds: int = 30 *
         table.apply(load_id, session_changes(stored, spans, gap_seconds))
 
     sales = streamed_sales(warehouse.spark, topic).where("sold_at IS NOT NULL AND customer_id <> ''")
-    stream = distinct_sales(sales).select("customer_id", "sold_at", "line_total")
+    stream = distinct_sales(sales, "customer_id", "sold_at", "line_total")
     return StreamJob(stream, table.progress_folder(), commit)
 
 

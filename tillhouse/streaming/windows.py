@@ -28,7 +28,7 @@ def channel_windows(sales: DataFrame, length: str, step: str) -> DataFrame:
 def window_tracking(warehouse: Warehouse, topic: Topic, length: str = "1 hour", step: str = "15 minutes") -> StreamJob:
     """Keeps `live_channel_windows` current. There is no watermark: a sale counts however late it arrives."""
     timed_sales = streamed_sales(warehouse.spark, topic).where("sold_at IS NOT NULL")
-    totals = channel_windows(distinct_sales(timed_sales), length, step)
+    totals = channel_windows(distinct_sales(timed_sales, "sold_at", "channel", "line_total"), length, step)
     table = live_channel_windows(warehouse)
     table.create(totals.schema)
 
