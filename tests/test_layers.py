@@ -38,6 +38,7 @@ def test_a_member_of_the_wrong_type_is_null_on_its_own(spark):
         '{"sale_id": 17, "price": "1.5", "quantity": "2"}': ("17", None, None),
         '{"sale_id": {"k": [1, true]}, "price": 3, "quantity": 2.0}': ('{"k":[1,true]}', 3, None),
         '{"sale_id": "", "price": true, "quantity": 1e0}': ("", None, None),
+        '{"sale_id": "a", "price": 1, "quantity": {"n": 1, "n": 2}}': ("a", 1, None),
         '{"SALE_ID": "a", "price": [1], "quantity": 2147483648}': (None, None, None),
         '{"sale_id": "a", "sale_id": "b", "price": 1, "price": "x", "quantity": null, "quantity": 3}': ("b", None, 3),
     }

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import computed_once
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -16,9 +16,12 @@ def with_object(rows: DataFrame, name: str, payload: Column | str, schema: str)
     Parsed inside a frame, a payload is sound only if the parser gets past it to the frame's last member.
     """
     framed = F.concat(F.lit('{"body":['), payload, F.lit('],"closed":true}'))
-    frame = F.from_json(framed, f"body array<{schema}>, closed boolean", _STANDARD_JSON)
+    # The parser reports a member of the wrong type just like a syntax error that it got over. Reading those few
+    # payloads again with every member as text leaves only the syntax errors.
+    is_sound = F.isnull(_parse_frame(F.expr(f"{name}.flawed"), "map<string,string>")["flawed"])
     only_value = F.expr(f"if({name}.closed AND size({name}.body) = 1, get({name}.body, 0), NULL)")
-    return rows.withColumn(name, computed_once(frame)).withColumn(name, only_value)
+    parsed = rows.withColumn(name, computed_once(_parse_frame(framed, schema)))
+    return parsed.withColumn(name, F.when(is_sound, only_value))
 
 
 def json_number(variant: Column) -> Column:
@@ -59,3 +62,8 @@ def with_member_types(rows: DataFrame, name: str, payload: Column | str) -> Data
     counting = F.when(names_differ, members).otherwise(F.filter(members, is_last_of_its_name))
     parsed = with_object(rows, name, F.regexp_replace(payload, _STRING_LITERAL, '"s$1"'), "map<string,string>")
     return parsed.withColumn(name, F.transform(counting, describe))
+
+
+def _parse_frame(framed: Column, schema: str) -> Column:
+    """`flawed` holds the whole text if the parser met any problem in it."""
+    return F.from_json(framed, f"body array<{schema}>, closed boolean, flawed string", _OPTIONS)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillhouse.settings import broadcast_limit, shuffle_partitions
 from tillhouse.storage.scratch import materialize
@@ -16,8 +17,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         measured = Observation()
-        row_bytes = f"octet_length(string(struct(*))) + {16 * len(table.columns) + 32}"
-        measures = F.expr("count(*) AS row_count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")
+        measures = F.expr("count(*) AS row_count"), F.expr(f"coalesce(sum({_row_bytes(table)}), 0) AS bytes")
         self.keys = list(keys)
         self.table = materialize(table.observe(measured, *measures))
         self.row_count = measured.get["row_count"]
@@ -53,3 +53,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     salted = rows.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _row_bytes(table: DataFrame) -> str:
+    """SQL for about the memory that a row takes in a hash table: a fixed part, and the length of all but numbers."""
+    varying = (column.name for column in table.schema if not isinstance(column.dataType, NumericType))
+    lengths = (f"coalesce(octet_length(string({name})), 0)" for name in varying)
+    return " + ".join([str(32 + 16 * len(table.columns)), *lengths])

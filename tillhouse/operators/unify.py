@@ -1,7 +1,7 @@
 """Combining the silver feeds into one row per sale id."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,10 @@ def combine_feeds(*feeds: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, feeds)
 
 
-def survivor_order() -> list[Column]:
+@cache
+def survivor_order() -> tuple[Column, ...]:
     """Sorts the reports of a sale so that the one that counts comes first."""
-    return [F.expr(criterion).asc_nulls_last() for criterion in _SURVIVOR_CRITERIA]
+    return tuple(F.expr(criterion).asc_nulls_last() for criterion in _SURVIVOR_CRITERIA)
 
 
 def survivor_rank() -> Column:

@@ -1,10 +1,20 @@
 """Deleting the rows of customers who asked for it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillhouse.plans import refresh
 from tillhouse.plans.suppression import without_erased
-from tillhouse.schemas import BRONZE_BATCH, BRONZE_STREAM, ERASED_CUSTOMERS, LAYER_TABLES, QUARANTINE
+from tillhouse.schemas import (
+    BRONZE_BATCH,
+    BRONZE_STREAM,
+    ERASED_CUSTOMERS,
+    LAYER_TABLES,
+    QUARANTINE,
+    SILVER_BATCH,
+    SILVER_STREAM,
+)
 from tillhouse.session import side_by_side
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.unified import live_daily_mart, recompute_live_daily_mart
@@ -13,8 +23,8 @@ from tillhouse.streaming.unified import live_daily_mart, recompute_live_daily_ma
 def erase_customers(warehouse: Warehouse, requests: DataFrame) -> list[str]:
     """Delete the rows of each `customer_id` in `requests` from every table, and keep later loads from restoring them.
 
-    The layers above bronze are rebuilt rather than filtered, as another report of a sale may now survive. The ids
-    are recorded first, so running again finishes an erasure that was interrupted.
+    The second stage is rebuilt rather than filtered, as another report of a sale may now survive. The ids are
+    recorded first, so running again finishes an erasure that was interrupted.
 
     Returns the warehouse's `leftovers`: folders of earlier runs, which may still hold such rows. No table reads
     them, but this job removes only what its own run wrote, so the caller must have them deleted.
@@ -28,15 +38,8 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> list[str]:
         remaining = without_erased(warehouse, warehouse.read(name))
         warehouse.replace(name, remaining, bucket_by=warehouse.folder(name).layout().bucket_by)
 
-    def erase_booked() -> None:
-        delete_from(BRONZE_BATCH)
-        refresh.rebuild_silver_batch(warehouse)
-
-    def erase_streamed() -> None:
-        delete_from(BRONZE_STREAM)
-        refresh.rebuild_silver_stream(warehouse)
-
-    side_by_side(warehouse.spark, erase_booked, erase_streamed)
+    row_by_row = (BRONZE_BATCH, BRONZE_STREAM, SILVER_BATCH, SILVER_STREAM)
+    side_by_side(warehouse.spark, *(partial(delete_from, name) for name in row_by_row))
     refresh.refresh_second_stage(warehouse)
 
     for name in sorted(set(warehouse.stored_names()) - {*LAYER_TABLES, ERASED_CUSTOMERS}):
