@@ -40,6 +40,11 @@ def test_equal_customers_share_a_segment(spark):
     assert values(segment_customers(alike, date(2025, 7, 1)), "segment") == [0, 0, 0]
 
 
+def test_an_overflowing_revenue_gets_a_segment_too(spark):
+    rows = sales(spark, [sale(), sale(customer_id="absurd", line_total=math.inf)])
+    assert sorted(values(segment_customers(rows, date(2025, 7, 1)), "segment")) == [0, 1]
+
+
 def test_recommendations_are_new_and_beat_popularity(spark, data_dir, recorded_sales):
     training, june = before_and_in_june(recorded_sales, "customer_id", "product")
     owned = training.groupby("customer_id")["product"].agg(set).to_dict()

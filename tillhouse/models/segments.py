@@ -10,7 +10,7 @@ from tillhouse.models.clustering import assign_clusters
 from tillhouse.storage.scratch import materialize
 
 # On a log scale, resellers and the guest account do not claim every segment for themselves.
-_FEATURES = ("log1p(recency_days)", "log1p(order_count)", "log1p(greatest(revenue, 0))")
+_FEATURES = ("log1p(recency_days)", "log1p(order_count)", "log1p(least(greatest(revenue, 0), 1e308))")
 
 
 def segment_customers(sales: DataFrame, as_of: date, segments: int = 5, seed: int = 0) -> DataFrame:
