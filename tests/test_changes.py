@@ -4,6 +4,7 @@ from tillhouse.plans import corrections
 from tillhouse.plans.compaction import compact_table
 from tillhouse.plans.refresh import rebuild_unified, store_unified
 from tillhouse.schemas import CORRECTIONS, SALE_CELLS_SCHEMA, SALE_COLUMNS, SILVER_BATCH, SILVER_STREAM, SILVER_UNIFIED
+from tillhouse.sources.drops import DropFolder
 
 STORED = [sale("kept"), sale("fixed"), sale("cancelled"), sale("revived"), sale("")]
 FEED = [
@@ -40,15 +41,19 @@ def test_the_last_valid_amendment_decides_and_a_repeat_changes_nothing(spark, wa
     assert bag(warehouse.read(SILVER_UNIFIED), *SALE_COLUMNS) == merged
 
 
-def test_a_refresh_keeps_each_sales_last_correction(spark, warehouse):
+def test_a_refresh_keeps_each_sales_last_correction(spark, warehouse, tmp_path):
     warehouse.replace(SILVER_BATCH, sales(spark, STORED))
     warehouse.replace(SILVER_STREAM, sales(spark, []))
     rebuild_unified(warehouse)
+    lines = ["head", *(",".join(cell(sale_id).values()) for sale_id in ("branch", "new"))]
+    (tmp_path / "branch.csv").write_text("\n".join(lines))
+    corrections.merge_drops(warehouse, DropFolder(str(tmp_path)))
     corrections.merge_amendments(warehouse, amendments(spark, FEED))
     later = [amendment(20, at(days=5), "DELETE", sale_id="new"), amendment(21, at(days=5), sale_id="cancelled")]
-    corrections.merge_amendments(warehouse, amendments(spark, later))
+    outdated = amendment(22, at(hours=1), "DELETE", sale_id="fixed")
+    corrections.merge_amendments(warehouse, amendments(spark, [*later, outdated]))
     merged = bag(warehouse.read(SILVER_UNIFIED))
-    assert sorted(row[0] for row in merged) == ["cancelled", "fixed", "kept", "revived"]
+    assert sorted(row[0] for row in merged) == ["branch", "cancelled", "fixed", "kept", "revived"]
 
     compact_table(warehouse, CORRECTIONS)
     rebuild_unified(warehouse)

@@ -4,9 +4,11 @@ from uuid import uuid4
 
 import pytest
 
-from tests.support import amendment, amendments, at, cell, envelopes, frame, message, record, tuples, values
+from tests.support import amendment, amendments, at, cell, envelopes, frame, message, record, sales, tuples, values
 from tillhouse import cli
 from tillhouse.settings import FIELD_NAMES
+from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.job import StreamJob
 
 NAMES = ("no", "time", "buyer", "item", "aisle", "cost", "pieces", "via")
 
@@ -70,3 +72,15 @@ def test_jobs_are_listed_and_run_by_name(data_dir, capsys):
     assert "offset_gaps: List the ranges" in capsys.readouterr().out
     assert cli.main(["job", "offset_gaps", data_dir, "--rows", "2"]) == 0
     assert "gap_start" in capsys.readouterr().out
+
+
+def test_every_stream_can_be_started_by_name(spark, topic, tmp_path, monkeypatch):
+    started = []
+    monkeypatch.setattr(StreamJob, "drain", lambda job: started.append(job.progress_folder))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), f"shop_{uuid4().hex}")
+    warehouse.replace("silver_batch", sales(spark, []))
+    inputs = [f"--{option}={topic.folder}" for option in ("topic", "drops", "amendments")]
+    names = "bronze silver dedup bounded-dedup windows sessions unified conflicts amendments drops".split()
+    for name in names:
+        assert cli.main(["stream", warehouse.root, name, "--namespace", warehouse.namespace.name, *inputs]) == 0
+    assert len(set(started)) == len(names)

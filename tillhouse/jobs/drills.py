@@ -8,7 +8,7 @@ from threading import Event
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tillhouse.jobs.replay import Replay, midnight
+from tillhouse.jobs.replay import APRIL, JUNE, MARCH, Replay
 from tillhouse.operators.delivery import offset_coverage
 from tillhouse.operators.gold import highest_revenue_first
 from tillhouse.plans.inventory import measure_tables, table_totals, write_modes
@@ -19,10 +19,6 @@ from tillhouse.storage.folders import folder_numbers
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.ingest import message_ingestion
 
-MARCH = midnight(2025, 3, 1)
-APRIL = midnight(2025, 4, 1)
-JUNE = midnight(2025, 6, 1)
-
 
 def refresh_rerun(spark: SparkSession, data_dir: str, first_run_at: datetime = APRIL) -> DataFrame:
     """Refresh three times (early messages, the rest, nothing new) and return the daily mart after each run."""

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.replay import Layers, midnight
+from tillhouse.jobs.replay import JUNE, Layers
 from tillhouse.models.categories import predict_categories
 from tillhouse.models.elasticity import elasticity_by_category
 from tillhouse.models.forecast import forecast_orders
@@ -15,8 +15,6 @@ from tillhouse.models.segments import segment_customers
 from tillhouse.operators.gold import daily_summary
 from tillhouse.storage.scratch import materialize
 
-JUNE = midnight(2025, 6, 1)
-
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: date = date(2025, 7, 1)) -> DataFrame:
     """Learn five customer segments from recency, order count and revenue."""

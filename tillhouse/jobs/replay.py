@@ -21,9 +21,8 @@ from tillhouse.storage.scratch import materialize, scratch_path
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 
-
-def midnight(year: int, month: int, day: int) -> datetime:
-    return datetime(year, month, day, tzinfo=UTC)
+# The default moments at which jobs cut a recording of the first half of 2025.
+MARCH, APRIL, MAY, JUNE = (datetime(2025, month, 1, tzinfo=UTC) for month in (3, 4, 5, 6))
 
 
 class Layers:

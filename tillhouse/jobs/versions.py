@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import first_not_before
-from tillhouse.jobs.replay import Replay, midnight
+from tillhouse.jobs.replay import MAY, Replay
 from tillhouse.operators.silver import clean_messages
 from tillhouse.schemas import BRONZE_STREAM, SILVER_COLUMNS, SILVER_STREAM
 from tillhouse.storage.history import TableHistory
 
-MAY = midnight(2025, 5, 1)
-
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the commits of the message log, each with its parent and the number of rows that it added."""

@@ -47,9 +47,16 @@ def valid_amendments(amendments: DataFrame) -> DataFrame:
 
 
 def changes_from_amendments(amendments: DataFrame) -> DataFrame:
-    """Each sale's last valid amendment."""
+    """Each sale's last valid amendment, with its `changed_at` and `change_id`."""
     latest = first_per_key(valid_amendments(amendments), ["sale_id"], [F.desc("changed_at"), F.desc("change_id")])
-    return latest.selectExpr(*SILVER_COLUMNS, "change_type = 'DELETE' AS _removed")
+    return latest.selectExpr(*SILVER_COLUMNS, "change_type = 'DELETE' AS _removed", "changed_at", "change_id")
+
+
+def without_outdated(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """The amendments' `changes`, but for those of a sale to which a later amendment has already been `applied`."""
+    newest = applied.groupBy("sale_id").agg(F.expr("max(struct(changed_at, change_id)) AS _applied"))
+    compared = changes.join(newest, "sale_id", "left")
+    return compared.where("_applied IS NULL OR struct(changed_at, change_id) >= _applied").drop("_applied")
 
 
 def changes_filling_categories(sales: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.storage.scratch import freeze_partitions
@@ -76,7 +76,7 @@ def with_previous(
     settled = []
     rows = rows.withColumn("previous", F.when(F.lit(False), F.struct(*values)))
 
-    def look_back(window: Window) -> Column:
+    def look_back(window: WindowSpec) -> Column:
         return F.coalesce("previous", F.lag(F.struct(*values)).over(window))
 
     for block in blocks:

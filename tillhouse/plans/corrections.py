@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import changes, gold
-from tillhouse.plans.suppression import without_erased
 from tillhouse.schemas import CORRECTIONS, GOLD_DAILY, SALE_HISTORY, SILVER_UNIFIED, TILL_SALES
 from tillhouse.sources.csv_files import CsvFiles
 from tillhouse.sources.drops import DropFolder
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.suppression import without_erased
 
 
 def merge_changes(warehouse: Warehouse, change_set: DataFrame) -> DataFrame:
@@ -29,6 +29,8 @@ def correct_sales(warehouse: Warehouse, change_set: DataFrame) -> DataFrame:
     """Log a change set, so that it outlasts refreshes, and merge it. It overrules all earlier ones."""
     warehouse.require(SILVER_UNIFIED)
     merge_no = warehouse.folder(CORRECTIONS).last_load() + 1
+    if "change_id" not in change_set.columns:
+        change_set = change_set.selectExpr("*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id")
     numbered = without_erased(warehouse, change_set).selectExpr("*", f"{merge_no}L AS _merge_no")
     warehouse.append(CORRECTIONS, numbered, merge_no)
     return merge_changes(warehouse, warehouse.read_loads(CORRECTIONS, merge_no))
@@ -40,8 +42,11 @@ def merge_drops(warehouse: Warehouse, drops: DropFolder) -> DataFrame:
 
 
 def merge_amendments(warehouse: Warehouse, amendments: DataFrame) -> DataFrame:
-    """Correct, add and cancel sales as the last amendment of each says. Give it all amendments of a sale at once."""
-    return correct_sales(warehouse, changes.changes_from_amendments(amendments))
+    """Correct, add and cancel sales as the last amendment of each says. They may come in any order and portions."""
+    change_set = changes.changes_from_amendments(amendments)
+    if warehouse.exists(CORRECTIONS):
+        change_set = changes.without_outdated(change_set, warehouse.read(CORRECTIONS))
+    return correct_sales(warehouse, change_set)
 
 
 def fill_categories(warehouse: Warehouse) -> DataFrame:

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.plans import refresh
-from tillhouse.plans.suppression import without_erased
 from tillhouse.schemas import (
     BRONZE_BATCH,
     BRONZE_STREAM,
@@ -18,6 +17,7 @@ from tillhouse.schemas import (
 from tillhouse.session import side_by_side
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.unified import live_daily_mart, recompute_live_daily_mart
+from tillhouse.suppression import without_erased
 
 
 def erase_customers(warehouse: Warehouse, requests: DataFrame) -> list[str]:

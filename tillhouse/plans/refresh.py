@@ -16,7 +16,6 @@ from tillhouse.operators.changes import unify_corrected
 from tillhouse.operators.silver import ADDED_COLUMNS, clean_cells, clean_messages
 from tillhouse.operators.unify import combine_feeds, unify_sales
 from tillhouse.operators.validation import rejections, untypable_values
-from tillhouse.plans.suppression import without_erased
 from tillhouse.schemas import (
     BRONZE_BATCH,
     BRONZE_STREAM,
@@ -38,6 +37,7 @@ from tillhouse.sources.topics import Topic
 from tillhouse.storage.folders import version_id
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.ingest import message_ingestion
+from tillhouse.suppression import without_erased
 
 
 @dataclass(frozen=True)
@@ -136,8 +136,12 @@ def rebuild_silver_batch(warehouse: Warehouse) -> None:
 
 def rebuild_silver_stream(warehouse: Warehouse, widen: bool = False) -> None:
     """Parse the whole message log. `widen` adds the members that producers introduced later, for good."""
-    sales = clean_messages(warehouse.read(BRONZE_STREAM), added_members=widen or _is_wide(warehouse))
-    warehouse.replace(SILVER_STREAM, sales, load_id=warehouse.folder(BRONZE_STREAM).last_load())
+    warehouse.require(BRONZE_STREAM)
+    # Ingestion may be running, so the loads to parse are fixed first.
+    last_load = warehouse.folder(BRONZE_STREAM).last_load()
+    messages = warehouse.read_loads(BRONZE_STREAM, last=last_load)
+    sales = clean_messages(messages, added_members=widen or _is_wide(warehouse))
+    warehouse.replace(SILVER_STREAM, sales, load_id=last_load)
 
 
 def extend_silver_stream(warehouse: Warehouse) -> None:
@@ -148,7 +152,7 @@ def extend_silver_stream(warehouse: Warehouse) -> None:
     if parsed_up_to not in loads or not warehouse.exists(SILVER_STREAM):
         rebuild_silver_stream(warehouse)
     elif parsed_up_to < max(loads):
-        new_messages = warehouse.read_loads(BRONZE_STREAM, parsed_up_to + 1)
+        new_messages = warehouse.read_loads(BRONZE_STREAM, parsed_up_to + 1, max(loads))
         warehouse.append(SILVER_STREAM, clean_messages(new_messages, added_members=_is_wide(warehouse)), max(loads))
 
 
@@ -190,7 +194,7 @@ def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     shared = set.intersection(*map(set, versions.values()))
     if not shared:
         raise InputError("the stored marts come from different unified tables; run the second stage")
-    return {name: warehouse.read_version(name, versions[name][max(shared)], max(shared)) for name in MARTS}
+    return {name: warehouse.read_loads(name, version=versions[name][max(shared)]) for name in MARTS}
 
 
 def _rebuild_mart(warehouse: Warehouse, name: str, summarise: Callable[[DataFrame], DataFrame]) -> None:

@@ -45,7 +45,7 @@ class TableHistory:
         commit = self._log.where(F.col("snapshot_id") == snapshot_id).select("folder", "load_id").first()
         if not commit or commit.folder not in self._folder.versions():
             raise InputError(f"table {self._name} has no snapshot {snapshot_id}")
-        return self._warehouse.read_version(self._name, commit.folder, commit.load_id)
+        return self._warehouse.read_loads(self._name, last=commit.load_id, version=commit.folder)
 
     def row_counts(self) -> DataFrame:
         """The rows of each version that is still stored, counted in the files in one pass for all versions."""

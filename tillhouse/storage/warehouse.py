@@ -4,6 +4,7 @@ Spark's own overwrite empties a table first, cannot read from it meanwhile, and
 write goes to a new folder, which the table takes on once it is complete. Each table takes one writer at a time.
 """
 
+import math
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -77,16 +78,14 @@ class Warehouse:
         self.spark.catalog.refreshTable(table)
         return self.spark.table(table)
 
-    def read_loads(self, name: str, first_load: int) -> DataFrame:
-        """The rows of the loads from `first_load` on. A replacement counts as one load with the last one's id."""
-        folder = self.folder(name)
-        loads = [path for load_id, path in folder.loads().items() if load_id >= first_load]
-        return self.spark.read.schema(folder.layout().columns).parquet(*loads, recursiveFileLookup=True)
+    def read_loads(self, name: str, first: int = 0, last: float = math.inf, version: str | None = None) -> DataFrame:
+        """The rows of the loads from `first` through `last`, in the current or another stored `version`.
 
-    def read_version(self, name: str, version: str, last_load: int) -> DataFrame:
-        """The rows of a stored version's loads up to `last_load`, with the columns that the table had then."""
+        A replacement counts as one load, with the id of the last one that it covers.
+        """
         folder = self.folder(name)
-        loads = [path for load_id, path in folder.loads(version).items() if load_id <= last_load]
+        version = version or folder.current()
+        loads = [path for load_id, path in folder.loads(version).items() if first <= load_id <= last]
         return self.spark.read.schema(folder.layout(version).columns).parquet(*loads, recursiveFileLookup=True)
 
     def create(self, name: str, schema: StructType) -> None:

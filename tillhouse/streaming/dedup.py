@@ -10,13 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillhouse.plans.suppression import without_erased
 from tillhouse.schemas import SALE_COLUMNS, SILVER_COLUMNS
 from tillhouse.sources.topics import Topic
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.ingest import streamed_sales
 from tillhouse.streaming.job import StreamJob, appending
+from tillhouse.suppression import without_erased
 
 FIRST_DELIVERIES = "first_deliveries"
 SCREENED_SALES = "screened_sales"

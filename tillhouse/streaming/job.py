@@ -8,9 +8,9 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.suppression import without_erased
 from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.suppression import without_erased
 
 _STREAM_SETTINGS = {
     # State that grows with the data belongs on the executors' disks, not on their heaps.

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.times import MICROS_PER_SECOND, MINUTE, time_slot
-from tillhouse.plans.suppression import without_erased
 from tillhouse.sources.topics import Topic
 from tillhouse.storage.live import LiveTable
 from tillhouse.storage.scratch import materialize
@@ -17,6 +16,7 @@ from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.dedup import distinct_sales
 from tillhouse.streaming.ingest import streamed_sales
 from tillhouse.streaming.job import StreamJob
+from tillhouse.suppression import without_erased
 
 _SESSION_SCHEMA = (
     "customer_id string, session_start timestamp, session_end timestamp, sale_count bigint, revenue double"

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions import money
 from tillhouse.functions.times import utc_date
 from tillhouse.operators.unify import pick_survivors, survivor_order
-from tillhouse.plans.suppression import without_erased
 from tillhouse.schemas import SILVER_COLUMNS
 from tillhouse.sources.topics import Topic
 from tillhouse.storage.live import LiveTable
@@ -14,6 +13,7 @@ from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.ingest import streamed_sales
 from tillhouse.streaming.job import StreamJob
+from tillhouse.suppression import without_erased
 
 _DAILY_KEYS = ["sale_date", "category"]
 
