@@ -38,6 +38,8 @@ def test_a_day_in_the_warehouse(spark, topic, tmp_path, configure, capsys):
     assert "nothing was written" in run("refresh", *feeds, "--dry-run")
     assert set(values(run("tables"), "present")) == {False}
     assert dict(tuples(run("refresh", *feeds), "table_name", "revenue"))["gold_daily_summary"] == 60
+    run("reparse")
+    assert "coupon" in spark.table(f"{namespace}.silver_stream").columns
     assert tuples(run("quarantine")) == [("BATCH_CSV", "price_not_positive", 1)]
 
     assert tuples(run("merge", "--amendments", changes)) == [("deleted", 1)]

@@ -4,10 +4,11 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, physical_plan, tuples
+from tests.support import arrow_table, bag, frame, physical_plan, tuples
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_lookup, salted_join
 from tillhouse.operators.ordering import number_rows, running_totals, with_previous
@@ -74,6 +75,15 @@ def test_each_row_finds_its_predecessor(spark, rows, block_sizes):
     assert bag(linked, "position", F.col("previous.position").alias("before")) == Counter(expected.items())
 
 
+def test_ranked_rows_are_read_from_shared_storage_not_recomputed(spark, rows, tmp_path):
+    source = tmp_path / "rows.parquet"
+    pq.write_table(arrow_table(rows, SCHEMA), source)
+    numbered = number_rows(spark.read.parquet(str(source)), ["position"], "place")
+    pq.write_table(arrow_table([], SCHEMA), source)
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty() and "Exchange" not in physical_plan(numbered)
+    assert [row[0] for row in tuples(numbered)] == list(range(1, len(rows) + 1))
+
+
 def test_components_of_a_long_chain_a_star_and_loose_edges(spark):
     chain, star = [f"chain{n:03}" for n in range(60)], [f"star{n}" for n in range(40)]
     edges = [*pairwise(chain), *((leaf, "hub") for leaf in star), ("x", "y"), ("y", "x"), ("self", "self")]

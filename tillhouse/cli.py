@@ -187,6 +187,11 @@ def _backfill(warehouse: Warehouse, arguments: Arguments) -> None:
     corrections.backfill_daily_mart(warehouse, sales, arguments.first_day, arguments.last_day)
 
 
+def _reparse(warehouse: Warehouse, _: Arguments) -> None:
+    """Add coupons and shipping to the stream's silver table by parsing the stored payloads again."""
+    refresh.rebuild_silver_stream(warehouse, widen=True)
+
+
 def _quarantine(warehouse: Warehouse, _: Arguments) -> DataFrame:
     """Store the bronze records that do not reach silver, and count them by reason."""
     refresh.rebuild_quarantine(warehouse)
@@ -332,6 +337,7 @@ def _parser() -> argparse.ArgumentParser:
     command("tables", _tables)
     command("history", _history).add_argument("table")
     command("sql", _sql).add_argument("query")
+    command("reparse", _reparse)
     command("quarantine", _quarantine)
     command("load-till", _load_till).add_argument("path")
     command("publish", _publish, topic)

@@ -16,6 +16,7 @@ def most_recent(sales: DataFrame, count: int = 10) -> DataFrame:
     order = [F.desc_nulls_last("sold_at"), F.asc("sale_id")]
     latest = sales.orderBy(*order).limit(count)
     total = sales.select(F.count("*")).scalar()
+    # The window has no partitions, but it sees only the rows that the limit left.
     return latest.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*", total.alias("total_sales"))
 
 

@@ -65,12 +65,13 @@ class LiveTable:
 
     def apply(self, load_id: int, changes: DataFrame) -> bool:
         """Commit one load of changes. The result is false, and nothing is written, if the table already has it."""
-        loads = self.warehouse.folder(self._changes).loads()
+        folder = self.warehouse.folder(self._changes)
+        loads = folder.loads()
         if load_id <= max(loads, default=0):
             return False
         if len(loads) >= self.tidy_after:
             self.tidy()
-        numbered = changes.selectExpr("*", f"{load_id}L AS _load").select(self.warehouse.read(self._changes).columns)
+        numbered = changes.selectExpr("*", f"{load_id}L AS _load").to(StructType.fromDDL(folder.layout().columns))
         return self.warehouse.append(self._changes, numbered, load_id)
 
     def latest_changes(self) -> DataFrame:
