@@ -4,10 +4,12 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_equals_sql, bag, tuples
+from tests.support import assert_equals_sql, bag, open_recording, tuples
 from tillhouse.jobs import (
     browse,
     browse_sql,
@@ -169,3 +171,15 @@ def test_inference_types_a_dirty_export_as_text_and_loses_no_value(spark, data_d
     (counts,) = duck.sql("SELECT count(nullif(COLUMNS(*), '')) FROM export_rows").fetchall()
     expected = [(field, "string", count) for field, count in zip(SALE_FIELDS, counts, strict=True)]
     assert tuples(files.scan_csv(spark, data_dir)) == expected
+
+
+@pytest.mark.parametrize(
+    "job",
+    [files.scan_csv_files, versions.version_row_counts, reports.customer_value, reports.customer_identity_groups],
+    ids=lambda job: job.__name__,
+)
+def test_job_equals_its_sql_when_the_feeds_are_empty(spark, data_dir, tmp_path, job):
+    for table in Path(data_dir).glob("*.parquet"):
+        rows = pq.read_table(table)
+        pq.write_table(rows if table.stem == "snapshot_log" else rows.slice(0, 0), tmp_path / table.name)
+    assert_equals_sql(job(spark, str(tmp_path)).toArrow(), open_recording(tmp_path), STATED_IN_SQL[job])

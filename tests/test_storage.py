@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -166,3 +167,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(WarehouseError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_single_machine_gets_a_folder_only_if_none_is_named():
+    chosen = []
+    context = SimpleNamespace(master="local[8]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch"}, sparkContext=context)
+    unnamed = SimpleNamespace(conf={}, sparkContext=context)
+    assert [shared_folder(named), shared_folder(unnamed)] == chosen
+    assert chosen[0] == "hdfs:///scratch" and Path(chosen[1]).is_dir()
