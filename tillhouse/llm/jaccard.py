@@ -19,7 +19,7 @@ from tillhouse.errors import InputError
 from tillhouse.llm.arrays import GOLDEN, Ragged, mix, ranges, runs
 from tillhouse.llm.shared_keys import KeySpace, shared_keys
 from tillhouse.llm.shingles import count_shingles
-from tillhouse.llm.steps import Columns, in_tiles, map_groups, map_slices, settle, text_or_empty, unwrap
+from tillhouse.llm.steps import Columns, in_tiles, map_groups, map_slices, settle, text_or_empty, unwrap, working_space
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ordering import first_per_key
@@ -43,61 +43,72 @@ class Similarity:
             raise InputError("shingles need a word, and the similarity must be above 0 and at most 100 percent")
 
 
-def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 256) -> DataFrame:
-    """Every row of `docs` with `n_shingles` and `component_id`, the smallest doc_id that links reach, or its own.
+NEAR_COPY = Similarity()
 
-    Words and shingles are as in `shingles`, and are compared by their 64-bit hashes. A null text or one without
-    words has no shingles and links with nothing. Rows are told apart by their texts, so a reused id links nothing;
-    a null id names a component only if it has no other. The two columns replace any of the same name.
+
+def near_copy_groups(docs: DataFrame, similarity: Similarity = NEAR_COPY, block_rows: int = 256) -> DataFrame:
+    """Every row of `docs` with `n_shingles`, `component_id` and `component_rows`, which replace any of those names.
+
+    A component is all that links reach, and is named by its smallest doc_id. Words and shingles are as in
+    `shingles`, and are compared by their 64-bit hashes. A null text or one without words has no shingles and links
+    with nothing. Rows are told apart by their texts, so a reused id links nothing; a null id names a component only
+    if it has no other.
 
     No task compares more than two blocks of about `block_rows` texts, and only links that join two components
     leave it. The result does not depend on that number.
     """
-    texts = _distinct_texts(docs, similarity.width)
-    components = _link_cells(_cells(texts, similarity), similarity, block_rows)
-
-    nodes = texts.drop("text")
-    linked = settle(nodes.join(components, "node"))
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
-    labels = join_lookup(linked, smallest, ["component"]).select("node", "smallest_id")
-    groups = nodes.join(labels, "node", "left").selectExpr("digest", "size", "coalesce(smallest_id, first_id) AS label")
-
-    keyed = docs.select(F.struct("*").alias("document"), _digest())
     columns = {
         "n_shingles": F.coalesce("size", F.lit(0)),
-        "component_id": F.coalesce("label", F.col("document.doc_id").cast("long")),
+        "component_id": F.coalesce("first_id", F.col("document.doc_id").cast("long")),
+        "component_rows": F.coalesce("copies", F.lit(1)),
     }
-    return unwrap(join_lookup(keyed, groups, ["digest"], "left"), "document", columns)
+    return unwrap(_by_text(docs, _groups(docs, similarity, block_rows)), "document", columns)
 
 
-def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group of `near_copy_groups`, with its own columns: that with the smallest doc_id, then text.
+def drop_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPY, block_rows: int = 256) -> DataFrame:
+    """One row of each group of `near_copy_groups`, as it was given: that with the smallest doc_id.
 
     Rows without words belong to no group, and all stay.
     """
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    grouped = near_copy_groups(rows, similarity).drop("text")
-    leaders = grouped.where("n_shingles > 0 AND doc_id <=> component_id")
-    # Only rows that repeat an id still compete. Without any id, the text stands for the group.
-    nameless = F.when(F.col("doc_id").isNull(), F.sha2("row.text", 256))
-    firsts = first_per_key(leaders.withColumn("nameless", nameless), ["doc_id", "nameless"], ["row.text"])
-    return firsts.select("row.*").unionByName(grouped.where("n_shingles = 0").select("row.*"))
+    grouped = _by_text(docs, _groups(docs, similarity, block_rows).where("copies > 1"))
+    leaders = first_per_key(grouped.where("copies > 1 AND document.doc_id <=> first_id"), ["component"], ["digest"])
+    return grouped.where("copies IS NULL").unionByName(leaders).select("document.*")
+
+
+def _by_text(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    return join_lookup(docs.select(F.struct("*").alias("document"), _digest()), groups, ["digest"], "left")
 
 
 def _digest() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
 
 
+def _groups(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+    """For each different text with words: its digest and size, and its component with that one's first_id and copies."""
+    with working_space(docs.sparkSession) as lasting:
+        texts = _distinct_texts(docs, similarity.width)
+        components = _link_cells(_cells(texts, similarity), similarity, block_rows)
+        totals = (
+            texts.join(components, "node")
+            .groupBy("component")
+            .agg(F.expr("struct(min(first_id) AS first_id, sum(copies) AS copies) AS whole"))
+        )
+        nodes = texts.drop("text").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        informed = join_lookup(nodes, totals, ["component"], "left")
+        whole = F.coalesce("whole", F.struct("first_id", "copies"))
+        return lasting(informed.withColumn("whole", whole).select("digest", "size", "component", "whole.*"))
+
+
 def _distinct_texts(docs: DataFrame, width: int) -> DataFrame:
-    """(node, digest, first_id, size, text) for each different text that has words."""
+    """(node, digest, text, first_id, copies, size) for each different text that has words."""
 
     def measure(batch: pa.RecordBatch) -> Columns:
-        sizes = count_shingles(batch["text"], width)[0].lengths
-        return {"first_id": batch["first_id"], "size": sizes, "text": batch["text"]}
+        return dict(zip(batch.column_names, batch.columns), size=count_shingles(batch["text"], width)[0].lengths)
 
-    distinct = docs.where("text <> ''").groupBy("text").agg(F.min(F.col("doc_id").cast("long")).alias("first_id"))
-    measured = map_slices(distinct, "text", measure, "first_id long, size long, text string").where("size > 0")
-    return settle(measured.select(F.monotonically_increasing_id().alias("node"), _digest(), "*"))
+    totals = F.expr("min(bigint(doc_id)) AS first_id"), F.expr("count(*) AS copies")
+    distinct = docs.where("text <> ''").groupBy("text").agg(*totals)
+    measured = map_slices(distinct, "text", measure, "text string, first_id long, copies long, size long")
+    return settle(measured.where("size > 0").select(F.monotonically_increasing_id().alias("node"), _digest(), "*"))
 
 
 def _cells(texts: DataFrame, similarity: Similarity) -> DataFrame:

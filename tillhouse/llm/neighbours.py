@@ -6,7 +6,7 @@ leaves, and both meet there in blocks of bounded size.
 
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from tillhouse.operators.ordering import first_per_key, top_per_key
 _MATCH_SCHEMA = "query_id long, vec_id long, score double, leaf long"
 # Matrix products may round differently from one row to the next, so they only shortlist, with this much room.
 _ROUNDING = 1e-9
+_LEAF_SIZE_FACTOR = 4
 _FEWEST_SAMPLES_PER_LEAF = 8
 
 
@@ -35,14 +36,13 @@ class VectorIndex:
     leaf_rows: np.ndarray
 
 
-def build_index(
-    embeddings: DataFrame, leaf_rows: int = 1024, branching: int = 16, sample_rows: int = 32_768, seed: int = 0
-) -> VectorIndex:
+def build_index(embeddings: DataFrame, branching: int = 16, sample_rows: int = 32_768, seed: int = 0) -> VectorIndex:
     """Index every usable row of (vec_id, embedding), under a tree learned from at most `sample_rows` of them.
 
     A row takes no part if its id or vector is null, or if the vector is zero, holds a null or non-finite component,
     or is not of the commonest length. Of rows with the same id, that with the smallest vector counts. Other columns
-    are ignored. Leaves hold up to about `leaf_rows` rows while the sample can tell that many leaves apart.
+    are ignored. The size of the leaves and their number both grow with the square root of the rows, as far as the
+    sample can tell leaves apart.
     """
     usable = _usable(embeddings)
     shapes = usable.groupBy(F.size("embedding").alias("size")).count()
@@ -50,8 +50,8 @@ def build_index(
     vectors = _one_per_id(usable, dimension)
 
     sample = _units(_sample(vectors, row_count, sample_rows, seed)["embedding"], dimension)
-    samples_per_leaf = max(leaf_rows * len(sample) / max(row_count, 1), min(leaf_rows, _FEWEST_SAMPLES_PER_LEAF))
-    tree = grow_tree(sample, samples_per_leaf, branching, seed)
+    leaf_share = _LEAF_SIZE_FACTOR / sqrt(max(row_count, 1))
+    tree = grow_tree(sample, max(leaf_share * len(sample), _FEWEST_SAMPLES_PER_LEAF), branching, seed)
     shared = embeddings.sparkSession.sparkContext.broadcast(astuple(tree))
 
     def place(batch: pa.RecordBatch) -> Columns:
@@ -63,7 +63,7 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, count: int = 5, recall: float = 0.97, block_rows: int = 2048
+    index: VectorIndex, queries: DataFrame, count: int = 5, recall: float = 0.95, block_rows: int = 2048
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the `count` nearest indexed rows found for each query, but never its own id.
 

@@ -21,7 +21,7 @@ from tillhouse.errors import InputError
 from tillhouse.llm.arrays import Ragged, hash_slices, numbers_at_each_byte, offsets_of, ranges, runs
 from tillhouse.llm.shared_keys import KeySpace, shared_keys
 from tillhouse.llm.spans import merge_spans
-from tillhouse.llm.steps import Columns, arrow_schema, attach, map_slices, row_key, settle
+from tillhouse.llm.steps import Columns, arrow_schema, attach, map_slices, row_key, settle, working_space
 from tillhouse.llm.suffix_array import prefix_classes
 from tillhouse.operators.joins import join_lookup
 
@@ -47,22 +47,13 @@ def repeated_spans(docs: DataFrame, length: int = 200, crowd: int = 2048) -> Dat
     texts = docs.where(F.octet_length("text") >= length).select(
         row_key(), F.lit(0).cast("long").alias("start"), F.col("text").cast("binary")
     )
-    stretches = _shared_stretches(texts, length, length // 2, crowd)
-    crowded = stretches.where("crowded").select("row_key", "start", "text")
-    if not crowded.isEmpty():
-        windows = _shared_stretches(crowded, length, length, crowd).withColumn("crowded", F.lit(False))
-        stretches = stretches.unionByName(windows)
-
-    target = arrow_schema(_SPAN_SCHEMA)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_numpy(False).tolist() for column in batch)))
-        for spans in batched(_search_anchors(rows, length), 10_000):
-            yield pa.record_batch(list(zip(*spans)), schema=target)
-
-    contenders = stretches.where("text IS NOT NULL AND NOT crowded").select("key", "anchor", "text", "row_key", "start")
-    found = contenders.repartition("key").sortWithinPartitions("key").mapInArrow(search, _SPAN_SCHEMA)
-    return merge_spans(settle(found).unionByName(stretches.where("text IS NULL").select(*found.columns)))
+    with working_space(docs.sparkSession) as lasting:
+        stretches = _shared_stretches(texts, length, length // 2, crowd)
+        crowded = stretches.where("crowded").select("row_key", "start", "text")
+        if not crowded.isEmpty():
+            stretches = stretches.unionByName(_shared_stretches(crowded, length, length))
+        found = _search(stretches.where("text IS NOT NULL AND NOT crowded"), length)
+        return lasting(merge_spans(found.unionByName(stretches.where("text IS NULL").select(found.columns))))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, crowd: int = 2048) -> DataFrame:
@@ -129,7 +120,7 @@ def _anchors(data: np.ndarray, length: int, gram: int) -> np.ndarray:
     return least & 0x7FFFFFFF
 
 
-def _shared_stretches(texts: DataFrame, length: int, gram: int, crowd: int) -> DataFrame:
+def _shared_stretches(texts: DataFrame, length: int, gram: int, crowd: int | None = None) -> DataFrame:
     """The stretches of `texts` (row_key, start, text) whose anchor of `gram` bytes occurs more than once.
 
     Equal stretches within a batch are thinned to one before any shuffle. Rows without a `text` give their places.
@@ -147,13 +138,13 @@ def _shared_stretches(texts: DataFrame, length: int, gram: int, crowd: int) -> D
         return _cut_stretches(batch, space, length, gram)
 
     anchors = shared_keys(owned.select("owner", "text"), list_anchors, _OWNER)
-    crowds = anchors.groupBy("key").count().where(F.col("count") > crowd)
-    wanted = (
-        join_lookup(anchors, crowds, ["key"], "left")
-        .distinct()
-        .groupBy("owner")
-        .agg(F.expr("collect_list(key) AS shared"), F.expr("collect_list(key) FILTER (WHERE count > 0) AS crowded"))
-    )
+    if crowd is None:
+        anchors = anchors.withColumn("is_crowded", F.lit(False))
+    else:
+        crowds = anchors.groupBy("key").agg((F.count("*") > crowd).alias("is_crowded")).where("is_crowded")
+        anchors = join_lookup(anchors, crowds, ["key"], "left")
+    lists = F.expr("collect_set(key) AS shared"), F.expr("collect_set(key) FILTER (WHERE is_crowded) AS crowded")
+    wanted = anchors.groupBy("owner").agg(*lists)
     schema = f"{_SPAN_SCHEMA}, key long, anchor int, crowded boolean, text binary"
     return settle(map_slices(join_lookup(owned, wanted, ["owner"]), "text", cut, schema))
 
@@ -198,6 +189,19 @@ class _Contender:
     copies: int = 1
 
 
+def _search(stretches: DataFrame, length: int) -> DataFrame:
+    """The spans of the repeated windows in stretches, of which no key has too many distinct ones for a task."""
+    target = arrow_schema(_SPAN_SCHEMA)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_numpy(False).tolist() for column in batch.columns)))
+        for spans in batched(_search_anchors(rows, length), 10_000):
+            yield pa.record_batch(list(zip(*spans)), schema=target)
+
+    by_key = stretches.select("key", "anchor", "text", "row_key", "start").repartition("key").sortWithinPartitions("key")
+    return by_key.mapInArrow(search, _SPAN_SCHEMA)
+
+
 def _search_anchors(rows: Iterator[tuple], length: int) -> Iterator[tuple[bytes, int, int]]:
     """The repeated spans in stretches that come ordered by key. Whole keys are gathered until they fill an array."""
     gathered, size = [], 0

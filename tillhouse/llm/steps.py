@@ -1,6 +1,8 @@
 """Spark steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import copy_context
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import offsets_of, run_heads
 from tillhouse.operators.joins import join_lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, scratch_scope
 
 Columns = Mapping[str, object]
 
@@ -51,13 +53,26 @@ def unwrap(rows: DataFrame, struct: str, columns: Mapping[str, Column]) -> DataF
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, and have Spark free the shuffle files that led to them at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block whose stored tables and shuffle files go when it ends. It yields a `settle` for those that must last."""
+    outside = copy_context()
+    with scratch_scope(spark), _freeing_shuffle_files(spark):
+        yield lambda rows: outside.run(materialize, rows)
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def arrow_schema(schema: str) -> pa.Schema:

@@ -1,6 +1,9 @@
 """Allowing and blocking addresses by a list of rules of any length, through an equi-join on hashed expressions."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
@@ -8,10 +11,16 @@ from tillhouse.llm.steps import unwrap
 from tillhouse.llm.urls import ascii_lower, host_of, path_of
 from tillhouse.operators.joins import join_lookup
 
-RULE_SCHEMA = "verdict string, host string, path string"
 _VERDICTS = ("allow", "block")
 
 
+def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """A short list of (verdict, host, path) as rules. A long one is any table with those columns."""
+    names = ("verdict", "host", "path")
+    columns = {name: pa.array([rule[field] for rule in rules], pa.string()) for field, name in enumerate(names)}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefix_bytes: int = 4) -> DataFrame:
     """Every row of `pages` with the `host` and `path` of its `url`, the `rule` that decides and the `verdict`.
 
