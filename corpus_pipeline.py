@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import jaccard, language, packing, repeats, secret_scan
 from tillhouse.llm.jobs import END_OF_DOCUMENT, PACKING_TOKENIZER, read_table
 from tillhouse.llm.language_model import fit_language_model
-from tillhouse.llm.steps import settle
+from tillhouse.llm.steps import settle, unwrap
 from tillhouse.llm.words import vocabulary_file
 
 
@@ -23,7 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs
     identified = language.identify_languages(_wrapped(docs, "text", "source"), model, host="source")
-    return identified.where("kept").select(F.col("row").withField("lang", F.col("language")).alias("row")).select("row.*")
+    return unwrap(identified.where("kept"), "row", {"lang": F.col("language")})
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,15 +34,15 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every string of 200 bytes that still occurs twice. A document that consists of such strings goes."""
     cut = repeats.remove_repeats(_wrapped(docs, "doc_id", "text"))
-    changed = F.size("removed_spans") > 0
-    remaining = cut.where(~changed | (F.col("kept_text") != ""))
-    return _with_text(remaining, F.when(changed, F.col("kept_text")).otherwise(F.col("text")))
+    remaining = cut.where("NOT exists(removed_spans, span -> span.end - span.start = octet_length(text))")
+    text = F.when(F.isnotnull("text"), F.col("kept_text"))
+    return unwrap(remaining, "row", {"text": text}).withColumn("n_chars", _n_chars())
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a placeholder where a secret was. Every document stays."""
     masked = secret_scan.mask_secrets(docs, secret_scan.find_secrets(docs))
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    return masked.withColumn("n_chars", _n_chars())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,6 +71,5 @@ def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *needed)
 
 
-def _with_text(wrapped: DataFrame, text: Column) -> DataFrame:
-    row = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
-    return wrapped.select(row.alias("row")).select("row.*")
+def _n_chars() -> Column:
+    return F.length("text").cast("long")
