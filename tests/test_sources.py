@@ -6,13 +6,15 @@ from collections import Counter
 
 import pytest
 
-from tests.support import bag, cell, cells, frame, tuples, values
+from tests.support import amendment, amendments, at, bag, cell, cells, envelopes, frame, message, record, tuples, values
 from tillhouse.errors import InputError
-from tillhouse.schemas import SALE_FIELDS
+from tillhouse.schemas import BRONZE_STREAM, SALE_FIELDS
 from tillhouse.sources.csv_files import CsvFiles
 from tillhouse.sources.drops import DropFolder
+from tillhouse.sources.file_streams import amendment_stream
 from tillhouse.sources.topics import FolderTopic, KafkaTopic
-from tillhouse.streaming.ingest import BRONZE_DROPS, drop_ingestion
+from tillhouse.streaming.ingest import BRONZE_DROPS, drop_ingestion, message_ingestion
+from tillhouse.streaming.job import appending
 
 LINES = "file_name string, line_no bigint, line_text string"
 
@@ -47,7 +49,8 @@ def test_an_export_is_checked_for_files_and_header(spark, tmp_path):
 def test_drops_in_parts_read_as_their_lines_were_built(spark, tmp_path):
     draw = random.Random(4)
     spellings = {"": None, '""': None, " a ": " a ", r"a\b": r"a\b", '"1,5"': "1,5", r'"12\" \\"': '12" \\', "\t": "\t"}
-    names = ["a b+c%20.csv", "é/x=1.csv", "_hidden.csv"]
+    spellings |= {'"a\rb"': "a\rb", "c\r": "c\r"}
+    names = ["a b+c%20.csv", "é/x=1.csv", "_hidden.csv", "", "__HIVE_DEFAULT_PARTITION__"]
     lines = [(name, number, text) for name in names for number, text in ((-2, "  "), (-1, "head"), (0, ""))]
     lines += [(name, 1, "head") for name in names]
     expected = Counter((name, "head", *[None] * 7, True) for name in names)
@@ -64,7 +67,7 @@ def test_drops_in_parts_read_as_their_lines_were_built(spark, tmp_path):
 
 
 def test_no_line_fails_a_drop(spark, tmp_path):
-    lines = ["head", 'a,"never closed,b', 'a,"x"y"z,b', "," * 30_000, "a,b,c,d,e,f,g,h"]
+    lines = ["head", 'a,"never closed,b', 'a,"x"y"z,b', "," * 1_000_001, "a,b,c,d,e,f,g,h"]
     (tmp_path / "my file.csv").write_text("\n".join(lines))
     assert values(DropFolder(str(tmp_path)).read(spark), "file_name") == ["my file.csv"] * 4
 
@@ -78,6 +81,20 @@ def test_each_dropped_file_is_loaded_once_however_old_it_looks(warehouse, tmp_pa
     assert sorted(values(warehouse.read(BRONZE_DROPS), "file_name")) == ["copy.csv", "first.csv"]
 
 
+def test_topic_and_amendment_files_land_once_however_old_they_look(spark, warehouse, topic, tmp_path):
+    folder = tmp_path / "amendments"
+    for number in range(2):
+        earlier = set(tmp_path.rglob("*.parquet"))
+        topic.deliver(envelopes(spark, [message(number, record())]))
+        amendments(spark, [amendment(number, at())]).write.parquet(str(folder), mode="append")
+        for file in set(tmp_path.rglob("*.parquet")) - earlier if number else ():
+            os.utime(file, (86_400, 86_400))
+        message_ingestion(warehouse, topic).drain()
+        appending(warehouse, "amendments", amendment_stream(spark, str(folder))).drain()
+    assert sorted(values(warehouse.read(BRONZE_STREAM), "_kafka_offset")) == [0, 1]
+    assert sorted(values(warehouse.read("amendments"), "change_id")) == [0, 1]
+
+
 def test_sent_messages_get_coordinates_of_their_own(spark, topic):
     for _ in range(2):
         topic.send(spark.range(0, 10, 1, 3).selectExpr("binary(string(id)) AS value"))

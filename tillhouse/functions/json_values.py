@@ -1,5 +1,8 @@
 """Strict reading of JSON payloads with Spark's own parser."""
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,19 +10,24 @@ from tillhouse.functions.evaluation import computed_once
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_AS_TEXT = "map<string,string>"
+# A member name that no sender can know, so that a payload cannot imitate the frame that it is parsed in.
+_SEAL = f"_{secrets.token_hex(8)}"
 
 
-def with_object(rows: DataFrame, name: str, payload: Column | str, schema: str) -> DataFrame:
-    """Add the column `name`: the payload as the struct or map `schema`, if it is one well-formed JSON object.
+def with_object(rows: DataFrame, name: str, payload: Column | str, members: Sequence[str] = ()) -> DataFrame:
+    """Add the column `name`: the payload, if it is one well-formed JSON object and nothing else.
 
-    `from_json` alone ignores whatever follows the first value and gives the same nulls for `{}` as for garbage.
-    Parsed inside a frame, a payload is sound only if the parser gets past it to the frame's last member.
+    It is a struct with the typed `members`, or without any a map of texts. `from_json` alone ignores whatever
+    follows the first value and gives the same nulls for `{}` as for garbage. So the payload is parsed as the first
+    element of an array, and is sound only if the second element is the seal.
     """
-    framed = F.concat(F.lit('{"body":['), payload, F.lit('],"closed":true}'))
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    schema = f"struct<{', '.join(members)}, {_SEAL} string>" if members else _AS_TEXT
     # The parser reports a member of the wrong type just like a syntax error that it got over. Reading those few
     # payloads again with every member as text leaves only the syntax errors.
-    is_sound = F.isnull(_parse_frame(F.expr(f"{name}.flawed"), "map<string,string>")["flawed"])
-    only_value = F.expr(f"if({name}.closed AND size({name}.body) = 1, get({name}.body, 0), NULL)")
+    is_sound = F.isnull(_parse_frame(F.expr(f"{name}.flawed"), _AS_TEXT)["flawed"])
+    only_value = F.expr(f"if(get({name}.{_SEAL}, 1)['{_SEAL}'] IS NULL, NULL, get({name}.{_SEAL}, 0))")
     parsed = rows.withColumn(name, computed_once(_parse_frame(framed, schema)))
     return parsed.withColumn(name, F.when(is_sound, only_value))
 
@@ -60,10 +68,10 @@ def with_member_types(rows: DataFrame, name: str, payload: Column | str) -> Data
     members = F.map_entries(name)
     names_differ = F.size(F.array_distinct(F.map_keys(name))) == F.size(name)
     counting = F.when(names_differ, members).otherwise(F.filter(members, is_last_of_its_name))
-    parsed = with_object(rows, name, F.regexp_replace(payload, _STRING_LITERAL, '"s$1"'), "map<string,string>")
+    parsed = with_object(rows, name, F.regexp_replace(payload, _STRING_LITERAL, '"s$1"'))
     return parsed.withColumn(name, F.transform(counting, describe))
 
 
 def _parse_frame(framed: Column, schema: str) -> Column:
     """`flawed` holds the whole text if the parser met any problem in it."""
-    return F.from_json(framed, f"body array<{schema}>, closed boolean, flawed string", _OPTIONS)
+    return F.from_json(framed, f"{_SEAL} array<{schema}>, flawed string", _OPTIONS)

@@ -25,3 +25,9 @@ def parse_whole_number(text: Column) -> Column:
 def parse_quantity(text: Column) -> Column:
     """A number cut toward zero; null if it is none or does not fit 32 bits."""
     return parse_number(text).try_cast("int")
+
+
+def repair_price(text: Column) -> Column:
+    """A price above zero that may have a leading `$` and a decimal comma; anything else is null."""
+    price = parse_number(F.translate(F.regexp_replace(F.trim(text), r"\A\$", ""), ",", "."))
+    return F.when(price > 0, price)

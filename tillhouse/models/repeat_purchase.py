@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import utc_date
 from tillhouse.storage.scratch import materialize
 
-# Ages are cut at two years, since a mistyped year says nothing more than "long ago".
 _FEATURES = (
-    "log1p(least(days_since_last, 730))",
-    "sqrt(least(days_since_last, 730))",
-    "log1p(least(days_since_first, 730))",
+    "log1p(days_since_last)",
+    "sqrt(days_since_last)",
+    "log1p(days_since_first)",
     "log1p(shopping_days)",
     "log1p(recent_days)",
 )

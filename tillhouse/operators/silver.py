@@ -1,7 +1,8 @@
 """Silver: valid sales, normalised and typed.
 
 Each feed is first read into the eight sale fields with a numeric price and quantity; from there all feeds share
-one cleaning. Every step works row by row, on batches and streams alike.
+one cleaning. Every step works row by row, on batches and streams alike. With `repair_prices`, a price is also
+read from text with a dollar sign or a decimal comma, and from a quoted JSON value.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import money
 from tillhouse.functions.evaluation import computed_once
 from tillhouse.functions.json_values import json_int, json_number, with_object
-from tillhouse.functions.numbers import parse_number, parse_quantity
+from tillhouse.functions.numbers import parse_number, parse_quantity, repair_price
 from tillhouse.functions.text import clean_label, empty_as_null
 from tillhouse.functions.times import parse_time
 from tillhouse.schemas import SALE_FIELDS, SILVER_COLUMNS, TEXT_FIELDS
@@ -24,12 +25,12 @@ ADDED_COLUMNS = ("coupon", "shipping_method", "shipping_fee")
 _ADDED_MEMBERS = "coupon string, shipping struct<method string, fee variant>"
 
 
-def read_cells(cells: DataFrame) -> DataFrame:
+def read_cells(cells: DataFrame, repair_prices: bool = False) -> DataFrame:
     """The sale fields of CSV cells. Empty cells, and prices and quantities that are no numbers, are null."""
-    return _with_fields(cells, *_cell_fields())
+    return _with_fields(cells, *_cell_fields(repair_prices))
 
 
-def read_payloads(messages: DataFrame, added_members: bool = False) -> DataFrame:
+def read_payloads(messages: DataFrame, added_members: bool = False, repair_prices: bool = False) -> DataFrame:
     """Add the sale fields of each `raw_payload`, and `readable`: whether it is a well-formed JSON object.
 
     A member of the wrong type is null and leaves the others alone. `added_members` adds `ADDED_COLUMNS` too.
@@ -40,8 +41,8 @@ def read_payloads(messages: DataFrame, added_members: bool = False) -> DataFrame
     members = [f"`{name}` {member_type}" for name, member_type in zip(names, types, strict=True)]
     if added_members:
         members.append(_ADDED_MEMBERS)
-    parsed = with_object(messages, "_sale", "raw_payload", f"struct<{', '.join(members)}>")
-    return _with_fields(parsed, *_payload_fields(names, added_members)).drop("_sale")
+    parsed = with_object(messages, "_sale", "raw_payload", members)
+    return _with_fields(parsed, *_payload_fields(names, added_members, repair_prices)).drop("_sale")
 
 
 def is_valid_sale() -> Column:
@@ -54,13 +55,15 @@ def clean_sales(fields: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return fields.where(is_valid_sale()).withColumns(_cleaned_columns()).select(*SILVER_COLUMNS, *keep)
 
 
-def clean_cells(bronze_cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return clean_sales(read_cells(bronze_cells), keep)
+def clean_cells(bronze_cells: DataFrame, keep: Sequence[str] = (), repair_prices: bool = False) -> DataFrame:
+    return clean_sales(read_cells(bronze_cells, repair_prices), keep)
 
 
-def clean_messages(bronze_messages: DataFrame, keep: Sequence[str] = (), added_members: bool = False) -> DataFrame:
+def clean_messages(
+    bronze_messages: DataFrame, keep: Sequence[str] = (), added_members: bool = False, repair_prices: bool = False
+) -> DataFrame:
     added = ADDED_COLUMNS if added_members else ()
-    return clean_sales(read_payloads(bronze_messages, added_members), [*added, *keep])
+    return clean_sales(read_payloads(bronze_messages, added_members, repair_prices), [*added, *keep])
 
 
 def _with_fields(rows: DataFrame, price: Column, others: dict[str, Column]) -> DataFrame:
@@ -72,15 +75,24 @@ def _with_fields(rows: DataFrame, price: Column, others: dict[str, Column]) -> D
 
 
 @cache
-def _cell_fields() -> tuple[Column, dict[str, Column]]:
+def _cell_fields(repair_prices: bool) -> tuple[Column, dict[str, Column]]:
     texts = {field: empty_as_null(field) for field in TEXT_FIELDS}
-    return parse_number(F.col("price")), texts | {"quantity": parse_quantity(F.col("quantity"))}
+    price = parse_number(F.col("price"))
+    if repair_prices:
+        price = F.coalesce(price, repair_price(F.col("price")))
+    return price, texts | {"quantity": parse_quantity(F.col("quantity"))}
 
 
 @cache
-def _payload_fields(names: tuple[str, ...], added_members: bool) -> tuple[Column, dict[str, Column]]:
+def _payload_fields(
+    names: tuple[str, ...], added_members: bool, repair_prices: bool
+) -> tuple[Column, dict[str, Column]]:
     members = {field: F.expr(f"_sale.`{name}`") for field, name in zip(SALE_FIELDS, names, strict=True)}
-    price = json_number(members.pop("price"))
+    sent_price = members.pop("price")
+    price = json_number(sent_price)
+    if repair_prices:
+        quoted = F.when(F.schema_of_variant(sent_price) == "STRING", sent_price.try_cast("string"))
+        price = F.coalesce(price, repair_price(quoted))
     others = members | {"quantity": json_int(members["quantity"]), "readable": F.isnotnull("_sale")}
     if added_members:
         added = F.expr("_sale.coupon"), F.expr("_sale.shipping.method"), json_number(F.expr("_sale.shipping.fee"))

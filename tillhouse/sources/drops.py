@@ -1,32 +1,26 @@
 """The folder in which branches drop CSV files of uneven quality."""
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_lines import BLANK_LINE
+from tillhouse.functions.csv_lines import BLANK_LINE, split_fields
 from tillhouse.functions.evaluation import computed_once
-from tillhouse.schemas import SALE_CELLS_SCHEMA, SALE_FIELDS
+from tillhouse.schemas import SALE_FIELDS
 from tillhouse.settings import shuffle_partitions
+from tillhouse.sources.file_streams import BYTES_PER_BATCH, file_stream
 
-_SCHEMA = f"{SALE_CELLS_SCHEMA}, _ragged_line string"
-_OPTIONS = {
-    "header": "true",
-    "escape": "\\",
-    "columnNameOfCorruptRecord": "_ragged_line",
-    # Spark fails the whole read, even a permissive one, on a line with more fields than this.
-    "maxColumns": "1000000",
-    "recursiveFileLookup": "true",
-    # Copied files keep their old modification time, and a stream would skip those older than a week.
-    "maxFileAge": "36500d",
-}
-_PARTS_FOLDER = r"/file_name=([^/]*)/part_no=[^/]*/[^/]*\z"
+# Spark's CSV reader only skips the header here, and hands over whole lines: it has a separator and a quote that no
+# file holds. Left to split them, it would fail the whole read on a line with very many fields.
+_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": f"\x1f{uuid4().hex}", "quote": "\uffff", "escape": "\uffff"}
+_PARTS_FOLDER = r"/file_name=(@[^/]*)/part_no=[^/]*/[^/]*\z"
 
 
 @dataclass(frozen=True)
 class DropFolder:
-    """A drop is one CSV file or, if large, a folder `file_name=<name>/part_no=<n>/` of parts with a header each.
+    """A drop is one CSV file or, if large, a folder `file_name=@<name>/part_no=<n>/` of parts with a header each.
 
     Fields fill the eight sale columns by position. A line without exactly eight fields is marked `ragged`.
     """
@@ -34,16 +28,16 @@ class DropFolder:
     folder: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _records(spark.read.schema(_SCHEMA).options(**_OPTIONS).csv(self.folder))
+        return _records(spark.read.csv(self.folder, "line string", recursiveFileLookup=True, **_WHOLE_LINES))
 
-    def stream(self, spark: SparkSession, bytes_per_batch: int = 32 * 1024**3) -> DataFrame:
-        reader = spark.readStream.schema(_SCHEMA).options(**_OPTIONS, maxBytesPerTrigger=bytes_per_batch)
-        return _records(reader.csv(self.folder))
+    def stream(self, spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+        return _records(file_stream(spark, "line string", bytes_per_batch).csv(self.folder, **_WHOLE_LINES))
 
     def deliver(self, lines: DataFrame, lines_per_part: int = 100_000) -> None:
         """Write (file_name, line_no, line_text) rows as drops, in parts so that no task gets a whole large file."""
         lines = lines.where(~F.col("line_text").rlike(BLANK_LINE)).selectExpr(
-            "file_name",
+            # An empty name could not name a folder.
+            "concat('@', file_name) AS file_name",
             "line_no",
             f"line_no div {lines_per_part} AS part_no",
             # Spark would skip a line of only tabs or control characters as blank. Quoted, it is the same record.
@@ -63,18 +57,21 @@ class DropFolder:
             .drop("line_no")
             .write.mode("append")
             .partitionBy("file_name", "part_no")
-            .text(self.folder)
+            .text(self.folder, lineSep="\r\n")
         )
 
 
-def _records(cells: DataFrame) -> DataFrame:
+def _records(lines: DataFrame) -> DataFrame:
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     # Spark reports paths as URIs, and a partition folder's name has escapes of its own underneath.
     path = F.col("_metadata.file_path")
     parts_folder = F.nullif(F.regexp_extract(path, _PARTS_FOLDER, 1), F.lit(""))
-    file_name = unescape(F.coalesce(unescape(parts_folder), F.substring_index(path, "/", -1)))
-    # A read pruned to some columns would not notice that a line is ragged.
-    record = computed_once(F.struct(*SALE_FIELDS, F.isnotnull("_ragged_line").alias("ragged")))
-    return cells.select(file_name.alias("file_name"), record.alias("record")).select("file_name", "record.*")
+    file_name = unescape(F.coalesce(F.substr(unescape(parts_folder), F.lit(2)), F.substring_index(path, "/", -1)))
+    fields = computed_once(split_fields(F.regexp_replace("line", r"\r\z", "")))
+    return lines.select(file_name.alias("file_name"), fields.alias("fields")).selectExpr(
+        "file_name",
+        *(f"get(fields, {place}) AS {field}" for place, field in enumerate(SALE_FIELDS)),
+        f"size(fields) <> {len(SALE_FIELDS)} AS ragged",
+    )

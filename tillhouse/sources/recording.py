@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import AMENDMENT_SCHEMA, SALE_CELLS_SCHEMA
 from tillhouse.sources.csv_files import TILL_SCHEMA
-from tillhouse.storage.files import Files
 from tillhouse.storage.warehouse import Snapshot
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -18,10 +17,6 @@ _MESSAGES_SCHEMA = (
 )
 _ENVELOPE_NAMES = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
-# Spark does not split input below a few megabytes per task, but this much compressed text already keeps one busy.
-_BYTES_WORTH_A_TASK = 512 * 1024
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Recording:
@@ -30,11 +25,11 @@ class Recording:
 
     def export_rows(self) -> DataFrame:
         """The cells of the back office's CSV export."""
-        return self._for_parsing("export_rows", SALE_CELLS_SCHEMA, "sale_id", "sold_at")
+        return self._table("export_rows", SALE_CELLS_SCHEMA)
 
     def messages(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The topic's envelopes that arrived from `start` up to, but not at, `end`."""
-        messages = self._for_parsing("topic_messages", _MESSAGES_SCHEMA, "msg_offset").toDF(*_ENVELOPE_NAMES)
+        messages = self._table("topic_messages", _MESSAGES_SCHEMA).toDF(*_ENVELOPE_NAMES)
         return _during(messages, "timestamp", start, end)
 
     def message_time_cuts(self, parts: int) -> list[datetime]:
@@ -67,14 +62,6 @@ class Recording:
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
-    def _for_parsing(self, name: str, schema: str, *spread_by: str) -> DataFrame:
-        """The table, spread over the cores if it is too small for Spark to split. A large one is not shuffled."""
-        rows = self._table(name, schema)
-        size = Files(self.spark, self.folder).size(f"{self.folder}/{name}.parquet")
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return rows.repartition(tasks, *spread_by) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
-
 
 def _during(rows: DataFrame, time: str, start: datetime | None, end: datetime | None) -> DataFrame:
     if start:

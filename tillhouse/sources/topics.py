@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.errors import InputError
 from tillhouse.schemas import ENVELOPE_SCHEMA
+from tillhouse.sources.file_streams import BYTES_PER_BATCH, file_stream
 from tillhouse.storage.files import Files
 
 
@@ -64,18 +65,15 @@ class KafkaTopic:
 class FolderTopic:
     """A topic kept as Parquet files of envelopes, as archivers write them. Each delivery is one segment folder."""
 
-    def __init__(self, folder: str, name: str = "sales", bytes_per_batch: int = 32 * 1024**3):
+    def __init__(self, folder: str, name: str = "sales", bytes_per_batch: int = BYTES_PER_BATCH):
         self.folder = folder
         self.name = name
         self.bytes_per_batch = bytes_per_batch
         self._own_segments: list[str] = []
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return (
-            spark.readStream.schema(ENVELOPE_SCHEMA)
-            .options(recursiveFileLookup=True, ignoreMissingFiles=True, maxBytesPerTrigger=self.bytes_per_batch)
-            .parquet(self.folder)
-        )
+        reader = file_stream(spark, ENVELOPE_SCHEMA, self.bytes_per_batch)
+        return reader.option("ignoreMissingFiles", True).parquet(self.folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The retained messages as a batch."""
