@@ -44,10 +44,11 @@ def test_a_basket_of_the_whole_catalogue_counts_without_being_paired_up(spark):
 
 
 @pytest.mark.parametrize(("min_share", "needed"), [(Fraction(0), 3), (Fraction(1, 12), 7)])
-def test_frequent_sets_equal_counting_every_subset(spark, contents, min_share, needed):
+@pytest.mark.parametrize("large_basket", [2, 100])
+def test_frequent_sets_equal_counting_every_subset(spark, contents, min_share, needed, large_basket):
     common = [[product for product in basket if product < "p09"] for basket in contents]
     subsets = Counter(subset for basket in common for size in range(2, 10) for subset in combinations(basket, size))
-    assert sorted(tuples(baskets.frequent_sets(basket_sales(spark, contents), 3, min_share))) == [
+    assert sorted(tuples(baskets.frequent_sets(basket_sales(spark, contents), 3, min_share, large_basket))) == [
         (list(subset), len(subset), count, count / len(contents))
         for subset, count in sorted(subsets.items())
         if count >= needed
@@ -125,3 +126,10 @@ def test_prices_are_compared_with_the_lower_median(spark, either_join):
     rows = [sale(product=product, unit_price=price) for product, listed in prices.items() for price in listed]
     flagged = products.unusual_prices(sales(spark, rows)).drop("sale_id")
     assert sorted(tuples(flagged)) == [("even", 2.49, 10, "low"), ("even", 40.01, 10, "high")]
+
+
+def test_a_huge_basket_is_paired_by_all_tasks(spark):
+    items = spark.range(3000).selectExpr("'guest' AS basket", "string(id) AS product")
+    pairs = baskets.pairs_in_blocks(items, ["basket"], block_size=100)
+    per_task = [count for _, count in tuples(pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(per_task) == 3000 * 2999 // 2 and max(per_task) < sum(per_task) / 5

@@ -1,6 +1,7 @@
 """Products bought together. A basket is a customer's sales at one moment, with each product counted once."""
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import Lookup, join_lookup
+from tillhouse.settings import shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 
@@ -42,12 +44,14 @@ def bought_together(sales: DataFrame, large_basket: int = 100) -> DataFrame:
     )
 
 
-def frequent_sets(sales: DataFrame, min_baskets: int = 3, min_share: Fraction = Fraction(1, 10_000)) -> DataFrame:
+def frequent_sets(
+    sales: DataFrame, min_baskets: int = 3, min_share: Fraction = Fraction(1, 10_000), large_basket: int = 100
+) -> DataFrame:
     """Every set of two or more products that at least `min_baskets`, and `min_share` of all, baskets contain.
 
     Sets grow by one product per pass, in product order. A basket proposes a longer set only from two frequent
-    sets that it contains and that differ in their last product. It therefore never gathers more than the frequent
-    products, of which there are at most the mean basket size divided by `min_share`.
+    sets that it contains and that differ in their last product. More than `large_basket` of those are paired in
+    blocks, by many tasks; the result does not depend on that number.
     """
     items = materialize(basket_items(sales))
     basket_total = items.select("basket").distinct().count()
@@ -62,13 +66,8 @@ def frequent_sets(sales: DataFrame, min_baskets: int = 3, min_share: Fraction =
         # A frequent set of n + 1 products has n + 1 frequent subsets of n.
         if frequent.row_count <= len(levels):
             break
-        endings = (
-            frequent.join(occurrences, "left_semi")
-            .groupBy("basket", "prefix")
-            .agg(F.sort_array(F.collect_list("product")).alias("products"))
-            .where("size(products) > 1")
-        )
-        occurrences = _ordered_pairs(materialize(endings)).selectExpr(
+        endings = materialize(frequent.join(occurrences, "left_semi"))
+        occurrences = pairs_in_blocks(endings, ["basket", "prefix"], large_basket).selectExpr(
             "basket", "array_append(prefix, product_a) AS prefix", "product_b AS product"
         )
     return (
@@ -83,6 +82,23 @@ def frequent_sets(sales: DataFrame, min_baskets: int = 3, min_share: Fraction =
     )
 
 
+def pairs_in_blocks(items: DataFrame, group: Sequence[str], block_size: int) -> DataFrame:
+    """(product_a, product_b) for each pair within each group of any size. Each two blocks of it meet on their own."""
+    large = items.groupBy(*group).agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks")).where("blocks > 1")
+    meetings = (
+        join_lookup(items, large, group, "left")
+        .fillna(1, "blocks")
+        .selectExpr("*", "pmod(xxhash64(product), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
+        .selectExpr(*group, "product", "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        # Left to choose, Spark would judge the work by these few rows and not by their pairs.
+        .repartition(shuffle_partitions(items.sparkSession), *group, "low", "high")
+        .groupBy(*group, "low", "high")
+        .agg(F.expr("sort_array(collect_list(struct(product, block))) AS products"))
+    )
+    pairs = _ordered_pairs(meetings).where("low = high OR product_a.block <> product_b.block")
+    return pairs.selectExpr(*group, "product_a.product AS product_a", "product_b.product AS product_b")
+
+
 def _ordered_pairs(lists: DataFrame) -> DataFrame:
     """One row per pair (product_a, product_b) from each sorted array `products`."""
     firsts = lists.selectExpr("*", "posexplode(products) AS (position, product_a)")
@@ -98,25 +114,6 @@ def _pairs_in_small_baskets(items: DataFrame) -> DataFrame:
     return _ordered_pairs(lists).select("product_a", "product_b")
 
 
-def _pairs_in_blocks(items: DataFrame, block_size: int) -> DataFrame:
-    """Pairs within baskets of any size. Each two blocks of a basket's products meet in a task of their own."""
-    block_counts = items.groupBy("basket").agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks"))
-    blocks = (
-        join_lookup(items, block_counts, ["basket"])
-        .groupBy("basket", "blocks", F.expr("pmod(xxhash64(product), blocks) AS block"))
-        .agg(F.collect_list("product").alias("products"))
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
-    )
-    left = blocks.selectExpr("basket", "block", "partner", "products AS lefts")
-    right = blocks.selectExpr("basket", "partner AS block", "block AS partner", "products AS rights")
-    return (
-        left.join(right.hint("merge"), ["basket", "block", "partner"])
-        .selectExpr("rights", "explode(lefts) AS product_a")
-        .selectExpr("product_a", "explode(rights) AS product_b")
-        .where("product_a < product_b")
-    )
-
-
 def _count_with_large_baskets(small_items: DataFrame, large_items: DataFrame, block_size: int) -> DataFrame:
     """Exact counts for all pairs with two baskets or more, without pairing up the products of a lone huge basket.
 
@@ -126,7 +123,8 @@ def _count_with_large_baskets(small_items: DataFrame, large_items: DataFrame, bl
     large_items = materialize(large_items)
     largest = Lookup(large_items.groupBy("product").agg(F.expr("max(struct(size, basket)) AS largest")), ["product"])
     taking_part = largest.join(large_items).where("basket <> largest.basket").select("basket", "product")
-    met = _count_pairs(_pairs_in_small_baskets(small_items).union(_pairs_in_blocks(taking_part, block_size)))
+    in_large = pairs_in_blocks(taking_part, ["basket"], block_size).drop("basket")
+    met = _count_pairs(_pairs_in_small_baskets(small_items).union(in_large))
 
     missed = (
         _for_both_products(materialize(met), largest, "largest")
