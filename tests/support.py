@@ -12,7 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.bronze import land_cells, land_messages
+from tillhouse.plans.refresh import Feeds
 from tillhouse.schemas import AMENDMENT_SCHEMA, ENVELOPE_SCHEMA, SALE_CELLS_SCHEMA
+from tillhouse.sources.csv_files import CsvFiles
+from tillhouse.storage.scratch import scratch_path
 
 NOON = datetime(2025, 3, 10, 12, tzinfo=UTC)
 SILVER_SCHEMA = (
@@ -92,6 +95,14 @@ def bronze_messages(spark, payloads):
     return land_messages(envelopes(spark, [message(offset, payload) for offset, payload in enumerate(payloads)]))
 
 
+def feeds_with(spark, topic, export_rows, messages=()):
+    export = CsvFiles(scratch_path(spark, "export"))
+    export.write(cells(spark, export_rows).coalesce(1))
+    if messages:
+        topic.deliver(envelopes(spark, messages))
+    return Feeds(export, topic)
+
+
 def tuples(result, *columns):
     """The rows of a DataFrame or Arrow table, with times in UTC."""
     table = result if isinstance(result, pa.Table) else result.select(*columns or "*").toArrow()

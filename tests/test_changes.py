@@ -1,7 +1,6 @@
 from tests.support import amendment, amendments, at, bag, cell, frame, sale, sales, tuples
 from tillhouse.operators import changes
 from tillhouse.plans import corrections
-from tillhouse.plans.compaction import compact_table
 from tillhouse.plans.refresh import rebuild_unified, store_unified
 from tillhouse.schemas import CORRECTIONS, SALE_CELLS_SCHEMA, SALE_COLUMNS, SILVER_BATCH, SILVER_STREAM, SILVER_UNIFIED
 from tillhouse.sources.drops import DropFolder
@@ -55,7 +54,7 @@ def test_a_refresh_keeps_each_sales_last_correction(spark, warehouse, tmp_path):
     merged = bag(warehouse.read(SILVER_UNIFIED))
     assert sorted(row[0] for row in merged) == ["branch", "cancelled", "fixed", "kept", "revived"]
 
-    compact_table(warehouse, CORRECTIONS)
+    warehouse.compact(CORRECTIONS)
     rebuild_unified(warehouse)
     assert bag(warehouse.read(SILVER_UNIFIED)) == merged
 
@@ -83,8 +82,8 @@ def test_the_last_file_wins_among_valid_drops(spark):
         cell(product="y", file_name="b.csv"),
         cell(product="invalid", price="-1", file_name="c.csv"),
     ]
-    upserts = changes.changes_from_drops(frame(spark, records, f"file_name string, {SALE_CELLS_SCHEMA}"))
-    assert tuples(upserts, "product", "_source", "_removed") == [("y", "BATCH_CSV", False)]
+    upserts = changes.corrections_from_drops(frame(spark, records, f"file_name string, {SALE_CELLS_SCHEMA}"))
+    assert tuples(changes.deciding(upserts), "product", "_source", "_removed") == [("y", "BATCH_CSV", False)]
 
 
 def test_missing_categories_take_the_usual_one(spark, either_join):

@@ -44,13 +44,17 @@ def test_a_day_in_the_warehouse(spark, topic, tmp_path, configure, capsys):
 
     assert tuples(run("merge", "--amendments", changes)) == [("deleted", 1)]
     assert tuples(run("sql", f"SELECT revenue FROM {namespace}.gold_channel_performance")) == [(40,)]
-    (first_snapshot, _), _ = versions = tuples(run("history", "silver_unified"), "snapshot_id", "row_count")
+    (first_snapshot, _), (merged_snapshot, _) = versions = tuples(run("history", "silver_unified"), "snapshot_id", "row_count")
     assert [row_count for _, row_count in versions] == [3, 2]
     assert run("show", "silver_unified", "--snapshot", str(first_snapshot)).count() == 3
+    assert tuples(run("diff", str(first_snapshot), str(merged_snapshot)), "sale_id", "outcome") == [("a", "deleted")]
 
     run("stream", "unified", "--topic", topic.folder)
-    assert sorted(values(run("show", "live_unified"), "sale_id")) == ["a", "b", "c"]
+    assert sorted(values(run("show", "silver_unified"), "sale_id")) == ["b", "c"]
     assert "bronze_batch/version-000001" in run("erase", requests)
+    first_version = f"SELECT sale_id FROM {namespace}_silver_unified_versions WHERE snapshot_id = {first_snapshot}"
+    for earlier in (run("sql", first_version), run("show", "silver_unified", "--snapshot", str(first_snapshot))):
+        assert sorted(values(earlier, "sale_id")) == ["a", "c"]
     for table in ("bronze_stream", "silver_unified", "silver_batch"):
         run("compact", "--table", table)
     assert tuples(run("report", "by-id"), "place", "sale_id") == [(1, "c")]
@@ -80,9 +84,10 @@ def test_every_stream_can_be_started_by_name(spark, topic, tmp_path, monkeypatch
     started = []
     monkeypatch.setattr(StreamJob, "drain", lambda job: started.append(job.progress_folder))
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), f"shop_{uuid4().hex}")
-    warehouse.replace("silver_batch", sales(spark, []))
+    for table in ("silver_batch", "silver_unified"):
+        warehouse.replace(table, sales(spark, []))
     inputs = [f"--{option}={topic.folder}" for option in ("topic", "drops", "amendments")]
-    names = "bronze silver dedup bounded-dedup windows sessions unified conflicts amendments drops".split()
+    names = "bronze silver dedup bounded-dedup windows sessions all-layers conflicts amendments drops".split()
     for name in names:
         assert cli.main(["stream", warehouse.root, name, "--namespace", warehouse.namespace.name, *inputs]) == 0
     assert len(set(started)) == len(names)

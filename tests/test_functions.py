@@ -1,6 +1,7 @@
 import random
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,7 @@ def test_line_totals_equal_decimal_arithmetic(spark):
     draw = random.Random(1)
     lines = [(draw.randint(1, 10**7) / 10 ** draw.randint(0, 4), draw.randint(-50, 50)) for _ in range(3000)]
     lines += [(1.005, 1), (1.005, -1), (0.145, 3), (1.0049999999999997, 1), (99.99, 2**31 - 1), (1e-30, 5)]
+    lines += [(1_000_000_000.005, 3), (123_456_789_012.345, -7), (99999.99, 2_000_000_001)]
     cent = Decimal("0.01")
     exact = {(p, q): float((Decimal(repr(p)) * q).quantize(cent, ROUND_HALF_UP)) for p, q in lines}
     check(spark, money.line_total, exact | {(1.5, None): None, (1e300, 2): 2e300}, "price double, quantity int")
@@ -65,15 +67,21 @@ def test_line_totals_equal_decimal_arithmetic(spark):
 
 def test_totals_and_means_are_exact(spark):
     groups = {"tenths": [0.1] * 1000, "tie": [1.0, 1.01], "negative tie": [-1.0, -1.01, None], "none": [None]}
-    groups["huge"] = [1e30, 3e30]
+    groups |= {"huge": [1e30, 3e30], "large tie": [1e13, 0.01], "just below a tie": [0.01] * 20_000 + [0.0] * 20_001}
+    cancelling = {f"order {n}": list(amounts) for n, amounts in enumerate(permutations([199999980e6, 0.01, -199999980e6]))}
+    groups |= cancelling | {"beyond decimals": [1e40, 0.03, -1e40]}
     rows = frame(spark, [(name, x) for name, amounts in groups.items() for x in amounts], "name string, x double")
-    mean = money.share_of(money.total("x"), F.count("x"))
-    figures = rows.groupBy("name").agg(money.total("x"), money.total_or_zero("x"), mean, money.mean_price(rows.x))
+    means = (money.mean(money.add(money.tally("x", places)), F.count("x")) for places in (2, money.PRICE_PLACES))
+    figures = rows.groupBy("name").agg(money.total("x"), money.total_or_zero("x"), *means)
     assert {name: tuple(rest) for name, *rest in tuples(figures)} == {
         "tenths": (100.0, 100.0, 0.1, 0.1),
         "tie": (2.01, 2.01, 1.01, 1.01),
         "negative tie": (-2.01, -2.01, -1.01, -1.01),
         "none": (None, 0.0, None, None),
+        "large tie": (10000000000000.01, 10000000000000.01, 5000000000000.01, 5000000000000.01),
+        "just below a tie": (200.0, 200.0, 0.0, 0.0),
+        "beyond decimals": (0.03, 0.03, 0.01, 0.01),
+        **dict.fromkeys(cancelling, (0.01, 0.01, 0.0, 0.0)),
         "huge": pytest.approx((4e30, 4e30, 2e30, 2e30)),
     }
 

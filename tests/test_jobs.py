@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_equals_sql, bag, open_recording, tuples
+from tests.support import arrow_table, as_text, assert_equals_sql, bag, cell, open_recording, tuples
 from tillhouse.jobs import (
     browse,
     browse_sql,
@@ -23,6 +23,7 @@ from tillhouse.jobs import (
     learning_sql,
     quality,
     quality_sql,
+    replay_sql,
     reports,
     reports_sql,
     rules,
@@ -34,7 +35,7 @@ from tillhouse.jobs import (
     versions,
     versions_sql,
 )
-from tillhouse.schemas import SALE_FIELDS
+from tillhouse.schemas import SALE_CELLS_SCHEMA, SALE_FIELDS
 
 STATED_IN_SQL = {
     layers.run_all_layers: layers_sql.TABLE_TOTALS,
@@ -63,6 +64,9 @@ STATED_IN_SQL = {
     versions.version_history: versions_sql.COMMITS,
     versions.version_row_counts: versions_sql.ROWS_PER_VERSION,
     versions.read_version: versions_sql.SILVER_STREAM_IN_MAY,
+    versions.version_changes: versions_sql.CHANGES_SINCE_APRIL,
+    versions.version_rollback: versions_sql.CHANNEL_MART_AROUND_A_ROLLBACK,
+    versions.version_expiry: versions_sql.VERSIONS_AFTER_EXPIRY,
     browse.channel_revenue: browse_sql.REVENUE_PER_CHANNEL,
     browse.latest_sales: browse_sql.LATEST_SALES,
     browse.sorted_sales: browse_sql.SALES_BY_ID,
@@ -88,6 +92,8 @@ STATED_IN_SQL = {
     upkeep.amendment_history: upkeep_sql.SALE_STATES,
     upkeep.category_fill_update: upkeep_sql.SALES_WITH_FILLED_CATEGORIES,
     upkeep.customer_erasure: upkeep_sql.TOTALS_AROUND_ERASURE,
+    upkeep.warehouse_full_cycle: upkeep_sql.SALES_AFTER_FULL_CYCLE,
+    upkeep.quarantine_replay: upkeep_sql.SALES_AFTER_PRICE_REPAIRS,
     upkeep.daily_summary_backfill: upkeep_sql.BACKFILLED_DAILY_MART,
     upkeep.payload_reparse: upkeep_sql.WIDE_SILVER_STREAM,
     upkeep.bronze_compaction: upkeep_sql.MONTHLY_MESSAGE_FILES,
@@ -106,6 +112,7 @@ STATED_IN_SQL = {
     streams.stream_silver_append: streams_sql.LOCATED_SALES,
     streams.stream_unified_upsert: layers_sql.SILVER_UNIFIED,
     streams.stream_daily_summary: layers_sql.DAILY_SUMMARY,
+    streams.stream_all_layers: streams_sql.MARTS_AFTER_AMENDMENTS,
     streams.stream_channel_windows: streams_sql.CHANNEL_WINDOWS,
     streams.stream_customer_sessions: streams_sql.CUSTOMER_SESSIONS,
     streams.stream_booking_conflicts: streams_sql.BOOKING_CONFLICTS,
@@ -153,6 +160,15 @@ def test_bounded_deduplication_loses_no_id_and_repeats_none_within_its_horizon(s
     assert 0.95 * len(screened) < len(passed) < len(screened)
 
 
+def test_the_sql_audit_measures_each_version_as_a_refresh_of_that_time_leaves_it(spark, data_dir, duck):
+    log = select(duck, f"WITH {versions_sql.VERSIONS_TABLE} SELECT version_no, snapshot_id, committed_at FROM versions")
+    expected = Counter()
+    for commit in log:
+        tables = replay_sql.layers(f"msg_time <= '{as_text(commit[2])}'")
+        expected.update((name, *commit, *totals) for name, _, *totals in select(duck, tables + layers_sql.TOTALS_PER_TABLE))
+    assert bag(versions.sql_history_audit(spark, data_dir)) == expected
+
+
 def test_a_preview_is_ten_stored_rows(spark, data_dir, duck):
     shown = bag(browse.preview_rows(spark, data_dir))
     assert shown.total() == 10 and shown <= Counter(select(duck, layers_sql.BRONZE_BATCH))
@@ -167,6 +183,12 @@ def test_published_messages_read_back_as_the_sales_that_were_sent(spark, data_di
     assert_equals_sql(files.encode_messages(spark, data_dir).drop("payload").toArrow(), duck, sent)
 
 
+def test_inference_finds_the_times_and_numbers_of_a_clean_export(spark, tmp_path):
+    pq.write_table(arrow_table([cell(), cell(quantity=None)], SALE_CELLS_SCHEMA), tmp_path / "export_rows.parquet")
+    typed = [row for row in tuples(files.scan_csv(spark, str(tmp_path))) if row[1] != "string"]
+    assert typed == [("sold_at", "timestamp", 2), ("price", "double", 2), ("quantity", "int", 1)]
+
+
 def test_inference_types_a_dirty_export_as_text_and_loses_no_value(spark, data_dir, duck):
     (counts,) = duck.sql("SELECT count(nullif(COLUMNS(*), '')) FROM export_rows").fetchall()
     expected = [(field, "string", count) for field, count in zip(SALE_FIELDS, counts, strict=True)]

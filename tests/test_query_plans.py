@@ -1,6 +1,7 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -8,10 +9,10 @@ from tests.support import physical_plan, sale, sales
 from tillhouse.jobs import reports
 from tillhouse.jobs.replay import Layers
 from tillhouse.operators import gold
+from tillhouse.operators.joins import rows_with_ids
 from tillhouse.operators.unify import unify_sales
 from tillhouse.plans.refresh import store_unified
 from tillhouse.schemas import SILVER_UNIFIED
-from tillhouse.storage.live import LiveTable
 from tillhouse.storage.scratch import materialize
 
 
@@ -24,8 +25,9 @@ def shuffles(result):
     return len(re.findall(r"\bExchange ", physical_plan(result)))
 
 
-def test_cleaning_parses_a_sound_payload_once_in_the_jvm(spark, data_dir):
-    plan = physical_plan(Layers(spark, data_dir).silver())
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_cleaning_parses_a_sound_payload_once_in_the_jvm(spark, data_dir, size):
+    plan = physical_plan(Layers(spark, str(Path(data_dir).with_name(size))).silver())
     assert re.findall(r"from_json\(.*?, (concat|_sale#\d+\.flawed)", plan).count("concat") == 1
     assert "Python" not in plan and "lambdafunction" not in plan and "Exchange" not in plan
     assert "ReadSchema: struct<msg_value:binary>" in plan
@@ -44,20 +46,17 @@ def test_a_mart_reads_only_its_columns_and_shuffles_only_partial_sums(silver):
     assert "partial_sum" in plan
 
 
-def test_a_merge_shuffles_only_the_changes(warehouse, silver, configure, monkeypatch):
+def test_reading_and_looking_up_merged_sales_does_not_shuffle_the_table(warehouse, silver, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.maxMetadataStringLength", "1000")
     store_unified(warehouse, silver)
-    written = []
-    monkeypatch.setattr(warehouse, "_write_version", lambda name, rows, layout: written.append(rows))
-    warehouse.merge(SILVER_UNIFIED, silver.select("sale_id"), silver)
-    assert shuffles(written[0]) == 2 and "Bucketed: true" in physical_plan(written[0])
-
-
-def test_a_lookup_does_not_shuffle_a_live_tables_base(warehouse, silver, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    live = LiveTable(warehouse, "live", ["sale_id"], bucket_by="sale_id")
-    live.create(silver.schema, silver)
-    assert "Bucketed: true" in physical_plan(live.lookup(silver.select("sale_id")))
+    some = silver.where("sale_id IN ('TX-41', 'TX-43')")
+    warehouse.merge(SILVER_UNIFIED, some.selectExpr("*", "false AS _removed"))
+    merged = warehouse.read(SILVER_UNIFIED)
+    assert shuffles(merged) == 0
+    found = rows_with_ids(merged, some, "sale_id")
+    assert "Bucketed: false" not in physical_plan(found)
+    assert "GreaterThanOrEqual(sale_id,TX-41), LessThanOrEqual(sale_id,TX-43)" in physical_plan(found)
 
 
 def test_rankings_are_cut_before_their_shuffle(spark, data_dir):

@@ -7,16 +7,32 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, bag, cell, cells, envelopes, frame, message, record, sale, sales, tuples, values
+from tests.support import (
+    amendment,
+    amendments,
+    at,
+    bag,
+    cell,
+    envelopes,
+    feeds_with,
+    frame,
+    message,
+    record,
+    sale,
+    sales,
+    tuples,
+    values,
+)
 from tillhouse.errors import InputError, StrictValidationError
 from tillhouse.operators.gold import daily_summary
-from tillhouse.plans import refresh
+from tillhouse.plans import marts, refresh
 from tillhouse.plans.compaction import compact_messages, monthly_files
-from tillhouse.plans.corrections import backfill_daily_mart
+from tillhouse.plans.corrections import backfill_daily_mart, merge_amendments
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.inventory import table_totals, write_modes
 from tillhouse.schemas import (
     BRONZE_STREAM,
+    GOLD_CHANNEL,
     GOLD_DAILY,
     LAYER_TABLES,
     QUARANTINE,
@@ -26,19 +42,10 @@ from tillhouse.schemas import (
     STRICT_FINDINGS,
 )
 from tillhouse.sources.csv_files import CsvFiles
-from tillhouse.storage.scratch import scratch_path
-from tillhouse.streaming import unified
+from tillhouse.streaming import sessions
 from tillhouse.streaming.ingest import message_ingestion
 
 
-def feeds_with(spark, topic, export_rows, messages=()):
-    export = CsvFiles(scratch_path(spark, "export"))
-    export.write(cells(spark, export_rows).coalesce(1))
-    if messages:
-        topic.deliver(envelopes(spark, messages))
-    return refresh.Feeds(export, topic)
-
-
 def row_counts(warehouse):
     counts = dict(tuples(table_totals(warehouse), "table_name", "row_count"))
     return [counts[name] for name in LAYER_TABLES]
@@ -133,7 +140,9 @@ def test_erased_customers_leave_every_file_and_do_not_come_back(spark, warehouse
     feeds = feeds_with(spark, topic, export, [message(offset, payload) for offset, payload in enumerate(payloads)])
     refresh.refresh_all(warehouse, feeds)
     refresh.rebuild_quarantine(warehouse)
-    unified.unified_upserts(warehouse, topic, warehouse.read(SILVER_BATCH), daily_mart=True).drain()
+    sessions.session_tracking(warehouse, topic).drain()
+    feed = [amendment(1, at(), sale_id="e"), *(amendment(n, at(), sale_id=key, customer_id="GONE") for n, key in enumerate("ae", 2))]
+    merge_amendments(warehouse, amendments(spark, feed))
 
     requests = frame(spark, [("GONE ",), ("GONE",), (None,), (" ",)], "customer_id string")
     assert erase_customers(warehouse, requests) == []
@@ -141,11 +150,9 @@ def test_erased_customers_leave_every_file_and_do_not_come_back(spark, warehouse
     holders = {file.parts[-4] for file in stored_files if "GONE" in str(pq.read_table(file).to_pylist())}
     assert holders == {"erased_customers"}
     assert values(warehouse.read(QUARANTINE), "reason") == ["unreadable"]
-    assert values(unified.live_daily_mart(warehouse).read(), "order_count") == [
-        unified.live_sales(warehouse).read().count()
-    ]
+    assert values(warehouse.read(GOLD_DAILY), "order_count") == [4]
 
-    survivors = {("a", "BUY-1"), ("b", "gone"), ("d", "")}
+    survivors = {("a", "BUY-1"), ("b", "gone"), ("d", ""), ("e", "BUY-1")}
     assert set(tuples(warehouse.read(SILVER_UNIFIED), "sale_id", "customer_id")) == survivors
     refresh.refresh_all(warehouse, feeds, clean=True)
     assert set(tuples(warehouse.read(SILVER_UNIFIED), "sale_id", "customer_id")) == survivors
@@ -154,14 +161,14 @@ def test_erased_customers_leave_every_file_and_do_not_come_back(spark, warehouse
 
 def test_marts_are_read_as_a_matching_pair_while_only_one_is_replaced(spark, warehouse):
     def revenues():
-        return [values(mart, "revenue") for mart in refresh.read_marts(warehouse).values()]
+        return [values(mart, "revenue") for mart in marts.read_marts(warehouse).values()]
 
     refresh.store_unified(warehouse, sales(spark, [sale("a")]))
-    refresh.rebuild_marts(warehouse)
+    marts.rebuild_marts(warehouse)
     refresh.store_unified(warehouse, sales(spark, [sale("a"), sale("b")]))
-    refresh.rebuild_daily_mart(warehouse)
+    marts.rebuild_mart(warehouse, GOLD_DAILY)
     assert revenues() == [[20], [20]]
-    refresh.rebuild_channel_mart(warehouse)
+    marts.rebuild_mart(warehouse, GOLD_CHANNEL)
     assert revenues() == [[40], [40]]
 
 

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,8 +10,8 @@ from pyspark.errors import PySparkException
 from tests.support import at, bag, frame, tuples, values
 from tillhouse.errors import InputError, WarehouseError
 from tillhouse.schemas import WRITE_MODE_PROPERTIES
+from tillhouse.storage.files import Files
 from tillhouse.storage.history import TableHistory
-from tillhouse.storage.live import LiveTable
 from tillhouse.storage.scratch import materialize, scratch_scope, shared_folder
 from tillhouse.storage.warehouse import Snapshot, Warehouse
 
@@ -40,9 +41,30 @@ def test_replacing_keeps_properties_and_running_readers(spark, warehouse):
     assert spark.table(table).columns == ["id", "note"]
     properties = dict(warehouse.namespace.properties("t").collect())
     assert properties.items() >= (WRITE_MODE_PROPERTIES | {"team": "finance"}).items()
+    assert ids(running) == [0, 1]
+
+
+def test_replaced_versions_go_once_their_time_is_up(spark, warehouse):
+    warehouse.keep_replaced = timedelta(0)
+    for _ in range(4):
+        warehouse.replace("t", numbers(spark, 0, 1))
     assert len(warehouse.folder("t").versions()) == 2
 
 
+def test_an_append_does_not_list_the_earlier_loads(spark, warehouse, monkeypatch):
+    def files_discovered():
+        return spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED().getCount()
+
+    warehouse.append("t", numbers(spark, 0, 1))
+    assert ids(spark.table(warehouse.namespace.qualified("t"))) == [0]
+    reopened(warehouse).append("t", numbers(spark, 1, 2))
+    listed, list_names, discovered = [], Files.names, files_discovered()
+    monkeypatch.setattr(Files, "names", lambda files, folder: listed.append(folder) or list_names(files, folder))
+    warehouse.append("t", numbers(spark, 2, 3))
+    assert set(listed) == {warehouse.folder("t").path} and files_discovered() == discovered
+    assert ids(spark.table(warehouse.namespace.qualified("t"))) == [0, 1, 2]
+
+
 def test_a_failed_write_changes_nothing(spark, warehouse):
     warehouse.replace("t", numbers(spark, 0, 2))
     failing = spark.range(0, 4, 1, 4).selectExpr("if(id = 3, raise_error('lost'), id) AS id")
@@ -138,21 +160,44 @@ def test_a_backlog_becomes_one_version_per_snapshot_even_an_empty_one(spark):
 
 
 @pytest.mark.parametrize("base_rows", [3, 100_000])
-def test_a_live_table_equals_a_dictionary_under_the_same_changes(spark, warehouse, base_rows):
-    table = LiveTable(warehouse, "live", ["id"], tidy_after=2)
-    table.create("id bigint, value bigint", numbers(spark, 0, base_rows).selectExpr("id", "id AS value"))
+def test_a_table_with_keys_equals_a_dictionary_under_the_same_changes(spark, warehouse, monkeypatch, base_rows):
+    monkeypatch.setattr("tillhouse.storage.warehouse._TIDY_EVERY", 2)
+    first_rows = numbers(spark, 0, base_rows).selectExpr("id", "id AS value", "'hidden' AS note")
+    warehouse.replace("t", first_rows, keys=["id"], hidden=["note"])
     expected = {key: key for key in range(base_rows)}
     draw = random.Random(5)
     for load_id in range(1, 5):
         removed, written = (draw.sample([None, *range(6)], 3) for _ in range(2))
         changes = [(key, -1, True) for key in removed] + [(key, load_id, False) for key in written]
         for is_new in (True, False):
-            assert table.apply(load_id, frame(spark, changes, "id bigint, value bigint, _removed boolean")) == is_new
+            assert warehouse.merge("t", frame(spark, changes, "id long, value long, _removed boolean"), load_id) == is_new
         expected = {key: value for key, value in expected.items() if key not in removed}
         expected |= dict.fromkeys(written, load_id)
-    assert bag(table.read()) == Counter(expected.items())
-    assert bag(table.latest_changes()) == Counter(changes)
-    assert dict(tuples(table.lookup(numbers(spark, 0, 9)))) == {k: v for k, v in expected.items() if k in range(9)}
+    later = reopened(warehouse)
+    by_name = (spark.table(opened.namespace.qualified("t")) for opened in (warehouse, later))
+    assert all(bag(rows) == Counter(expected.items()) for rows in (warehouse.read("t"), later.read("t"), *by_name))
+    assert bag(warehouse.read_changes("t", 4).drop("note")) == Counter(changes)
+    assert len(warehouse.folder("t").versions()) == (2 if base_rows == 3 else 1)
+
+
+def test_expiry_frees_only_what_no_kept_version_uses(spark):
+    warehouse = Warehouse.temporary(spark, keep_history=True)
+    for day, write in enumerate([warehouse.append, warehouse.replace, warehouse.append, warehouse.replace]):
+        write("t", numbers(spark, day, day + 1), snapshot=Snapshot(day, at(days=day)))
+    folders = warehouse.folder("t").versions()
+    for limit in (at(days=2), at(days=2), at(days=-1)):
+        TableHistory(warehouse, "t").expire(limit)
+    assert warehouse.folder("t").versions() == folders[1:]
+
+    warehouse.append("t", numbers(spark, 4, 5), snapshot=Snapshot(4, at(days=4)))
+    history = TableHistory(reopened(warehouse), "t")
+    assert tuples(history.commits(), "version_no", "parent_snapshot_id") == [(2, 1), (3, 2), (4, 3)]
+    _, versions = history.register_views()
+    assert sorted(tuples(spark.table(versions))) == [(2, 1), (2, 2), (3, 3), (4, 3), (4, 4)]
+    assert len(spark.sql(f"SELECT * FROM {versions} WHERE snapshot_id = 3").inputFiles()) == 1
+    for expired in (0, 1):
+        with pytest.raises(InputError, match="no snapshot"):
+            history.read(expired)
 
 
 def test_scratch_space_is_shared_and_freed_with_its_scope(spark, warehouse):

@@ -2,8 +2,10 @@
 
 import dataclasses
 import random
+import re
 from collections import Counter
 from datetime import timedelta
+from pkgutil import resolve_name
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +19,7 @@ from tests.support import (
     envelopes,
     frame,
     message,
+    physical_plan,
     record,
     sale,
     sales,
@@ -25,12 +28,15 @@ from tests.support import (
 )
 from tillhouse.errors import InputError
 from tillhouse.operators.bronze import land_messages
-from tillhouse.operators.gold import daily_summary
+from tillhouse.operators.gold import channel_performance, daily_summary
 from tillhouse.operators.silver import clean_messages
 from tillhouse.operators.unify import unify_sales
-from tillhouse.schemas import AMENDMENT_SCHEMA, BRONZE_STREAM, SALE_COLUMNS
+from tillhouse.plans.marts import rebuild_marts
+from tillhouse.plans.refresh import store_unified
+from tillhouse.schemas import BRONZE_STREAM, GOLD_CHANNEL, GOLD_DAILY, SALE_COLUMNS, SILVER_UNIFIED
+from tillhouse.sources.file_streams import amendment_stream
 from tillhouse.streaming import dedup, sessions, unified, windows
-from tillhouse.streaming.amendments import amendment_matching, live_prompt_amendments, prompt_amendments, timeline
+from tillhouse.streaming.amendments import PROMPT_AMENDMENTS, amendment_matching, prompt_amendments, timeline
 from tillhouse.streaming.ingest import message_ingestion
 
 
@@ -110,24 +116,41 @@ def test_bounded_dedup_forgets_old_ids_and_sets_late_rows_aside(spark, warehouse
     assert max(remembered) <= 3
 
 
-def test_live_sales_and_mart_equal_the_batch_tables_after_every_batch(spark, warehouse, topic):
+def test_a_late_delivery_does_not_hide_one_that_is_on_time(spark, warehouse, topic):
+    def sent(offset, sale_id, day):
+        return message(offset, sold(sale_id, days=day), at(days=day))
+
+    job = dedup.bounded_dedup(warehouse, topic, timedelta(days=2))
+    topic.deliver(envelopes(spark, [sent(0, "clock", 30)]))
+    job.drain()
+    topic.deliver(envelopes(spark, [sent(1, "x", 5), sent(2, "x", 30), sent(3, "y", 30), sent(4, "y", 5), sent(5, "z", 5)]).coalesce(1))
+    topic.deliver(envelopes(spark, [sent(6, "z", 30)]))
+    job.drain()
+    expected = dict.fromkeys([0, 2, 3, 6], "passed") | dict.fromkeys([1, 4, 5], "set_aside")
+    assert bag(warehouse.read(dedup.SCREENED_SALES), "msg_offset", "disposition") == Counter(expected.items())
+
+
+def test_the_unified_table_and_the_marts_equal_a_refresh_after_every_batch(spark, warehouse, topic):
     booked = sales(spark, [sale("booked"), sale("booked", product="Z")])
+    huge = {"price": 99999.99, "quantity": 2_000_000_000}
     waves = [
-        [sold("booked", days=-5), sold("moves", days=3), record("fades", category="Bath"), "{"],
-        [sold("moves", days=2), sold("fades", hours=-1) | {"category": "Bath", "quantity": None}],
-        [sold("moves", days=3), record("undated", sold_at=None, category=None)],
+        [sold("booked", days=-5), sold("moves", days=3) | huge, record("fades", category="Bath"), "{"],
+        [sold("cent", days=3) | {"price": 0.01, "quantity": 1}, sold("fades", hours=-1) | {"quantity": None}],
+        [sold("moves", days=2), sold("moves", days=4), record("undated", sold_at=None, category=None, quantity=None)],
     ]
+    store_unified(warehouse, unify_sales(booked))
+    rebuild_marts(warehouse)
     for number, wave in enumerate(waves):
         send(spark, topic, 10 * number, *wave)
-        job = unified.unified_upserts(warehouse, topic, booked, daily_mart=number == 1)
+        job = unified.sale_merging(warehouse, topic)
         if number == 1:
             crash(job)
         job.drain()
         expected = unify_sales(booked, clean_messages(land_messages(topic.read(spark))))
-        assert bag(unified.live_sales(warehouse).read(), *SALE_COLUMNS) == bag(expected, *SALE_COLUMNS)
-        if number >= 1:
-            mart = unified.live_daily_mart(warehouse).read().drop("totalled_orders")
-            assert bag(mart) == bag(daily_summary(expected))
+        assert bag(warehouse.read(SILVER_UNIFIED), *SALE_COLUMNS) == bag(expected, *SALE_COLUMNS)
+        assert bag(warehouse.read(GOLD_DAILY)) == bag(daily_summary(expected))
+    assert bag(warehouse.read(GOLD_CHANNEL)) == bag(channel_performance(expected))
+    assert warehouse.leftovers() == []
 
 
 def test_windows_count_copies_once_and_late_sales_always(spark, warehouse, topic):
@@ -135,7 +158,7 @@ def test_windows_count_copies_once_and_late_sales_always(spark, warehouse, topic
     crash(windows.window_tracking(warehouse, topic))
     send(spark, topic, 3, record(channel=None), sold("TX-1", microseconds=-1) | {"channel": None, "quantity": None})
     windows.window_tracking(warehouse, topic).drain()
-    totals = windows.live_channel_windows(warehouse).read().where("channel IS NULL")
+    totals = warehouse.read(windows.CHANNEL_WINDOWS).where("channel IS NULL")
     assert sorted(tuples(totals, "window_start", "sale_count", "revenue")) == [
         (at(minutes=-60), 1, 0),
         (at(minutes=-45), 2, 20),
@@ -148,14 +171,14 @@ def test_windows_count_copies_once_and_late_sales_always(spark, warehouse, topic
 def test_a_late_sale_joins_two_sessions(spark, warehouse, topic):
     send(spark, topic, 0, sold("a"), sold("b", minutes=60), sold("c", minutes=90, microseconds=1))
     crash(sessions.session_tracking(warehouse, topic))
-    assert sessions.live_sessions(warehouse).read().count() == 3
+    assert warehouse.read(sessions.CUSTOMER_SESSIONS).count() == 3
     send(spark, topic, 3, sold("a"), sold("bridge", minutes=30), record(customer_id=" "), record(sold_at=None))
     sessions.session_tracking(warehouse, topic).drain()
-    assert sorted(tuples(sessions.live_sessions(warehouse).read())) == [
+    assert sorted(tuples(warehouse.read(sessions.CUSTOMER_SESSIONS))) == [
         ("BUY-1", at(), at(minutes=60), 3, 60),
         ("BUY-1", at(minutes=90, microseconds=1), at(minutes=90, microseconds=1), 1, 20),
     ]
-    assert sessions.live_sessions(warehouse).latest_changes().count() == 3
+    assert warehouse.read_changes(sessions.CUSTOMER_SESSIONS, 2).count() == 3
 
 
 def test_running_counts_equal_pairing_every_message_with_every_amendment(spark):
@@ -171,7 +194,7 @@ def test_running_counts_equal_pairing_every_message_with_every_amendment(spark):
     for change_id, (key, time) in enumerate(changed):
         if key and (matches := [t for k, t in sent if k == key and time - timedelta(days=1) <= t <= time]):
             expected.append((change_id, key, "UPSERT", time, len(matches), max(matches)))
-    events = timeline(frame(spark, sent, "sale_id string, msg_time timestamp"), feed)
+    events = timeline(frame(spark, sent, "sale_id string, msg_time timestamp").selectExpr("*", "'' customer_id"), feed)
     assert sorted(tuples(prompt_amendments(events, 86_400_000_000))) == expected
 
 
@@ -185,9 +208,36 @@ def test_amendments_match_whichever_stream_delivers_first(spark, warehouse, topi
     for offset, (payloads, changes) in enumerate(waves):
         send(spark, topic, offset, *payloads)
         amendments(spark, changes).coalesce(1).write.parquet(folder, mode="append")
-        job = amendment_matching(warehouse, topic, spark.readStream.schema(AMENDMENT_SCHEMA).parquet(folder))
+        job = amendment_matching(warehouse, topic, amendment_stream(spark, folder))
         if offset == 1:
             crash(job)
         else:
             job.drain()
-    assert sorted(tuples(live_prompt_amendments(warehouse).read(), "change_id", "message_count")) == [(1, 1), (2, 2)]
+    assert sorted(tuples(warehouse.read(PROMPT_AMENDMENTS), "change_id", "message_count")) == [(1, 1), (2, 2)]
+
+
+@pytest.mark.parametrize("step", ["sessions.session_changes", "amendments.prompt_amendments"])
+def test_a_batch_reads_only_the_days_that_it_can_affect(spark, warehouse, topic, tmp_path, monkeypatch, configure, step):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    folder, name = str(tmp_path / "amendments"), f"tillhouse.streaming.{step}"
+    amendments(spark, [amendment(day, at(days=day)) for day in range(40)]).write.parquet(folder)
+    if step.startswith("sessions"):
+        job = sessions.session_tracking(warehouse, topic)
+    else:
+        job = amendment_matching(warehouse, topic, amendment_stream(spark, folder))
+    topic.deliver(envelopes(spark, [message(day, sold("TX-1", days=day), at(days=day)) for day in range(40)]))
+    job.drain()
+
+    looked_at, original = [], resolve_name(name)
+
+    def watched(stored, *more):
+        looked_at.append((set(values(stored, "_day")), physical_plan(stored)))
+        return original(stored, *more)
+
+    monkeypatch.setattr(name, watched)
+    topic.deliver(envelopes(spark, [message(100 + day, sold("TX-1", days=day, hours=1), at(days=day)) for day in (5, 30)]))
+    job.drain()
+    ((days, plan),) = looked_at
+    first_day = int(at().timestamp() // 86_400)
+    assert {5, 30} <= {day - first_day for day in days} <= {3, 4, 5, 6, 7, 28, 29, 30, 31, 32}
+    assert re.search(r"PushedFilters: .*In\(_day", plan)

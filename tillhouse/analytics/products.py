@@ -25,22 +25,22 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     earning = (
         sales.where("product <> ''")
         .groupBy("product")
-        .agg(F.sum(money.cents("line_total")).alias("cents"), F.lit(1).alias("products"))
-        .where("cents > 0")
+        .agg(money.add(money.tally("line_total")).alias("tally"))
+        .select("product", "tally.*", money.value("tally").alias("revenue"), F.lit(1).alias("products"))
+        .where("revenue > 0")
     )
-    abc_class = f"""
-        CASE
-            WHEN (running_cents - cents) * 100 < total_cents * {a_percent} THEN 'A'
-            WHEN (running_cents - cents) * 100 < total_cents * {b_percent} THEN 'B'
-            ELSE 'C'
-        END AS abc_class
-    """
-    return running_totals(earning, [], [F.desc("cents"), "product"], ["cents", "products"]).selectExpr(
+
+    def starts_below(percent: int) -> str:
+        excess = (f"(running_{part} - {part}) * 100 - total_{part} * {percent}" for part in ("exact", "beyond"))
+        return f"{' + '.join(f'double({part})' for part in excess)} < 0"
+
+    order = [F.desc("revenue"), F.desc("exact"), "product"]
+    return running_totals(earning, [], order, ["exact", "beyond", "products"]).selectExpr(
         "product",
         "running_products AS place",
-        "cents / 100 AS revenue",
-        "running_cents / total_cents AS cumulative_share",
-        abc_class,
+        "revenue",
+        "(running_exact + running_beyond) / (total_exact + total_beyond) AS cumulative_share",
+        f"CASE WHEN {starts_below(a_percent)} THEN 'A' WHEN {starts_below(b_percent)} THEN 'B' ELSE 'C' END abc_class",
     )
 
 

@@ -22,11 +22,11 @@ def subtotals(sales: DataFrame) -> DataFrame:
     sums = (
         F.sum("order_count").alias("order_count"),
         F.sum("units_sold").alias("units_sold"),
-        money.total("revenue").alias("revenue"),
+        money.add("revenue").alias("revenue"),
     )
     per_customer = (
         sales.withColumns({"sale_month": utc_month("sold_at"), "order_count": F.lit(1)})
-        .withColumnsRenamed({"quantity": "units_sold", "line_total": "revenue"})
+        .withColumns({"units_sold": F.col("quantity"), "revenue": money.tally("line_total")})
         .groupBy(*level_bits, "customer_id")
         .agg(*sums)
     )
@@ -41,24 +41,23 @@ def subtotals(sales: DataFrame) -> DataFrame:
         .agg(*sums)
         .groupBy("total_level", *level_bits)
         .agg(*sums, F.expr("count_if(customer_id <> '') AS customer_count"))
+        .withColumn("revenue", money.value("revenue"))
         .select("total_level", *level_bits, "order_count", "customer_count", "units_sold", "revenue")
     )
 
 
 def with_trends(daily_mart: DataFrame) -> DataFrame:
     """Each dated mart row's revenue with the trailing week's, the month's so far, and its ratio to a week before."""
-    by_day = "PARTITION BY category ORDER BY day RANGE BETWEEN"
-    in_month = "PARTITION BY category, trunc(sale_date, 'month') ORDER BY day"
-    days = daily_mart.where("sale_date IS NOT NULL").withColumns(
-        {"day": F.unix_date("sale_date"), "cents": F.coalesce(money.cents("revenue"), F.lit(0.0))}
-    )
-    return days.selectExpr(
+    by_day = Window.partitionBy("category").orderBy(F.unix_date("sale_date"))
+    in_month = Window.partitionBy("category", F.trunc("sale_date", "month")).orderBy("sale_date")
+    days = daily_mart.where("sale_date IS NOT NULL").withColumn("revenue", F.zeroifnull("revenue"))
+    return days.select(
         "sale_date",
         "category",
-        "cents / 100 AS revenue",
-        f"sum(cents) OVER ({by_day} 6 PRECEDING AND CURRENT ROW) / 100 AS revenue_7d",
-        f"sum(cents) OVER ({in_month}) / 100 AS month_to_date",
-        f"try_divide(cents, sum(cents) OVER ({by_day} 7 PRECEDING AND 7 PRECEDING)) AS week_ratio",
+        "revenue",
+        money.total("revenue", by_day.rangeBetween(-6, 0)).alias("revenue_7d"),
+        money.total("revenue", in_month).alias("month_to_date"),
+        F.try_divide("revenue", F.max("revenue").over(by_day.rangeBetween(-7, -7))).alias("week_ratio"),
     )
 
 
@@ -85,20 +84,19 @@ def restated_days(booked: DataFrame, streamed: DataFrame, commit_times: Sequence
         .selectExpr("sold_at", "line_total", "stack(2, since, 1, displaced_in, -1) AS (version_no, sign)")
         .where("version_no IS NOT NULL")
         .groupBy("version_no", utc_date("sold_at").alias("sale_date"))
-        .agg(F.sum("sign").alias("orders"), F.sum(money.cents("line_total") * F.col("sign")).alias("cents"))
-        .fillna(0, ["cents"])
+        .agg(F.sum("sign").alias("orders"), money.add(money.tally(F.expr("sign * line_total"))).alias("moved"))
     )
-    so_far = "OVER (PARTITION BY sale_date ORDER BY version_no)"
+    so_far = Window.partitionBy("sale_date").orderBy("version_no")
     return (
-        movements.selectExpr("*", f"sum(orders) {so_far} AS orders_after", f"sum(cents) {so_far} AS cents_after")
+        movements.withColumns({"orders_after": F.sum("orders").over(so_far), "reached": money.add("moved", so_far)})
         .withColumn("published_on", utc_date(F.get(commits, F.expr("version_no - 1"))))
-        .where("sale_date < published_on AND (orders <> 0 OR cents <> 0)")
-        .selectExpr(
+        .where(F.expr("sale_date < published_on") & (F.expr("orders <> 0") | (money.value("moved") != 0)))
+        .select(
             "version_no",
             "sale_date",
-            "orders_after - orders AS orders_before",
+            F.expr("orders_after - orders AS orders_before"),
             "orders_after",
-            "(cents_after - cents) / 100 AS revenue_before",
-            "cents_after / 100 AS revenue_after",
+            money.difference("reached", "moved").alias("revenue_before"),
+            F.zeroifnull(money.value("reached")).alias("revenue_after"),
         )
     )

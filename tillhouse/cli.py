@@ -14,13 +14,15 @@ import tillhouse.jobs
 from tillhouse.analytics import baskets, customers, products, revenue
 from tillhouse.errors import InputError, WarehouseError
 from tillhouse.operators import delivery, explore, gold, profiling
+from tillhouse.operators.changes import compare_versions
 from tillhouse.operators.messages import encode_sales
 from tillhouse.operators.silver import read_payloads
 from tillhouse.plans import compaction, corrections, refresh
 from tillhouse.plans.erasure import erase_customers
-from tillhouse.plans.inventory import table_totals
+from tillhouse.plans.inventory import audit_history, table_totals
+from tillhouse.plans.marts import revise_marts
+from tillhouse.plans.repairs import replay_quarantine
 from tillhouse.schemas import (
-    AMENDMENT_SCHEMA,
     BRONZE_STREAM,
     GOLD_CHANNEL,
     GOLD_DAILY,
@@ -33,20 +35,15 @@ from tillhouse.session import build_session
 from tillhouse.settings import field_names
 from tillhouse.sources.csv_files import TILL_SCHEMA, CsvFiles
 from tillhouse.sources.drops import DropFolder
+from tillhouse.sources.file_streams import amendment_stream
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, Topic
-from tillhouse.storage.history import TableHistory
+from tillhouse.storage.history import VIEW_KINDS, TableHistory
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import amendments, conflicts, dedup, ingest, sessions, unified, windows
+from tillhouse.streaming.job import StreamJob
 
 Arguments = argparse.Namespace
 
-_LIVE_TABLES = (
-    unified.live_sales,
-    unified.live_daily_mart,
-    windows.live_channel_windows,
-    sessions.live_sessions,
-    amendments.live_prompt_amendments,
-)
 _TOPIC_STREAMS = {
     "bronze": ingest.message_ingestion,
     "silver": ingest.silver_ingestion,
@@ -54,6 +51,7 @@ _TOPIC_STREAMS = {
     "bounded-dedup": dedup.bounded_dedup,
     "windows": windows.window_tracking,
     "sessions": sessions.session_tracking,
+    "unified": unified.sale_merging,
 }
 # Each report with the stored table that it reads.
 _REPORTS = {
@@ -87,7 +85,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         if arguments.command == "job":
             result = recorded_jobs()[arguments.name](spark, arguments.data_dir)
         else:
-            result = arguments.run(_open(spark, arguments), arguments)
+            warehouse = Warehouse(spark, arguments.root, arguments.namespace, arguments.keep_history)
+            result = arguments.run(warehouse, arguments)
     except WarehouseError as error:
         print(f"tillhouse: {error}", file=sys.stderr)
         return 1
@@ -138,7 +137,7 @@ def _discard(warehouse: Warehouse, _: Arguments) -> None:
 
 def _tables(warehouse: Warehouse, _: Arguments) -> DataFrame:
     """Report the rows and revenue of the seven tables and of any others."""
-    return table_totals(warehouse, sorted({*LAYER_TABLES, *warehouse.namespace.table_names()})).orderBy("table_name")
+    return table_totals(warehouse, sorted({*LAYER_TABLES, *warehouse.stored_names()})).orderBy("table_name")
 
 
 def _show(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
@@ -158,6 +157,27 @@ def _history(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     return history.commits().join(history.row_counts(), ["version_no", "snapshot_id"], "left").orderBy("version_no")
 
 
+def _audit(warehouse: Warehouse, _: Arguments) -> DataFrame:
+    """Report the rows and revenue of every logged version of the seven tables."""
+    return audit_history(warehouse).orderBy("table_name", "version_no")
+
+
+def _diff(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
+    """List the sales inserted, replaced and deleted between two snapshots of the unified table."""
+    history = TableHistory(warehouse, SILVER_UNIFIED)
+    return compare_versions(history.read(arguments.older), history.read(arguments.newer)).where("outcome <> 'kept'")
+
+
+def _rollback(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Make a snapshot of the unified table current again, undoing the merges since for good."""
+    corrections.roll_back(warehouse, arguments.snapshot)
+
+
+def _expire(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Give up the versions of a table that were superseded by a given time."""
+    TableHistory(warehouse, arguments.table).expire(arguments.limit)
+
+
 def _report(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Run a standard report on the stored tables."""
     report, table = _REPORTS[arguments.name]
@@ -165,19 +185,25 @@ def _report(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
 
 
 def _sql(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
-    """Run a query in which the tables are known as NAMESPACE.TABLE."""
+    """Run a query in which the tables are known as NAMESPACE.TABLE.
+
+    NAMESPACE_TABLE_snapshots lists a table's history, and NAMESPACE_TABLE_versions has its rows by snapshot_id.
+    """
+    for name in warehouse.stored_names():
+        if any(f"{name}_{kind}" in arguments.query.lower() for kind in VIEW_KINDS):
+            TableHistory(warehouse, name).register_views()
     return warehouse.spark.sql(arguments.query)
 
 
 def _merge(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
-    """Change the unified table row by row, then rebuild the marts."""
+    """Change the unified table row by row, then revise the marts."""
     if arguments.drops:
         outcomes = corrections.merge_drops(warehouse, DropFolder(arguments.drops))
     elif arguments.amendments:
         outcomes = corrections.merge_amendments(warehouse, warehouse.spark.read.parquet(arguments.amendments))
     else:
         outcomes = corrections.fill_categories(warehouse)
-    refresh.rebuild_marts(warehouse)
+    revise_marts(warehouse)
     return outcomes.groupBy("outcome").count()
 
 
@@ -198,6 +224,11 @@ def _quarantine(warehouse: Warehouse, _: Arguments) -> DataFrame:
     return warehouse.read(QUARANTINE).groupBy("_source", "reason").count()
 
 
+def _repair(warehouse: Warehouse, _: Arguments) -> None:
+    """Take the quarantined sales whose price was only misspelled into silver, the unified table and the marts."""
+    replay_quarantine(warehouse)
+
+
 def _load_till(warehouse: Warehouse, arguments: Arguments) -> None:
     """Append the old till's CSV file to its table."""
     corrections.load_till_file(warehouse, CsvFiles(arguments.path, TILL_SCHEMA))
@@ -213,7 +244,7 @@ def _compact(warehouse: Warehouse, arguments: Arguments) -> None:
     if arguments.table == BRONZE_STREAM:
         compaction.compact_messages(warehouse, arguments.file_mb * 1024 * 1024)
     else:
-        compaction.compact_table(warehouse, arguments.table)
+        warehouse.compact(arguments.table)
 
 
 def _leftovers(warehouse: Warehouse, _: Arguments) -> str:
@@ -228,30 +259,29 @@ def _publish(warehouse: Warehouse, arguments: Arguments) -> None:
 
 def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
     """Run a streaming job until its input is drained, or keep it running."""
-    if arguments.name == "drops":
-        job = ingest.drop_ingestion(warehouse, DropFolder(_required(arguments, "drops")))
-    elif arguments.name == "unified":
-        job = unified.unified_upserts(warehouse, _topic(arguments), warehouse.read(SILVER_BATCH), daily_mart=True)
-    elif arguments.name == "conflicts":
-        conflicts.store_bookings(warehouse, warehouse.read(SILVER_BATCH))
-        job = conflicts.conflict_alerts(warehouse, _topic(arguments))
-    elif arguments.name == "amendments":
-        arriving = warehouse.spark.readStream.schema(AMENDMENT_SCHEMA).parquet(_required(arguments, "amendments"))
-        job = amendments.amendment_matching(warehouse, _topic(arguments), arriving)
-    else:
-        job = _TOPIC_STREAMS[arguments.name](warehouse, _topic(arguments))
+    jobs = _stream_jobs(warehouse, arguments)
+    for job in jobs:
+        if arguments.every:
+            job.follow(arguments.every)
+        else:
+            job.drain()
     if arguments.every:
-        job.follow(arguments.every).awaitTermination()
-    else:
-        job.drain()
+        warehouse.spark.streams.awaitAnyTermination()
 
 
-def _open(spark: SparkSession, arguments: Arguments) -> Warehouse:
-    warehouse = Warehouse(spark, arguments.root, arguments.namespace, arguments.keep_history)
-    for live_table in _LIVE_TABLES:
-        if live_table(warehouse).exists():
-            live_table(warehouse).register_view()
-    return warehouse
+def _stream_jobs(warehouse: Warehouse, arguments: Arguments) -> list[StreamJob]:
+    if arguments.name == "drops":
+        return [ingest.drop_ingestion(warehouse, DropFolder(_required(arguments, "drops")))]
+    topic = _topic(arguments)
+    if arguments.name in _TOPIC_STREAMS:
+        return [_TOPIC_STREAMS[arguments.name](warehouse, topic)]
+    if arguments.name == "conflicts":
+        conflicts.store_bookings(warehouse, warehouse.read(SILVER_BATCH))
+        return [conflicts.conflict_alerts(warehouse, topic)]
+    arriving = amendment_stream(warehouse.spark, _required(arguments, "amendments"))
+    if arguments.name == "amendments":
+        return [amendments.amendment_matching(warehouse, topic, arriving)]
+    return [unified.sale_merging(warehouse, topic), unified.amendment_merging(warehouse, arriving)]
 
 
 def _feeds(warehouse: Warehouse, arguments: Arguments) -> refresh.Feeds:
@@ -310,7 +340,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--dry-run", action="store_true", help="only check the inputs")
 
     options = command("stream", _stream, topic)
-    options.add_argument("name", choices=[*_TOPIC_STREAMS, "unified", "conflicts", "amendments", "drops"])
+    options.add_argument("name", choices=[*_TOPIC_STREAMS, "all-layers", "conflicts", "amendments", "drops"])
     options.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch as often as '1 minute'")
     options.add_argument("--drops", help="the branches' drop folder")
     options.add_argument("--amendments", help="a folder in which Parquet files of amendments arrive")
@@ -334,7 +364,18 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--table", default=BRONZE_STREAM)
     options.add_argument("--file-mb", type=int, default=128, help="the message log's target file size")
 
+    options = command("diff", _diff)
+    options.add_argument("older", type=int)
+    options.add_argument("newer", type=int)
+
+    options = command("expire", _expire)
+    options.add_argument("table")
+    options.add_argument("limit", type=_utc_moment, help="an ISO time, by default in UTC")
+
     command("tables", _tables)
+    command("audit", _audit)
+    command("rollback", _rollback).add_argument("snapshot", type=int)
+    command("repair", _repair)
     command("history", _history).add_argument("table")
     command("sql", _sql).add_argument("query")
     command("reparse", _reparse)

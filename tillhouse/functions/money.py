@@ -1,33 +1,78 @@
-"""Money is stored in doubles but added up in whole cents.
+"""Money is stored in doubles but added up in decimals, so totals are exact and do not depend on the order of rows.
 
-Doubles add whole numbers exactly up to 2**53, so totals do not depend on the order of rows, stay in generated
-code and cannot overflow. Only a total too large for a double to show its cents is approximate.
+A sum is carried as a tally and becomes a double only on output. Spark's decimals end at 38 digits, so a tally has a
+second part, in floating point, for the amounts that they cannot hold: totals from 1e30 and prices from 1e16 on.
+Those neither fail a job nor cost the other amounts their cents.
 """
 
-from pyspark.sql import Column
+from decimal import Decimal
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+PRICE_PLACES = 16
+_DIGITS = 32
+_CENT = Decimal("0.01")
+
 
 def cents(amount: Column | str) -> Column:
-    """An amount with two decimal places as a whole number of cents."""
+    """An amount rounded to a whole number of cents."""
     return F.rint(F.try_multiply(amount, F.lit(100)))
 
 
 def line_total(unit_price: Column, quantity: Column) -> Column:
     """Price times quantity to two places, halves away from zero, on the price's decimal value.
 
-    Only prices with fractions of a cent pay for decimal arithmetic.
+    Doubles multiply whole cents exactly up to 2**53, so most lines need no decimals. A double has 17 digits, so one
+    of the two decimal forms holds every price that has a fraction to round.
     """
-    price_cents = cents(unit_price)
-    in_decimals = F.round(unit_price.try_cast("decimal(27,18)") * quantity, 2).cast("double")
-    return F.when(price_cents / 100 == unit_price, price_cents * quantity / 100).otherwise(
-        F.coalesce(in_decimals, F.round(unit_price * quantity, 2))
+    in_cents = cents(unit_price) * quantity
+    in_decimals = (F.round(unit_price.try_cast(f"decimal(27,{places})") * quantity, 2) for places in (18, 8))
+    return F.when((cents(unit_price) / 100 == unit_price) & (F.abs(in_cents) < 2**53), in_cents / 100).otherwise(
+        F.coalesce(*(product.cast("double") for product in in_decimals), unit_price * quantity)
     )
 
 
-def total(amount: Column | str) -> Column:
-    """Aggregate: the sum of two-place amounts, null if there are none."""
-    return F.sum(cents(amount)) / 100
+def tally(amount: Column | str, places: int = 2) -> Column:
+    """One amount as a tally. Both parts are null for null."""
+    amount = _column(amount)
+    too_large = F.abs(amount) >= float(10 ** (_DIGITS - places))
+    exact = F.when(too_large, 0.0).otherwise(amount).cast(f"decimal({_DIGITS},{places})")
+    return F.struct(exact.alias("exact"), F.when(~too_large, 0.0).otherwise(amount).alias("beyond"))
+
+
+def add(tallies: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or with `over` a window function: the sum of tallies, as a tally."""
+    sums = {part: F.sum(_column(tallies)[part]) for part in ("exact", "beyond")}
+    return F.struct(*((summed.over(over) if over else summed).alias(part) for part, summed in sums.items()))
+
+
+def value(summed: Column | str) -> Column:
+    """A tally as a double."""
+    return _column(summed)["exact"].cast("double") + _column(summed)["beyond"]
+
+
+def difference(one: Column | str, other: Column | str) -> Column:
+    """One tally less another, as a double. A tally of no amounts counts as 0."""
+    one, other = _column(one), _column(other)
+    exact, beyond = (F.zeroifnull(one[part]) - F.zeroifnull(other[part]) for part in ("exact", "beyond"))
+    return exact.cast("double") + beyond
+
+
+def mean(summed: Column, count: Column) -> Column:
+    """A tally divided by a count, to two places, halves away from zero; null for a count of 0.
+
+    A decimal division would round once before the last place is decided, so the remainder decides it.
+    """
+    size, parts = F.abs(summed["exact"]), F.when(count != 0, count).cast("decimal(18,0)")
+    rest = size % (parts * F.lit(_CENT))
+    rounded = (size - rest) / parts + F.when(rest * 2 >= parts * F.lit(_CENT), F.lit(_CENT)).otherwise(0)
+    return F.signum(summed["exact"]) * rounded.cast("double") + summed["beyond"] / parts
+
+
+def total(amount: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or with `over` a window function: the sum of two-place amounts, null if there are none."""
+    return value(add(tally(amount), over))
 
 
 def total_or_zero(amount: Column | str) -> Column:
@@ -35,15 +80,12 @@ def total_or_zero(amount: Column | str) -> Column:
     return F.coalesce(total(amount), F.lit(0.0))
 
 
-def share_of(amount: Column | str, parts: Column | str) -> Column:
-    """A two-place amount divided by a count, to two places, halves away from zero; null for no parts."""
-    return F.round(F.try_divide(cents(amount), parts)) / 100
+def total_sql(amount: str) -> str:
+    """`total` as SQL text."""
+    too_large = f"abs({amount}) >= 1e{_DIGITS - 2}"
+    exact = f"CAST(if({too_large}, 0, {amount}) AS decimal({_DIGITS}, 2))"
+    return f"double(sum({exact})) + sum(if({too_large}, {amount}, 0))"
 
 
-def mean_price(price: Column) -> Column:
-    """Aggregate: the mean of unrounded prices, taken on their decimal values and rounded to two places.
-
-    A group with a price too large for decimals falls back to floating point.
-    """
-    exact = F.round(F.avg(price.try_cast("decimal(27,15)")), 2).cast("double")
-    return F.when(F.max(F.abs(price)) < 1e12, exact).otherwise(F.round(F.avg(price), 2))
+def _column(named: Column | str) -> Column:
+    return F.col(named) if isinstance(named, str) else named

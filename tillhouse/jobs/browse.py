@@ -6,14 +6,14 @@ from tillhouse.jobs import layers
 from tillhouse.jobs.replay import Layers, Replay
 from tillhouse.operators import explore, gold
 from tillhouse.operators.unify import any_row_per_sale
-from tillhouse.plans.refresh import rebuild_channel_mart
+from tillhouse.plans.marts import rebuild_mart
 from tillhouse.schemas import GOLD_CHANNEL, SALE_COLUMNS, SILVER_UNIFIED
 
 
 def channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the stored channel mart up to one revenue figure per channel, ready to chart."""
     warehouse = Replay(spark, data_dir).with_unified()
-    rebuild_channel_mart(warehouse)
+    rebuild_mart(warehouse, GOLD_CHANNEL)
     return gold.revenue_per_channel(warehouse.read(GOLD_CHANNEL))
 
 

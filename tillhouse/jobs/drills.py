@@ -1,6 +1,6 @@
 """Rehearsals of what happens to a warehouse over its life: reruns, restarts, lost input and busy readers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from functools import reduce
 from itertools import pairwise
@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tillhouse.jobs.replay import APRIL, JUNE, MARCH, Replay
 from tillhouse.operators.delivery import offset_coverage
 from tillhouse.operators.gold import highest_revenue_first
+from tillhouse.plans.corrections import fill_categories
 from tillhouse.plans.inventory import measure_tables, table_totals, write_modes
-from tillhouse.plans.refresh import read_marts, refresh_all, refresh_first_stage, refresh_second_stage
+from tillhouse.plans.marts import read_marts, revise_marts
+from tillhouse.plans.refresh import refresh_all, refresh_first_stage, refresh_second_stage
 from tillhouse.schemas import BRONZE_STREAM, COORDINATES, GOLD_CHANNEL, GOLD_DAILY, MARTS
 from tillhouse.session import side_by_side
 from tillhouse.storage.folders import folder_numbers
@@ -112,37 +114,58 @@ def table_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reads_during_refresh(spark: SparkSession, data_dir: str, first_run_at: datetime = APRIL) -> DataFrame:
-    """Query both marts from a second session, again and again, while a refresh replaces them.
+    """Query both marts from a second session, again and again, while a refresh and then a merge change them.
 
-    Returns the marts' totals in every distinct answer that the reader got. An answer's `version` is `before` or
-    `after` if both marts were as committed then, and would be `torn` otherwise.
+    Returns the marts' totals in every distinct answer that the reader got `during` each. An answer's `version` is
+    `before` or `after` if both marts were as committed then, and would be `torn` otherwise. A slow reader opens the
+    marts before `both` changes and finishes after them.
     """
     replay = Replay(spark, data_dir)
     warehouse = replay.warehouse
     refresh_all(warehouse, replay.feeds(end=first_run_at))
     refresh_first_stage(warehouse, replay.feeds(start=first_run_at))
     reports = Warehouse(spark.newSession(), warehouse.root, warehouse.namespace.name)
-    refreshed = Event()
+    opened_early = measure_tables(reports.spark, read_marts(reports))
+    committed = [_answer(table_totals(warehouse, MARTS))]
 
-    def answer(totals: DataFrame) -> frozenset[Row]:
-        return frozenset(totals.select("table_name", "row_count", "revenue").collect())
+    def merge() -> None:
+        fill_categories(warehouse)
+        revise_marts(warehouse)
 
-    def look() -> frozenset[Row]:
-        return answer(measure_tables(reports.spark, read_marts(reports)))
+    def answers_during(name: str, change: Callable[[], None]) -> Iterator[tuple]:
+        seen = _answers_while(reports, change)
+        committed.append(_answer(table_totals(warehouse, MARTS)))
+        versions = {committed[-1]: "after", committed[-2]: "before"}
+        return ((name, *mart, versions.get(marts, "torn")) for marts in seen for mart in marts)
+
+    rows = [*answers_during("refresh", lambda: refresh_second_stage(warehouse)), *answers_during("merge", merge)]
+    slow = _answer(opened_early)
+    rows += [("both", *mart, "before" if slow == committed[0] else "torn") for mart in slow]
+    return spark.createDataFrame(rows, "during string, table_name string, row_count long, revenue double, version string")
+
+
+def _answers_while(reports: Warehouse, change: Callable[[], None]) -> set[frozenset[Row]]:
+    """The distinct totals of both marts that a reader gets from just before `change` until just after it."""
+    changed, seen = Event(), set()
+
+    def look() -> None:
+        seen.add(_answer(measure_tables(reports.spark, read_marts(reports))))
 
     def write() -> None:
         try:
-            refresh_second_stage(warehouse)
+            change()
         finally:
-            refreshed.set()
+            changed.set()
 
     def keep_reading() -> None:
-        while not refreshed.is_set():
-            seen.add(look())
-        seen.add(look())
-
-    before, seen = answer(table_totals(warehouse, MARTS)), {look()}
-    side_by_side(spark, write, keep_reading)
-    versions = {answer(table_totals(warehouse, MARTS)): "after", before: "before"}
-    rows = [(*mart, versions.get(marts, "torn")) for marts in seen for mart in marts]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, revenue double, version string")
+        while not changed.is_set():
+            look()
+
+    look()
+    side_by_side(reports.spark, write, keep_reading)
+    look()
+    return seen
+
+
+def _answer(totals: DataFrame) -> frozenset[Row]:
+    return frozenset(totals.select("table_name", "row_count", "revenue").collect())

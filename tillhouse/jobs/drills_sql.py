@@ -1,7 +1,8 @@
 """The results of `drills` in DuckDB's SQL."""
 
 from tillhouse.jobs.layers_sql import TABLE_TOTALS, TOTALS_PER_TABLE
-from tillhouse.jobs.replay_sql import LAYERS, layers
+from tillhouse.jobs.replay_sql import LAYERS, channel_mart, daily_mart, layers, total
+from tillhouse.jobs.upkeep_sql import SALES_WITH_FILLED_CATEGORIES
 
 _BEFORE_APRIL = layers("msg_time < '2025-04-01'")
 _SECOND_STAGE = "table_name IN ('silver_unified', 'gold_daily_summary', 'gold_channel_performance')"
@@ -43,11 +44,19 @@ WRITE_MODES = f"""
     FROM ({TABLE_TOTALS})
 """
 
-_MART_TOTALS = "SELECT table_name, row_count, revenue FROM ({}) WHERE layer = 'gold'"
+
+def _mart_totals(sales: str) -> str:
+    marts = {"gold_daily_summary": daily_mart, "gold_channel_performance": channel_mart}
+    measures = f"count(*) AS row_count, {total('revenue')}::DOUBLE AS revenue"
+    return " UNION ALL ".join(f"SELECT '{name}' AS table_name, {measures} FROM ({of(f'({sales})')})" for name, of in marts.items())
+
 
 COMMITTED_MART_TOTALS = f"""
-    WITH early AS ({_MART_TOTALS.format(_BEFORE_APRIL + TOTALS_PER_TABLE)}),
-        whole AS ({_MART_TOTALS.format(TABLE_TOTALS)})
-    SELECT *, 'before' AS version FROM early
-    UNION ALL SELECT *, 'after' FROM whole WHERE EXISTS (FROM whole EXCEPT FROM early)
+    WITH early AS ({_mart_totals(f"{_BEFORE_APRIL} FROM silver_unified")}),
+        whole AS ({_mart_totals(f"{LAYERS} FROM silver_unified")}),
+        filled AS ({_mart_totals(SALES_WITH_FILLED_CATEGORIES)})
+    SELECT unnest(['refresh', 'both']) AS during, *, 'before' AS version FROM early
+    UNION ALL SELECT 'refresh', *, 'after' FROM whole WHERE EXISTS (FROM whole EXCEPT FROM early)
+    UNION ALL SELECT 'merge', *, 'before' FROM whole
+    UNION ALL SELECT 'merge', *, 'after' FROM filled WHERE EXISTS (FROM filled EXCEPT FROM whole)
 """

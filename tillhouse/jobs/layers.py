@@ -1,12 +1,12 @@
 """Building the seven tables: all at once, by stage, or one at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.jobs.replay import Replay
 from tillhouse.operators import gold
 from tillhouse.plans import refresh
 from tillhouse.plans.inventory import table_totals
+from tillhouse.plans.marts import rebuild_mart
 from tillhouse.schemas import (
     BRONZE_BATCH,
     BRONZE_STREAM,
@@ -37,10 +37,7 @@ def refresh_unified_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the second stage on committed silver tables and return both marts, stacked."""
     warehouse = Replay(spark, data_dir).with_silver()
     refresh.refresh_second_stage(warehouse)
-    daily = warehouse.read(GOLD_DAILY).withColumn("mart", F.lit("daily"))
-    by_channel = warehouse.read(GOLD_CHANNEL).withColumn("mart", F.lit("channel"))
-    measures = ["order_count", "units_sold", "revenue", "avg_line_total", "avg_unit_price"]
-    return daily.unionByName(by_channel, True).select("mart", "sale_date", "channel", "category", *measures)
+    return gold.stacked(warehouse.read(GOLD_DAILY), warehouse.read(GOLD_CHANNEL))
 
 
 def bronze_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +82,12 @@ def silver_unified(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish orders, units, revenue and mean line total per sale date and category."""
     warehouse = Replay(spark, data_dir).with_unified()
-    refresh.rebuild_daily_mart(warehouse)
+    rebuild_mart(warehouse, GOLD_DAILY)
     return gold.newest_days_first(warehouse.read(GOLD_DAILY))
 
 
 def gold_channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish orders, revenue and mean unit price per channel and category."""
     warehouse = Replay(spark, data_dir).with_unified()
-    refresh.rebuild_channel_mart(warehouse)
+    rebuild_mart(warehouse, GOLD_CHANNEL)
     return gold.highest_revenue_first(warehouse.read(GOLD_CHANNEL))

@@ -1,6 +1,6 @@
 """The results of `layers` in DuckDB's SQL."""
 
-from tillhouse.jobs.replay_sql import LAYERS, SALE, total
+from tillhouse.jobs.replay_sql import LAYERS, SALE, stacked_marts, total
 
 TOTALS_PER_TABLE = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, split_part('{table}', '_', 1) AS layer, count(*) AS row_count,
@@ -20,11 +20,7 @@ TABLE_TOTALS = LAYERS + TOTALS_PER_TABLE
 
 BOTH_SILVER_TABLES = f"{LAYERS} FROM silver_both"
 
-STACKED_MARTS = f"""{LAYERS}
-    SELECT mart, sale_date, channel, category, order_count, units_sold, revenue, avg_line_total, avg_unit_price
-    FROM (SELECT 'daily' AS mart, * FROM gold_daily_summary
-        UNION ALL BY NAME SELECT 'channel' AS mart, * FROM gold_channel_performance)
-"""
+STACKED_MARTS = LAYERS + stacked_marts("silver_unified")
 
 BRONZE_BATCH = f"{LAYERS} SELECT *, 'BATCH_CSV' AS _source FROM bronze_batch"
 

@@ -96,6 +96,11 @@ class Replay(Layers):
             stream_job = stream_job or job()
             stream_job.drain()
 
+    def with_drops(self) -> DropFolder:
+        """The drop folder, holding all recorded branch files."""
+        self.drops.deliver(self.recording.drop_lines())
+        return self.drops
+
     def with_bronze(self) -> Warehouse:
         """The warehouse, holding both bronze tables."""
         return self._holding({BRONZE_BATCH: self.cells(), BRONZE_STREAM: self.messages()})

@@ -55,6 +55,28 @@ def cleaned(fields: str, source: str) -> str:
         FROM {fields} WHERE sale_id IS NOT NULL AND price > 0 AND isfinite(price)"""
 
 
+def daily_mart(sales: str) -> str:
+    return f"""
+        SELECT sold_at::DATE AS sale_date, category, count(DISTINCT sale_id) AS order_count,
+            sum(quantity)::BIGINT AS units_sold, {total("line_total")}::DOUBLE AS revenue,
+            {rounded_mean("line_total")} AS avg_line_total
+        FROM {sales} GROUP BY ALL"""
+
+
+def channel_mart(sales: str) -> str:
+    return f"""
+        SELECT channel, category, count(DISTINCT sale_id) AS order_count, {total("line_total")}::DOUBLE AS revenue,
+            {rounded_mean("unit_price")} AS avg_unit_price
+        FROM {sales} GROUP BY ALL"""
+
+
+def stacked_marts(sales: str) -> str:
+    return f"""
+        SELECT mart, sale_date, channel, category, order_count, units_sold, revenue, avg_line_total, avg_unit_price
+        FROM (SELECT 'daily' AS mart, * FROM ({daily_mart(sales)})
+            UNION ALL BY NAME SELECT 'channel' AS mart, * FROM ({channel_mart(sales)}))"""
+
+
 def layers(messages_where: str = "true", customers_where: str = "true") -> str:
     """A WITH clause that defines all seven tables, over the messages and customers that meet the conditions."""
     return f"""
@@ -81,15 +103,8 @@ def layers(messages_where: str = "true", customers_where: str = "true") -> str:
     silver_both AS (SELECT {SALE} FROM silver_batch UNION ALL SELECT {SALE} FROM silver_stream),
     silver_unified AS MATERIALIZED (
         SELECT * FROM silver_both QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY {SURVIVOR_ORDER}) = 1),
-    gold_daily_summary AS (
-        SELECT sold_at::DATE AS sale_date, category, count(DISTINCT sale_id) AS order_count,
-            sum(quantity)::BIGINT AS units_sold, {total("line_total")}::DOUBLE AS revenue,
-            {rounded_mean("line_total")} AS avg_line_total
-        FROM silver_unified GROUP BY ALL),
-    gold_channel_performance AS (
-        SELECT channel, category, count(DISTINCT sale_id) AS order_count, {total("line_total")}::DOUBLE AS revenue,
-            {rounded_mean("unit_price")} AS avg_unit_price
-        FROM silver_unified GROUP BY ALL)
+    gold_daily_summary AS ({daily_mart("silver_unified")}),
+    gold_channel_performance AS ({channel_mart("silver_unified")})
     """
 
 

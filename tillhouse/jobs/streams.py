@@ -5,8 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.replay import Replay
+from tillhouse.operators import gold
 from tillhouse.operators.reconciliation import file_totals
-from tillhouse.schemas import AMENDMENT_SCHEMA, COORDINATES, SALE_COLUMNS
+from tillhouse.operators.unify import pick_survivors
+from tillhouse.plans.marts import rebuild_mart
+from tillhouse.plans.refresh import Feeds, refresh_all, store_unified
+from tillhouse.schemas import COORDINATES, GOLD_CHANNEL, GOLD_DAILY, SALE_COLUMNS, SILVER_UNIFIED
+from tillhouse.sources.file_streams import amendment_stream
 from tillhouse.storage.scratch import scratch_path
 from tillhouse.streaming import amendments, conflicts, dedup, ingest, sessions, unified, windows
 from tillhouse.streaming.job import StreamJob
@@ -34,32 +39,50 @@ def stream_bounded_dedup(spark: SparkSession, data_dir: str, horizon: timedelta
 
 
 def stream_unified_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start unified sales from the export and merge each batch of messages into them."""
+    """Start the unified table from the export and merge each batch of messages into it."""
     replay = Replay(spark, data_dir)
-    replay.run_in_waves(lambda: unified.unified_upserts(replay.warehouse, replay.topic, replay.booked()))
-    return replay.table(unified.live_sales(replay.warehouse).name)
+    store_unified(replay.warehouse, pick_survivors(replay.booked()))
+    replay.run_in_waves(lambda: unified.sale_merging(replay.warehouse, replay.topic))
+    return replay.table(SILVER_UNIFIED)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the daily mart from the export and revise only the groups that each batch of messages changes."""
     replay = Replay(spark, data_dir)
-    warehouse = replay.warehouse
-    replay.run_in_waves(lambda: unified.unified_upserts(warehouse, replay.topic, replay.booked(), daily_mart=True))
-    return unified.live_daily_mart(warehouse).read().drop("totalled_orders")
+    store_unified(replay.warehouse, pick_survivors(replay.booked()))
+    rebuild_mart(replay.warehouse, GOLD_DAILY)
+    replay.run_in_waves(lambda: unified.sale_merging(replay.warehouse, replay.topic))
+    return replay.table(GOLD_DAILY)
+
+
+def stream_all_layers(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
+    """Stream messages and out-of-order amendments through all seven tables, and return both marts, stacked."""
+    replay = Replay(spark, data_dir)
+    warehouse, folder, portions = replay.warehouse, scratch_path(spark, "amendments"), iter(range(waves))
+    replay.topic.deliver(replay.recording.messages().limit(0))
+    refresh_all(warehouse, Feeds(replay.export, replay.topic))
+
+    def merge_some_amendments(*_: datetime | None) -> None:
+        some = replay.recording.amendments().where(f"pmod(hash(change_id), {waves}) = {next(portions)}")
+        some.write.parquet(folder, mode="append")
+        unified.amendment_merging(warehouse, amendment_stream(spark, folder)).drain()
+
+    replay.run_in_waves(lambda: unified.sale_merging(warehouse, replay.topic), waves, merge_some_amendments)
+    return gold.stacked(replay.table(GOLD_DAILY), replay.table(GOLD_CHANNEL))
 
 
 def stream_channel_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each channel's sales and revenue over the last hour of sale time, every 15 minutes."""
     replay = Replay(spark, data_dir)
     replay.run_in_waves(lambda: windows.window_tracking(replay.warehouse, replay.topic))
-    return windows.live_channel_windows(replay.warehouse).read()
+    return replay.table(windows.CHANNEL_WINDOWS)
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each customer's streamed purchases into sessions that end after 30 quiet minutes."""
     replay = Replay(spark, data_dir)
     replay.run_in_waves(lambda: sessions.session_tracking(replay.warehouse, replay.topic))
-    return sessions.live_sessions(replay.warehouse).read()
+    return replay.table(sessions.CUSTOMER_SESSIONS)
 
 
 def stream_booking_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +102,10 @@ def stream_amendment_match(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.recording.amendments(start, end).write.parquet(folder, mode="append")
 
     def matching() -> StreamJob:
-        arriving = spark.readStream.schema(AMENDMENT_SCHEMA).parquet(folder)
-        return amendments.amendment_matching(replay.warehouse, replay.topic, arriving)
+        return amendments.amendment_matching(replay.warehouse, replay.topic, amendment_stream(spark, folder))
 
     replay.run_in_waves(matching, also_deliver=deliver_amendments)
-    return amendments.live_prompt_amendments(replay.warehouse).read()
+    return replay.table(amendments.PROMPT_AMENDMENTS)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:

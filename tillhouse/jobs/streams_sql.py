@@ -1,7 +1,7 @@
 """The final results of `streams` in DuckDB's SQL. Those that equal a batch table are in `layers_sql`."""
 
-from tillhouse.jobs.replay_sql import DETAILS, LAYERS, SALE, total_or_zero
-from tillhouse.jobs.upkeep_sql import AMENDMENT_TABLES, DROP_SALES_TABLES
+from tillhouse.jobs.replay_sql import DETAILS, LAYERS, SALE, stacked_marts, total_or_zero
+from tillhouse.jobs.upkeep_sql import AMENDMENT_TABLES, DROP_SALES_TABLES, SALES_AFTER_AMENDMENTS
 from tillhouse.schemas import SALE_DETAILS
 
 LOCATED_SALES = f"{LAYERS} SELECT topic, msg_partition, msg_offset, {SALE} FROM silver_stream"
@@ -45,3 +45,5 @@ FILE_TOTALS = f"""WITH {DROP_SALES_TABLES}
         FROM drop_records GROUP BY ALL) LEFT JOIN drop_sales USING (file_name)
     GROUP BY ALL
 """
+
+MARTS_AFTER_AMENDMENTS = stacked_marts(f"({SALES_AFTER_AMENDMENTS})")

@@ -2,7 +2,7 @@
 
 from tillhouse.jobs.files_sql import DROP_TABLES
 from tillhouse.jobs.layers_sql import TABLE_TOTALS, TOTALS_PER_TABLE
-from tillhouse.jobs.replay_sql import DETAILS, LAYERS, SALE, cleaned, layers, typed_cells
+from tillhouse.jobs.replay_sql import DETAILS, LAYERS, SALE, SURVIVOR_ORDER, cleaned, layers, number, typed_cells
 
 DROP_SALES_TABLES = f"""{DROP_TABLES},
     drop_fields AS ({typed_cells("drop_records")}),
@@ -19,19 +19,27 @@ AMENDMENT_TABLES = f"""
         FROM amendment_cells WHERE change_type = 'DELETE' AND amendment_cells.sale_id <> '')
 """
 
-SALES_AFTER_DROPS = f"""{LAYERS}, {DROP_SALES_TABLES},
+
+def after_drops(tables: str) -> str:
+    return f"""{tables}, {DROP_SALES_TABLES},
     incoming AS (
         FROM drop_sales QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY file_name DESC, {DETAILS}) = 1)
     SELECT {SALE}, if(sale_id IN (SELECT sale_id FROM silver_unified), 'replaced', 'inserted') AS outcome FROM incoming
-    UNION ALL SELECT *, 'kept' FROM silver_unified ANTI JOIN incoming USING (sale_id)
-"""
+    UNION ALL SELECT *, 'kept' FROM silver_unified ANTI JOIN incoming USING (sale_id)"""
+
 
-SALES_AFTER_AMENDMENTS = f"""{LAYERS}, {AMENDMENT_TABLES},
+def after_amendments(tables: str, amendments_where: str = "true") -> str:
+    return f"""{tables}, {AMENDMENT_TABLES},
     deciding AS (
-        FROM amendments QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY changed_at DESC, change_id DESC) = 1)
+        FROM amendments WHERE {amendments_where}
+        QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY changed_at DESC, change_id DESC) = 1)
     SELECT {SALE} FROM deciding WHERE change_type = 'UPSERT'
-    UNION ALL FROM silver_unified ANTI JOIN deciding USING (sale_id)
-"""
+    UNION ALL FROM silver_unified ANTI JOIN deciding USING (sale_id)"""
+
+
+SALES_AFTER_DROPS = after_drops(LAYERS)
+
+SALES_AFTER_AMENDMENTS = after_amendments(LAYERS)
 
 SALE_STATES = f"""{LAYERS}, {AMENDMENT_TABLES}
     SELECT {SALE}, change_id, changed_at AS valid_from,
@@ -60,6 +68,32 @@ TOTALS_AROUND_ERASURE = f"""
         JOIN ({layers(customers_where=_NOT_ERASED)} {TOTALS_PER_TABLE}) AS later USING (table_name)
 """
 
+SALES_AFTER_FULL_CYCLE = f"""{layers(customers_where=_NOT_ERASED)}, {DROP_SALES_TABLES}, {AMENDMENT_TABLES}
+    SELECT {SALE} FROM (
+        FROM (FROM silver_unified UNION ALL BY NAME FROM drop_sales UNION ALL BY NAME FROM amendments)
+        WHERE {_NOT_ERASED}
+        QUALIFY row_number() OVER (
+            PARTITION BY sale_id ORDER BY changed_at DESC, change_id DESC, file_name DESC, {DETAILS}) = 1)
+    WHERE change_type IS DISTINCT FROM 'DELETE'
+"""
+
+_RESPELLED = r"replace(regexp_replace(trim({}, ' '), '^\$', ''), ',', '.')"
+
+SALES_AFTER_PRICE_REPAIRS = f"""{LAYERS},
+    repaired_cells AS ({typed_cells(f"(SELECT * REPLACE ({_RESPELLED.format('price')} AS price) FROM bronze_batch)")}),
+    repaired_messages AS (
+        SELECT * REPLACE ({number(_RESPELLED.format("payload ->> 'price'"))} AS price)
+        FROM bronze_stream WHERE json_type(payload, 'price') = 'VARCHAR'),
+    survivors AS (
+        FROM (FROM silver_both
+            UNION ALL SELECT {SALE} FROM ({cleaned("repaired_cells", "BATCH_CSV")})
+            UNION ALL SELECT {SALE} FROM ({cleaned("repaired_messages", "STREAMING_KAFKA")}))
+        QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY {SURVIVOR_ORDER}) = 1)
+    SELECT *, 'kept' AS outcome FROM (FROM survivors INTERSECT FROM silver_unified)
+    UNION ALL SELECT *, if(sale_id IN (SELECT sale_id FROM silver_unified), 'replaced', 'inserted')
+    FROM (FROM survivors EXCEPT FROM silver_unified)
+"""
+
 _IN_MARCH = "coalesce(sale_date BETWEEN '2025-03-01' AND '2025-03-31', false)"
 
 BACKFILLED_DAILY_MART = f"""

@@ -1,49 +1,143 @@
 """Table history: committing the recorded refreshes one by one, then looking back at them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions import money
 from tillhouse.functions.times import first_not_before
-from tillhouse.jobs.replay import MAY, Replay
+from tillhouse.jobs.replay import APRIL, JUNE, MAY, Replay
+from tillhouse.operators.changes import compare_versions, corrections_from_amendments, unify_corrected
 from tillhouse.operators.silver import clean_messages
-from tillhouse.schemas import BRONZE_STREAM, SILVER_COLUMNS, SILVER_STREAM
+from tillhouse.plans import corrections
+from tillhouse.plans.inventory import audit_history
+from tillhouse.plans.marts import revise_marts
+from tillhouse.plans.refresh import Feeds, refresh_all, store_unified
+from tillhouse.schemas import BRONZE_STREAM, GOLD_CHANNEL, LAYER_TABLES, SILVER_COLUMNS, SILVER_STREAM, SILVER_UNIFIED
 from tillhouse.storage.history import TableHistory
+from tillhouse.storage.scratch import materialize
+
+_ARRIVAL = "_kafka_timestamp"
 
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the commits of the message log, each with its parent and the number of rows that it added."""
     replay = Replay(spark, data_dir, keep_history=True)
     messages = replay.messages()
-    return _commit_snapshots(replay, BRONZE_STREAM, messages, messages.columns).commits().drop("operation")
+    return _append_snapshots(replay, BRONZE_STREAM, messages, messages.columns).commits().drop("operation")
 
 
 def version_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows in each stored version of the stream's silver table."""
-    return _silver_history(Replay(spark, data_dir, keep_history=True)).row_counts()
+    replay = Replay(spark, data_dir, keep_history=True)
+    return _append_snapshots(replay, SILVER_STREAM, _arriving_sales(replay), SILVER_COLUMNS).row_counts()
 
 
 def read_version(spark: SparkSession, data_dir: str, as_of: datetime = MAY) -> DataFrame:
-    """Read the stream's silver table as it stood at `as_of`. Before its first commit it has no rows."""
+    """Read the stream's silver table as it stood at `as_of`, though later refreshes have replaced its contents."""
     replay = Replay(spark, data_dir, keep_history=True)
-    history = _silver_history(replay)
+    history = _replace_silver_at_each_snapshot(replay)
     snapshot_id = history.snapshot_at(as_of)
-    rows = replay.table(SILVER_STREAM).limit(0) if snapshot_id is None else history.read(snapshot_id)
-    return rows.select(F.lit(snapshot_id).cast("bigint").alias("snapshot_id"), "*").drop("_ingestion_time")
+    rows = _version_reader(replay, SILVER_STREAM)(snapshot_id)
+    return rows.select(_id_column(snapshot_id, "snapshot_id"), "*").drop("_ingestion_time")
+
+
+def version_expiry(spark: SparkSession, data_dir: str, limit: datetime = MAY) -> DataFrame:
+    """Expire the silver versions that were superseded by `limit`, then measure those that can still be read."""
+    history = _replace_silver_at_each_snapshot(Replay(spark, data_dir, keep_history=True))
+    every_commit = history.commits().select("version_no", "snapshot_id", "committed_at")
+    history.expire(limit)
+    measures = F.count("*").alias("row_count"), money.total("line_total").alias("revenue")
+    measured = history.read_all().groupBy("snapshot_id").agg(*measures)
+    kept = history.commits().select("snapshot_id").join(measured, "snapshot_id", "left").fillna(0)
+    reported = every_commit.join(kept, "snapshot_id", "left").withColumn("expired", F.isnull("row_count"))
+    return reported.select(*every_commit.columns, "expired", "row_count", "revenue")
+
+
+def version_changes(spark: SparkSession, data_dir: str, from_id: int | None = None, to_id: int | None = None) -> DataFrame:
+    """List the sales inserted, replaced and deleted between two snapshots; by default April's first and the newest."""
+    replay = Replay(spark, data_dir, keep_history=True)
+    snapshots = replay.recording.snapshots()
+    silver = materialize(_arriving_sales(replay).unionByName(replay.booked(), allowMissingColumns=True))
+    amendments = materialize(corrections_from_amendments(replay.recording.amendments()))
+    replay.warehouse.create(SILVER_UNIFIED, silver.drop(_ARRIVAL).schema)
+    for snapshot in snapshots:
+        arrived = silver.where(F.isnull(_ARRIVAL) | (F.col(_ARRIVAL) <= snapshot.committed_at)).drop(_ARRIVAL)
+        in_effect = amendments.where(F.col("changed_at") <= snapshot.committed_at)
+        store_unified(replay.warehouse, unify_corrected(arrived, in_effect), snapshot)
+
+    if from_id is None:
+        from_id = TableHistory(replay.warehouse, SILVER_UNIFIED).snapshot_at(APRIL)
+    if to_id is None and snapshots:
+        to_id = snapshots[-1].snapshot_id
+    compared = compare_versions(*map(_version_reader(replay, SILVER_UNIFIED), (from_id, to_id)))
+    ids = _id_column(from_id, "from_snapshot_id"), _id_column(to_id, "to_snapshot_id")
+    return compared.where("outcome <> 'kept'").select(*ids, "*")
+
+
+def version_rollback(spark: SparkSession, data_dir: str, first_run_at: datetime = JUNE) -> DataFrame:
+    """Merge the amendments by mistake, roll that back, and refresh. Returns the channel mart after each phase."""
+    replay = Replay(spark, data_dir, keep_history=True)
+    warehouse, phases = replay.warehouse, []
 
+    def note(phase: str) -> None:
+        phases.append(warehouse.read(GOLD_CHANNEL).selectExpr(f"'{phase}' AS phase", "*"))
 
-def _silver_history(replay: Replay) -> TableHistory:
-    """Cleaning works row by row, so a version is the previous one plus the new messages' sales."""
-    sales = clean_messages(replay.messages(), keep=["_kafka_timestamp"])
-    return _commit_snapshots(replay, SILVER_STREAM, sales, SILVER_COLUMNS)
+    refresh_all(warehouse, replay.feeds(end=first_run_at))
+    corrections.merge_drops(warehouse, replay.with_drops())
+    last_good = TableHistory(warehouse, SILVER_UNIFIED).commits().tail(1)[0].snapshot_id
+    corrections.merge_amendments(warehouse, replay.recording.amendments())
+    revise_marts(warehouse)
+    note("mistaken")
+    corrections.roll_back(warehouse, last_good)
+    note("restored")
+    refresh_all(warehouse, replay.feeds(start=first_run_at))
+    note("refreshed")
+    return reduce(DataFrame.union, phases)
 
 
-def _commit_snapshots(replay: Replay, table: str, rows: DataFrame, columns: Sequence[str]) -> TableHistory:
+def sql_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh at each recorded commit, then measure every version of all seven tables through SQL alone."""
+    replay = Replay(spark, data_dir, keep_history=True)
+    waiting = replay.recording.messages()
+    for snapshot in replay.recording.snapshots():
+        replay.topic.deliver(waiting.where(F.col("timestamp") <= snapshot.committed_at))
+        waiting = replay.recording.messages().where(F.col("timestamp") > snapshot.committed_at)
+        with replay.warehouse.one_snapshot(LAYER_TABLES, snapshot):
+            refresh_all(replay.warehouse, Feeds(replay.export, replay.topic), incremental=True)
+    return audit_history(replay.warehouse)
+
+
+def _arriving_sales(replay: Replay) -> DataFrame:
+    return clean_messages(replay.messages(), keep=[_ARRIVAL])
+
+
+def _append_snapshots(replay: Replay, table: str, rows: DataFrame, columns: Sequence[str]) -> TableHistory:
     """Append one version per recorded commit, with the rows whose message arrived since the commit before."""
     snapshots = replay.recording.snapshots()
-    commit_no = first_not_before([snapshot.committed_at for snapshot in snapshots], F.col("_kafka_timestamp"))
+    commit_no = first_not_before([snapshot.committed_at for snapshot in snapshots], F.col(_ARRIVAL))
     committed = rows.select(*columns, commit_no.alias("commit_no")).where(f"commit_no < {len(snapshots)}")
     replay.warehouse.append_backlog(table, committed, "commit_no", snapshots)
     return TableHistory(replay.warehouse, table)
+
+
+def _replace_silver_at_each_snapshot(replay: Replay) -> TableHistory:
+    sales = materialize(_arriving_sales(replay))
+    replay.warehouse.create(SILVER_STREAM, sales.drop(_ARRIVAL).schema)
+    for snapshot in replay.recording.snapshots():
+        arrived = sales.where(F.col(_ARRIVAL) <= snapshot.committed_at).drop(_ARRIVAL)
+        replay.warehouse.replace(SILVER_STREAM, arrived, snapshot=snapshot)
+    return TableHistory(replay.warehouse, SILVER_STREAM)
+
+
+def _version_reader(replay: Replay, table: str) -> Callable[[int | None], DataFrame]:
+    """Reads a version by its snapshot id. None stands for the time before the first commit, without rows."""
+    history, empty = TableHistory(replay.warehouse, table), replay.warehouse.read(table).limit(0)
+    return lambda snapshot_id: empty if snapshot_id is None else history.read(snapshot_id)
+
+
+def _id_column(snapshot_id: int | None, name: str) -> Column:
+    return F.lit(snapshot_id).cast("bigint").alias(name)

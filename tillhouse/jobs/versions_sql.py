@@ -1,6 +1,7 @@
 """The results of `versions` in DuckDB's SQL."""
 
-from tillhouse.jobs.replay_sql import LAYERS, SALE
+from tillhouse.jobs.replay_sql import LAYERS, SALE, channel_mart, layers, total
+from tillhouse.jobs.upkeep_sql import AMENDMENT_TABLES, SALES_AFTER_DROPS, after_amendments, after_drops
 
 VERSIONS_TABLE = """
     versions AS (
@@ -28,3 +29,42 @@ SILVER_STREAM_IN_MAY = f"""{LAYERS}, {VERSIONS_TABLE}
     FROM silver_stream JOIN (FROM versions WHERE committed_at <= '2025-05-01' ORDER BY version_no DESC LIMIT 1)
         ON msg_time <= committed_at
 """
+
+VERSIONS_AFTER_EXPIRY = f"""{LAYERS}, {VERSIONS_TABLE}
+    SELECT version_no, snapshot_id, committed_at, expired,
+        CASE WHEN NOT expired THEN count(sale_id) END AS row_count,
+        CASE WHEN NOT expired THEN coalesce({total("line_total")}, 0)::DOUBLE END AS revenue
+    FROM (SELECT *, coalesce(lead(committed_at) OVER (ORDER BY version_no) <= '2025-05-01', false) AS expired
+        FROM versions) LEFT JOIN silver_stream ON msg_time <= committed_at
+    GROUP BY version_no, snapshot_id, committed_at, expired
+"""
+
+
+def _amended_version(which: str, side: str) -> str:
+    moment = f"(SELECT make_timestamp(epoch_us(max(committed_at))) FROM snapshot_log WHERE {which})"
+    values = (f"{name} AS {name.removeprefix('_')}_{side}" for name in SALE.split(", ")[1:])
+    sales = after_amendments(layers(f"msg_time <= {moment}"), f"changed_at <= {moment}")
+    return f"(SELECT sale_id, ({SALE}) AS {side}_row, {', '.join(values)} FROM ({sales}))"
+
+
+_BY_APRIL = "make_timestamp(epoch_us(committed_at)) <= '2025-04-01'"
+_LAST_ID = "SELECT arg_max(snapshot_id, (committed_at, snapshot_id)) FROM snapshot_log"
+
+CHANGES_SINCE_APRIL = f"""
+    SELECT ({_LAST_ID} WHERE {_BY_APRIL}) AS from_snapshot_id, ({_LAST_ID}) AS to_snapshot_id, sale_id,
+        CASE WHEN before_row IS NULL THEN 'inserted' WHEN after_row IS NULL THEN 'deleted' ELSE 'replaced' END outcome,
+        * EXCLUDE (sale_id, before_row, after_row)
+    FROM {_amended_version(_BY_APRIL, "before")} FULL JOIN {_amended_version("true", "after")} USING (sale_id)
+    WHERE before_row IS DISTINCT FROM after_row
+"""
+
+CHANNEL_MART_AROUND_A_ROLLBACK = f"""
+    WITH restored AS (SELECT {SALE} FROM ({after_drops(layers("msg_time < '2025-06-01'"))})), {AMENDMENT_TABLES},
+    mistaken AS (
+        FROM (FROM restored UNION ALL BY NAME FROM amendments)
+        QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY changed_at DESC, change_id DESC) = 1
+            AND change_type IS DISTINCT FROM 'DELETE')
+    SELECT 'mistaken' AS phase, * FROM ({channel_mart("mistaken")})
+    UNION ALL SELECT 'restored', * FROM ({channel_mart("restored")})
+    UNION ALL SELECT 'refreshed', * FROM ({channel_mart(f"({SALES_AFTER_DROPS})")})
+"""

@@ -1,26 +1,64 @@
 """Row-level changes to unified sales.
 
 A change set has one row per sale id: a whole silver row to insert or replace, or an id marked `_removed`.
+Corrections are such rows from amendments and branch files, any number per sale id. Of these the latest amendment
+decides, and without one the file whose name sorts last, in whatever order they arrive.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import HOUR, time_slot
 from tillhouse.operators.bronze import land_cells, stamp_lineage
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.ordering import first_per_key, with_previous
+from tillhouse.operators.ordering import with_previous
 from tillhouse.operators.silver import clean_cells
-from tillhouse.operators.unify import pick_survivors
-from tillhouse.schemas import AMENDMENT_SOURCE, SILVER_COLUMNS
+from tillhouse.operators.unify import pick_survivors, survivor_order
+from tillhouse.schemas import AMENDMENT_SOURCE, SALE_COLUMNS, SILVER_COLUMNS
 
 _CHANGE_COLUMNS = ("change_id", "changed_at", "change_type")
 
 
+def deciding(corrections: DataFrame) -> DataFrame:
+    """The change set of each sale's deciding correction."""
+    return pick_survivors(corrections, prefer=[F.desc_nulls_last(name) for name in ("changed_at", "change_id", "file_name")])
+
+
 def unify_corrected(silver: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Unify `silver` while the change with the highest `_merge_no` overrules all other rows of its sale."""
+    """Unify `silver` while a sale's deciding correction overrules all its other rows."""
     rivals = silver.withColumn("_removed", F.lit(False)).unionByName(corrections, allowMissingColumns=True)
-    return pick_survivors(rivals, prefer=[F.desc_nulls_last("_merge_no")]).where("NOT _removed").select(silver.columns)
+    return deciding(rivals).where("NOT _removed").select(silver.columns)
+
+
+def survivor_changes(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The arriving rows that win their sale id, and the stored rows that they displace, marked `_removed`.
+
+    `stored` has at most one row per id, and a tie leaves it in place.
+    """
+    rivals = stored.selectExpr("*", "true AS _removed").unionByName(pick_survivors(arriving).selectExpr("*", "false AS _removed"))
+    place = F.row_number().over(Window.partitionBy("sale_id").orderBy(*survivor_order(), F.desc("_removed")))
+    return rivals.withColumn("_place", place).where("_place = if(_removed, 2, 1)").drop("_place")
+
+
+def compare_versions(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Each sale of two unified tables as `inserted`, `deleted`, `replaced` or `kept`, with its values in both.
+
+    The values' columns end in `_before` and `_after`. The time of loading is not compared.
+    """
+    values = [*SALE_COLUMNS[1:], "source"]
+
+    def side(sales: DataFrame, name: str) -> DataFrame:
+        return sales.withColumnRenamed("_source", "source").select("sale_id", F.struct(*values).alias(name))
+
+    outcome = """
+        CASE
+            WHEN before IS NULL THEN 'inserted'
+            WHEN after IS NULL THEN 'deleted'
+            ELSE if(before <=> after, 'kept', 'replaced')
+        END AS outcome
+    """
+    both = (f"{name}.{value} AS {value}_{name}" for name in ("before", "after") for value in values)
+    return side(older, "before").join(side(newer, "after"), "sale_id", "full").selectExpr("sale_id", outcome, *both)
 
 
 def change_outcomes(sales: DataFrame, changes: DataFrame) -> DataFrame:
@@ -32,10 +70,11 @@ def change_outcomes(sales: DataFrame, changes: DataFrame) -> DataFrame:
     return changes.join(known, "sale_id", "left").selectExpr("sale_id", f"{outcome} AS outcome")
 
 
-def changes_from_drops(records: DataFrame) -> DataFrame:
-    """Upserts from branch files. Of several files with the same sale, the one whose name sorts last wins."""
-    sales = clean_cells(land_cells(records), keep=["file_name"])
-    return pick_survivors(sales, prefer=[F.desc("file_name")]).selectExpr(*SILVER_COLUMNS, "false AS _removed")
+def corrections_from_drops(records: DataFrame) -> DataFrame:
+    """The valid sales of branch files as corrections."""
+    return clean_cells(land_cells(records), keep=["file_name"]).selectExpr(
+        *SILVER_COLUMNS, "false AS _removed", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id", "file_name"
+    )
 
 
 def valid_amendments(amendments: DataFrame) -> DataFrame:
@@ -46,17 +85,11 @@ def valid_amendments(amendments: DataFrame) -> DataFrame:
     return upserts.unionByName(deletes.selectExpr("trim(sale_id) AS sale_id", *_CHANGE_COLUMNS), True)
 
 
-def changes_from_amendments(amendments: DataFrame) -> DataFrame:
-    """Each sale's last valid amendment, with its `changed_at` and `change_id`."""
-    latest = first_per_key(valid_amendments(amendments), ["sale_id"], [F.desc("changed_at"), F.desc("change_id")])
-    return latest.selectExpr(*SILVER_COLUMNS, "change_type = 'DELETE' AS _removed", "changed_at", "change_id")
-
-
-def without_outdated(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """The amendments' `changes`, but for those of a sale to which a later amendment has already been `applied`."""
-    newest = applied.groupBy("sale_id").agg(F.expr("max(struct(changed_at, change_id)) AS _applied"))
-    compared = changes.join(newest, "sale_id", "left")
-    return compared.where("_applied IS NULL OR struct(changed_at, change_id) >= _applied").drop("_applied")
+def corrections_from_amendments(amendments: DataFrame) -> DataFrame:
+    """The valid amendments as corrections."""
+    return valid_amendments(amendments).selectExpr(
+        *SILVER_COLUMNS, "change_type = 'DELETE' AS _removed", "changed_at", "change_id", "string(NULL) AS file_name"
+    )
 
 
 def changes_filling_categories(sales: DataFrame) -> DataFrame:

@@ -5,26 +5,54 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.times import utc_date
+from tillhouse.operators.summaries import SUMS, Summary
+
+
+def _daily_terms(sign: Column) -> dict[str, Column]:
+    return {"units": sign * F.col("quantity"), "with_units": _count_of("quantity", sign), **_revenue_terms(sign)}
+
+
+def _daily_figures(sums: Column) -> dict[str, Column]:
+    return {
+        "order_count": sums["sales"],
+        "units_sold": F.when(sums["with_units"] > 0, sums["units"]),
+        "revenue": _revenue(sums),
+        "avg_line_total": money.mean(sums["revenue"], sums["with_revenue"]),
+    }
+
+
+def _channel_terms(sign: Column) -> dict[str, Column]:
+    return {"prices": money.tally(sign * F.col("unit_price"), money.PRICE_PLACES), **_revenue_terms(sign)}
+
+
+def _channel_figures(sums: Column) -> dict[str, Column]:
+    mean_price = money.mean(sums["prices"], sums["sales"])
+    return {"order_count": sums["sales"], "revenue": _revenue(sums), "avg_unit_price": mean_price}
+
+
+DAILY = Summary(("sale_date", "category"), _daily_terms, _daily_figures)
+BY_CHANNEL = Summary(("channel", "category"), _channel_terms, _channel_figures)
+
+
+def dated(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("sale_date", utc_date("sold_at"))
 
 
 def daily_summary(sales: DataFrame, ids_repeat: bool = False) -> DataFrame:
     """Orders, units, revenue and mean line total per sale date and category."""
-    revenue = money.total("line_total")
-    return sales.groupBy(utc_date("sold_at").alias("sale_date"), "category").agg(
-        _order_count(ids_repeat),
-        F.sum("quantity").alias("units_sold"),
-        revenue.alias("revenue"),
-        money.share_of(revenue, F.count("line_total")).alias("avg_line_total"),
-    )
+    return _figures(DAILY, dated(sales), ids_repeat)
 
 
 def channel_performance(sales: DataFrame, ids_repeat: bool = False) -> DataFrame:
     """Orders, revenue and mean unit price (not weighted by quantity) per channel and category."""
-    return sales.groupBy("channel", "category").agg(
-        _order_count(ids_repeat),
-        money.total("line_total").alias("revenue"),
-        money.mean_price(F.col("unit_price")).alias("avg_unit_price"),
-    )
+    return _figures(BY_CHANNEL, sales, ids_repeat)
+
+
+def stacked(daily_mart: DataFrame, channel_mart: DataFrame) -> DataFrame:
+    """The rows of both marts, told apart by `mart`, with nulls for the columns of the other."""
+    daily, by_channel = daily_mart.selectExpr("'daily' AS mart", "*"), channel_mart.selectExpr("'channel' AS mart", "*")
+    measures = ["order_count", "units_sold", "revenue", "avg_line_total", "avg_unit_price"]
+    return daily.unionByName(by_channel, True).select("mart", "sale_date", "channel", "category", *measures)
 
 
 def revenue_per_channel(channel_mart: DataFrame) -> DataFrame:
@@ -40,6 +68,21 @@ def highest_revenue_first(mart: DataFrame) -> DataFrame:
     return mart.orderBy(F.desc_nulls_last("revenue"))
 
 
-def _order_count(ids_repeat: bool) -> Column:
-    """Distinct sale ids. Unified sales have each id once, so counting rows saves shuffling the ids."""
-    return (F.count_distinct("sale_id") if ids_repeat else F.count("*")).alias("order_count")
+def _figures(summary: Summary, sales: DataFrame, ids_repeat: bool) -> DataFrame:
+    """Orders are distinct sale ids. Unified sales have each id once, so counting rows saves shuffling the ids."""
+    if not ids_repeat:
+        return summary.of(sales).drop(SUMS)
+    counted = summary.of(sales, F.count_distinct("sale_id").alias("_ids"))
+    return counted.withColumn("order_count", F.col("_ids")).drop(SUMS, "_ids")
+
+
+def _revenue_terms(sign: Column) -> dict[str, Column]:
+    return {"revenue": money.tally(sign * F.col("line_total")), "with_revenue": _count_of("line_total", sign)}
+
+
+def _revenue(sums: Column) -> Column:
+    return F.when(sums["with_revenue"] > 0, money.value(sums["revenue"]))
+
+
+def _count_of(column: str, sign: Column) -> Column:
+    return F.when(F.isnull(column), 0).otherwise(sign)

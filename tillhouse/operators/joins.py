@@ -1,6 +1,8 @@
 """Joining many rows, among which one key may dominate, to a lookup of unknown size."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from tillhouse.settings import broadcast_limit, shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 _HOT_SHARE = 0.001
+_MOST_ID_RANGES = 100
 
 
 class Lookup:
@@ -38,6 +41,20 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return Lookup(lookup, keys).join(rows, how)
 
 
+def rows_with_ids(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a table that is bucketed and sorted by the text `key`, whose key is among those `wanted`.
+
+    Ids are handed out in sequence, so a batch's lie in a few narrow ranges. A filter on those lets Parquet skip
+    the rest of the table. Ids that are scattered more widely give the same result from a whole scan.
+    """
+    ids = wanted.select(key).where(F.isnotnull(key))
+    alike = ids.groupBy(F.length(key), F.expr(f"left({key}, length({key}) - 6)"))
+    ranges = alike.agg(F.min(key), F.max(key)).take(_MOST_ID_RANGES + 1)
+    if len(ranges) <= _MOST_ID_RANGES:
+        stored = stored.where(reduce(or_, (F.col(key).between(low, high) for *_, low, high in ranges), F.lit(False)))
+    return stored.join(ids.distinct(), key, "left_semi")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads each hot key of `rows` over all partitions and copies its lookup row to them.
 
@@ -49,7 +66,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{hot}L' for hot in hot_hashes)})" if hot_hashes else "false")
 
     # The partition id spreads exact copies too, and unlike a random number it is the same when a task is retried.
-    row_salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    row_salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), salts)
     salted = rows.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_lookup, rows_with_ids
 from tillhouse.operators.silver import is_valid_sale, read_cells
 from tillhouse.operators.unify import pick_survivors, survivor_rank
 from tillhouse.schemas import BATCH_SOURCE, SALE_COLUMNS, SALE_DETAILS, STREAM_SOURCE
@@ -62,23 +62,18 @@ def repeated_ids(silver: DataFrame) -> DataFrame:
             F.expr(f"count_if(_source = '{BATCH_SOURCE}') AS batch_rows"),
             F.expr("count(*) AS copies"),
             F.expr("min(_ingestion_time) AS _ingestion_time"),
+            money.add(money.tally("line_total")).alias("revenue"),
         )
         .withColumn("_source", F.expr(f"if(batch_rows > 0, '{BATCH_SOURCE}', '{STREAM_SOURCE}')"))
     )
+    kept_revenue = money.tally(F.min_by("line_total", survivor_rank()))
     per_id = variants.groupBy("sale_id").agg(
         F.expr("sum(batch_rows) AS batch_rows"),
         F.expr("sum(copies - batch_rows) AS stream_rows"),
         F.expr("count(*) AS variants"),
-        F.sum(money.cents("line_total") * F.col("copies")).alias("all_cents"),
-        F.min_by(money.cents("line_total"), survivor_rank()).alias("kept_cents"),
-    )
-    return per_id.where("batch_rows + stream_rows > 1").selectExpr(
-        "sale_id",
-        "batch_rows",
-        "stream_rows",
-        "variants",
-        "(coalesce(all_cents, 0) - coalesce(kept_cents, 0)) / 100 AS dropped_revenue",
+        money.difference(money.add("revenue"), kept_revenue).alias("dropped_revenue"),
     )
+    return per_id.where("batch_rows + stream_rows > 1")
 
 
 def compare_feeds(booked: DataFrame, streamed: DataFrame) -> DataFrame:
@@ -108,6 +103,6 @@ def compare_feeds(booked: DataFrame, streamed: DataFrame) -> DataFrame:
 def contradicting(streamed: DataFrame, booked: DataFrame) -> DataFrame:
     """The streamed rows that differ from their sale's one `booked` row, with its line total as `booked_total`."""
     details = f"struct({', '.join(SALE_DETAILS)})"
-    concerned = booked.join(streamed.select("sale_id").distinct(), "sale_id", "left_semi")
+    concerned = rows_with_ids(booked, streamed, "sale_id")
     bookings = concerned.selectExpr("sale_id", f"{details} AS _booked", "line_total AS booked_total")
     return join_lookup(streamed, bookings, ["sale_id"]).where(f"{details} <> _booked").drop("_booked")

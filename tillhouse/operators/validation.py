@@ -18,11 +18,12 @@ _REJECTION_REASON = """
 """
 
 
-def rejections(bronze_cells: DataFrame, bronze_messages: DataFrame) -> DataFrame:
+def rejections(bronze_cells: DataFrame, bronze_messages: DataFrame, repair_prices: bool = False) -> DataFrame:
     """Every record that does not reach silver, whole (`raw_cells` or `raw_payload`), with the first reason why."""
     shared = [*LINEAGE_COLUMNS, "sale_id", _REJECTION_REASON]
-    cells = read_cells(bronze_cells.withColumns({"raw_cells": F.struct(*SALE_FIELDS), "readable": F.lit(True)}))
-    messages = read_payloads(bronze_messages).withColumnsRenamed(COORDINATES)
+    whole = bronze_cells.withColumns({"raw_cells": F.struct(*SALE_FIELDS), "readable": F.lit(True)})
+    cells = read_cells(whole, repair_prices)
+    messages = read_payloads(bronze_messages, repair_prices=repair_prices).withColumnsRenamed(COORDINATES)
     return (
         messages.selectExpr(*shared, *COORDINATES.values(), "raw_payload")
         .unionByName(cells.selectExpr(*shared, "raw_cells"), allowMissingColumns=True)
@@ -30,6 +31,12 @@ def rejections(bronze_cells: DataFrame, bronze_messages: DataFrame) -> DataFrame
     )
 
 
+def quarantined_records(rejected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells and the messages that `rejections` reported, ready to be tried again."""
+    cells = rejected.where("raw_cells IS NOT NULL").select("raw_cells.*", *LINEAGE_COLUMNS)
+    return cells, rejected.where("raw_cells IS NULL").select("raw_payload", *COORDINATES.values(), *LINEAGE_COLUMNS)
+
+
 def untypable_values(bronze_cells: DataFrame, bronze_messages: DataFrame) -> DataFrame:
     """The texts that the cleaning reads as null although they are there, with how many records have each."""
     typed = {

@@ -44,13 +44,6 @@ def compact_messages(warehouse: Warehouse, target_file_bytes: int = DEFAULT_FILE
     warehouse.replace(BRONZE_STREAM, compacted, folders_by="arrival_month")
 
 
-def compact_table(warehouse: Warehouse, name: str) -> None:
-    """Rewrite any other table into one file per bucket, or else files of Spark's advisory partition size."""
-    rows = warehouse.read(name)
-    bucket_by = warehouse.folder(name).layout().bucket_by
-    warehouse.replace(name, rows if bucket_by else rows.hint("rebalance"), bucket_by=bucket_by)
-
-
 def monthly_files(warehouse: Warehouse) -> DataFrame:
     """Per arrival month: the stored messages, the length of their payloads and the files that hold them."""
     measures = (

@@ -1,7 +1,7 @@
 """Changing stored tables between refreshes.
 
-Parquet files cannot be edited, so a merge writes the table's next version. Merges from outside the two main feeds
-are also logged as corrections, which every later refresh applies again.
+A merge writes only the sales that it changes: each new row, and the row that it replaces, marked `_removed`. From
+those, `revise_marts` can bring the marts in line without reading any other sale.
 """
 
 from datetime import UTC, date, datetime, time, timedelta
@@ -10,43 +10,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import changes, gold
-from tillhouse.schemas import CORRECTIONS, GOLD_DAILY, SALE_HISTORY, SILVER_UNIFIED, TILL_SALES
+from tillhouse.operators.joins import join_lookup, rows_with_ids
+from tillhouse.plans.correction_log import corrections_in_force, log_corrections, log_rollback
+from tillhouse.plans.marts import PATCHED, revise_marts
+from tillhouse.plans.refresh import store_unified
+from tillhouse.schemas import GOLD_DAILY, SALE_HISTORY, SILVER_COLUMNS, SILVER_UNIFIED, TILL_SALES
 from tillhouse.sources.csv_files import CsvFiles
 from tillhouse.sources.drops import DropFolder
+from tillhouse.storage.history import TableHistory
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import Snapshot, Warehouse
 from tillhouse.suppression import without_erased
 
 
 def merge_changes(warehouse: Warehouse, change_set: DataFrame) -> DataFrame:
     """Apply a stored change set to the unified table in one commit. Returns each change's (sale_id, outcome)."""
-    before = warehouse.read(SILVER_UNIFIED)
-    warehouse.merge(SILVER_UNIFIED, change_set.select("sale_id"), change_set.where("NOT _removed"))
-    return changes.change_outcomes(before, change_set)
+    before = _stored_sales(warehouse, change_set)
+    written = change_set.where("NOT _removed").select(*before.columns, "_removed")
+    warehouse.merge(SILVER_UNIFIED, before.withColumn("_removed", F.lit(True)).union(written))
+    merged = warehouse.read_changes(SILVER_UNIFIED, warehouse.folder(SILVER_UNIFIED).last_appended())
+    return changes.change_outcomes(merged.where("_removed"), change_set)
 
 
-def correct_sales(warehouse: Warehouse, change_set: DataFrame) -> DataFrame:
-    """Log a change set, so that it outlasts refreshes, and merge it. It overrules all earlier ones."""
+def upsert_sales(warehouse: Warehouse, silver: DataFrame) -> None:
+    """Merge stored silver rows into the unified table, where they outrank the row there and no correction decides."""
+    arriving, corrections = silver.select(*SILVER_COLUMNS), corrections_in_force(warehouse)
+    if corrections is not None:
+        corrected = _of_sales(corrections, silver).select("sale_id").distinct()
+        arriving = join_lookup(arriving, corrected, ["sale_id"], "left_anti")
+    warehouse.merge(SILVER_UNIFIED, changes.survivor_changes(_stored_sales(warehouse, silver), arriving))
+
+
+def correct_sales(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
+    """Log corrections, so that they outlast refreshes, and merge the one that now decides each of their sales."""
     warehouse.require(SILVER_UNIFIED)
-    merge_no = warehouse.folder(CORRECTIONS).last_load() + 1
-    if "change_id" not in change_set.columns:
-        change_set = change_set.selectExpr("*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id")
-    numbered = without_erased(warehouse, change_set).selectExpr("*", f"{merge_no}L AS _merge_no")
-    warehouse.append(CORRECTIONS, numbered, merge_no)
-    return merge_changes(warehouse, warehouse.read_loads(CORRECTIONS, merge_no))
+    earlier = corrections_in_force(warehouse)
+    rivals = log_corrections(warehouse, corrections)
+    if earlier is not None:
+        rivals = rivals.unionByName(_of_sales(earlier, rivals))
+    return merge_changes(warehouse, materialize(changes.deciding(rivals)))
 
 
 def merge_drops(warehouse: Warehouse, drops: DropFolder) -> DataFrame:
-    """Upsert the sales in the branches' files."""
-    return correct_sales(warehouse, changes.changes_from_drops(drops.read(warehouse.spark)))
+    """Upsert the sales in the branches' files. An amendment of the same sale still overrules them."""
+    return correct_sales(warehouse, changes.corrections_from_drops(drops.read(warehouse.spark)))
 
 
 def merge_amendments(warehouse: Warehouse, amendments: DataFrame) -> DataFrame:
     """Correct, add and cancel sales as the last amendment of each says. They may come in any order and portions."""
-    change_set = changes.changes_from_amendments(amendments)
-    if warehouse.exists(CORRECTIONS):
-        change_set = changes.without_outdated(change_set, warehouse.read(CORRECTIONS))
-    return correct_sales(warehouse, change_set)
+    return correct_sales(warehouse, changes.corrections_from_amendments(amendments))
+
+
+def roll_back(warehouse: Warehouse, snapshot_id: int) -> None:
+    """Make a stored version of the unified table current again, in a new commit, and bring the marts in line.
+
+    The corrections merged since stay undone in later refreshes. An unknown version is refused and changes nothing.
+    """
+    history = TableHistory(warehouse, SILVER_UNIFIED)
+    restored = history.read(snapshot_id)
+    log_rollback(warehouse, history.commit(snapshot_id).load_id)
+    store_unified(warehouse, restored, Snapshot(operation="rollback"))
+    revise_marts(warehouse)
 
 
 def fill_categories(warehouse: Warehouse) -> DataFrame:
@@ -64,11 +88,20 @@ def backfill_daily_mart(warehouse: Warehouse, sales: DataFrame, first_day: date,
     if first_day > last_day:
         raise ValueError(f"the range from {first_day} to {last_day} is empty")
     start, end = (datetime.combine(day, time.min, UTC) for day in (first_day, last_day + timedelta(days=1)))
-    recomputed = gold.daily_summary(sales.where((F.col("sold_at") >= start) & (F.col("sold_at") < end)))
+    recomputed = gold.DAILY.of(gold.dated(sales.where((F.col("sold_at") >= start) & (F.col("sold_at") < end))))
+    stored = warehouse.read(GOLD_DAILY, with_hidden=True)
     outside = F.isnull("sale_date") | ~F.col("sale_date").between(first_day, last_day)
-    warehouse.replace(GOLD_DAILY, warehouse.read(GOLD_DAILY).where(outside).unionByName(recomputed))
+    warehouse.rewrite(GOLD_DAILY, stored.where(outside).union(recomputed.select(stored.columns)), PATCHED)
 
 
 def load_till_file(warehouse: Warehouse, till_file: CsvFiles) -> None:
     """Append the old till's entries that have a positive price. They have no key, so loading twice doubles them."""
     warehouse.append(TILL_SALES, till_file.read(warehouse.spark).where("price > 0"))
+
+
+def _stored_sales(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
+    return rows_with_ids(warehouse.read(SILVER_UNIFIED), wanted, "sale_id")
+
+
+def _of_sales(corrections: DataFrame, wanted: DataFrame) -> DataFrame:
+    return join_lookup(corrections, wanted.select("sale_id").distinct(), ["sale_id"], "left_semi")

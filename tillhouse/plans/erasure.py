@@ -1,33 +1,22 @@
 """Deleting the rows of customers who asked for it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from tillhouse.plans import refresh
-from tillhouse.schemas import (
-    BRONZE_BATCH,
-    BRONZE_STREAM,
-    ERASED_CUSTOMERS,
-    LAYER_TABLES,
-    QUARANTINE,
-    SILVER_BATCH,
-    SILVER_STREAM,
-)
-from tillhouse.session import side_by_side
+from tillhouse.schemas import ERASED_CUSTOMERS, SILVER_UNIFIED
+from tillhouse.session import for_each
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.unified import live_daily_mart, recompute_live_daily_mart
-from tillhouse.suppression import without_erased
+from tillhouse.suppression import names_customers, without_erased
 
 
 def erase_customers(warehouse: Warehouse, requests: DataFrame) -> list[str]:
     """Delete the rows of each `customer_id` in `requests` from every table, and keep later loads from restoring them.
 
-    The second stage is rebuilt rather than filtered, as another report of a sale may now survive. The ids are
-    recorded first, so running again finishes an erasure that was interrupted.
+    The second stage is rebuilt rather than filtered, and last, as another report or correction of a sale may now
+    decide. The ids are recorded first, so running again finishes an erasure that was interrupted.
 
-    Returns the warehouse's `leftovers`: folders of earlier runs, which may still hold such rows. No table reads
-    them, but this job removes only what its own run wrote, so the caller must have them deleted.
+    Returns the warehouse's `leftovers`: folders of earlier runs, which may still hold such rows. No table or
+    snapshot shows them, but this job removes only what its own run wrote, so the caller must have them deleted.
     """
     erased = requests.selectExpr("trim(customer_id) AS customer_id").where("customer_id <> ''")
     if warehouse.exists(ERASED_CUSTOMERS):
@@ -35,21 +24,13 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> list[str]:
     warehouse.replace(ERASED_CUSTOMERS, erased.distinct())
 
     def delete_from(name: str) -> None:
-        remaining = without_erased(warehouse, warehouse.read(name))
-        warehouse.replace(name, remaining, bucket_by=warehouse.folder(name).layout().bucket_by)
+        rows = warehouse.read(name, with_hidden=True)
+        if names_customers(rows):
+            warehouse.rewrite(name, without_erased(warehouse, rows))
 
-    row_by_row = (BRONZE_BATCH, BRONZE_STREAM, SILVER_BATCH, SILVER_STREAM)
-    side_by_side(warehouse.spark, *(partial(delete_from, name) for name in row_by_row))
+    for_each(warehouse.spark, set(warehouse.stored_names()) - {SILVER_UNIFIED, ERASED_CUSTOMERS}, delete_from)
     refresh.refresh_second_stage(warehouse)
 
-    for name in sorted(set(warehouse.stored_names()) - {*LAYER_TABLES, ERASED_CUSTOMERS}):
-        if name == QUARANTINE:
-            refresh.rebuild_quarantine(warehouse)
-        elif "customer_id" in warehouse.read(name).columns:
-            delete_from(name)
-    if live_daily_mart(warehouse).exists():
-        recompute_live_daily_mart(warehouse)
-
     for name in warehouse.stored_names():
         warehouse.purge(name)
     return warehouse.leftovers()

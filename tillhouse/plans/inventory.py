@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.schemas import LAYER_TABLES, WRITE_MODE_PROPERTIES
+from tillhouse.storage.history import TableHistory
 from tillhouse.storage.warehouse import Warehouse
 
 _REVENUE_COLUMN = {"silver": "line_total", "gold": "revenue"}
@@ -22,7 +23,7 @@ def table_totals(warehouse: Warehouse, names: Sequence[str] = LAYER_TABLES) -> D
 def measure_tables(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
     """`table_totals` of tables that are already read; an absent one is None."""
     amounts = (
-        rows.selectExpr(f"'{name}'", "1L", _REVENUE_COLUMN.get(name.split("_")[0], "double(NULL)"))
+        rows.selectExpr(f"'{name}'", "1L", _revenue_column(name))
         for name, rows in tables.items()
         if rows is not None
     )
@@ -43,8 +44,30 @@ def measure_tables(spark: SparkSession, tables: Mapping[str, DataFrame | None])
     )
 
 
+def audit_history(warehouse: Warehouse, names: Sequence[str] = LAYER_TABLES) -> DataFrame:
+    """The rows and revenue of every readable version of the tables, by a query on the views of their histories."""
+    queries = [
+        """SELECT '' AS table_name, 0 AS version_no, 0L AS snapshot_id, now() AS committed_at, 0L AS row_count,
+            0D AS revenue WHERE false"""
+    ]
+    for name in filter(warehouse.exists, names):
+        snapshots, versions = TableHistory(warehouse, name).register_views()
+        queries.append(f"""
+            SELECT '{name}', version_no, snapshot_id, committed_at, nvl(row_count, 0), revenue
+            FROM {snapshots} LEFT JOIN (
+                SELECT snapshot_id, count(*) AS row_count, {money.total_sql(_revenue_column(name))} AS revenue
+                FROM {versions} GROUP BY snapshot_id
+            ) USING (snapshot_id)
+        """)
+    return warehouse.spark.sql(" UNION ALL ".join(queries))
+
+
 def write_modes(warehouse: Warehouse, names: Sequence[str] = LAYER_TABLES) -> DataFrame:
     """The row-change write modes that the catalog holds for each table."""
     per_table = (warehouse.namespace.properties(name).selectExpr(f"'{name}'", "key", "value") for name in names)
     properties = reduce(DataFrame.union, per_table).toDF("table_name", "property_name", "property_value")
     return properties.where(F.col("property_name").isin(*WRITE_MODE_PROPERTIES))
+
+
+def _revenue_column(table: str) -> str:
+    return _REVENUE_COLUMN.get(table.split("_")[0], "double(NULL)")

@@ -4,27 +4,27 @@ Every table but the message log is recomputed from committed tables, and the log
 refresh can be repeated, or restarted after a failure at any point, without cleaning up first.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tillhouse.errors import InputError, StrictValidationError
-from tillhouse.operators import gold
 from tillhouse.operators.bronze import land_cells, land_messages
 from tillhouse.operators.changes import unify_corrected
 from tillhouse.operators.silver import ADDED_COLUMNS, clean_cells, clean_messages
 from tillhouse.operators.unify import combine_feeds, unify_sales
 from tillhouse.operators.validation import rejections, untypable_values
+from tillhouse.plans.correction_log import corrections_in_force, next_unified_load
+from tillhouse.plans.marts import rebuild_marts
 from tillhouse.schemas import (
     BRONZE_BATCH,
     BRONZE_STREAM,
     CORRECTIONS,
-    GOLD_CHANNEL,
-    GOLD_DAILY,
     LAYER_TABLES,
-    MARTS,
     QUARANTINE,
+    REPAIRED_SALES,
+    ROLLBACKS,
     SILVER_BATCH,
     SILVER_COLUMNS,
     SILVER_STREAM,
@@ -34,8 +34,7 @@ from tillhouse.schemas import (
 from tillhouse.session import side_by_side
 from tillhouse.sources.csv_files import CsvFiles
 from tillhouse.sources.topics import Topic
-from tillhouse.storage.folders import version_id
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import Snapshot, Warehouse
 from tillhouse.streaming.ingest import message_ingestion
 from tillhouse.suppression import without_erased
 
@@ -79,8 +78,8 @@ def refresh_second_stage(warehouse: Warehouse) -> None:
 
 
 def discard_layers(warehouse: Warehouse) -> None:
-    """Drop the seven tables, their corrections and the topic's progress. Erased customers stay erased."""
-    for name in (*reversed(LAYER_TABLES), CORRECTIONS):
+    """Drop the seven tables, their corrections and repairs and the topic's progress. Erased customers stay erased."""
+    for name in (*reversed(LAYER_TABLES), CORRECTIONS, ROLLBACKS, REPAIRED_SALES):
         warehouse.drop(name)
 
 
@@ -127,11 +126,12 @@ def refuse_untypable_values(warehouse: Warehouse) -> None:
 
 def rebuild_quarantine(warehouse: Warehouse) -> None:
     """Store the bronze records that do not reach silver, with the reason."""
-    warehouse.replace(QUARANTINE, rejections(warehouse.read(BRONZE_BATCH), warehouse.read(BRONZE_STREAM)))
+    bronze = warehouse.read(BRONZE_BATCH), warehouse.read(BRONZE_STREAM)
+    warehouse.replace(QUARANTINE, rejections(*bronze, repair_prices=_repairs_prices(warehouse)))
 
 
 def rebuild_silver_batch(warehouse: Warehouse) -> None:
-    warehouse.replace(SILVER_BATCH, clean_cells(warehouse.read(BRONZE_BATCH)))
+    warehouse.replace(SILVER_BATCH, clean_cells(warehouse.read(BRONZE_BATCH), repair_prices=_repairs_prices(warehouse)))
 
 
 def rebuild_silver_stream(warehouse: Warehouse, widen: bool = False) -> None:
@@ -140,8 +140,7 @@ def rebuild_silver_stream(warehouse: Warehouse, widen: bool = False) -> None:
     # Ingestion may be running, so the loads to parse are fixed first.
     last_load = warehouse.folder(BRONZE_STREAM).last_load()
     messages = warehouse.read_loads(BRONZE_STREAM, last=last_load)
-    sales = clean_messages(messages, added_members=widen or _is_wide(warehouse))
-    warehouse.replace(SILVER_STREAM, sales, load_id=last_load)
+    warehouse.replace(SILVER_STREAM, _cleaned(warehouse, messages, widen), load_id=last_load)
 
 
 def extend_silver_stream(warehouse: Warehouse) -> None:
@@ -149,62 +148,42 @@ def extend_silver_stream(warehouse: Warehouse) -> None:
     loads = warehouse.folder(BRONZE_STREAM).loads()
     parsed_up_to = warehouse.folder(SILVER_STREAM).last_load()
     # If that load is gone, there is no silver yet, or a rewrite has merged it with messages that are still new.
-    if parsed_up_to not in loads or not warehouse.exists(SILVER_STREAM):
+    if parsed_up_to not in {0, *loads} or not warehouse.exists(SILVER_STREAM):
         rebuild_silver_stream(warehouse)
-    elif parsed_up_to < max(loads):
+    elif parsed_up_to < max(loads, default=0):
         new_messages = warehouse.read_loads(BRONZE_STREAM, parsed_up_to + 1, max(loads))
-        warehouse.append(SILVER_STREAM, clean_messages(new_messages, added_members=_is_wide(warehouse)), max(loads))
+        warehouse.append(SILVER_STREAM, _cleaned(warehouse, new_messages), max(loads))
 
 
 def unified_silver(warehouse: Warehouse) -> DataFrame:
     """One row per sale id from the silver tables as they are stored now, with any corrections merged so far."""
-    if not warehouse.exists(CORRECTIONS):
-        return unify_sales(*_silver_tables(warehouse))
-    return unify_corrected(combine_feeds(*_silver_tables(warehouse)), warehouse.read(CORRECTIONS))
+    silver, corrections = _silver_tables(warehouse), corrections_in_force(warehouse)
+    return unify_sales(*silver) if corrections is None else unify_corrected(combine_feeds(*silver), corrections)
 
 
 def rebuild_unified(warehouse: Warehouse) -> None:
     store_unified(warehouse, unified_silver(warehouse))
 
 
-def store_unified(warehouse: Warehouse, sales: DataFrame) -> None:
+def store_unified(warehouse: Warehouse, sales: DataFrame, snapshot: Snapshot | None = None) -> None:
     """Replace the unified table. Unifying has just hashed it by id; keeping that spares every merge a shuffle."""
-    warehouse.replace(SILVER_UNIFIED, sales, bucket_by="sale_id")
+    load_id = next_unified_load(warehouse)
+    warehouse.replace(SILVER_UNIFIED, sales, keys=["sale_id"], bucket_by="sale_id", load_id=load_id, snapshot=snapshot)
 
 
-def rebuild_marts(warehouse: Warehouse) -> None:
-    side_by_side(warehouse.spark, lambda: rebuild_daily_mart(warehouse), lambda: rebuild_channel_mart(warehouse))
+def is_widened(warehouse: Warehouse) -> bool:
+    """Whether the stream's silver table has the members that producers introduced later."""
+    folder = warehouse.folder(SILVER_STREAM)
+    return bool(folder.current()) and set(ADDED_COLUMNS) <= set(StructType.fromDDL(folder.layout().columns).names)
 
 
-def rebuild_daily_mart(warehouse: Warehouse) -> None:
-    _rebuild_mart(warehouse, GOLD_DAILY, gold.daily_summary)
+def _repairs_prices(warehouse: Warehouse) -> bool:
+    return warehouse.exists(REPAIRED_SALES)
 
 
-def rebuild_channel_mart(warehouse: Warehouse) -> None:
-    _rebuild_mart(warehouse, GOLD_CHANNEL, gold.channel_performance)
-
-
-def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Both marts as built from one and the same unified table, even if a refresh has replaced only one so far."""
-    versions = {}
-    for name in MARTS:
-        warehouse.require(name)
-        folder = warehouse.folder(name)
-        versions[name] = {source: version for version in folder.versions() for source in folder.loads(version)}
-    shared = set.intersection(*map(set, versions.values()))
-    if not shared:
-        raise InputError("the stored marts come from different unified tables; run the second stage")
-    return {name: warehouse.read_loads(name, version=versions[name][max(shared)]) for name in MARTS}
-
-
-def _rebuild_mart(warehouse: Warehouse, name: str, summarise: Callable[[DataFrame], DataFrame]) -> None:
-    """A mart's load id names the version of the unified table that it was built from."""
-    sales = warehouse.read(SILVER_UNIFIED)
-    warehouse.replace(name, summarise(sales), load_id=version_id(warehouse.folder(SILVER_UNIFIED).current()))
-
-
-def _is_wide(warehouse: Warehouse) -> bool:
-    return warehouse.exists(SILVER_STREAM) and set(ADDED_COLUMNS) <= set(warehouse.read(SILVER_STREAM).columns)
+def _cleaned(warehouse: Warehouse, messages: DataFrame, widen: bool = False) -> DataFrame:
+    wide = widen or is_widened(warehouse)
+    return clean_messages(messages, added_members=wide, repair_prices=_repairs_prices(warehouse))
 
 
 def _silver_tables(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:

@@ -14,6 +14,8 @@ LAYER_TABLES = (BRONZE_BATCH, BRONZE_STREAM, SILVER_BATCH, SILVER_STREAM, SILVER
 CORRECTIONS = "corrections"
 ERASED_CUSTOMERS = "erased_customers"
 QUARANTINE = "quarantine"
+REPAIRED_SALES = "repaired_sales"
+ROLLBACKS = "rollbacks"
 SALE_HISTORY = "sale_history"
 STRICT_FINDINGS = "strict_findings"
 TILL_SALES = "till_sales"

@@ -1,7 +1,8 @@
 """Session settings and running independent writes side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -28,6 +29,11 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     Waits for all of them, then returns their results in order or raises the first failure.
     """
     in_callers_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(in_callers_job_group(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def for_each[Item](spark: SparkSession, items: Iterable[Item], step: Callable[[Item], object]) -> list:
+    """Run one step on each item, side by side."""
+    return side_by_side(spark, *(partial(step, item) for item in items))

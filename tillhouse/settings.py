@@ -6,6 +6,7 @@ from tillhouse.errors import InputError
 from tillhouse.schemas import SALE_FIELDS
 
 BROADCAST_LIMIT = "spark.tillhouse.broadcastLimitBytes"
+BUCKETS = "spark.tillhouse.buckets"
 FIELD_NAMES = "spark.tillhouse.fieldNames"
 
 
@@ -14,6 +15,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT, str(64 * 1024 * 1024)))
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """The number of buckets that a table gets when it is replaced."""
+    return int(spark.conf.get(BUCKETS, None) or shuffle_partitions(spark))
+
+
 def field_names(spark: SparkSession) -> tuple[str, ...]:
     """What the shop's export header and JSON payloads call the eight sale fields, in the order of `SALE_FIELDS`."""
     names = tuple(name.strip() for name in spark.conf.get(FIELD_NAMES, ",".join(SALE_FIELDS)).split(","))

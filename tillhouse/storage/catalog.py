@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import InputError
 from tillhouse.schemas import WRITE_MODE_PROPERTIES
-from tillhouse.storage.folders import Layout
+from tillhouse.storage.folders import IS_CHANGE, Layout
 
 _ROOT_PROPERTY = "tillhouse.root"
 _LAYOUT_PROPERTY = "tillhouse.layout"
+_VIEW_PROPERTY = "tillhouse.view_of"
 
 
 @dataclass(frozen=True)
 class Namespace:
-    """Registers external tables over folders under `root`. It never touches a table of anyone else, or any file."""
+    """Registers external tables over folders under `root`. It never touches a table of anyone else, or any file.
+
+    A table with keys is a view, which lays the changes over the other rows of the external table `<name>_files`.
+    """
 
     spark: SparkSession
     name: str
@@ -47,30 +51,52 @@ class Namespace:
         """Fail if someone else has a table of that name."""
         self._own_properties(table)
 
+    def read_files(self, table: str, layout: Layout) -> DataFrame:
+        """What the table's files hold now, whichever session wrote them."""
+        holder = self.qualified(_holder(table, layout))
+        self.spark.catalog.refreshTable(holder)
+        return self.spark.table(holder)
+
+    def forget_files(self, table: str, layout: Layout) -> None:
+        """Have the session's next query list the table's files again. A refresh would list them right now."""
+        state = self.spark._jsparkSession.sessionState()
+        state.catalog().refreshTable(state.sqlParser().parseTableIdentifier(self.qualified(_holder(table, layout))))
+
     def location(self, table: str) -> str | None:
-        if self._own_properties(table) is None:
+        properties = self._own_properties(table)
+        if properties is None:
             return None
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
-        return next(row.data_type for row in reversed(described) if row.col_name == "Location")
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(properties.get(_VIEW_PROPERTY, table))}")
+        return next(row.data_type for row in reversed(described.collect()) if row.col_name == "Location")
 
     def point(self, table: str, folder: str, layout: Layout) -> None:
         """Make `table` read `folder`, keeping its properties. This is a single step unless the layout changes."""
-        qualified = self.qualified(table)
-        stored = self._own_properties(table)
-        if stored and stored[_LAYOUT_PROPERTY] == _fingerprint(layout.as_sql()):
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(folder)}")
+        holder = self.qualified(_holder(table, layout))
+        stored = self._own_properties(table) or {}
+        if stored.get(_LAYOUT_PROPERTY) == _fingerprint(layout.as_json()):
+            self.spark.sql(f"ALTER TABLE {holder} SET LOCATION {_literal(folder)}")
             return
-        self.drop(table)
-        marks = {_ROOT_PROPERTY: _fingerprint(self.root), _LAYOUT_PROPERTY: _fingerprint(layout.as_sql())}
-        properties = WRITE_MODE_PROPERTIES | (stored or {}) | marks
-        listed = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+        for name in {table, _holder(table, layout)}:
+            self.drop(name)
+        stored.pop(_VIEW_PROPERTY, None)
+        marks = {_ROOT_PROPERTY: _fingerprint(self.root), _LAYOUT_PROPERTY: _fingerprint(layout.as_json())}
+        properties = WRITE_MODE_PROPERTIES | stored | marks
         self.spark.sql(
-            f"CREATE TABLE {qualified} {layout.as_sql()} OPTIONS (recursiveFileLookup 'true') "
-            f"LOCATION {_literal(folder)} TBLPROPERTIES ({listed})"
+            f"CREATE TABLE {holder} {layout.as_sql()} OPTIONS (recursiveFileLookup 'true') "
+            f"LOCATION {_literal(folder)} {_properties_sql(properties)}"
         )
+        if layout.keys:
+            base, changes = (f"(SELECT * FROM {holder} WHERE {test})" for test in (f"NOT {IS_CHANGE}", IS_CHANGE))
+            marked = _properties_sql(properties | {_VIEW_PROPERTY: _holder(table, layout)})
+            overlay = layout.overlay_sql(base, changes, layout.hidden)
+            self.spark.sql(f"CREATE VIEW {self.qualified(table)} {marked} AS {overlay}")
 
     def drop(self, table: str) -> None:
-        if self._own_properties(table):
+        properties = self._own_properties(table) or {}
+        if _VIEW_PROPERTY in properties:
+            self.spark.sql(f"DROP VIEW {self.qualified(table)}")
+            self.drop(properties[_VIEW_PROPERTY])
+        elif properties:
             self.spark.sql(f"DROP TABLE {self.qualified(table)}")
 
     def _own_properties(self, table: str) -> dict[str, str] | None:
@@ -88,6 +114,14 @@ def sql_name(name: str) -> str:
     return name
 
 
+def _holder(table: str, layout: Layout) -> str:
+    return f"{table}_files" if layout.keys else table
+
+
+def _properties_sql(properties: dict[str, str]) -> str:
+    return f"TBLPROPERTIES ({', '.join(f'{_literal(key)} = {_literal(value)}' for key, value in properties.items())})"
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

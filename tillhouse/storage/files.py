@@ -9,6 +9,7 @@ class Files:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,7 +23,11 @@ class Files:
         """The sorted names of a folder's entries; none if the folder does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        # Fetched as one text, "{path,path}", since fetching the entries one by one takes three calls for each.
+        entries = self._system.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{self.absolute(folder).rstrip('/')}/")[1:])
 
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files under a folder."""

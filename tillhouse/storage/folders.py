@@ -1,7 +1,7 @@
 """How a table's Parquet files are arranged. Files are written once and never changed:
 
     <table>/version-000002/load-000000/   the rows that replaced the table
-    <table>/version-000002/load-000001/   rows appended since
+    <table>/version-000002/load-000001/   rows appended since; in a table with keys, a folder changes/ of merged rows
     <table>/version-000002/_layout.json   columns and buckets; written last, so it marks the version as complete
     <table>/progress-000000/              checkpoint of the stream that feeds the table
     <table>/history-000000/               one line per commit, if history is kept
@@ -11,7 +11,8 @@
 
 import json
 import re
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column
@@ -21,31 +22,60 @@ from pyspark.sql.types import StructType
 from tillhouse.errors import InputError
 from tillhouse.storage.files import Files
 
+CHANGES_FOLDER = "changes"
+IS_CHANGE = f"_metadata.file_path RLIKE '/{CHANGES_FOLDER}/[^/]*$'"
 _LAYOUT_FILE = "_layout.json"
 _LOAD_PATH = r".*/version-(\d+)/load-(\d+)/"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, and the key by which its files are hashed into buckets, if any."""
+    """A table's columns and how its rows are stored.
+
+    `bucket_by` hashes the files by a column without null or hot values, so that joins on it do not shuffle the
+    table. `sort_by` orders them, so that a filter on that column skips the rest. A table with `keys` takes merges,
+    which are stored as changes and laid over the other rows on reading. `hidden` columns serve only its writer.
+    """
 
     columns: str
     bucket_by: str | None = None
     buckets: int | None = None
+    sort_by: str | None = None
+    keys: Sequence[str] = ()
+    hidden: Sequence[str] = ()
 
     @classmethod
-    def of(cls, schema: StructType, bucket_by: str | None = None, buckets: int | None = None) -> "Layout":
-        return cls(", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema), bucket_by, buckets)
+    def of(cls, schema: StructType, **arrangement) -> "Layout":
+        return cls(", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema), **arrangement)
+
+    def stored_columns(self) -> str:
+        return f"{self.columns}, _removed boolean, _load bigint" if self.keys else self.columns
+
+    def as_json(self) -> str:
+        return json.dumps(asdict(self))
 
     def as_sql(self) -> str:
         clustering = f" CLUSTERED BY ({self.bucket_by}) INTO {self.buckets} BUCKETS" if self.bucket_by else ""
-        return f"({self.columns}) USING parquet{clustering}"
+        return f"({self.stored_columns()}) USING parquet{clustering}"
+
+    def overlay_sql(self, base: str, changes: str, without: Sequence[str] = ()) -> str:
+        """The current rows. Per key the latest load wins, and within a load a new row wins over a removal."""
+        same_key = " AND ".join(f"b.{key} {'=' if key == self.bucket_by else '<=>'} c.{key}" for key in self.keys)
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _load DESC, _removed)"
+        unwanted = ", ".join(["_removed", "_load", *without])
+        return f"""
+            SELECT /*+ SHUFFLE_HASH(c) */ * EXCEPT ({unwanted}) FROM {base} b LEFT ANTI JOIN {changes} c ON {same_key}
+            UNION ALL
+            SELECT * EXCEPT ({unwanted}, _age) FROM (SELECT *, {age} AS _age FROM {changes})
+            WHERE _age = 1 AND NOT _removed
+        """
 
 
 @dataclass(frozen=True)
 class TableFolder:
     files: Files
     path: str
+    _highest_seen: dict[str, int] = field(default_factory=dict)
 
     def current(self) -> str | None:
         """The newest complete version's folder, unless the table was dropped since or never written."""
@@ -60,6 +90,10 @@ class TableFolder:
         """The folders of all complete versions, oldest first."""
         return list(filter(self._is_complete, self._numbered(self.path, "version").values()))
 
+    def versions_since_drop(self) -> list[str]:
+        last_drop = self._last_drop()
+        return [version for version in self.versions() if version_id(version) > last_drop]
+
     def superseded(self) -> list[str]:
         """The folders of versions that were replaced or dropped, oldest first."""
         current = self.current()
@@ -80,13 +114,21 @@ class TableFolder:
         """The id of the last load that the table has taken; 0 if there was none."""
         return max(self.loads(), default=0)
 
+    def last_appended(self) -> int:
+        """`last_load` for the table's writer, at the same cost however many loads there are."""
+        return self._highest(self.current(), "load", 0)
+
+    def has_changes(self, version: str) -> bool:
+        newest = load_folder(version, max(self.loads(version), default=0))
+        return self.files.exists(f"{newest}/{CHANGES_FOLDER}")
+
     def layout(self, version: str | None = None) -> Layout:
         return Layout(**json.loads(self.files.read_text(f"{version or self.current()}/{_LAYOUT_FILE}")))
 
-    def progress(self) -> str:
+    def progress(self, numbers_loads: bool = True) -> str:
         """The checkpoint folder of the table's stream. A fresh one would count loads from 1 and have them ignored."""
         progress = f"{self.path}/progress-{self._last_drop():06d}"
-        if self.last_load() and not self.files.exists(progress):
+        if numbers_loads and not self.files.exists(progress) and self.last_load():
             raise InputError(f"{self.path} holds loads but no stream progress; restore it, or drop the table")
         return progress
 
@@ -101,7 +143,13 @@ class TableFolder:
 
     def complete(self, version: str, layout: Layout) -> None:
         """Make a fully written version the current one."""
-        self.files.write_new(f"{version}/{_LAYOUT_FILE}", json.dumps(asdict(layout)))
+        self.files.write_new(f"{version}/{_LAYOUT_FILE}", layout.as_json())
+
+    def add_load(self, written: str, load_id: int) -> None:
+        """Make a fully written folder the newest load of the current version."""
+        version = self.current()
+        self.files.rename(written, load_folder(version, load_id))
+        self._highest_seen[version] = load_id
 
     def mark_dropped(self) -> None:
         self.files.make_folder(self._next("dropped"))
@@ -109,9 +157,23 @@ class TableFolder:
     def log_commit(self, entry: dict) -> None:
         """Add a line to the history, numbered as `version_no`."""
         history = self.history()
-        version_no = len(self._numbered(history, "commit"))
+        version_no = self._highest(history, "commit", -1) + 1
         self.files.write_new(f"{history}/commit-{version_no:06d}", json.dumps({"version_no": version_no, **entry}))
 
+    def first_kept_commit(self) -> int:
+        return max(self._numbered(self.history(), "_expired-before"), default=0)
+
+    def mark_expired_before(self, version_no: int) -> None:
+        self.files.make_folder(f"{self.history()}/_expired-before-{version_no:06d}")
+
+    def _highest(self, parent: str, kind: str, if_none: int) -> int:
+        """The highest number in `parent`. It is listed once; after that only the following numbers are tried."""
+        if parent not in self._highest_seen:
+            self._highest_seen[parent] = max(self._numbered(parent, kind), default=if_none)
+        while self.files.exists(f"{parent}/{kind}-{self._highest_seen[parent] + 1:06d}"):
+            self._highest_seen[parent] += 1
+        return self._highest_seen[parent]
+
     def _is_complete(self, version: str) -> bool:
         return self.files.exists(f"{version}/{_LAYOUT_FILE}")
 

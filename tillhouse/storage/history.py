@@ -1,14 +1,17 @@
 """Listing and reading the earlier versions of a table in a warehouse that keeps history."""
 
 from datetime import datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
 from tillhouse.storage.folders import folder_numbers
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.suppression import without_erased
 
+VIEW_KINDS = ("snapshots", "versions")
 _LOG_SCHEMA = (
     "version_no int, snapshot_id bigint, committed_at timestamp, operation string, added_rows bigint, "
     "folder string, load_id bigint"
@@ -16,18 +19,22 @@ _LOG_SCHEMA = (
 
 
 class TableHistory:
-    """A table's commits. A version is the last replacement up to it, plus the loads appended since."""
+    """A table's commits. A version is the last replacement up to it, plus the loads added since.
+
+    The commits are those logged when this object was made. No version shows a customer who has been erased since.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str):
         self._warehouse = warehouse
         self._name = name
         self._folder = warehouse.folder(name)
         log = self._folder.history()
-        self._log = warehouse.spark.read.schema(_LOG_SCHEMA).json([log] if warehouse.files.exists(log) else [])
+        self._logged = warehouse.spark.read.schema(_LOG_SCHEMA).json([log] if warehouse.files.exists(log) else [])
+        self._log = self._unexpired()
 
     def commits(self) -> DataFrame:
         """One row per commit, in order, with its parent and the number of rows that it wrote."""
-        parents = self._log.selectExpr("version_no + 1 AS version_no", "snapshot_id AS parent_snapshot_id")
+        parents = self._logged.selectExpr("version_no + 1 AS version_no", "snapshot_id AS parent_snapshot_id")
         return (
             self._log.join(parents, "version_no", "left")
             .select("version_no", "snapshot_id", "parent_snapshot_id", "committed_at", "operation", "added_rows")
@@ -40,16 +47,47 @@ class TableHistory:
         last = earlier.orderBy(F.desc("version_no")).select("snapshot_id").first()
         return last.snapshot_id if last else None
 
-    def read(self, snapshot_id: int) -> DataFrame:
-        """The table as that commit left it, with the columns it had then. Only that version's files are read."""
+    def commit(self, snapshot_id: int) -> Row:
+        """The `folder` and `load_id` of a snapshot that can still be read."""
         commit = self._log.where(F.col("snapshot_id") == snapshot_id).select("folder", "load_id").first()
         if not commit or commit.folder not in self._folder.versions():
             raise InputError(f"table {self._name} has no snapshot {snapshot_id}")
-        return self._warehouse.read_loads(self._name, last=commit.load_id, version=commit.folder)
+        return commit
+
+    def read(self, snapshot_id: int) -> DataFrame:
+        """The table as that commit left it, with the columns it had then. Only that version's files are read."""
+        return without_erased(self._warehouse, self._rows_at(self.commit(snapshot_id)))
+
+    def read_all(self) -> DataFrame:
+        """The rows of every readable version, under its `snapshot_id`. A filter on that reads only its files."""
+        return without_erased(self._warehouse, self._every_version())
+
+    def register_views(self) -> tuple[str, str]:
+        """Offer `commits` and `read_all` to SQL, as the views <namespace>_<table>_snapshots and ..._versions."""
+        snapshots, versions = (f"{self._warehouse.namespace.name}_{self._name}_{kind}" for kind in VIEW_KINDS)
+        self.commits().createOrReplaceTempView(snapshots)
+        self.read_all().createOrReplaceTempView(versions)
+        return snapshots, versions
+
+    def expire(self, limit: datetime) -> None:
+        """Give up the versions that were superseded at or before `limit`, and free the folders that only they use.
+
+        Such folders of an earlier run are left to whoever deletes the warehouse's `leftovers`.
+        """
+        (current_then,) = self._log.where(F.col("committed_at") <= limit).agg(F.max("version_no")).first()
+        if current_then:
+            self._folder.mark_expired_before(current_then)
+            self._log = self._unexpired()
+            self._warehouse.purge(self._name, but={path for (path,) in self._log.select("folder").distinct().collect()})
 
     def row_counts(self) -> DataFrame:
         """The rows of each version that is still stored, counted in the files in one pass for all versions."""
         stored = self._folder.versions()
+        if any(self._folder.layout(version).keys for version in stored):
+            # Files of changes do not say how many rows they leave, so each version has to be read.
+            counts = self._every_version().groupBy("snapshot_id").count()
+            counted = self._log.where(F.col("folder").isin(stored)).join(counts, "snapshot_id", "left")
+            return counted.selectExpr("version_no", "snapshot_id", "nvl(count, 0) AS row_count").orderBy("version_no")
         # No column is read, so any schema serves, even if the versions' own differ.
         files = self._warehouse.spark.read.schema("unread int").parquet(*stored, recursiveFileLookup=True)
         per_file = files.groupBy("_metadata.file_path").count().withColumns(folder_numbers("file_path"))
@@ -63,3 +101,15 @@ class TableHistory:
             .where("version_no IS NOT NULL")
             .orderBy("version_no")
         )
+
+    def _unexpired(self) -> DataFrame:
+        return self._logged.where(F.col("version_no") >= self._folder.first_kept_commit())
+
+    def _rows_at(self, commit: Row) -> DataFrame:
+        return self._warehouse.read_loads(self._name, last=commit.load_id, version=commit.folder)
+
+    def _every_version(self) -> DataFrame:
+        readable = self._log.where(F.col("folder").isin(self._folder.versions())).drop("committed_at").collect()
+        versions = (self._rows_at(commit).selectExpr(f"{commit.snapshot_id}L AS snapshot_id", "*") for commit in readable)
+        none = self._warehouse.read(self._name).selectExpr("bigint(NULL) AS snapshot_id", "*").limit(0)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), versions, none)

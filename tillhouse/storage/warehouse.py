@@ -6,9 +6,11 @@ write goes to a new folder, which the table takes on once it is complete. Each t
 
 import math
 import secrets
-from collections.abc import Sequence
+import time
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,12 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import InputError
-from tillhouse.settings import shuffle_partitions
+from tillhouse.settings import bucket_count
 from tillhouse.storage.catalog import Namespace, sql_name
 from tillhouse.storage.files import Files
-from tillhouse.storage.folders import Layout, TableFolder, load_folder
+from tillhouse.storage.folders import CHANGES_FOLDER, IS_CHANGE, Layout, TableFolder, load_folder
 from tillhouse.storage.scratch import scratch_path
 
+# `tidy` looks at a table after every so many loads, and never leaves it with more than the second number.
+_TIDY_EVERY = 30
+_MOST_LOADS = 1000
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -29,6 +35,7 @@ class Snapshot:
 
     snapshot_id: int = field(default_factory=lambda: secrets.randbits(63))
     committed_at: datetime = field(default_factory=lambda: datetime.now(UTC))
+    operation: str | None = None
 
 
 class Warehouse:
@@ -36,15 +43,27 @@ class Warehouse:
 
     Opening it creates the namespace if it is missing and brings the catalog in line with what is stored, so it
     works with or without a persistent metastore. With `keep_history`, every commit is logged and stays readable.
+    Otherwise a replaced version stays for `keep_replaced`, so that the queries that are reading it can finish.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "sales", keep_history: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace: str = "sales",
+        keep_history: bool = False,
+        keep_replaced: timedelta = timedelta(hours=6),
+    ):
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.absolute(root)
         self.namespace = Namespace(spark, namespace, self.root)
         self.keep_history = keep_history
+        self.keep_replaced = keep_replaced
+        self._folders: dict[str, TableFolder] = {}
         self._own_versions: set[str] = set()
+        self._replaced_at: dict[str, dict[str, float]] = {}
+        self._unlogged_rows: dict[str, int] = {}
 
         self.namespace.create()
         for name in self.stored_names():
@@ -58,7 +77,7 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"), f"sales_{uuid4().hex[:12]}", keep_history)
 
     def folder(self, name: str) -> TableFolder:
-        return TableFolder(self.files, f"{self.root}/{sql_name(name)}")
+        return self._folders.setdefault(name, TableFolder(self.files, f"{self.root}/{sql_name(name)}"))
 
     def stored_names(self) -> list[str]:
         """The tables that have a current version under the root."""
@@ -71,83 +90,108 @@ class Warehouse:
         if not self.exists(name):
             raise InputError(f"table {self.namespace.qualified(name)} does not exist")
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it stands now, whichever session wrote it. The result outlasts the next commit."""
+    def read(self, name: str, with_hidden: bool = False) -> DataFrame:
+        """The table as it stands now, whichever session wrote it. The result outlasts later commits."""
         self.require(name)
-        table = self.namespace.qualified(name)
-        self.spark.catalog.refreshTable(table)
-        return self.spark.table(table)
+        folder = self.folder(name)
+        version = folder.current()
+        layout = folder.layout(version) if version else Layout("")
+        rows = self.namespace.read_files(name, layout)
+        if layout.keys:
+            # Only for a version of its own does this object know that the catalog points there.
+            rows = _overlaid(rows, layout, version not in self._own_versions or folder.has_changes(version))
+        return rows.drop(*layout.hidden) if layout.hidden and not with_hidden else rows
 
     def read_loads(self, name: str, first: int = 0, last: float = math.inf, version: str | None = None) -> DataFrame:
-        """The rows of the loads from `first` through `last`, in the current or another stored `version`.
+        """The rows that the loads from `first` through `last` leave, in the current or another stored `version`.
 
         A replacement counts as one load, with the id of the last one that it covers.
         """
         folder = self.folder(name)
         version = version or folder.current()
-        loads = [path for load_id, path in folder.loads(version).items() if first <= load_id <= last]
-        return self.spark.read.schema(folder.layout(version).columns).parquet(*loads, recursiveFileLookup=True)
+        layout, rows = folder.layout(version), self._read_files(name, version, first, last)
+        return _overlaid(rows, layout, folder.has_changes(version)).drop(*layout.hidden) if layout.keys else rows
 
-    def create(self, name: str, schema: StructType) -> None:
-        """Create an empty table unless there is one of that name."""
+    def read_changes(self, name: str, first: int) -> DataFrame:
+        """The changes that were merged from load `first` on, as they were given."""
+        return self._read_files(name, self.folder(name).current(), first, math.inf).where(IS_CHANGE).drop("_load")
+
+    def create(self, name: str, schema: StructType, **arrangement) -> None:
+        """Create an empty table unless there is one of that name. `Layout` says what `arrangement` may hold."""
         folder = self.folder(name)
         if not folder.current():
             self.namespace.check_free_or_own(name)
-            self._publish(name, folder.new_version(), Layout.of(schema))
+            self._publish(name, folder.new_version(), self._layout(schema, arrangement))
 
     def replace(
         self,
         name: str,
         rows: DataFrame,
         *,
-        bucket_by: str | None = None,
         folders_by: str | None = None,
         load_id: int | None = None,
         snapshot: Snapshot | None = None,
+        **arrangement,
     ) -> None:
-        """Swap the table's contents for `rows`, which may be computed from the table itself.
+        """Swap the table's contents for `rows`, which may be computed from the table itself, stored as `Layout` says.
 
-        Properties and stream progress are kept, and so is the last load id unless `load_id` sets it. `bucket_by`
-        hashes the files by a key without hot values, so that joins and groupings on it do not shuffle the table.
-        Otherwise `folders_by` may name a helper column that sorts the files into folders and is not stored.
+        Properties and stream progress are kept, and so is the last load id unless `load_id` sets it. `folders_by`
+        may name a helper column that sorts the files into folders and is not stored.
         """
         if not self.folder(name).current():
             self.namespace.check_free_or_own(name)
         stored_columns = StructType([column for column in rows.schema if column.name != folders_by])
-        layout = Layout.of(stored_columns, bucket_by, shuffle_partitions(self.spark) if bucket_by else None)
-        self._write_version(name, _in_buckets(rows, layout), layout, folders_by, load_id, snapshot)
+        self._write_version(name, rows, self._layout(stored_columns, arrangement), folders_by, load_id, snapshot)
+
+    def rewrite(self, name: str, rows: DataFrame, load_id: int | None = None) -> None:
+        """Replace the table's rows, hidden columns included, and keep its layout."""
+        self._write_version(name, rows, self.folder(name).layout(), load_id=load_id)
+
+    def compact(self, name: str) -> None:
+        """Rewrite the table as one load, in one file per bucket or else files of Spark's advisory partition size."""
+        rows, layout = self.read(name, with_hidden=True), self.folder(name).layout()
+        if not layout.bucket_by:
+            spread = F.xxhash64(*rows.columns)
+            rows = rows.repartitionByRange(layout.sort_by, spread) if layout.sort_by else rows.hint("rebalance")
+        self.rewrite(name, rows)
+
+    def tidy(self, name: str) -> None:
+        """Call before each load: compacts the table once the later loads are a tenth of the first, or very many."""
+        folder = self.folder(name)
+        if folder.last_appended() % _TIDY_EVERY == 0 and len(loads := folder.loads()) > 1:
+            grown = self.files.size(folder.current()) >= 1.1 * self.files.size(loads[min(loads)])
+            if grown or len(loads) + _TIDY_EVERY > _MOST_LOADS:
+                self.compact(name)
 
-    def merge(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
-        """In one commit, remove the stored rows that match a row of `keys` in all its columns, and add `rows`.
+    def merge(self, name: str, changes: DataFrame, load_id: int | None = None) -> bool:
+        """Commit changes to a table with keys, numbered as in `append`. Only they are written, not the table.
 
-        The table is rewritten, but if it is bucketed by that key, only `keys` and `rows` are shuffled.
+        A change is a whole row with a flag `_removed`. A key may have one of each kind, and then the new row wins.
         """
-        stored, layout = self.read(name), self.folder(name).layout()
-        kept = stored.join(keys, keys.columns, "left_anti").select(stored.columns)
-        if keys.columns != [layout.bucket_by]:
-            kept = _in_buckets(kept, layout)
-        self._write_version(name, kept.union(_in_buckets(rows.to(stored.schema), layout)), layout)
+        folder = self.folder(name)
+        if not folder.current() or not (layout := folder.layout()).keys:
+            raise InputError(f"table {self.namespace.qualified(name)} has no keys to merge by")
+        load_id = folder.last_appended() + 1 if load_id is None else load_id
+        if load_id <= folder.last_appended():
+            return False
+        self.tidy(name)
+        numbered = changes.selectExpr("*", f"{load_id}L AS _load").to(StructType.fromDDL(layout.stored_columns()))
+        self._add_load(name, numbered, load_id, None)
+        return True
 
     def append(self, name: str, rows: DataFrame, load_id: int | None = None, snapshot: Snapshot | None = None) -> bool:
-        """Add `rows` all at once, creating the table if need be.
+        """Add `rows` all at once, creating the table if need be. The cost does not depend on the earlier loads.
 
         Loads are numbered upward from 1. One whose `load_id` the table has already reached is a retry: nothing is
         written and the result is false.
         """
         self.create(name, rows.schema)
         self.check_appendable(name, rows.schema)
-        folder = self.folder(name)
-        last_load = folder.last_load()
+        last_load = self.folder(name).last_appended()
         load_id = last_load + 1 if load_id is None else load_id
-        if load_id <= last_load:
-            return False
-
-        staging = folder.new_staging()
-        row_count = self._write(rows, staging, Layout.of(rows.schema))
-        self.files.rename(staging, load_folder(folder.current(), load_id))
-        self._log(folder, "append", load_id, row_count, snapshot)
-        self.spark.catalog.refreshTable(self.namespace.qualified(name))
-        return True
+        if load_id > last_load:
+            self._add_load(name, rows, load_id, snapshot)
+        return load_id > last_load
 
     def append_backlog(self, name: str, rows: DataFrame, commit_no: str, snapshots: Sequence[Snapshot]) -> None:
         """Commit one load per snapshot, in a single pass over `rows`.
@@ -158,7 +202,7 @@ class Warehouse:
         self.create(name, stored_columns)
         self.check_appendable(name, stored_columns)
         folder = self.folder(name)
-        version, first_load, staging = folder.current(), folder.last_load() + 1, folder.new_staging()
+        first_load, staging = folder.last_load() + 1, folder.new_staging()
         rows.write.parquet(staging, partitionBy=commit_no)
         row_counts = dict(self.spark.read.schema(rows.schema).parquet(staging).groupBy(commit_no).count().collect())
         if not row_counts.keys() <= set(range(len(snapshots))):
@@ -167,17 +211,28 @@ class Warehouse:
         for number, snapshot in enumerate(snapshots):
             part = f"{staging}/{commit_no}={number}"
             self.files.make_folder(part)
-            self.files.rename(part, load_folder(version, first_load + number))
-            self._log(folder, "append", first_load + number, row_counts.get(number, 0), snapshot)
+            folder.add_load(part, first_load + number)
+            self._log(name, "append", first_load + number, row_counts.get(number, 0), snapshot)
         self.files.remove(staging)
-        self.spark.catalog.refreshTable(self.namespace.qualified(name))
+        self.namespace.forget_files(name, folder.layout())
 
     def check_appendable(self, name: str, schema: StructType) -> None:
-        """Fail if the table is stored with other columns than `schema`, or in buckets."""
+        """Fail if the table is stored with other columns than `schema`, or with keys."""
         folder = self.folder(name)
-        if folder.current() and folder.layout() != Layout.of(schema):
+        if folder.current() and folder.layout().stored_columns() != Layout.of(schema).columns:
             raise InputError(f"table {self.namespace.qualified(name)} cannot take rows of {schema.simpleString()}")
 
+    @contextmanager
+    def one_snapshot(self, names: Sequence[str], snapshot: Snapshot) -> Iterator[None]:
+        """Log whatever the block does to each of these tables, even nothing, as one commit under `snapshot`."""
+        self._unlogged_rows = written = dict.fromkeys(names, 0)
+        try:
+            yield
+        finally:
+            self._unlogged_rows = {}
+        for name, row_count in written.items():
+            self._log(name, "refresh", self.folder(name).last_load(), row_count, snapshot)
+
     def drop(self, name: str) -> None:
         """Discard a table together with its history and the progress of the stream that fed it."""
         self.namespace.drop(name)
@@ -185,9 +240,9 @@ class Warehouse:
             self.folder(name).mark_dropped()
         self.purge(name)
 
-    def purge(self, name: str) -> None:
+    def purge(self, name: str, but: Collection[str] = ()) -> None:
         """Remove the table's superseded versions, as far as this object wrote them."""
-        self._remove_own(self.folder(name).superseded())
+        self._remove_own(version for version in self.folder(name).superseded() if version not in but)
 
     def leftovers(self) -> list[str]:
         """The data folders that no current table reads.
@@ -200,6 +255,23 @@ class Warehouse:
     def _all_folders(self) -> dict[str, TableFolder]:
         return {name: TableFolder(self.files, f"{self.root}/{name}") for name in self.files.names(self.root)}
 
+    def _layout(self, schema: StructType, arrangement: dict) -> Layout:
+        buckets = bucket_count(self.spark) if arrangement.get("bucket_by") else None
+        return Layout.of(schema, buckets=buckets, **arrangement)
+
+    def _read_files(self, name: str, version: str, first: int, last: float) -> DataFrame:
+        folder = self.folder(name)
+        loads = [path for load_id, path in folder.loads(version).items() if first <= load_id <= last]
+        return self.spark.read.schema(folder.layout(version).stored_columns()).parquet(*loads, recursiveFileLookup=True)
+
+    def _add_load(self, name: str, rows: DataFrame, load_id: int, snapshot: Snapshot | None) -> None:
+        folder = self.folder(name)
+        layout, staging = folder.layout(), folder.new_staging()
+        row_count = self._write(rows, f"{staging}/{CHANGES_FOLDER}" if layout.keys else staging, layout)
+        folder.add_load(staging, load_id)
+        self._log(name, "merge" if layout.keys else "append", load_id, row_count, snapshot)
+        self.namespace.forget_files(name, layout)
+
     def _write_version(
         self,
         name: str,
@@ -211,54 +283,72 @@ class Warehouse:
     ) -> None:
         folder = self.folder(name)
         load_id = folder.last_load() if load_id is None else load_id
-        version = folder.new_version()
+        replaced, version = folder.current(), folder.new_version()
         row_count = self._write(rows, load_folder(version, load_id), layout, folders_by)
         self._publish(name, version, layout)
-        self._log(folder, "replace", load_id, row_count, snapshot)
+        self._log(name, "replace", load_id, row_count, snapshot)
         if not self.keep_history:
-            # The version just replaced stays for the queries that are still reading it.
-            self._remove_own(folder.superseded()[:-1])
+            self._retire(name, replaced)
+
+    def _retire(self, name: str, replaced: str | None) -> None:
+        """Note when a version was replaced, and remove those that were replaced long enough before."""
+        replaced_at, now = self._replaced_at.setdefault(name, {}), time.monotonic()
+        stale = [version for version, then in replaced_at.items() if now - then >= self.keep_replaced.total_seconds()]
+        self._remove_own(stale)
+        self._replaced_at[name] = {version: replaced_at[version] for version in replaced_at.keys() - stale}
+        if replaced:
+            self._replaced_at[name][replaced] = now
 
     def _write(self, rows: DataFrame, path: str, layout: Layout, folders_by: str | None = None) -> int | None:
         """Write Parquet files to a new folder. Their rows are counted only for the history."""
         counted = Observation()
+        if layout.bucket_by:
+            # Each task gets whole buckets, or it would write a file to every one. Free if the rows already lie so.
+            rows = rows.repartition(layout.buckets, layout.bucket_by)
         if self.keep_history:
             rows = rows.observe(counted, F.count("*").alias("rows"))
         if layout.bucket_by:
             # Spark writes buckets only through a table. This one is external, so dropping it leaves the files.
             carrier = self.namespace.qualified(f"staging_{uuid4().hex}")
-            rows.write.bucketBy(layout.buckets, layout.bucket_by).saveAsTable(carrier, format="parquet", path=path)
+            writer = rows.write.bucketBy(layout.buckets, layout.bucket_by).sortBy(layout.sort_by or layout.bucket_by)
+            writer.saveAsTable(carrier, format="parquet", path=path)
             self.spark.sql(f"DROP TABLE {carrier}")
         else:
-            rows.write.parquet(path, partitionBy=folders_by)
+            ordered = rows.sortWithinPartitions(layout.sort_by) if layout.sort_by else rows
+            ordered.write.parquet(path, partitionBy=folders_by)
         return counted.get["rows"] if self.keep_history else None
 
     def _publish(self, name: str, version: str, layout: Layout) -> None:
         self.folder(name).complete(version, layout)
-        self._own_versions.add(version)
         self.namespace.point(name, version, layout)
+        self._own_versions.add(version)
 
-    def _log(self, folder: TableFolder, operation: str, load_id: int, rows: int | None, at: Snapshot | None) -> None:
+    def _log(self, name: str, operation: str, load_id: int, rows: int | None, at: Snapshot | None) -> None:
         if not self.keep_history:
             return
-        at = at or Snapshot()
+        if name in self._unlogged_rows:
+            self._unlogged_rows[name] += rows
+            return
+        at, folder = at or Snapshot(), self.folder(name)
         folder.log_commit(
             {
                 "snapshot_id": at.snapshot_id,
                 "committed_at": at.committed_at.astimezone(UTC).isoformat(),
-                "operation": operation,
+                "operation": at.operation or operation,
                 "added_rows": rows,
                 "folder": folder.current(),
                 "load_id": load_id,
             }
         )
 
-    def _remove_own(self, versions: list[str]) -> None:
+    def _remove_own(self, versions: Iterable[str]) -> None:
         for version in self._own_versions.intersection(versions):
             self.files.remove(version)
             self._own_versions.discard(version)
 
 
-def _in_buckets(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Give each task whole buckets, or it would write a file to every one. Free if the rows already lie so."""
-    return rows.repartition(layout.buckets, layout.bucket_by) if layout.bucket_by else rows
+def _overlaid(stored: DataFrame, layout: Layout, may_have_changes: bool) -> DataFrame:
+    base = stored.where(f"NOT {IS_CHANGE}")
+    if not may_have_changes:
+        return base.drop("_removed", "_load")
+    return stored.sparkSession.sql(layout.overlay_sql("{base}", "{changes}"), base=base, changes=stored.where(IS_CHANGE))

@@ -5,18 +5,23 @@ makes quadratic. Both streams go onto one timeline per id instead, and an amendm
 between two running counts.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.times import DAY, MICROS_PER_SECOND, MINUTE
+from tillhouse.functions.times import DAY, MICROS_PER_SECOND, MINUTE, time_slot
 from tillhouse.operators.changes import valid_amendments
 from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.topics import Topic
-from tillhouse.storage.live import LiveTable
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.days import days_around, widened
 from tillhouse.streaming.ingest import streamed_sales
 from tillhouse.streaming.job import StreamJob
+from tillhouse.suppression import without_erased
 
+PROMPT_AMENDMENTS = "prompt_amendments"
 _TIMELINE = "amendment_timeline"
 _BLOCK_MICROS = 5 * MINUTE * MICROS_PER_SECOND
 _MATCH_SCHEMA = (
@@ -25,42 +30,37 @@ _MATCH_SCHEMA = (
 )
 
 
-def live_prompt_amendments(warehouse: Warehouse) -> LiveTable:
-    return LiveTable(warehouse, "live_prompt_amendments", ["change_id"])
-
-
 def amendment_matching(
     warehouse: Warehouse, topic: Topic, amendments: DataFrame, within_seconds: int = DAY
 ) -> StreamJob:
-    """Keeps `live_prompt_amendments` current from the topic and a stream of `amendments`, whichever comes first."""
+    """Keeps the table `prompt_amendments` current from the topic and a stream of `amendments`, in either order."""
     within = within_seconds * MICROS_PER_SECOND
     events = timeline(streamed_sales(warehouse.spark, topic), amendments)
-    table = live_prompt_amendments(warehouse)
-    table.create(_MATCH_SCHEMA)
+    within_days = math.ceil(within_seconds / DAY)
+    warehouse.create(PROMPT_AMENDMENTS, StructType.fromDDL(_MATCH_SCHEMA), keys=["change_id"])
+    warehouse.create(_TIMELINE, _dated(events).schema, sort_by="_day")
 
     def commit(batch: DataFrame, load_id: int) -> None:
-        warehouse.append(_TIMELINE, _without_repeats(batch), load_id)
+        warehouse.tidy(_TIMELINE)
+        warehouse.append(_TIMELINE, _dated(without_erased(warehouse, batch)), load_id)
         arrived = warehouse.read_loads(_TIMELINE, load_id)
-        first, last = arrived.selectExpr("min(micros)", "max(micros)").first()
-        if first is None:
-            return
-        # New events can only affect amendments of their own ids, from their time until the limit has passed.
-        nearby = warehouse.read(_TIMELINE).where(
-            f"micros BETWEEN {first - within} AND {last + within} AND (change_id IS NULL OR micros >= {first})"
-        )
+        # New events can only affect amendments of their own ids, from their day until the limit has passed.
+        affected_days = days_around(arrived, after=within_days)
+        around = warehouse.read(_TIMELINE).where(F.col("_day").isin(widened(affected_days, within_days, 0)))
+        nearby = around.where(F.isnull("change_id") | F.col("_day").isin(affected_days))
         amended = nearby.where("change_id IS NOT NULL").select("sale_id").distinct()
         affected_ids = amended.join(arrived.select("sale_id").distinct(), "sale_id")
         matches = prompt_amendments(join_lookup(nearby, affected_ids, ["sale_id"], "left_semi"), within)
-        table.apply(load_id, matches.withColumn("_removed", F.lit(False)))
+        warehouse.merge(PROMPT_AMENDMENTS, matches.withColumn("_removed", F.lit(False)), load_id)
 
-    return StreamJob(events, table.progress_folder(), commit)
+    return StreamJob(events, warehouse.folder(PROMPT_AMENDMENTS).progress(), commit)
 
 
 def timeline(sales: DataFrame, amendments: DataFrame) -> DataFrame:
-    """Sent sales and valid amendments as events (sale_id, micros, messages, change_id, change_type)."""
-    sent = sales.selectExpr("sale_id", "unix_micros(msg_time) AS micros", "1L AS messages")
+    """Sent sales and valid amendments as events (sale_id, customer_id, micros, messages, change_id, change_type)."""
+    sent = sales.selectExpr("sale_id", "customer_id", "unix_micros(msg_time) AS micros", "1L AS messages")
     changed = valid_amendments(amendments).selectExpr(
-        "sale_id", "unix_micros(changed_at) AS micros", "0L AS messages", "change_id", "change_type"
+        "sale_id", "customer_id", "unix_micros(changed_at) AS micros", "0L AS messages", "change_id", "change_type"
     )
     return sent.unionByName(changed, allowMissingColumns=True).where("sale_id <> ''")
 
@@ -97,6 +97,10 @@ def prompt_amendments(events: DataFrame, within_micros: int) -> DataFrame:
     )
 
 
+def _dated(events: DataFrame) -> DataFrame:
+    return _without_repeats(events).withColumn("_day", time_slot(F.timestamp_micros("micros"), DAY))
+
+
 def _without_repeats(events: DataFrame) -> DataFrame:
     """One row per amendment, and per sale id and moment of messages."""
     return events.groupBy("sale_id", "micros", "change_id", "change_type").agg(F.sum("messages").alias("messages"))

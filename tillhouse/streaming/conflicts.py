@@ -11,6 +11,7 @@ from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.ingest import streamed_sales
 from tillhouse.streaming.job import StreamJob
+from tillhouse.suppression import without_erased
 
 BOOKED_SALES = "booked_sales"
 BOOKING_CONFLICTS = "booking_conflicts"
@@ -31,7 +32,8 @@ def conflict_alerts(warehouse: Warehouse, topic: Topic) -> StreamJob:
     warehouse.create(BOOKING_CONFLICTS, schema)
 
     def commit(batch: DataFrame, load_id: int) -> None:
-        conflicts = contradicting(materialize(batch, warehouse.spark), warehouse.read(BOOKED_SALES))
+        arrived = without_erased(warehouse, materialize(batch, warehouse.spark))
+        conflicts = contradicting(arrived, warehouse.read(BOOKED_SALES))
         alerts = conflicts.withColumnRenamed("line_total", "stream_total").select(schema.names)
         warehouse.append(BOOKING_CONFLICTS, alerts, load_id)
 

@@ -47,7 +47,7 @@ def bounded_dedup(warehouse: Warehouse, topic: Topic, horizon: timedelta = timed
     when the stream has moved on by more than the horizon. Only repeats of a stored row are dropped.
     """
     spark = warehouse.spark
-    horizon_micros = horizon // timedelta(microseconds=1)
+    horizon_micros = horizon // timedelta(milliseconds=1) * 1000
     # Sale times can be years off, and a producer's clock must not push the watermark into the future either.
     sales = streamed_sales(spark, topic).selectExpr(
         "*",
@@ -55,7 +55,7 @@ def bounded_dedup(warehouse: Warehouse, topic: Topic, horizon: timedelta = timed
         f"coalesce(unix_micros(msg_time) - unix_micros(sold_at) > {horizon_micros}, false) AS _overdue",
     )
     unseen = (
-        _thinned(sales.where("NOT _overdue"), "sale_id")
+        _thinned(sales.where("NOT _overdue"), "sale_id", greatest="_clock")
         .withWatermark("_clock", f"{horizon_micros} microseconds")
         .dropDuplicatesWithinWatermark(["sale_id"])
     )
@@ -68,11 +68,12 @@ def bounded_dedup(warehouse: Warehouse, topic: Topic, horizon: timedelta = timed
     def commit(batch: DataFrame, load_id: int) -> None:
         rows = materialize(batch, spark)
         reached = warehouse.read(_SCREENING_CLOCK).first().micros if load_id > 1 else 0
-        # Like Spark's watermark, this limit starts at the epoch. It is never behind the watermark.
+        # This limit equals Spark's watermark, which starts at the epoch and counts whole milliseconds.
         too_late = f"_overdue OR unix_micros(_clock) <= {max(reached - horizon_micros, 0)}"
         screened = rows.where(f"_unseen <> ({too_late})").selectExpr(*output)
         warehouse.append(SCREENED_SALES, without_erased(warehouse, screened), load_id)
-        warehouse.replace(_SCREENING_CLOCK, rows.selectExpr(f"greatest(max(unix_micros(_clock)), {reached}) AS micros"))
+        latest = "max(unix_millis(_clock)) FILTER (WHERE NOT _overdue) * 1000"
+        warehouse.replace(_SCREENING_CLOCK, rows.selectExpr(f"greatest({latest}, {reached}) AS micros"))
 
     return StreamJob(stream, warehouse.folder(SCREENED_SALES).progress(), commit)
 
@@ -81,11 +82,15 @@ def _first_of_each(sales: DataFrame, key: str) -> DataFrame:
     return _thinned(sales, key).dropDuplicates([key])
 
 
-def _thinned(sales: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key of every few thousand. Streams have no built-in step that does so without state."""
+def _thinned(sales: DataFrame, key: str, greatest: str | None = None) -> DataFrame:
+    """Keep one row per key of every few thousand. Streams have no built-in step that does so without state.
+
+    With `greatest`, it is the row with the greatest value there: if that one is too late, so are the others.
+    """
 
     def first_rows(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+            ordered = batch.sort_by([(greatest, "descending")]) if greatest else batch
+            yield ordered.take(pc.index_in(pc.unique(ordered[key]), ordered[key]))
 
     return sales.mapInArrow(first_rows, sales.schema)

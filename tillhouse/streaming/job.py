@@ -20,6 +20,8 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No job holds rows back for a watermark, so a batch without input would only write empty loads.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # No job has two stateful steps. Allowing them makes the limit for late rows lag a batch behind the watermark.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 # On a mounted file system, Spark's default way to commit a checkpoint file starts several shell processes.
 _MOUNTED_STORAGE_SETTINGS = {
@@ -42,7 +44,6 @@ class StreamJob:
     stream: DataFrame
     progress_folder: str
     commit: Callable[[DataFrame, int], None]
-    output_mode: str = "append"
 
     def drain(self) -> None:
         """Process what has arrived since the last run, then stop."""
@@ -59,7 +60,7 @@ class StreamJob:
             with scratch_scope(spark):
                 self.commit(batch, batch_id + 1)
 
-        writer = self.stream.writeStream.foreachBatch(on_batch).outputMode(self.output_mode).trigger(**trigger)
+        writer = self.stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
         storage_settings = _MOUNTED_STORAGE_SETTINGS if self.progress_folder.startswith("file:") else {}
         with _STARTING, _defaults(spark, _STREAM_SETTINGS | storage_settings):
             return writer.start(checkpointLocation=self.progress_folder)

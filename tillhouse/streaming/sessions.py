@@ -1,45 +1,46 @@
 """Shopping sessions that stay open to late sales.
 
 Spark's session windows either drop late rows or emit every session with every batch, and give one task all rows
-of a customer. Here a batch shrinks to a few spans per customer, which then merge with the stored sessions.
+of a customer. Here a batch shrinks to a few spans per customer, which then merge with the stored sessions of
+the days around them.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
-from tillhouse.functions.times import MICROS_PER_SECOND, MINUTE, time_slot
+from tillhouse.functions.times import DAY, MICROS_PER_SECOND, MINUTE, time_slot
 from tillhouse.sources.topics import Topic
-from tillhouse.storage.live import LiveTable
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.days import days_around
 from tillhouse.streaming.dedup import distinct_sales
 from tillhouse.streaming.ingest import streamed_sales
 from tillhouse.streaming.job import StreamJob
 from tillhouse.suppression import without_erased
 
-_SESSION_SCHEMA = (
-    "customer_id string, session_start timestamp, session_end timestamp, sale_count bigint, revenue double"
-)
-
-
-def live_sessions(warehouse: Warehouse) -> LiveTable:
-    return LiveTable(warehouse, "live_sessions", ["customer_id", "session_start"], bucket_by="customer_id")
+CUSTOMER_SESSIONS = "customer_sessions"
 
 
 def session_tracking(warehouse: Warehouse, topic: Topic, gap_seconds: int = 30 * MINUTE) -> StreamJob:
-    """Keeps `live_sessions` current. A pause longer than `gap_seconds` ends a session."""
-    table = live_sessions(warehouse)
-    table.create(_SESSION_SCHEMA)
+    """Keeps the table `customer_sessions` current. A pause longer than `gap_seconds` ends a session."""
+    sales = streamed_sales(warehouse.spark, topic).where("sold_at IS NOT NULL AND customer_id <> ''")
+    stream = distinct_sales(sales, "customer_id", "sold_at", "line_total")
+    arrangement = {"keys": ["customer_id", "session_start"], "sort_by": "_day", "hidden": ["_revenue", "_day"]}
+    warehouse.create(CUSTOMER_SESSIONS, activity_spans(stream, gap_seconds).schema, **arrangement)
+    gap_days = math.ceil(gap_seconds / DAY)
 
     def commit(batch: DataFrame, load_id: int) -> None:
         spans = without_erased(warehouse, materialize(activity_spans(batch, gap_seconds), warehouse.spark))
-        stored = table.lookup(spans.select("customer_id"))
-        table.apply(load_id, session_changes(stored, spans, gap_seconds))
+        # A span lasts up to a gap and reaches a gap further both ways. A dated session may run into the next day.
+        days = days_around(spans.withColumn("_day", time_slot("session_start", DAY)), gap_days + 1, 2 * gap_days)
+        near = warehouse.read(CUSTOMER_SESSIONS, with_hidden=True).where(F.col("_day").isin(days) | F.isnull("_day"))
+        stored = near.join(spans.select("customer_id").distinct(), "customer_id", "left_semi")
+        warehouse.merge(CUSTOMER_SESSIONS, session_changes(stored, spans, gap_seconds), load_id)
 
-    sales = streamed_sales(warehouse.spark, topic).where("sold_at IS NOT NULL AND customer_id <> ''")
-    stream = distinct_sales(sales, "customer_id", "sold_at", "line_total")
-    return StreamJob(stream, table.progress_folder(), commit)
+    return StreamJob(stream, warehouse.folder(CUSTOMER_SESSIONS).progress(), commit)
 
 
 def activity_spans(sales: DataFrame, gap_seconds: int) -> DataFrame:
@@ -47,13 +48,13 @@ def activity_spans(sales: DataFrame, gap_seconds: int) -> DataFrame:
 
     However many sales a customer has, the calendar bounds the number of their spans.
     """
-    return (
+    return _described(
         sales.groupBy("customer_id", time_slot("sold_at", gap_seconds).alias("_slot"))
         .agg(
             F.min("sold_at").alias("session_start"),
             F.max("sold_at").alias("session_end"),
             F.count("*").alias("sale_count"),
-            money.total_or_zero("line_total").alias("revenue"),
+            money.add(money.tally("line_total")).alias("_revenue"),
         )
         .drop("_slot")
     )
@@ -80,7 +81,15 @@ def session_changes(stored: DataFrame, spans: DataFrame, gap_seconds: int) -> Da
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("sale_count").alias("sale_count"),
-            money.total("revenue").alias("revenue"),
+            money.add("_revenue").alias("_revenue"),
         )
+        .transform(_described)
         .selectExpr(*spans.columns, "_removed_start IS NOT NULL AS _removed")
     )
+
+
+def _described(sessions: DataFrame) -> DataFrame:
+    """Add the `revenue`, and the first `_day` of each session that is over by the next. Longer ones have none."""
+    first_day, last_day = time_slot("session_start", DAY), time_slot("session_end", DAY)
+    revenue = F.zeroifnull(money.value("_revenue"))
+    return sessions.withColumns({"revenue": revenue, "_day": F.when(last_day <= first_day + 1, first_day)})

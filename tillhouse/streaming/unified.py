@@ -1,104 +1,51 @@
-"""Keeping unified sales and the daily mart current between refreshes, by writing only what each batch changes."""
+"""Keeping the tables that a refresh writes current between refreshes, by writing only what each batch changes.
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+Merging the same sales or amendments again changes nothing, so a retried batch needs no bookkeeping of its own.
+"""
 
-from tillhouse.functions import money
-from tillhouse.functions.times import utc_date
-from tillhouse.operators.unify import pick_survivors, survivor_order
-from tillhouse.schemas import SILVER_COLUMNS
+from dataclasses import replace
+from threading import Lock
+
+from pyspark.sql import DataFrame
+
+from tillhouse.plans.corrections import merge_amendments, upsert_sales
+from tillhouse.plans.marts import revise_marts
+from tillhouse.plans.refresh import extend_silver_stream
+from tillhouse.schemas import CORRECTIONS, SILVER_STREAM, SILVER_UNIFIED
 from tillhouse.sources.topics import Topic
-from tillhouse.storage.live import LiveTable
-from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.ingest import streamed_sales
+from tillhouse.streaming.ingest import message_ingestion
 from tillhouse.streaming.job import StreamJob
-from tillhouse.suppression import without_erased
-
-_DAILY_KEYS = ["sale_date", "category"]
-
 
-def live_sales(warehouse: Warehouse) -> LiveTable:
-    return LiveTable(warehouse, "live_unified", ["sale_id"], bucket_by="sale_id")
+# Both streams write the unified table and the marts, so their batches take turns.
+_WRITING = Lock()
 
 
-def live_daily_mart(warehouse: Warehouse) -> LiveTable:
-    """The daily mart's columns and `totalled_orders`, the number of line totals behind each mean."""
-    return LiveTable(warehouse, "live_daily_summary", _DAILY_KEYS)
+def sale_merging(warehouse: Warehouse, topic: Topic) -> StreamJob:
+    """Takes each batch of messages through bronze and silver into the unified table and the marts that exist.
 
-
-def unified_upserts(warehouse: Warehouse, topic: Topic, booked: DataFrame, daily_mart: bool = False) -> StreamJob:
-    """Merges messages into `live_sales`, which starts as the survivors of the `booked` silver rows.
-
-    With `daily_mart`, and from then on, `live_daily_mart` follows each batch's changes.
+    It shares its progress with the refresh, so each message is taken once, by whichever of them runs first.
     """
-    sales, mart = live_sales(warehouse), live_daily_mart(warehouse)
-    sales.create(booked.schema, pick_survivors(booked))
-    daily_mart = daily_mart or mart.exists()
-    if daily_mart:
-        first_figures = _figures_of(sales)
-        mart.create(first_figures.schema, first_figures, as_of_load=sales.last_load())
+    warehouse.require(SILVER_UNIFIED)
+    ingestion = message_ingestion(warehouse, topic)
 
     def commit(batch: DataFrame, load_id: int) -> None:
-        if load_id > sales.last_load():
-            arriving = materialize(pick_survivors(without_erased(warehouse, batch)), warehouse.spark)
-            sales.apply(load_id, survivor_changes(sales.lookup(arriving.select("sale_id")), arriving))
-        if daily_mart:
-            mart.apply(load_id, daily_changes(mart.read(), sales.latest_changes()))
-
-    stream = streamed_sales(warehouse.spark, topic).select(*SILVER_COLUMNS)
-    return StreamJob(stream, sales.progress_folder(), commit)
-
-
-def recompute_live_daily_mart(warehouse: Warehouse) -> None:
-    """Bring the live daily mart in line after live sales were changed outside the stream."""
-    sales = live_sales(warehouse)
-    live_daily_mart(warehouse).reset(_figures_of(sales), sales.last_load())
-
-
-def survivor_changes(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The arriving rows that win their sale id, and the stored rows that they displace, marked `_removed`.
-
-    Both inputs have at most one row per id. A tie leaves the stored row in place.
-    """
-    rivals = stored.withColumn("_removed", F.lit(True)).unionByName(arriving.withColumn("_removed", F.lit(False)))
-    place = F.row_number().over(Window.partitionBy("sale_id").orderBy(*survivor_order(), F.desc("_removed")))
-    return rivals.withColumn("_place", place).where("_place = if(_removed, 2, 1)").drop("_place")
-
-
-def daily_changes(mart: DataFrame, sale_changes: DataFrame) -> DataFrame:
-    """The new figures of the groups that `sale_changes` touch. A group left without sales is `_removed`."""
-    revised = _daily_figures(
-        _contributions(sale_changes).withColumn("_touched", F.lit(True)).unionByName(mart, allowMissingColumns=True),
-        F.bool_or("_touched").alias("_touched"),
-    )
-    return revised.where("_touched").drop("_touched").withColumn("_removed", F.expr("order_count = 0"))
-
+        ingestion.commit(batch, load_id)
+        extend_silver_stream(warehouse)
+        with _WRITING:
+            upsert_sales(warehouse, warehouse.read_loads(SILVER_STREAM, load_id))
+            revise_marts(warehouse)
 
-def _figures_of(sales: LiveTable) -> DataFrame:
-    return _daily_figures(_contributions(sales.read().withColumn("_removed", F.lit(False))))
+    return replace(ingestion, commit=commit)
 
 
-def _contributions(sale_changes: DataFrame) -> DataFrame:
-    """What each sale adds to its group; a removed one takes the same back out."""
-    signed = sale_changes.withColumns({"sale_date": utc_date("sold_at"), "sign": F.expr("if(_removed, -1L, 1L)")})
-    return signed.selectExpr(
-        *_DAILY_KEYS,
-        "sign AS order_count",
-        "sign * quantity AS units_sold",
-        "sign * line_total AS revenue",
-        "if(line_total IS NULL, 0, sign) AS totalled_orders",
-    )
+def amendment_merging(warehouse: Warehouse, amendments: DataFrame) -> StreamJob:
+    """Merges a stream of amendments, which may come in any order, into the unified table and the marts that exist."""
+    warehouse.require(SILVER_UNIFIED)
 
+    def commit(batch: DataFrame, _: int) -> None:
+        with _WRITING:
+            merge_amendments(warehouse, batch)
+            revise_marts(warehouse)
 
-def _daily_figures(parts: DataFrame, *more_measures: Column) -> DataFrame:
-    totalled = F.sum("totalled_orders")
-    revenue = money.total("revenue")
-    return parts.groupBy(*_DAILY_KEYS).agg(
-        F.sum("order_count").alias("order_count"),
-        F.when(totalled > 0, F.sum("units_sold")).alias("units_sold"),
-        F.when(totalled > 0, revenue).alias("revenue"),
-        money.share_of(revenue, totalled).alias("avg_line_total"),
-        totalled.alias("totalled_orders"),
-        *more_measures,
-    )
+    return StreamJob(amendments, warehouse.folder(CORRECTIONS).progress(numbers_loads=False), commit)

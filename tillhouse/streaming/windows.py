@@ -4,36 +4,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
+from tillhouse.functions.times import DAY, time_slot
+from tillhouse.operators.summaries import SUMS, Summary
 from tillhouse.sources.topics import Topic
-from tillhouse.storage.live import LiveTable
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.days import days_around
 from tillhouse.streaming.dedup import distinct_sales
 from tillhouse.streaming.ingest import streamed_sales
-from tillhouse.streaming.job import StreamJob, replay_for_state
+from tillhouse.streaming.job import StreamJob
+from tillhouse.suppression import without_erased
 
+CHANNEL_WINDOWS = "channel_windows"
 
-def live_channel_windows(warehouse: Warehouse) -> LiveTable:
-    return LiveTable(warehouse, "live_channel_windows", ["window_start", "channel"])
+_WINDOWS = Summary(
+    ("window_start", "window_end", "channel", "_day"),
+    terms=lambda sign: {"revenue": money.tally(sign * F.col("line_total"))},
+    figures=lambda sums: {"sale_count": sums["sales"], "revenue": F.zeroifnull(money.value(sums["revenue"]))},
+)
 
 
 def channel_windows(sales: DataFrame, length: str, step: str) -> DataFrame:
     """The number and revenue of sales per channel and window. Sales without a time are in no window."""
-    return (
-        sales.groupBy(F.window("sold_at", length, step), "channel")
-        .agg(F.count("*").alias("sale_count"), money.total_or_zero("line_total").alias("revenue"))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "channel", "sale_count", "revenue")
-    )
+    window = F.col("window")
+    bounds = {"window_start": window["start"], "window_end": window["end"], "_day": time_slot(window["start"], DAY)}
+    return _WINDOWS.of(sales.withColumn("window", F.window("sold_at", length, step)).withColumns(bounds))
 
 
 def window_tracking(warehouse: Warehouse, topic: Topic, length: str = "1 hour", step: str = "15 minutes") -> StreamJob:
-    """Keeps `live_channel_windows` current. There is no watermark: a sale counts however late it arrives."""
+    """Keeps the table `channel_windows` current. There is no watermark: a sale counts however late it arrives."""
     timed_sales = streamed_sales(warehouse.spark, topic).where("sold_at IS NOT NULL")
-    totals = channel_windows(distinct_sales(timed_sales, "sold_at", "channel", "line_total"), length, step)
-    table = live_channel_windows(warehouse)
-    table.create(totals.schema)
+    stream = distinct_sales(timed_sales, "sold_at", "customer_id", "channel", "line_total")
+    schema = channel_windows(stream, length, step).schema
+    warehouse.create(CHANNEL_WINDOWS, schema, keys=["window_start", "channel"], sort_by="_day", hidden=["_day", SUMS])
 
-    def commit(revised: DataFrame, load_id: int) -> None:
-        if not table.apply(load_id, revised.withColumn("_removed", F.lit(False))):
-            replay_for_state(revised)
+    def commit(batch: DataFrame, load_id: int) -> None:
+        sales = without_erased(warehouse, materialize(batch, warehouse.spark))
+        added = channel_windows(sales, length, step)
+        stored = warehouse.read(CHANNEL_WINDOWS, with_hidden=True).where(F.col("_day").isin(days_around(added)))
+        warehouse.merge(CHANNEL_WINDOWS, _WINDOWS.changes(stored, added), load_id)
 
-    return StreamJob(totals, table.progress_folder(), commit, output_mode="update")
+    return StreamJob(stream, warehouse.folder(CHANNEL_WINDOWS).progress(), commit)

@@ -9,11 +9,19 @@ from tillhouse.schemas import ERASED_CUSTOMERS
 from tillhouse.storage.warehouse import Warehouse
 
 
+def names_customers(rows: DataFrame) -> bool:
+    return "customer_id" in rows.columns or "raw_payload" in rows.columns
+
+
 def without_erased(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """The rows whose `customer_id`, or failing that whose `raw_payload`, does not name an erased customer."""
-    if not warehouse.exists(ERASED_CUSTOMERS):
+    """The rows whose `customer_id`, or failing that whose raw record, does not name an erased customer."""
+    if not names_customers(rows) or not warehouse.exists(ERASED_CUSTOMERS):
         return rows
-    identified = rows if "customer_id" in rows.columns else read_payloads(rows).select(*rows.columns, "customer_id")
+    if "customer_id" in rows.columns:
+        keyed = rows.withColumn("_customer", F.trim("customer_id"))
+    else:
+        in_cells = "_row.raw_cells.customer_id" if "raw_cells" in rows.columns else "NULL"
+        parsed = read_payloads(rows.selectExpr("struct(*) AS _row", "raw_payload"))
+        keyed = parsed.selectExpr("_row.*", f"trim(coalesce(customer_id, {in_cells})) AS _customer")
     erased = warehouse.read(ERASED_CUSTOMERS).selectExpr("customer_id AS _customer")
-    keyed = identified.withColumn("_customer", F.trim("customer_id"))
     return join_lookup(keyed, erased, ["_customer"], "left_anti").select(rows.columns)
