@@ -45,7 +45,9 @@ def tricky_texts():
     return [*family, *quoting, *chain, *at_the_threshold, *just_below, *short, *spelling, very_long, f"{very_long} end"]
 
 
-@pytest.mark.parametrize(("similarity", "block_rows"), [(Similarity(), 256), (Similarity(), 8), (Similarity(2, 40), 32)])
+@pytest.mark.parametrize(
+    ("similarity", "block_rows"), [(Similarity(), 256), (Similarity(), 8), (Similarity(2, 40), 32)]
+)
 def test_components_equal_comparing_every_pair(spark, similarity, block_rows):
     rows = [*ODD_ROWS, *enumerate(tricky_texts())]
     grouped = jaccard.near_copy_groups(documents(spark, rows), similarity, block_rows).toArrow()
@@ -62,7 +64,9 @@ def test_linked_sets_share_a_block_whichever_blocks_each_spares(percent, hash_bi
         common = -(-union * percent // 100)
         hashes, own = draw.integers(0, 2**hash_bits, union, np.uint64), draw.integers(0, union - common + 1)
         pair = np.sort(hashes[: own + common]), np.sort(hashes[own:])
-        keys, offers = jaccard._sketch_blocks(Ragged.of_lengths(np.concatenate(pair), list(map(len, pair))), np.arange(2), percent)
+        keys, offers = jaccard._sketch_blocks(
+            Ragged.of_lengths(np.concatenate(pair), list(map(len, pair))), np.arange(2), percent
+        )
         band = offers["band"] == jaccard._band(np.array(list(map(len, pair)))).max()
         first, second = (band & (offers["node"] == node) for node in (0, 1))
         assert len(np.intersect1d(keys[first], keys[second])) > max(offers["spare"][band].max(), 0)

@@ -41,7 +41,9 @@ def test_other_evidence_decides_only_where_the_text_does_not(spark, model, eithe
     }
     pages = language.page_evidence(frame(spark, [*site, *rival, *balance, *cases], "url string, html string"))
     identified = language.identify_languages(pages, model, host="host", declared="declared")
-    found = {(url, html): (name, kept) for url, html, name, kept in tuples(identified, "url", "html", "language", "kept")}
+    found = {
+        (url, html): (name, kept) for url, html, name, kept in tuples(identified, "url", "html", "language", "kept")
+    }
     assert {case: found[case] for case in cases} == {case: (name, name != "und") for case, name in cases.items()}
 
 
@@ -68,12 +70,16 @@ def test_the_sample_is_bounded_for_each_language(spark):
 
 def test_held_out_documents_are_identified(spark, data_dir):
     docs = jobs.read_table(spark, data_dir, "documents")
-    held_out = language.identify_languages(docs.where("doc_id % 2 = 1"), fit_language_model(docs.where("doc_id % 2 = 0")))
+    held_out = language.identify_languages(
+        docs.where("doc_id % 2 = 1"), fit_language_model(docs.where("doc_id % 2 = 0"))
+    )
     assert held_out.selectExpr("avg(int(language = lang))").first()[0] > 0.98
 
 
 def test_the_job_covers_documents_and_pages(spark, data_dir):
-    found = {(doc_id, page_id): name for doc_id, page_id, name, *_ in tuples(jobs.identified_languages(spark, data_dir))}
+    found = {
+        (doc_id, page_id): name for doc_id, page_id, name, *_ in tuples(jobs.identified_languages(spark, data_dir))
+    }
     of_docs = {(doc_id, None): name for doc_id, name in stored_rows(data_dir, "documents", "doc_id", "lang")}
     of_pages = {(None, key): url.split("/")[3] for key, url in stored_rows(data_dir, "pages", "page_id", "url")}
     assert found.keys() == of_docs.keys() | of_pages.keys()

@@ -57,7 +57,9 @@ def test_visits_widen_with_the_recall_and_stay_few_on_clustered_vectors(spark):
 def test_a_hot_vector_is_searched_in_blocks_with_ties_to_the_smaller_id(spark):
     vectors = {key: [0.3] * 12 if key % 3 == 0 else point for key, point in enumerate(clustered(450).tolist())}
     table = documents(spark, list(vectors.items()), VECTORS)
-    found = neighbours.nearest_neighbours(neighbours.build_index(table), table.where("vec_id < 150"), recall=1, block_rows=16)
+    found = neighbours.nearest_neighbours(
+        neighbours.build_index(table), table.where("vec_id < 150"), recall=1, block_rows=16
+    )
     assert_exact(found, brute_force(vectors, range(150)))
 
 
@@ -69,7 +71,9 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert_exact(neighbours.nearest_neighbours(neighbours.build_index(table), table), brute_force(usable, usable))
 
 
-@pytest.mark.parametrize(("rows", "queries"), [([], []), ([(1, [1.0])], []), ([(1, [1.0])], [(1, [1.0])]), ([], [(1, [1.0])])])
+@pytest.mark.parametrize(
+    ("rows", "queries"), [([], []), ([(1, [1.0])], []), ([(1, [1.0])], [(1, [1.0])]), ([], [(1, [1.0])])]
+)
 def test_without_queries_or_candidates_nothing_is_found(spark, rows, queries):
     index = neighbours.build_index(documents(spark, rows, VECTORS))
     assert neighbours.nearest_neighbours(index, documents(spark, queries, VECTORS)).collect() == []

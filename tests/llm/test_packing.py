@@ -29,7 +29,8 @@ def plain_pieces(rows, tokenizer_name, max_length):
 @pytest.mark.parametrize("tokenizer_name", [jobs.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_tokenizers_ids_in_binary_lengths(spark, tokenizer_name):
     draw = random.Random(1)
-    bits = [" ", "\n", "\t", "\u2003", "'s", "'", "It", "İ", "Σ", "\u0301", "12", "!?", "語", "<|endoftext|>", "<|", "word"]
+    bits = [" ", "\n", "\t", "\u2003", "'s", "'", "It", "İ", "Σ", "\u0301", "12", "!?", "語", "word"]
+    bits += ["<|endoftext|>", "<|"]
     jumbles = [(n, "".join(draw.choices(bits, k=draw.randrange(30)))) for n in range(300)]
     rows = [*ODD_ROWS, *jumbles, (1000, prose(draw, 20_000)), (1001, "x" * 5000)]
     pieces = packing.cut_pieces(documents(spark, rows), vocabulary_file(tokenizer_name), 1, max_length=64)

@@ -33,7 +33,9 @@ def test_suffixes_come_out_sorted():
         fibonacci.append(fibonacci[-1] + fibonacci[-2])
     drawn = [draw.choices(range(alphabet), k=300) * copies for alphabet in (1, 2, 5, 1000) for copies in (1, 3)]
     for symbols in every_short + fibonacci + drawn:
-        assert suffix_array(np.array(symbols)).tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
+        assert suffix_array(np.array(symbols)).tolist() == sorted(
+            range(len(symbols)), key=lambda start: symbols[start:]
+        )
 
 
 def test_suffixes_share_a_class_exactly_if_they_share_the_prefix():
@@ -49,12 +51,12 @@ def test_removed_bytes_equal_counting_every_window(spark, length, crowd):
     original, passage, other = prose(draw, 400), prose(draw, 45), draw.randbytes(length).hex()
     texts = [edited(draw, original, draw.randrange(8)) for _ in range(12)]
     texts += [f"{prose(draw, draw.randrange(40))}{passage[draw.randrange(90) :]}{prose(draw, 20)}" for _ in range(40)]
-    texts += [f"{mark}{other[:length]}{mark}" for mark in "<>"] + [f"{mark}{other[-length + 1 :]}{mark}" for mark in "<>"]
-    texts += ["z" * length, "y" * (length + 1), "word " * 300, f"{passage} and {passage[::-1] * 2}", prose(draw, 40_000)]
+    texts += [f"{mark}{shared}{mark}" for shared in (other[:length], other[-length + 1 :]) for mark in "<>"]
+    texts += ["z" * length, "y" * (length + 1), "word " * 300, f"{passage} and {passage[::-1] * 2}"]
     texts += ["".join(draw.choices(["ab" * 20, "a" * 31, "b"], k=40)) for _ in range(10)]
     halves = prose(draw, 60)
     rows = [*ODD_ROWS, *enumerate([*texts, halves, halves[: length // 2], halves[length // 2 : length + 5]])]
-    rows += [(7, prose(draw, 80))] * 2
+    rows += [(7, prose(draw, 80))] * 2 + [(8, prose(draw, 40_000))]
 
     cut = repeats.remove_repeats(documents(spark, rows), length, crowd).toArrow()
     assert_extra_columns_kept(cut)
@@ -66,7 +68,9 @@ def test_removed_bytes_equal_counting_every_window(spark, length, crowd):
 def test_the_kept_text_leaves_out_characters_that_were_cut_through(spark, either_join):
     shared = random.Random(4).randbytes(100).hex()
     # Both pairs of letters differ in one of their two bytes.
-    cut = repeats.remove_repeats(documents(spark, [(1, f"<\u00e9{shared}\u00e9>"), (2, f"[\u0129{shared}\u00e8]"), (3, None)]))
+    cut = repeats.remove_repeats(
+        documents(spark, [(1, f"<\u00e9{shared}\u00e9>"), (2, f"[\u0129{shared}\u00e8]"), (3, None)])
+    )
     assert sorted(tuples(cut, "doc_id", "kept_bytes", "kept_text")) == [
         (1, b"<\xc3\xa9>", "<>"),
         (2, b"[\xc4\xa8]", "[]"),

@@ -25,7 +25,9 @@ def distance(one, other):
 
 def plain_vote(text):
     terms, occurrences = count_shingles(pa.array([text or ""]), 5)
-    weights = {term: round(16 * (1 + math.log(count))) for term, count in zip(terms.values.tolist(), occurrences, strict=True)}
+    weights = {
+        term: round(16 * (1 + math.log(count))) for term, count in zip(terms.values.tolist(), occurrences, strict=True)
+    }
     votes = [sum(weight if term >> bit & 1 else -weight for term, weight in weights.items()) for bit in range(64)]
     return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
 
@@ -43,7 +45,9 @@ def test_likeness_falls_with_the_number_of_edits(spark):
     draw = random.Random(2)
     originals = [prose(draw, 400) for _ in range(30)]
     pairs = [(text, edited(draw, text, edits)) for edits in (0, 1, 20, 400) for text in originals]
-    found = evaluate(spark, lambda *texts: simhash.likeness(*map(simhash.fingerprint, texts)), pairs, "a string, b string")
+    found = evaluate(
+        spark, lambda *texts: simhash.likeness(*map(simhash.fingerprint, texts)), pairs, "a string, b string"
+    )
     same, touched, changed, unrelated = (mean(found[start : start + 30]) for start in range(0, 120, 30))
     assert same == 1 and touched > 0.92 and 0.7 < changed < 0.85 and 0.45 < unrelated < 0.55
 

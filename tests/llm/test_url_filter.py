@@ -38,14 +38,20 @@ def test_verdicts_equal_trying_every_rule(spark, either_join, prefix_bytes):
     urls = ["http://" + "".join(address(5, 6)) + draw.choice(["", "?q=/1", "#/x"]) for _ in range(1000)]
     urls += [None, "", "a.b/1", "://", "x://A.B", "x://A.É/X", "x://a?/1", "x://a:80/1", "x://.a./", "x://b/y://a/1"]
     urls += ["x://" + "a." * 5000 + "b/" + "1" * 50_000, "x://a/\n1", urls[0]]
-    judged = judge_urls(documents(spark, [(None, url) for url in urls], PAGES), rule_table(spark, rules), "allow", prefix_bytes)
+    judged = judge_urls(
+        documents(spark, [(None, url) for url in urls], PAGES), rule_table(spark, rules), "allow", prefix_bytes
+    )
     table = judged.toArrow()
     assert_extra_columns_kept(table, but=["host"])
-    assert bag(table.select(["url", "host", "path", "rule", "verdict"])) == Counter((url, *plain_verdict(url, rules)) for url in urls)
+    assert bag(table.select(["url", "host", "path", "rule", "verdict"])) == Counter(
+        (url, *plain_verdict(url, rules)) for url in urls
+    )
 
 
 def test_rules_may_be_missing_or_loosely_written(spark):
-    pages = documents(spark, [(1, "http://www.shop.test"), (2, "http://news.test/ads/1"), (3, "http://news.test/")], PAGES)
+    pages = documents(
+        spark, [(1, "http://www.shop.test"), (2, "http://news.test/ads/1"), (3, "http://news.test/")], PAGES
+    )
     loose = rule_table(spark, [("allow", "SHOP.test", None), ("allow", "news.test", "ads"), ("allow", None, "/")])
     judged = sorted(tuples(judge_urls(pages, loose, default="block"), "page_id", "rule", "verdict"))
     assert judged == [(1, "shop.test", "allow"), (2, "news.test/ads", "allow"), (3, None, "block")]

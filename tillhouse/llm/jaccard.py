@@ -8,6 +8,7 @@ Sets meet only in the band of the larger one's size, which fixes the width of th
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
 from tillhouse.llm.arrays import GOLDEN, Ragged, mix, ranges, runs
-from tillhouse.llm.shared_keys import KeySpace, shared_keys
+from tillhouse.llm.shared_keys import Keyed, KeySpace, shared_keys
 from tillhouse.llm.shingles import count_shingles
 from tillhouse.llm.steps import Columns, in_tiles, map_groups, map_slices, settle, text_or_empty, unwrap, working_space
 from tillhouse.operators.components import connected_components
@@ -84,7 +85,7 @@ def _digest() -> Column:
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
-    """For each different text with words: its digest and size, and its component with that one's first_id and copies."""
+    """For each different text with words: its digest, size and component, and the component's first_id and copies."""
     with working_space(docs.sparkSession) as lasting:
         texts = _distinct_texts(docs, similarity.width)
         components = _link_cells(_cells(texts, similarity), similarity, block_rows)
@@ -93,8 +94,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFra
             .groupBy("component")
             .agg(F.expr("struct(min(first_id) AS first_id, sum(copies) AS copies) AS whole"))
         )
-        nodes = texts.drop("text").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        informed = join_lookup(nodes, totals, ["component"], "left")
+        placed = texts.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        informed = join_lookup(placed.drop("text"), totals, ["component"], "left")
         whole = F.coalesce("whole", F.struct("first_id", "copies"))
         return lasting(informed.withColumn("whole", whole).select("digest", "size", "component", "whole.*"))
 
@@ -117,35 +118,41 @@ def _cells(texts: DataFrame, similarity: Similarity) -> DataFrame:
     The texts that offer the same block elect a pivot, and all blocks with one pivot make one cell. So a text is
     sent to a few cells, not once for each block that it shares.
     """
-    space = KeySpace(texts.sparkSession, texts.agg(F.sum("size")).first()[0] or 0)
-    width, percent = similarity.width, similarity.percent
+    offered = _offered_blocks(texts, similarity)
+    election = F.expr("max(struct(typical, node)).node AS pivot"), F.expr("count(*) AS voters")
+    pivots = offered.groupBy("key", "band").agg(*election).where("voters > 1").drop("voters")
+    members = join_lookup(offered, pivots, ["key", "band"]).select(*_CELL, "node").distinct()
+    cells_of_node = members.groupBy("node").agg(F.collect_list(F.struct(*_CELL)).alias("cells"))
+    candidates = settle(join_lookup(texts.select("node", "text"), cells_of_node, ["node"]))
+    return candidates.selectExpr("inline(cells)", "node", "text")
 
-    def list_blocks(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        hashes, offers = _sketch_blocks(count_shingles(batch["text"], width)[0], batch["node"].to_numpy(), percent)
-        return space.shorten(hashes), offers
 
-    shared = shared_keys(texts.select("node", "text"), list_blocks, _OFFER)
-    frequent = shared.groupBy("key").count().where("count > 2")
+def _offered_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """(key, band, node, typical) for those of each sketch's rarest blocks that another sketch has too."""
+
+    def list_blocks(batch: pa.RecordBatch) -> Keyed:
+        sets, _ = count_shingles(batch["text"], similarity.width)
+        return _sketch_blocks(sets, batch["node"].to_numpy(), similarity.percent)
+
+    space = KeySpace(texts.sparkSession, texts.agg(F.sum("size")).first()[0] or 0)
+    shared = shared_keys(texts.select("node", "text"), space, list_blocks, _OFFER)
+    counted = join_lookup(shared, shared.groupBy("key").count().where("count > 2"), ["key"], "left")
     sketch = Window.partitionBy("node", "band")
     commonest_first = F.row_number().over(sketch.orderBy(F.desc_nulls_last("count"), "key"))
     # The text with the largest share of shared blocks is nearest the middle of its family, and links with most.
-    typicality = F.count("*").over(sketch) / F.col("blocks")
-    ranked = join_lookup(shared, frequent, ["key"], "left").withColumns({"rank": commonest_first, "typical": typicality})
-    offered = settle(ranked.where("rank > spare").select("key", "band", "node", "typical"))
-
-    elected = offered.groupBy("key", "band").agg(F.expr("max(struct(typical, node)).node AS pivot"), F.count("*").alias("n"))
-    pivots = elected.where("n > 1").drop("n")
-    members = join_lookup(offered, pivots, ["key", "band"]).select(*_CELL, "node").distinct()
-    cells_of_node = members.groupBy("node").agg(F.collect_list(F.struct(*_CELL)).alias("cells"))
-    return settle(join_lookup(texts.select("node", "text"), cells_of_node, ["node"])).selectExpr("inline(cells)", "node", "text")
+    ranked = counted.withColumns({"rank": commonest_first, "typical": F.count("*").over(sketch) / F.col("blocks")})
+    return settle(ranked.where("rank > spare").select("key", "band", "node", "typical"))
 
 
 def _band(sizes: np.ndarray) -> np.ndarray:
     return np.maximum(np.frexp(sizes - 1)[1], _LOWEST_BAND)
 
 
-def _sketch_blocks(sets: Ragged, nodes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each filled block of each set, in every band where it can have a partner, and the set's offer."""
+def _sketch_blocks(sets: Ragged, nodes: np.ndarray, percent: int) -> Keyed:
+    """The hash of each filled block of each set, in every band where it can have a partner.
+
+    Each comes with its sketch's node and band, its number of filled `blocks`, and how many of those it can `spare`.
+    """
     lowest, largest_partners = _band(sets.lengths), sets.lengths * 100 // percent
     band_counts = _band(largest_partners) - lowest + 1
     rows, bands = np.repeat(np.arange(len(sets)), band_counts), ranges(lowest, band_counts)
@@ -177,11 +184,10 @@ def _link_cells(members: DataFrame, similarity: Similarity, block_rows: int) ->
     is, a family of near copies. Cells that stay divided are dealt again while that helps. At last their strays,
     the texts outside the cell's largest component, meet every block, so that no link is lost.
     """
-    width, percent = similarity.width, similarity.percent
 
     def links_in(tiles: DataFrame) -> DataFrame:
         needed = tiles.select(*_CELL, "tile", "node", "component", "text")
-        return settle(map_groups(needed, [*_CELL, "tile"], lambda tile: _link_tile(tile, width, percent), "a long, b long"))
+        return settle(map_groups(needed, [*_CELL, "tile"], partial(_link_tile, similarity), "a long, b long"))
 
     def blocks(which: Column) -> Column:
         weight = F.greatest(F.lit(1 / block_rows), F.least(F.octet_length("text") / _BLOCK_BYTES, F.lit(1.0)))
@@ -219,16 +225,16 @@ def _link_cells(members: DataFrame, similarity: Similarity, block_rows: int) ->
 def _divided_cells(members: DataFrame) -> DataFrame:
     """The members of the cells that hold several components; `stray` marks those outside the largest."""
     sizes = members.groupBy(*_CELL, "component").count()
-    cells = sizes.groupBy(*_CELL).agg(F.expr("max(struct(count, component)).component AS core"), F.count("*").alias("n"))
+    cells = sizes.groupBy(*_CELL).agg(F.expr("max(struct(count, component)).component AS core"), F.expr("count(*) n"))
     divided = join_lookup(members, cells.where("n > 1").drop("n"), _CELL)
     return divided.withColumn("stray", F.expr("component <> core")).drop("core")
 
 
-def _link_tile(tile: pa.Table, width: int, percent: int) -> Columns:
+def _link_tile(similarity: Similarity, tile: pa.Table) -> Columns:
     """Links (a, b) between the tile's components, enough to connect all that its texts connect."""
     tile = tile.take(np.argsort(tile["node"].to_numpy() != tile["pivot"].to_numpy(), kind="stable"))
-    sets = count_shingles(tile["text"].combine_chunks(), width)[0]
-    sizes, components = sets.lengths, tile["component"].to_numpy().copy()
+    sets, _ = count_shingles(tile["text"].combine_chunks(), similarity.width)
+    sizes, components, percent = sets.lengths, tile["component"].to_numpy().copy(), similarity.percent
 
     # Here a block is a single bit, and there are eight for each shingle of the band, so that few flips cancel.
     words = 1 << tile["band"][0].as_py() - 3

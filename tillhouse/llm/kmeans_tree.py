@@ -17,6 +17,10 @@ class KMeansTree:
     first_child: np.ndarray
     child_count: np.ndarray
 
+    @property
+    def dimension(self) -> int:
+        return self.centres.shape[1]
+
     def leaves_of(self, units: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always descending to the nearest child."""
         leaves = np.zeros(len(units), np.int64)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.language_model import LanguageModel
-from tillhouse.llm.steps import Columns, map_slices, settle, text_or_empty, unwrap
+from tillhouse.llm.steps import Columns, map_slices, settle, unwrap, working_space
 from tillhouse.llm.urls import ascii_lower, host_of
-from tillhouse.operators.joins import Lookup, join_lookup
+from tillhouse.operators.joins import join_lookup
 
 UNDETERMINED = "und"
 
@@ -76,70 +76,75 @@ def identify_languages(
     A host's prior is the sum of its other pages' own evidence, with `prior_strength` pages' worth of its domain's
     prior added. That comes likewise from the domain's other hosts and its suffix, and so on up to the corpus.
     """
-    classes = [*model.languages, UNDETERMINED]
-    evidence = docs.select(
-        F.struct("*").alias("document"),
-        text_or_empty().alias("text"),
-        *(F.coalesce(column or F.lit(""), F.lit("")).alias(name) for name, column in (("host", host), ("declared", declared))),
-    ).withColumn("page", F.unhex(F.sha2(F.concat_ws("\0", "host", "declared", "text"), 256)))
-
-    scored = _text_evidence(evidence, model).dropDuplicates(["page"]).where("n_trigrams > 0")
-    placed = scored.withColumns({level: F.expr(key) for level, key in _LEVELS.items()})
-    on_page = F.zip_with("by_text", _odds(F.col("declared"), {name: (name,) for name in classes}, classes, _DECLARED_ODDS), mul)
-    pages = settle(_normalised(placed, on_page, "own").select("page", *_LEVELS, "own"))
-
-    hosts = _host_priors(pages, len(classes), prior_strength)
-    prior = _smoothed(F.zip_with("total", "own", sub), F.col("pages") - 1, F.col("prior"), prior_strength)
-    guarded = F.transform(prior, lambda share: (1 - _STRAY_SHARE) * share + _STRAY_SHARE / len(classes))
-    by_suffix = _odds(F.col("suffix"), SUFFIXES_BY_LANGUAGE, classes, _SUFFIX_ODDS)
-    fused = F.zip_with(F.zip_with("own", by_suffix, mul), guarded, mul)
-    confidence = F.array_max("posterior")
-    verdicts = _normalised(join_lookup(pages, hosts, ["host"]), fused, "posterior").select(
-        "page",
-        confidence.alias("confidence"),
-        F.lit(classes)[F.array_position("posterior", confidence) - 1].alias("best"),
-    )
-
-    language = F.when(F.col("confidence") >= min_confidence, F.col("best")).otherwise(UNDETERMINED)
-    columns = {"language": language, "confidence": F.coalesce("confidence", F.lit(0.0)), "kept": language != UNDETERMINED}
+    named = {"text": "text", "host": host, "declared": declared}
+    signs = (F.coalesce(column or F.lit(""), F.lit("")).alias(name) for name, column in named.items())
+    evidence = docs.select(F.struct("*").alias("document"), *signs)
+    evidence = evidence.withColumn("page", F.unhex(F.sha2(F.concat_ws("\0", "host", "declared", "text"), 256)))
+    with working_space(docs.sparkSession) as lasting:
+        verdicts = lasting(_fuse(_own_evidence(evidence, model), _classes(model), prior_strength))
+
+    confidence = F.zeroifnull("confidence")
+    language = F.coalesce(F.when(confidence >= min_confidence, F.col("best")), F.lit(UNDETERMINED))
+    columns = {"language": language, "confidence": confidence, "kept": language != UNDETERMINED}
     return unwrap(join_lookup(evidence.select("document", "page"), verdicts, ["page"], "left"), "document", columns)
 
 
-def _text_evidence(evidence: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each page's likelihoods `by_text`, scaled so that the largest is 1."""
+def _classes(model: LanguageModel) -> list[str]:
+    return [*model.languages, UNDETERMINED]
+
+
+def _own_evidence(evidence: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each different page that has letters, with its groups and the probabilities by its `own` text and markup."""
     # At most MAX_LANGUAGES times 256 kB.
     shared = evidence.sparkSession.sparkContext.broadcast((model.languages, model.log_ratios))
 
     def score(batch: pa.RecordBatch) -> Columns:
         logs, trigram_counts = LanguageModel(*shared.value).log_likelihoods(batch["text"])
         likelihoods = np.exp(logs - logs.max(axis=1, keepdims=True))
-        by_text = Ragged.of_lengths(likelihoods.ravel(), np.full(len(batch), logs.shape[1])).to_lists()
-        return {name: batch[name] for name in ("page", "host", "declared")} | {"by_text": by_text, "n_trigrams": trigram_counts}
+        by_text = Ragged.of_lengths(likelihoods.ravel(), np.full(len(batch), logs.shape[1]))
+        passed_on = {name: batch[name] for name in ("page", "host", "declared")}
+        return passed_on | {"by_text": by_text.to_lists(), "n_trigrams": trigram_counts}
 
     valid = evidence.select("page", "host", "declared", F.make_valid_utf8("text").alias("text"))
-    return map_slices(valid, "text", score, "page binary, host string, declared string, by_text array<double>, n_trigrams long")
+    schema = "page binary, host string, declared string, by_text array<double>, n_trigrams long"
+    scored = map_slices(valid, "text", score, schema).where("n_trigrams > 0").dropDuplicates(["page"])
+    declarations = {language: [language] for language in model.languages}
+    by_markup = _odds(F.col("declared"), declarations, _classes(model), _DECLARED_ODDS)
+    own = _normalised(scored, F.zip_with("by_text", by_markup, mul), "own")
+    return settle(own.selectExpr("page", "own", *(f"{key} AS {level}" for level, key in _LEVELS.items())))
+
+
+def _fuse(pages: DataFrame, classes: list[str], strength: float) -> DataFrame:
+    """(page, best, confidence), from each page's own evidence, its suffix and the prior of its host."""
+    prior = _smoothed(F.zip_with("total", "own", sub), F.col("pages") - 1, F.col("prior"), strength)
+    guarded = F.transform(prior, lambda share: (1 - _STRAY_SHARE) * share + _STRAY_SHARE / len(classes))
+    by_suffix = _odds(F.col("suffix"), SUFFIXES_BY_LANGUAGE, classes, _SUFFIX_ODDS)
+    informed = join_lookup(pages, _host_priors(pages, len(classes), strength), ["host"])
+    fused = _normalised(informed, F.zip_with(F.zip_with("own", by_suffix, mul), guarded, mul), "posterior")
+    best = F.lit(classes)[F.array_position("posterior", F.array_max("posterior")) - 1]
+    return fused.select("page", best.alias("best"), F.array_max("posterior").alias("confidence"))
 
 
 def _host_priors(pages: DataFrame, class_count: int, strength: float) -> DataFrame:
     """(host, pages, total, prior): what the host's pages say, and what the corpus outside the host suggests."""
-    levels, sums = list(_LEVELS), []
-    narrower = pages.withColumns({"total": F.col("own"), "pages": F.lit(1)})
-    for depth in range(len(levels)):
+    levels = list(_LEVELS)
+
+    def summed(narrower: DataFrame, depth: int) -> DataFrame:
         total = F.array(*(F.sum(F.col("total")[index]) for index in range(class_count)))
-        narrower = narrower.groupBy(*levels[depth:]).agg(total.alias("total"), F.sum("pages").alias("pages"))
-        sums.append(narrower := narrower if sums else settle(narrower))
+        return narrower.groupBy(*levels[depth:]).agg(total.alias("total"), F.sum("pages").alias("pages"))
 
-    informed = sums.pop().withColumn("prior", F.array_repeat(F.lit(1 / class_count), class_count))
-    while sums:
-        level = levels[len(sums)]
-        wider = Lookup(informed.selectExpr(level, "total AS wider_total", "pages AS wider_pages", "prior"), [level])
+    hosts = settle(summed(pages.selectExpr("*", "own AS total", "1 AS pages"), 0))
+    informed = summed(hosts, len(levels) - 1).withColumn("prior", F.array_repeat(F.lit(1 / class_count), class_count))
+    for depth in reversed(range(len(levels) - 1)):
+        wider = informed.selectExpr(levels[depth + 1], "total AS wider_total", "pages AS wider_pages", "prior")
+        groups = join_lookup(summed(hosts, depth) if depth else hosts, wider, [levels[depth + 1]])
         others = F.zip_with("wider_total", "total", sub), F.col("wider_pages") - F.col("pages")
-        informed = wider.join(sums.pop()).withColumn("prior", _smoothed(*others, F.col("prior"), strength))
+        informed = groups.withColumn("prior", _smoothed(*others, F.col("prior"), strength))
     return informed.select("host", "pages", "total", "prior")
 
 
 def _smoothed(total: Column, pages: Column, prior: Column, strength: float) -> Column:
-    return F.transform(F.zip_with(total, F.transform(prior, lambda share: share * strength), add), lambda part: part / (pages + strength))
+    return F.zip_with(total, prior, lambda seen, expected: (seen + expected * strength) / (pages + strength))
 
 
 def _odds(sign: Column, signs_by_language: Mapping[str, Sequence[str]], classes: Sequence[str], odds: float) -> Column:

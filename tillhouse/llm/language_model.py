@@ -52,26 +52,32 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1000, seed:
         raise InputError(f"the labels name more than {MAX_LANGUAGES} languages")
     languages = sorted(sizes)
     counts = np.zeros((len(languages), _BUCKETS))
-
-    def count_trigrams(batch: pa.RecordBatch) -> Columns:
-        trigrams = _trigrams(batch["text"])
-        slots = batch["language"].to_numpy()[trigrams.rows()] * _BUCKETS + trigrams.values
-        return dict(zip(("slot", "count"), np.unique(slots, return_counts=True)))
-
     if languages:
-        language = F.array_position(F.lit(languages), F.col("lang")) - 1
-        drawn = usable.select(language.alias("language"), "text", seeded_fraction(seed, "text").alias("draw"))
-        # A generous cut first, so that only the likely members of the sample are sorted.
-        likely = drawn.where(F.col("draw") < F.lit([2 * rows_per_language / sizes[name] for name in languages])[F.col("language")])
-        sample = top_per_key(likely, ["language"], ["draw"], rows_per_language, "place")
-        valid = sample.select("language", F.make_valid_utf8("text").alias("text"))
-        totals = map_slices(valid, "text", count_trigrams, "slot long, count long").groupBy("slot").sum("count").toArrow()
-        counts.ravel()[totals[0].to_numpy()] = totals[1].to_numpy()
-
+        sample = _sample(usable, {name: sizes[name] for name in languages}, rows_per_language, seed)
+        partial_counts = map_slices(sample, "text", _count_trigrams, "slot long, count long")
+        slots, totals = partial_counts.groupBy("slot").sum("count").toArrow().columns
+        counts.ravel()[slots.to_numpy()] = totals.to_numpy()
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     return LanguageModel(tuple(languages), np.log((1 - _NOISE) * shares * _BUCKETS + _NOISE).astype(np.float32))
 
 
+def _sample(labelled: DataFrame, sizes: dict[str, int], rows_per_language: int, seed: int) -> DataFrame:
+    """(language, text), where a language is its place in `sizes`."""
+    language = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
+    drawn = labelled.select(language.alias("language"), "text", seeded_fraction(seed, "text").alias("draw"))
+    # A generous cut first, so that only the likely members of the sample are sorted.
+    cuts = F.lit([2 * rows_per_language / size for size in sizes.values()])
+    likely = drawn.where(F.col("draw") < cuts[F.col("language")])
+    sample = top_per_key(likely, ["language"], ["draw"], rows_per_language, "place")
+    return sample.select("language", F.make_valid_utf8("text").alias("text"))
+
+
+def _count_trigrams(batch: pa.RecordBatch) -> Columns:
+    trigrams = _trigrams(batch["text"])
+    slots = batch["language"].to_numpy()[trigrams.rows()] * _BUCKETS + trigrams.values
+    return dict(zip(("slot", "count"), np.unique(slots, return_counts=True)))
+
+
 def _trigrams(texts: pa.Array) -> Ragged:
     """The bucket of the trigram around each byte of a letter. Digits and ASCII signs count as spaces."""
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)

@@ -20,6 +20,7 @@ from tillhouse.llm.numbering import seeded_fraction
 from tillhouse.llm.steps import Columns, map_groups, map_slices, settle
 from tillhouse.operators.ordering import first_per_key, top_per_key
 
+_VECTOR_SCHEMA = "vec_id long, embedding array<double>"
 _MATCH_SCHEMA = "query_id long, vec_id long, score double, leaf long"
 # Matrix products may round differently from one row to the next, so they only shortlist, with this much room.
 _ROUNDING = 1e-9
@@ -47,7 +48,7 @@ def build_index(embeddings: DataFrame, branching: int = 16, sample_rows: int = 3
     usable = _usable(embeddings)
     shapes = usable.groupBy(F.size("embedding").alias("size")).count()
     dimension, row_count = shapes.orderBy(F.desc("count"), "size").first() or (1, 0)
-    vectors = _one_per_id(usable, dimension)
+    vectors = usable.where(F.size("embedding") == dimension)
 
     sample = _units(_sample(vectors, row_count, sample_rows, seed)["embedding"], dimension)
     leaf_share = _LEAF_SIZE_FACTOR / sqrt(max(row_count, 1))
@@ -58,7 +59,7 @@ def build_index(embeddings: DataFrame, branching: int = 16, sample_rows: int = 3
         leaves = KMeansTree(*shared.value).leaves_of(_units(batch["embedding"], dimension))
         return {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "leaf": leaves}
 
-    placed = settle(map_slices(vectors, "embedding", place, "vec_id long, embedding array<double>, leaf long"))
+    placed = settle(map_slices(_one_per_id(vectors), "embedding", place, f"{_VECTOR_SCHEMA}, leaf long"))
     return VectorIndex(tree, placed, _count_by_leaf(placed, tree))
 
 
@@ -72,27 +73,21 @@ def nearest_neighbours(
     """
     if count < 1 or not 0 < recall <= 1:
         raise InputError("ask for at least one neighbour, and for a recall above 0 and at most 1")
-    queries = settle(_one_per_id(_usable(queries), index.tree.centres.shape[1]))
+    queries = settle(_one_per_id(_usable(queries).where(F.size("embedding") == index.tree.dimension)))
     visits = _plan_visits(index, queries, calibrate(index, queries, count, recall), count + 1)
 
-    # A leaf with many rows, or many visitors, is cut into blocks, and each block of one side meets all of the other.
     def blocks(rows_by_leaf: np.ndarray) -> Column:
         return F.lit(-(-rows_by_leaf // block_rows))[F.col("leaf")]
 
-    def dealt(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
-        return rows.where(other_blocks > 0).select(
-            "*",
-            F.lit(own == "query_block").alias("is_query"),
-            F.pmod(F.xxhash64("vec_id"), own_blocks).alias(own),
-            F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(other),
-        )
-
     def compare(tile: pa.Table) -> Columns:
         is_query = tile["is_query"].to_numpy()
         return _best_matches(tile.filter(is_query), tile.filter(~is_query), count)
 
-    sides = ("row_block", blocks(index.leaf_rows)), ("query_block", blocks(_count_by_leaf(visits, index.tree)))
-    tiles = dealt(index.vectors, *sides[0], *sides[1]).unionByName(dealt(visits, *sides[1], *sides[0]))
+    # A leaf with many rows, or many visitors, is cut into blocks, and each block of one side meets all of the other.
+    row_blocks, query_blocks = blocks(index.leaf_rows), blocks(_count_by_leaf(visits, index.tree))
+    rows = _dealt(index.vectors.withColumn("is_query", F.lit(False)), "row_block", row_blocks)
+    visitors = _dealt(visits.withColumn("is_query", F.lit(True)), "query_block", query_blocks)
+    tiles = _copied(rows, "query_block", query_blocks).unionByName(_copied(visitors, "row_block", row_blocks))
     matches = map_groups(tiles, ["leaf", "row_block", "query_block"], compare, _MATCH_SCHEMA)
     return _ranked(matches, count).select("query_id", "rank", "vec_id", "score")
 
@@ -104,11 +99,14 @@ def calibrate(index: VectorIndex, queries: DataFrame, count: int, recall: float,
     """
     sample = _sample(queries, queries.count(), probes, seed=1)
     shared = queries.sparkSession.sparkContext.broadcast(sample)
-    scanned = map_slices(index.vectors, "embedding", lambda rows: _best_matches(shared.value, rows, count), _MATCH_SCHEMA)
-    truth = _ranked(scanned, count).collect()
+
+    def scan(rows: pa.RecordBatch) -> Columns:
+        return _best_matches(shared.value, rows, count)
+
+    truth = _ranked(map_slices(index.vectors, "embedding", scan, _MATCH_SCHEMA), count).collect()
 
     visits_to = {}
-    for query_id, unit in zip(sample["vec_id"].to_pylist(), _units(sample["embedding"], index.tree.centres.shape[1])):
+    for query_id, unit in zip(sample["vec_id"].to_pylist(), _units(sample["embedding"], index.tree.dimension)):
         filled = (leaf for leaf in index.tree.best_bins(unit) if index.leaf_rows[leaf])
         visits_to[query_id] = {leaf: visit for visit, leaf in enumerate(filled, 1)}
     found_at = np.bincount([visits_to[match.query_id][match.leaf] for match in truth], minlength=2)
@@ -134,13 +132,21 @@ def _plan_visits(index: VectorIndex, queries: DataFrame, leaf_count: int, min_ro
                 if visit >= leaf_count and rows_seen >= min_rows:
                     return
 
-        leaves = [list(leaves_for(unit)) for unit in _units(batch["embedding"], tree.centres.shape[1])]
+        leaves = [list(leaves_for(unit)) for unit in _units(batch["embedding"], tree.dimension)]
         return {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "leaves": leaves}
 
-    planned = map_slices(queries, "embedding", plan, "vec_id long, embedding array<double>, leaves array<long>", 1 << 16)
+    planned = map_slices(queries, "embedding", plan, f"{_VECTOR_SCHEMA}, leaves array<long>", size=1 << 16)
     return settle(planned).select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
 
 
+def _dealt(vectors: DataFrame, name: str, blocks: Column) -> DataFrame:
+    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), blocks))
+
+
+def _copied(vectors: DataFrame, name: str, blocks: Column) -> DataFrame:
+    return vectors.where(blocks > 0).withColumn(name, F.explode(F.sequence(F.lit(0), blocks - 1)))
+
+
 def _best_matches(queries: pa.Table, rows: pa.Table | pa.RecordBatch, count: int) -> Columns:
     """Each query's `count` nearest among `rows`, exactly."""
     ids, query_ids = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
@@ -170,8 +176,8 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return typed.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, part -> part <> 0)")
 
 
-def _one_per_id(usable: DataFrame, dimension: int) -> DataFrame:
-    return first_per_key(usable.where(F.size("embedding") == dimension), ["vec_id"], ["embedding"])
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return first_per_key(vectors, ["vec_id"], ["embedding"])
 
 
 def _sample(vectors: DataFrame, row_count: int, limit: int, seed: int) -> pa.Table:

@@ -22,7 +22,8 @@ def with_positions(rows: DataFrame, group: Column, fraction: str, ties: Sequence
     how many rows precede them, so a large group uses every partition. `rows` is read twice.
     """
     range_count = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    ranged = rows.withColumns({"_group": F.struct(group.alias("key")), "_range": F.floor(F.col(fraction) * range_count)})
+    keyed = rows.withColumn("_group", F.struct(group.alias("key")))
+    ranged = keyed.withColumn("_range", F.floor(F.col(fraction) * range_count))
     preceding = (
         ranged.groupBy("_group", "_range")
         .count()

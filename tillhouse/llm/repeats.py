@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
 from tillhouse.llm.arrays import Ragged, hash_slices, numbers_at_each_byte, offsets_of, ranges, runs
-from tillhouse.llm.shared_keys import KeySpace, shared_keys
+from tillhouse.llm.shared_keys import Keyed, KeySpace, shared_keys
 from tillhouse.llm.spans import merge_spans
 from tillhouse.llm.steps import Columns, arrow_schema, attach, map_slices, row_key, settle, working_space
 from tillhouse.llm.suffix_array import prefix_classes
@@ -130,14 +130,14 @@ def _shared_stretches(texts: DataFrame, length: int, gram: int, crowd: int | Non
     # Two texts that shared an owner by chance would only be handed each other's anchors as well.
     owned = texts.withColumn("owner", F.xxhash64("row_key", "start"))
 
-    def list_anchors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def list_anchors(batch: pa.RecordBatch) -> Keyed:
         stretches = _find_stretches(Ragged.of_bytes(batch["text"]), length, gram)
-        return space.shorten(stretches.hashes), batch["owner"].to_numpy()[stretches.rows].view(_OWNER)
+        return stretches.hashes, batch["owner"].to_numpy()[stretches.rows].view(_OWNER)
 
     def cut(batch: pa.RecordBatch) -> Columns:
         return _cut_stretches(batch, space, length, gram)
 
-    anchors = shared_keys(owned.select("owner", "text"), list_anchors, _OWNER)
+    anchors = shared_keys(owned.select("owner", "text"), space, list_anchors, _OWNER)
     if crowd is None:
         anchors = anchors.withColumn("is_crowded", F.lit(False))
     else:
@@ -198,8 +198,8 @@ def _search(stretches: DataFrame, length: int) -> DataFrame:
         for spans in batched(_search_anchors(rows, length), 10_000):
             yield pa.record_batch(list(zip(*spans)), schema=target)
 
-    by_key = stretches.select("key", "anchor", "text", "row_key", "start").repartition("key").sortWithinPartitions("key")
-    return by_key.mapInArrow(search, _SPAN_SCHEMA)
+    by_key = stretches.repartition("key").sortWithinPartitions("key")
+    return by_key.select("key", "anchor", "text", "row_key", "start").mapInArrow(search, _SPAN_SCHEMA)
 
 
 def _search_anchors(rows: Iterator[tuple], length: int) -> Iterator[tuple[bytes, int, int]]:

@@ -90,7 +90,7 @@ def find_secrets(
 
 
 def with_secrets(docs: DataFrame, found: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-    """Every row of `docs` with the array `secrets`: what was `found` in it, by start and then in the order of `kinds`."""
+    """Every row of `docs` with the array `secrets`: what was `found` in it, by start and then by `kinds`."""
     precedence = F.array_position(F.lit([kind.name for kind in kinds]), F.col("kind")).alias("precedence")
     ordered = F.sort_array(F.collect_list(F.struct("start", precedence, "end", "kind", "verdict")))
     listed = found.groupBy("row_key").agg(F.transform(ordered, lambda one: one.dropFields("precedence")).alias("found"))

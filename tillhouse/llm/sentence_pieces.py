@@ -44,7 +44,8 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
         return {"doc_id": batch["doc_id"], "text": shared.get().decode(Ragged.of_lists(batch["ids"]))}
 
     ids = F.coalesce(F.array_compact("ids"), F.array()).cast("array<int>").alias("ids")
-    return map_slices(encoded.select(F.col("doc_id").cast("long"), ids), "ids", decode_slice, "doc_id long, text string")
+    lists = encoded.select(F.col("doc_id").cast("long"), ids)
+    return map_slices(lists, "ids", decode_slice, "doc_id long, text string")
 
 
 def _shared_model(rows: DataFrame, model_file: str) -> PerWorker:

@@ -1,20 +1,28 @@
 """Sifting the few keys that occur twice out of very many that occur once.
 
 Texts give tens or hundreds of keys each. As Spark rows these would outweigh the corpus, so they cross the shuffle
-packed in arrays, and only those that are shared become rows.
+packed in arrays, and only those that are shared become rows. A task deals its keys into at most a thousand packets.
+Where there are more parts than that, the keys reach theirs in several hops, which keeps the packets full.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, ranges, runs
+from tillhouse.llm.arrays import Ragged, mix, ranges, runs
 from tillhouse.llm.steps import Columns, map_groups, map_slices, settle
 from tillhouse.settings import shuffle_partitions
 
+Keyed = tuple[np.ndarray, np.ndarray]
+
 _KEYS_PER_PART = 1 << 19
+_FAN_OUT = 1024
+_PACKED = ("low", "high", "records")
+_PACKET_SCHEMA = "part long, low binary, high binary, records binary"
 
 
 class KeySpace:
@@ -24,43 +32,71 @@ class KeySpace:
     """
 
     def __init__(self, spark: SparkSession, expected_keys: int):
-        self._parts = max(expected_keys // _KEYS_PER_PART + 1, 2 * shuffle_partitions(spark))
+        self.parts = max(expected_keys // _KEYS_PER_PART + 1, 2 * shuffle_partitions(spark))
 
     def shorten(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % np.uint64(self._parts << 32)).view(np.int64)
+        return (hashes % np.uint64(self.parts << 32)).view(np.int64)
 
 
 def shared_keys(
-    texts: DataFrame, list_keys: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], record: np.dtype
+    texts: DataFrame, space: KeySpace, list_hashes: Callable[[pa.RecordBatch], Keyed], record: np.dtype
 ) -> DataFrame:
     """A stored table of `key` and the integer fields of `record`, for each occurrence of a key that has several.
 
-    `list_keys` turns a batch of rows with the column `text` into keys of a `KeySpace`, and a record for each.
+    `list_hashes` turns a batch of rows with the column `text` into 64-bit hashes, and a record for each.
     """
 
-    def pack(batch: pa.RecordBatch) -> Columns:
-        keys, records = list_keys(batch)
-        parts = keys >> 32
-        # Two occurrences prove a key shared. The batch's others skip its part, so a hot key cannot swell it.
-        by_key = np.argsort(keys)
-        surplus = by_key[ranges(0, runs(keys[by_key])[1]) > 1]
-        parts[surplus] = -1 - abs(hash(records[surplus[:1]].tobytes()) >> 1)
-        by_part = np.argsort(parts, kind="stable")
-        starts, lengths = runs(parts[by_part])
-        halves = keys[by_part].view("<u4")
-        packed = {"low": halves[::2].copy(), "high": halves[1::2].copy(), "records": records.take(by_part)}
-        columns = {name: Ragged.of_lengths(values, lengths).to_binary() for name, values in packed.items()}
-        return {"part": parts[by_part[starts]], **columns}
+    def pack(reach: int, batch: pa.RecordBatch) -> Columns:
+        hashes, records = list_hashes(batch)
+        return _pack(space.shorten(hashes), records, reach)
+
+    def pass_on(reach: int, packets: pa.Table) -> Columns:
+        if _are_proven(packets):
+            return {name: packets[name] for name in ("part", *_PACKED)}
+        return _pack(*_unpack(packets, record), reach)
 
     def sift(packets: pa.Table) -> Columns:
-        low, high, records = (Ragged.of_bytes(packets[name].combine_chunks()).values for name in ("low", "high", "records"))
-        low, high, records = low.view("<u4"), high.view("<u4"), records.view(record)
-        shared = np.argsort(low)
-        if packets["part"][0].as_py() >= 0:
-            counts = runs(low[shared])[1]
+        keys, records = _unpack(packets, record)
+        shared = np.argsort(keys)
+        if not _are_proven(packets):
+            counts = runs(keys[shared])[1]
             shared = shared[np.repeat(counts > 1, counts)]
-        found = records.take(shared)
-        return {"key": high[shared].astype(np.int64) << 32 | low[shared], **{name: found[name] for name in record.names}}
-
-    packets = map_slices(texts, "text", pack, "part long, low binary, high binary, records binary")
+        return {"key": keys[shared], **{name: records[name][shared] for name in record.names}}
+
+    reach = 1
+    while reach * _FAN_OUT < space.parts:
+        reach *= _FAN_OUT
+    packets = map_slices(texts, "text", partial(pack, reach), _PACKET_SCHEMA)
+    while reach > 1:
+        # The packets for `reach` parts take as many lanes, so each lane is as large as one part.
+        in_lanes = packets.withColumn("lane", F.pmod(F.xxhash64("low", "records"), F.lit(reach)))
+        reach //= _FAN_OUT
+        packets = map_groups(in_lanes, ["part", "lane"], partial(pass_on, reach), _PACKET_SCHEMA)
     return settle(map_groups(packets, ["part"], sift, ", ".join(f"{name} long" for name in ("key", *record.names))))
+
+
+def _pack(keys: np.ndarray, records: np.ndarray, reach: int) -> Columns:
+    """One packet for every `reach` neighbouring parts.
+
+    Two occurrences prove a key shared. The others go to a negative part of their own, so a hot key swells none.
+    """
+    parts = (keys >> 32) // reach
+    by_key = np.argsort(keys)
+    surplus = by_key[ranges(0, runs(keys[by_key])[1]) > 1]
+    parts[surplus] = -1 - int(mix(records.take(surplus).view(np.uint64)).sum() >> 2)
+    by_part = np.argsort(parts, kind="stable")
+    starts, lengths = runs(parts[by_part])
+    # Apart from the lower halves, the upper ones are all alike and compress to nothing.
+    halves = keys[by_part].view("<u4")
+    contents = zip(_PACKED, (halves[::2].copy(), halves[1::2].copy(), records.take(by_part)))
+    packed = {name: Ragged.of_lengths(values, lengths).to_binary() for name, values in contents}
+    return {"part": parts[by_part[starts]], **packed}
+
+
+def _unpack(packets: pa.Table, record: np.dtype) -> Keyed:
+    low, high, records = (Ragged.of_bytes(packets[name].combine_chunks()).values for name in _PACKED)
+    return high.view("<u4").astype(np.int64) << 32 | low.view("<u4"), records.view(record)
+
+
+def _are_proven(packets: pa.Table) -> bool:
+    return packets["part"][0].as_py() < 0

@@ -1,6 +1,6 @@
 """SimHash fingerprints (Charikar, 2002) and their search in permuted tables (Manku, Jain and Das Sarma, 2007)."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
@@ -49,7 +49,8 @@ def near_fingerprints(rows: DataFrame, radius: int = 3, blocks: int = 6) -> Data
     def list_pairs(tile: pa.Table, near: np.ndarray) -> Columns:
         values = tile["fingerprint"].to_numpy()
         smaller, larger = (values[side] for side in np.nonzero(near & (values[:, None] < values)))
-        return {"fingerprint": smaller, "other": larger, "distance": np.bitwise_count((smaller ^ larger).view(np.uint64))}
+        distances = np.bitwise_count((smaller ^ larger).view(np.uint64))
+        return {"fingerprint": smaller, "other": larger, "distance": distances}
 
     return _search(_classes(rows), radius, blocks, list_pairs, "fingerprint long, other long, distance int")
 
@@ -87,7 +88,7 @@ def _classes(rows: DataFrame) -> DataFrame:
 
 
 def _search(
-    classes: DataFrame, radius: int, blocks: int, report: Callable[[pa.Table, np.ndarray], Mapping], schema: str
+    classes: DataFrame, radius: int, blocks: int, report: Callable[[pa.Table, np.ndarray], Columns], schema: str
 ) -> DataFrame:
     """Call `report` with tiles of classes and a matrix of near pairs. Each pair is marked in exactly one tile."""
     if not 0 <= radius < blocks <= BITS:

@@ -76,7 +76,8 @@ def _expand(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
     shaped = addresses.select("host", "path", F.inline(F.arrays_zip(listed(0, "labels"), listed(1, "characters"))))
     possible = shaped.where(r"labels <= size(split(host, '\\.')) AND characters <= length(path)")
-    return possible.selectExpr("host", "path", "substring_index(host, '.', -labels) || left(path, characters) AS expression")
+    expression = "substring_index(host, '.', -labels) || left(path, characters)"
+    return possible.selectExpr("host", "path", f"{expression} AS expression")
 
 
 def _hashed(expressions: DataFrame, prefix_bytes: int) -> DataFrame:
