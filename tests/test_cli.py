@@ -44,7 +44,9 @@ def test_a_day_in_the_warehouse(spark, topic, tmp_path, configure, capsys):
 
     assert tuples(run("merge", "--amendments", changes)) == [("deleted", 1)]
     assert tuples(run("sql", f"SELECT revenue FROM {namespace}.gold_channel_performance")) == [(40,)]
-    (first_snapshot, _), (merged_snapshot, _) = versions = tuples(run("history", "silver_unified"), "snapshot_id", "row_count")
+    (first_snapshot, _), (merged_snapshot, _) = versions = tuples(
+        run("history", "silver_unified"), "snapshot_id", "row_count"
+    )
     assert [row_count for _, row_count in versions] == [3, 2]
     assert run("show", "silver_unified", "--snapshot", str(first_snapshot)).count() == 3
     assert tuples(run("diff", str(first_snapshot), str(merged_snapshot)), "sale_id", "outcome") == [("a", "deleted")]

@@ -68,7 +68,9 @@ def test_line_totals_equal_decimal_arithmetic(spark):
 def test_totals_and_means_are_exact(spark):
     groups = {"tenths": [0.1] * 1000, "tie": [1.0, 1.01], "negative tie": [-1.0, -1.01, None], "none": [None]}
     groups |= {"huge": [1e30, 3e30], "large tie": [1e13, 0.01], "just below a tie": [0.01] * 20_000 + [0.0] * 20_001}
-    cancelling = {f"order {n}": list(amounts) for n, amounts in enumerate(permutations([199999980e6, 0.01, -199999980e6]))}
+    cancelling = {
+        f"order {n}": list(amounts) for n, amounts in enumerate(permutations([199999980e6, 0.01, -199999980e6]))
+    }
     groups |= cancelling | {"beyond decimals": [1e40, 0.03, -1e40]}
     rows = frame(spark, [(name, x) for name, amounts in groups.items() for x in amounts], "name string, x double")
     means = (money.mean(money.add(money.tally("x", places)), F.count("x")) for places in (2, money.PRICE_PLACES))

@@ -165,7 +165,9 @@ def test_the_sql_audit_measures_each_version_as_a_refresh_of_that_time_leaves_it
     expected = Counter()
     for commit in log:
         tables = replay_sql.layers(f"msg_time <= '{as_text(commit[2])}'")
-        expected.update((name, *commit, *totals) for name, _, *totals in select(duck, tables + layers_sql.TOTALS_PER_TABLE))
+        expected.update(
+            (name, *commit, *totals) for name, _, *totals in select(duck, tables + layers_sql.TOTALS_PER_TABLE)
+        )
     assert bag(versions.sql_history_audit(spark, data_dir)) == expected
 
 

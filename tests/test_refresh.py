@@ -141,7 +141,8 @@ def test_erased_customers_leave_every_file_and_do_not_come_back(spark, warehouse
     refresh.refresh_all(warehouse, feeds)
     refresh.rebuild_quarantine(warehouse)
     sessions.session_tracking(warehouse, topic).drain()
-    feed = [amendment(1, at(), sale_id="e"), *(amendment(n, at(), sale_id=key, customer_id="GONE") for n, key in enumerate("ae", 2))]
+    feed = [amendment(n, at(), sale_id=key, customer_id="GONE") for n, key in enumerate("ae", 2)]
+    feed.append(amendment(1, at(), sale_id="e"))
     merge_amendments(warehouse, amendments(spark, feed))
 
     requests = frame(spark, [("GONE ",), ("GONE",), (None,), (" ",)], "customer_id string")

@@ -170,7 +170,9 @@ def test_a_table_with_keys_equals_a_dictionary_under_the_same_changes(spark, war
         removed, written = (draw.sample([None, *range(6)], 3) for _ in range(2))
         changes = [(key, -1, True) for key in removed] + [(key, load_id, False) for key in written]
         for is_new in (True, False):
-            assert warehouse.merge("t", frame(spark, changes, "id long, value long, _removed boolean"), load_id) == is_new
+            assert warehouse.merge(
+                "t", frame(spark, changes, "id long, value long, _removed boolean"), load_id
+            ) == is_new
         expected = {key: value for key, value in expected.items() if key not in removed}
         expected |= dict.fromkeys(written, load_id)
     later = reopened(warehouse)

@@ -123,7 +123,8 @@ def test_a_late_delivery_does_not_hide_one_that_is_on_time(spark, warehouse, top
     job = dedup.bounded_dedup(warehouse, topic, timedelta(days=2))
     topic.deliver(envelopes(spark, [sent(0, "clock", 30)]))
     job.drain()
-    topic.deliver(envelopes(spark, [sent(1, "x", 5), sent(2, "x", 30), sent(3, "y", 30), sent(4, "y", 5), sent(5, "z", 5)]).coalesce(1))
+    in_one_file = [sent(1, "x", 5), sent(2, "x", 30), sent(3, "y", 30), sent(4, "y", 5), sent(5, "z", 5)]
+    topic.deliver(envelopes(spark, in_one_file).coalesce(1))
     topic.deliver(envelopes(spark, [sent(6, "z", 30)]))
     job.drain()
     expected = dict.fromkeys([0, 2, 3, 6], "passed") | dict.fromkeys([1, 4, 5], "set_aside")
@@ -217,7 +218,9 @@ def test_amendments_match_whichever_stream_delivers_first(spark, warehouse, topi
 
 
 @pytest.mark.parametrize("step", ["sessions.session_changes", "amendments.prompt_amendments"])
-def test_a_batch_reads_only_the_days_that_it_can_affect(spark, warehouse, topic, tmp_path, monkeypatch, configure, step):
+def test_a_batch_reads_only_the_days_that_it_can_affect(
+    spark, warehouse, topic, tmp_path, monkeypatch, configure, step
+):
     configure("spark.sql.maxMetadataStringLength", "1000")
     folder, name = str(tmp_path / "amendments"), f"tillhouse.streaming.{step}"
     amendments(spark, [amendment(day, at(days=day)) for day in range(40)]).write.parquet(folder)
@@ -235,7 +238,9 @@ def test_a_batch_reads_only_the_days_that_it_can_affect(spark, warehouse, topic,
         return original(stored, *more)
 
     monkeypatch.setattr(name, watched)
-    topic.deliver(envelopes(spark, [message(100 + day, sold("TX-1", days=day, hours=1), at(days=day)) for day in (5, 30)]))
+    topic.deliver(
+        envelopes(spark, [message(100 + day, sold("TX-1", days=day, hours=1), at(days=day)) for day in (5, 30)])
+    )
     job.drain()
     ((days, plan),) = looked_at
     first_day = int(at().timestamp() // 86_400)

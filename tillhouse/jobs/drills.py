@@ -141,7 +141,8 @@ def reads_during_refresh(spark: SparkSession, data_dir: str, first_run_at: datet
     rows = [*answers_during("refresh", lambda: refresh_second_stage(warehouse)), *answers_during("merge", merge)]
     slow = _answer(opened_early)
     rows += [("both", *mart, "before" if slow == committed[0] else "torn") for mart in slow]
-    return spark.createDataFrame(rows, "during string, table_name string, row_count long, revenue double, version string")
+    schema = "during string, table_name string, row_count bigint, revenue double, version string"
+    return spark.createDataFrame(rows, schema)
 
 
 def _answers_while(reports: Warehouse, change: Callable[[], None]) -> set[frozenset[Row]]:

@@ -46,9 +46,9 @@ WRITE_MODES = f"""
 
 
 def _mart_totals(sales: str) -> str:
-    marts = {"gold_daily_summary": daily_mart, "gold_channel_performance": channel_mart}
     measures = f"count(*) AS row_count, {total('revenue')}::DOUBLE AS revenue"
-    return " UNION ALL ".join(f"SELECT '{name}' AS table_name, {measures} FROM ({of(f'({sales})')})" for name, of in marts.items())
+    return f"""SELECT 'gold_daily_summary' AS table_name, {measures} FROM ({daily_mart(f"({sales})")})
+        UNION ALL SELECT 'gold_channel_performance', {measures} FROM ({channel_mart(f"({sales})")})"""
 
 
 COMMITTED_MART_TOTALS = f"""

@@ -57,8 +57,13 @@ def version_expiry(spark: SparkSession, data_dir: str, limit: datetime = MAY) ->
     return reported.select(*every_commit.columns, "expired", "row_count", "revenue")
 
 
-def version_changes(spark: SparkSession, data_dir: str, from_id: int | None = None, to_id: int | None = None) -> DataFrame:
-    """List the sales inserted, replaced and deleted between two snapshots; by default April's first and the newest."""
+def version_changes(
+    spark: SparkSession, data_dir: str, from_id: int | None = None, to_id: int | None = None
+) -> DataFrame:
+    """List the sales inserted, replaced and deleted between two stored versions of the unified table.
+
+    By default these are the one that was current when April began, and the newest.
+    """
     replay = Replay(spark, data_dir, keep_history=True)
     snapshots = replay.recording.snapshots()
     silver = materialize(_arriving_sales(replay).unionByName(replay.booked(), allowMissingColumns=True))

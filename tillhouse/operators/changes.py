@@ -21,7 +21,8 @@ _CHANGE_COLUMNS = ("change_id", "changed_at", "change_type")
 
 def deciding(corrections: DataFrame) -> DataFrame:
     """The change set of each sale's deciding correction."""
-    return pick_survivors(corrections, prefer=[F.desc_nulls_last(name) for name in ("changed_at", "change_id", "file_name")])
+    latest_first = [F.desc_nulls_last(name) for name in ("changed_at", "change_id", "file_name")]
+    return pick_survivors(corrections, prefer=latest_first)
 
 
 def unify_corrected(silver: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def survivor_changes(stored: DataFrame, arriving: DataFrame) -> DataFrame:
 
     `stored` has at most one row per id, and a tie leaves it in place.
     """
-    rivals = stored.selectExpr("*", "true AS _removed").unionByName(pick_survivors(arriving).selectExpr("*", "false AS _removed"))
+    challengers = pick_survivors(arriving).selectExpr("*", "false AS _removed")
+    rivals = stored.selectExpr("*", "true AS _removed").unionByName(challengers)
     place = F.row_number().over(Window.partitionBy("sale_id").orderBy(*survivor_order(), F.desc("_removed")))
     return rivals.withColumn("_place", place).where("_place = if(_removed, 2, 1)").drop("_place")
 

@@ -110,6 +110,6 @@ class TableHistory:
 
     def _every_version(self) -> DataFrame:
         readable = self._log.where(F.col("folder").isin(self._folder.versions())).drop("committed_at").collect()
-        versions = (self._rows_at(commit).selectExpr(f"{commit.snapshot_id}L AS snapshot_id", "*") for commit in readable)
+        versions = (self._rows_at(one).selectExpr(f"{one.snapshot_id}L AS snapshot_id", "*") for one in readable)
         none = self._warehouse.read(self._name).selectExpr("bigint(NULL) AS snapshot_id", "*").limit(0)
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), versions, none)

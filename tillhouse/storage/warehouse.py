@@ -351,4 +351,5 @@ def _overlaid(stored: DataFrame, layout: Layout, may_have_changes: bool) -> Data
     base = stored.where(f"NOT {IS_CHANGE}")
     if not may_have_changes:
         return base.drop("_removed", "_load")
-    return stored.sparkSession.sql(layout.overlay_sql("{base}", "{changes}"), base=base, changes=stored.where(IS_CHANGE))
+    overlay = layout.overlay_sql("{base}", "{changes}")
+    return stored.sparkSession.sql(overlay, base=base, changes=stored.where(IS_CHANGE))
