@@ -156,7 +156,8 @@ def test_erased_customers_leave_every_file_and_do_not_come_back(spark, warehouse
     survivors = {("a", "BUY-1"), ("b", "gone"), ("d", ""), ("e", "BUY-1")}
     assert set(tuples(warehouse.read(SILVER_UNIFIED), "sale_id", "customer_id")) == survivors
     refresh.refresh_all(warehouse, feeds, clean=True)
-    assert set(tuples(warehouse.read(SILVER_UNIFIED), "sale_id", "customer_id")) == survivors
+    from_the_feeds = survivors - {("e", "BUY-1")}
+    assert set(tuples(warehouse.read(SILVER_UNIFIED), "sale_id", "customer_id")) == from_the_feeds
     assert row_counts(warehouse)[:2] == [1, 3]
 
 
