@@ -129,7 +129,7 @@ def test_prices_are_compared_with_the_lower_median(spark, either_join):
 
 
 def test_a_huge_basket_is_paired_by_all_tasks(spark):
-    items = spark.range(3000).selectExpr("'guest' AS basket", "string(id) AS product")
+    items = frame(spark, [("guest", str(number)) for number in range(3000)], "basket string, product string")
     pairs = baskets.pairs_in_blocks(items, ["basket"], block_size=100)
     per_task = [count for _, count in tuples(pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
     assert sum(per_task) == 3000 * 2999 // 2 and max(per_task) < sum(per_task) / 5
