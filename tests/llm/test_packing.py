@@ -30,9 +30,9 @@ def plain_pieces(rows, tokenizer_name, max_length):
 def test_pieces_hold_the_tokenizers_ids_in_binary_lengths(spark, tokenizer_name):
     draw = random.Random(1)
     bits = [" ", "\n", "\t", "\u2003", "'s", "'", "It", "İ", "Σ", "\u0301", "12", "!?", "語", "word"]
-    bits += ["<|endoftext|>", "<|"]
+    bits += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|", "endoftext", "|>", "J", "\u030c", "=", "\u0338", ".", "_"]
     jumbles = [(n, "".join(draw.choices(bits, k=draw.randrange(30)))) for n in range(300)]
-    rows = [*ODD_ROWS, *jumbles, (1000, prose(draw, 20_000)), (1001, "x" * 5000)]
+    rows = [*ODD_ROWS, *jumbles, (1000, prose(draw, 20_000)), (1001, "x" * 5000), (1002, "a\x01b \x01 \x01\x01")]
     pieces = packing.cut_pieces(documents(spark, rows), vocabulary_file(tokenizer_name), 1, max_length=64)
     assert bag(pieces) == Counter(plain_pieces(rows, tokenizer_name, 64))
     assert "Exchange" not in physical_plan(pieces)

@@ -10,15 +10,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillhouse.errors import InputError
-from tillhouse.llm.arrays import Ragged, offsets_of
+from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.numbering import seeded_fraction, with_positions
 from tillhouse.llm.steps import Columns, PerWorker, map_slices, settle, text_or_empty, unwrap
-from tillhouse.llm.words import WORD_SLICE_SIZE, WordMemo
-
-_WORDS_PER_CALL = 2048
+from tillhouse.llm.text_encoder import TextEncoder
+from tillhouse.llm.words import WORD_SLICE_SIZE
 
 
 def pack_documents(
@@ -37,7 +35,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: in
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise InputError("max_length must be a power of two")
-    encoder = PerWorker(docs.sparkSession, Path(tokenizer_file).read_text("utf-8"), _TextEncoder)
+    encoder = PerWorker(docs.sparkSession, Path(tokenizer_file).read_text("utf-8"), TextEncoder)
 
     def cut(batch: pa.RecordBatch) -> Columns:
         ids = encoder.get().encode(batch["text"]).ending_with(end_id)
@@ -83,34 +81,3 @@ def binary_lengths(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.
     counts[:, 1:] &= 1
     rows = np.repeat(np.arange(len(totals)), counts.sum(axis=1))
     return rows, np.repeat(np.tile(powers, len(totals)), counts.ravel())
-
-
-class _TextEncoder:
-    """Gives the ids that the tokenizer gives for whole texts; word by word if spaces only separate its tokens."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_words)
-        separately = [token for word in ("It's", "1", "word.") for token in self._ids(word)]
-        self._drops_spaces = self._ids(" It's  1\nword. \n") == separately
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        if not self._drops_spaces:
-            return Ragged.of_lists(pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32())))
-        data = Ragged.of_bytes(texts)
-        blank = (data.values == ord(" ")) | (data.values == ord("\n"))
-        return self._memo.encode(Ragged(np.where(blank, ord(" "), data.values), data.offsets), blank)
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_words(self, words: pa.Array) -> Ragged:
-        ids, counts = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.lstrip(" ") for word in words[first : first + _WORDS_PER_CALL].to_numpy(False)]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.int32))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return Ragged(np.concatenate(ids), offsets_of(np.concatenate(counts)))
