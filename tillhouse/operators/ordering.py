@@ -77,7 +77,9 @@ def with_previous(
     rows = rows.withColumn("previous", F.when(F.lit(False), F.struct(*values)))
 
     def look_back(window: WindowSpec) -> Column:
-        return F.coalesce("previous", F.lag(F.struct(*values)).over(window))
+        # A struct inside `lag` would be built before the shuffle, and send every value through it twice.
+        lagged = F.struct(*(F.lag(value).over(window).alias(value) for value in values))
+        return F.coalesce("previous", F.when(F.lag(F.lit(True), 1, False).over(window), lagged))
 
     for block in blocks:
         within = Window.partitionBy(*keys, "_block").orderBy(*order)
