@@ -12,6 +12,7 @@ from tillhouse.errors import InputError
 from tillhouse.llm.shingles import count_shingles
 from tillhouse.llm.steps import Columns, in_tiles, map_groups, settle, slices, unwrap
 from tillhouse.operators.joins import join_lookup
+from tillhouse.settings import shuffle_partitions
 
 BITS = 64
 _BLOCK_ROWS = 512
@@ -114,4 +115,6 @@ def _search(
     block_count = F.ceil(F.col("count") / _BLOCK_ROWS)
     block = F.pmod(F.xxhash64("fingerprint"), block_count)
     tiles = in_tiles(join_lookup(entries, shared, ["table", "key"]), block, block_count)
-    return map_groups(tiles, ["table", "key", "tile"], compare, schema)
+    # Left to choose, Spark would judge the work by these few rows and not by their comparisons.
+    spread = tiles.repartition(shuffle_partitions(classes.sparkSession), "table", "key", "tile")
+    return map_groups(spread, ["table", "key", "tile"], compare, schema)
