@@ -77,3 +77,13 @@ def test_the_job_packs_every_id_of_every_document(spark, data_dir):
     for sequence_id, offset in tuples(packed.select(["sequence_id", "offset"])):
         contents[sequence_id].append(offset)
     assert contents == {number: [0] for number in range(len(packed))}
+
+
+def test_pieces_with_a_null_or_reused_id_get_the_same_sequences_in_any_order(spark):
+    rows = [(doc_id, 0, 1, 1, bytes([128 + number, 0, 0, 0])) for doc_id in (None, 7) for number in range(40)]
+
+    def numbered(ordered):
+        pieces = spark.createDataFrame(ordered, "doc_id long, start long, length long, doc_tokens long, ids binary")
+        return bag(packing.bucket_pieces(pieces), "doc_id", "ids", "sequence_id")
+
+    assert numbered(rows) == numbered(rows[::-1])

@@ -7,6 +7,7 @@ import pytest
 from tests.llm.corpus import assert_extra_columns_kept, documents, stored_rows
 from tests.support import bag, physical_plan, tuples
 from tillhouse.llm import jobs, sharding
+from tillhouse.llm.numbering import document_draw
 
 SOURCED = "doc_id bigint, source string"
 MIXTURE = {"hot": 700, "warm": 200, None: 90, "rare": 9, "single": 1}
@@ -46,6 +47,22 @@ def test_few_repeated_and_null_rows_all_get_a_slot(spark, rows):
     assert_even_and_gapless(tuples(assigned.select(["shard", "slot"])), 8)
 
 
+def test_rows_with_a_null_or_reused_id_get_the_same_slots_in_any_order(spark):
+    rows = [(doc_id, "hot", f"text {number}") for doc_id in (None, 7) for number in range(40)]
+
+    def assigned(ordered):
+        docs = documents(spark, ordered, f"{SOURCED}, text string").selectExpr("*", "map('a', 1) AS tags")
+        return bag(sharding.assign_shards(docs, 4), "doc_id", "text", "shard", "slot")
+
+    assert assigned(rows) == assigned(rows[::-1])
+
+
+def test_rows_without_an_id_are_spread_evenly(spark):
+    docs = spark.range(1000).selectExpr("bigint(NULL) AS doc_id", "string(id) AS text")
+    tenths = Counter(int(10 * draw) for (draw,) in tuples(docs.select(document_draw(0))))
+    assert len(tenths) == 10 and max(tenths.values()) < 150
+
+
 def test_shards_are_written_in_slot_order(spark, tmp_path):
     sharding.write_shards(sharding.assign_shards(documents(spark, ROWS, SOURCED), 2), str(tmp_path / "shards"))
     for shard in (0, 1):

@@ -15,6 +15,16 @@ def seeded_fraction(seed: int, *values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(1 << 53)
 
 
+def content_hash() -> Column:
+    """A hash of all of a row's columns, which tells apart the rows that share a doc_id or have none."""
+    return F.xxhash64(F.struct("*").cast("string")).alias("content")
+
+
+def document_draw(seed: int, *values: str) -> Column:
+    """A seeded fraction by doc_id and `values`. Rows without an id draw by their content, so they spread too."""
+    return seeded_fraction(seed, "doc_id", *values, F.when(F.isnull("doc_id"), content_hash())).alias("draw")
+
+
 def with_positions(rows: DataFrame, group: Column, fraction: str, ties: Sequence[Column | str]) -> DataFrame:
     """Add `position`, from 0 in the order of `fraction` and then `ties`, and `group_rows`. Null is a group too.
 

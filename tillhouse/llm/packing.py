@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
 from tillhouse.llm.arrays import Ragged
-from tillhouse.llm.numbering import seeded_fraction, with_positions
+from tillhouse.llm.numbering import content_hash, document_draw, with_positions
 from tillhouse.llm.steps import Columns, PerWorker, map_slices, settle, text_or_empty, unwrap
 from tillhouse.llm.text_encoder import TextEncoder
 from tillhouse.llm.words import WORD_SLICE_SIZE
@@ -59,6 +59,7 @@ def bucket_pieces(pieces: DataFrame, seed: int = 0) -> DataFrame:
 
     `bucket_position` counts from 0 in a seeded shuffle, so any run of positions is a batch. `sequence_id` counts on
     through the buckets, from the longest sequences to the shortest. `offset` is 0, since a piece fills its sequence.
+    Pieces whose doc_id is repeated or null are placed by their content, so the order of the input decides nothing.
     """
     stored = settle(pieces)
     first_id, so_far = F.lit(None), 0
@@ -67,8 +68,8 @@ def bucket_pieces(pieces: DataFrame, seed: int = 0) -> DataFrame:
         first_id = F.when(F.col("piece.length") == length, so_far).otherwise(first_id)
         so_far += count
 
-    drawn = stored.select(F.struct("*").alias("piece"), seeded_fraction(seed, "doc_id", "start").alias("draw"))
-    numbered = with_positions(drawn, F.col("piece.length"), "draw", ["piece.doc_id", "piece.start", "piece.doc_tokens"])
+    drawn = stored.select(F.struct("*").alias("piece"), document_draw(seed, "start"), content_hash())
+    numbered = with_positions(drawn, F.col("piece.length"), "draw", ["piece.doc_id", "piece.start", "content"])
     position = F.col("position")
     places = {"sequence_id": first_id + position, "offset": F.lit(0).cast("long"), "bucket_position": position}
     return unwrap(numbered, "piece", places)

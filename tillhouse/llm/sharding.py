@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
-from tillhouse.llm.numbering import seeded_fraction, with_positions
+from tillhouse.llm.numbering import content_hash, document_draw, seeded_fraction, with_positions
 from tillhouse.llm.steps import settle, unwrap
 
 
@@ -14,14 +14,14 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
     Rows are shuffled by seed and doc_id within their stratum. Row r of n then stands at (r + phase) / n, where the
     stratum's seeded phase keeps small strata from all landing in the middle. That order is cut into shards whose
     row counts are at most one apart. A null stratum is one of its own, and rows with a repeated or null doc_id each
-    get a slot. With fewer rows than shards, some shards stay empty.
+    get a slot, which their content decides. With fewer rows than shards, some shards stay empty.
     """
     if shards < 1:
         raise InputError("there must be at least one shard")
     drawn = docs.select(
-        F.struct("*").alias("document"), F.col(stratum).alias("stratum"), seeded_fraction(seed, "doc_id").alias("draw")
+        F.struct("*").alias("document"), F.col(stratum).alias("stratum"), document_draw(seed), content_hash()
     )
-    ranked = with_positions(drawn, F.col("stratum"), "draw", ["document.doc_id"])
+    ranked = with_positions(drawn, F.col("stratum"), "draw", ["document.doc_id", "content"])
     fraction = (F.col("position") + seeded_fraction(seed, "stratum")) / F.col("group_rows")
     spread = settle(ranked.select("document", "stratum", fraction.alias("fraction")))
 
