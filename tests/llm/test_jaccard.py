@@ -56,6 +56,22 @@ def test_components_equal_comparing_every_pair(spark, similarity, block_rows):
     assert found == Counter(brute_force(rows, similarity))
 
 
+def test_pairs_equal_comparing_every_two_different_texts(spark):
+    rows = [*ODD_ROWS, (None, "A ROW that is there twice"), *enumerate(tricky_texts())]
+    ids = {text: min({key for key, same in rows if same == text} - {None}, default=None) for _, text in rows}
+    classes = [(ids[text], shingle_set(text, 5)) for text in sorted(ids, key=lambda t: (ids[t] is None, ids[t] or 0))]
+    expected = Counter(
+        (one, other, len(first & second), len(first | second))
+        for (one, first), (other, second) in combinations(classes, 2)
+        if first & second and 100 * len(first & second) >= 75 * len(first | second)
+    )
+    assert bag(jaccard.similar_pairs(documents(spark, rows), block_rows=8).toArrow()) == expected
+
+
+def test_an_empty_corpus_has_no_pairs(spark):
+    assert jaccard.similar_pairs(documents(spark, [])).collect() == []
+
+
 @pytest.mark.parametrize("percent", [50, 75, 90, 100])
 @pytest.mark.parametrize("hash_bits", [64, 58], ids=["spread", "bunched"])
 def test_linked_sets_share_a_block_whichever_blocks_each_spares(percent, hash_bits):

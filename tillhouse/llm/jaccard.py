@@ -76,6 +76,22 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPY, block_
     return grouped.where("copies IS NULL").unionByName(leaders).select("document.*")
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_COPY, block_rows: int = 256) -> DataFrame:
+    """(doc_id, other_id, n_common, n_union), once for every two different texts that link, the smaller id first.
+
+    Equal texts are one class, which its smallest doc_id stands for; that is null if all its rows lack an id. Odd
+    rows are treated as in `near_copy_groups`, and other columns are ignored. No task compares more than two blocks
+    of texts, but n near copies have about n * n / 2 links, so use `near_copy_groups` where the groups are enough.
+    """
+    with working_space(docs.sparkSession) as lasting:
+        texts = _distinct_texts(docs, similarity.width)
+        members = _with_block_counts(_cells(texts, similarity, "first_id"), block_rows)
+        tiles = in_tiles(members, F.pmod(F.xxhash64("node"), "blocks"), F.col("blocks"))
+        schema = "node long, other_node long, doc_id long, other_id long, n_common long, n_union long"
+        pairs = map_groups(tiles, [*_CELL, "tile"], partial(_pair_tile, similarity), schema)
+        return lasting(pairs.distinct().drop("node", "other_node"))
+
+
 def _by_text(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return join_lookup(docs.select(F.struct("*").alias("document"), _digest()), groups, ["digest"], "left")
 
@@ -112,8 +128,8 @@ def _distinct_texts(docs: DataFrame, width: int) -> DataFrame:
     return settle(measured.where("size > 0").select(F.monotonically_increasing_id().alias("node"), _digest(), "*"))
 
 
-def _cells(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """(band, pivot, node, text), such that any two linked texts are in some cell together.
+def _cells(texts: DataFrame, similarity: Similarity, *carried: str) -> DataFrame:
+    """(band, pivot, node, text) and the columns `carried`, such that any two linked texts are in some cell together.
 
     The texts that offer the same block elect a pivot, and all blocks with one pivot make one cell. So a text is
     sent to a few cells, not once for each block that it shares.
@@ -123,8 +139,8 @@ def _cells(texts: DataFrame, similarity: Similarity) -> DataFrame:
     pivots = offered.groupBy("key", "band").agg(*election).where("voters > 1").drop("voters")
     members = join_lookup(offered, pivots, ["key", "band"]).select(*_CELL, "node").distinct()
     cells_of_node = members.groupBy("node").agg(F.collect_list(F.struct(*_CELL)).alias("cells"))
-    candidates = settle(join_lookup(texts.select("node", "text"), cells_of_node, ["node"]))
-    return candidates.selectExpr("inline(cells)", "node", "text")
+    candidates = settle(join_lookup(texts.select("node", "text", *carried), cells_of_node, ["node"]))
+    return candidates.selectExpr("inline(cells)", "node", "text", *carried)
 
 
 def _offered_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -189,12 +205,7 @@ def _link_cells(members: DataFrame, similarity: Similarity, block_rows: int) ->
         needed = tiles.select(*_CELL, "tile", "node", "component", "text")
         return settle(map_groups(needed, [*_CELL, "tile"], partial(_link_tile, similarity), "a long, b long"))
 
-    def blocks(which: Column) -> Column:
-        weight = F.greatest(F.lit(1 / block_rows), F.least(F.octet_length("text") / _BLOCK_BYTES, F.lit(1.0)))
-        return F.ceil(F.sum(F.when(which, weight).otherwise(0)))
-
-    large = members.groupBy(*_CELL).agg(blocks(F.lit(True)).alias("blocks")).where("blocks > 1")
-    members = join_lookup(members, large, _CELL, "left").fillna(1, "blocks").withColumn("component", F.col("node"))
+    members = _with_block_counts(members, block_rows).withColumn("component", F.col("node"))
     links, work_before = None, float("inf")
     for deal in count():
         own_block = F.array(F.pmod(F.xxhash64("node", F.lit(deal)), "blocks"))
@@ -207,7 +218,8 @@ def _link_cells(members: DataFrame, similarity: Similarity, block_rows: int) ->
 
         labelled = join_lookup(members.where("blocks > 1").drop("component"), components, ["node"], "left")
         members = settle(_divided_cells(labelled.withColumn("component", F.coalesce("component", "node"))))
-        stray_blocks = members.groupBy(*_CELL, "blocks").agg(blocks(F.col("stray")).alias("stray_blocks"))
+        for_strays = _blocks_needed(F.col("stray"), block_rows).alias("stray_blocks")
+        stray_blocks = members.groupBy(*_CELL, "blocks").agg(for_strays)
         most, work = stray_blocks.selectExpr("max(stray_blocks)", "sum(stray_blocks * blocks)").first()
         if most is None:
             return components
@@ -222,6 +234,18 @@ def _link_cells(members: DataFrame, similarity: Similarity, block_rows: int) ->
     return components if found.isEmpty() else connected_components(components.toDF("a", "b").unionByName(found))
 
 
+def _with_block_counts(members: DataFrame, block_rows: int) -> DataFrame:
+    """Each member with the number of `blocks` into which its cell must be dealt."""
+    needed = members.groupBy(*_CELL).agg(_blocks_needed(F.lit(True), block_rows).alias("blocks"))
+    return join_lookup(members, needed.where("blocks > 1"), _CELL, "left").fillna(1, "blocks")
+
+
+def _blocks_needed(which: Column, block_rows: int) -> Column:
+    """Aggregate: how many blocks the texts `which` fill, by their number or by their bytes."""
+    weight = F.greatest(F.lit(1 / block_rows), F.least(F.octet_length("text") / _BLOCK_BYTES, F.lit(1.0)))
+    return F.ceil(F.sum(F.when(which, weight).otherwise(0)))
+
+
 def _divided_cells(members: DataFrame) -> DataFrame:
     """The members of the cells that hold several components; `stray` marks those outside the largest."""
     sizes = members.groupBy(*_CELL, "component").count()
@@ -230,29 +254,64 @@ def _divided_cells(members: DataFrame) -> DataFrame:
     return divided.withColumn("stray", F.expr("component <> core")).drop("core")
 
 
+class _Comparison:
+    """The shingle sets of a tile's texts, with the two tests that a link must pass. Texts go by their row."""
+
+    def __init__(self, tile: pa.Table, similarity: Similarity):
+        self._sets = sets = count_shingles(tile["text"].combine_chunks(), similarity.width)[0]
+        self._sizes, self._percent = sets.lengths, similarity.percent
+        # Here a block is a single bit, and there are eight for each shingle of the band, so that few flips cancel.
+        words = 1 << tile["band"][0].as_py() - 3
+        sketches = np.zeros(len(sets) * words, np.uint64)
+        places = sets.rows() * words + (sets.values >> 6 & np.uint64(words - 1)).view(np.int64)
+        np.bitwise_xor.at(sketches, places, np.uint64(1) << (sets.values & np.uint64(63)))
+        self._sketches = sketches.reshape(-1, words)
+
+    def within_reach(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of `others` that the Hamming distance of the sketches does not rule out."""
+        distances = np.bitwise_count(self._sketches[others] ^ self._sketches[one]).sum(axis=1, dtype=np.int64)
+        together = self._sizes[one] + self._sizes[others]
+        return others[distances * (100 + self._percent) <= together * (100 - self._percent)]
+
+    def link(self, one: int, other: int) -> tuple[int, int] | None:
+        """The sizes of the intersection and the union, if the two texts link."""
+        common = len(np.intersect1d(self._sets[one], self._sets[other], assume_unique=True))
+        union = self._sizes[one] + self._sizes[other] - common
+        return (common, union) if 100 * common >= self._percent * union else None
+
+
 def _link_tile(similarity: Similarity, tile: pa.Table) -> Columns:
     """Links (a, b) between the tile's components, enough to connect all that its texts connect."""
     tile = tile.take(np.argsort(tile["node"].to_numpy() != tile["pivot"].to_numpy(), kind="stable"))
-    sets, _ = count_shingles(tile["text"].combine_chunks(), similarity.width)
-    sizes, components, percent = sets.lengths, tile["component"].to_numpy().copy(), similarity.percent
-
-    # Here a block is a single bit, and there are eight for each shingle of the band, so that few flips cancel.
-    words = 1 << tile["band"][0].as_py() - 3
-    sketches = np.zeros(len(sets) * words, np.uint64)
-    places = sets.rows() * words + (sets.values >> 6 & np.uint64(words - 1)).view(np.int64)
-    np.bitwise_xor.at(sketches, places, np.uint64(1) << (sets.values & np.uint64(63)))
-    sketches = sketches.reshape(-1, words)
-
+    comparison, components = _Comparison(tile, similarity), tile["component"].to_numpy().copy()
     links = {"a": [], "b": []}
-    for one in range(len(sets) - 1):
+    for one in range(len(tile) - 1):
         others = one + 1 + np.flatnonzero(components[one + 1 :] != components[one])
-        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-        for other in others[distances * (100 + percent) <= (sizes[one] + sizes[others]) * (100 - percent)]:
-            if components[other] == components[one]:
-                continue
-            common = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-            if 100 * common >= percent * (sizes[one] + sizes[other] - common):
+        for other in comparison.within_reach(one, others):
+            if components[other] != components[one] and comparison.link(one, other):
                 links["a"].append(components[one])
                 links["b"].append(components[other])
                 components[components == components[other]] = components[one]
     return links
+
+
+def _pair_tile(similarity: Similarity, tile: pa.Table) -> Columns:
+    """Every link between the tile's two blocks, or within its only one. A pair comes out alike in any tile."""
+    tile = tile.sort_by([("first_id", "ascending"), ("node", "ascending")])
+    comparison, blocks = _Comparison(tile, similarity), tile["block"].to_numpy()
+    low_block, high_block = divmod(tile["tile"][0].as_py(), 1 << 32)
+    found = []
+    for one in range(len(tile) - 1):
+        others = one + 1 + np.flatnonzero((blocks[one + 1 :] != blocks[one]) | (low_block == high_block))
+        for other in comparison.within_reach(one, others):
+            if sizes := comparison.link(one, other):
+                found.append((one, other, *sizes))
+    ones, others, common, union = np.array(found, np.int64).reshape(-1, 4).T
+    return {
+        "node": tile["node"].take(ones),
+        "other_node": tile["node"].take(others),
+        "doc_id": tile["first_id"].take(ones),
+        "other_id": tile["first_id"].take(others),
+        "n_common": common,
+        "n_union": union,
+    }
