@@ -5,6 +5,8 @@ Everything here is a DataFrame expression. The secrets themselves are never shuf
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +22,21 @@ class Kind:
 
     Matches are leftmost and do not overlap; those with a secret below `min_length` are dropped afterwards. A kind
     that is not `always` reported counts only where few owners hold the value.
+
+    Patterns are slow and most texts hold no secret, so two cheaper tests come first. Any text with a secret of this
+    kind must contain one of the plain strings `marks`, and must match the pattern `cue`, where these are given.
     """
 
     name: str
     pattern: str
     min_length: int = 1
     always: bool = False
+    marks: tuple[str, ...] = ()
+    cue: str | None = None
+
+    def may_be_in(self, text: Column) -> Column:
+        cued = text.rlike(self.cue or self.pattern)
+        return reduce(or_, map(text.contains, self.marks)) & cued if self.marks else cued
 
 
 # Assignments to telling names, cloud access key ids, and long hexadecimal values.
@@ -35,17 +46,31 @@ BASE_KINDS = (
         r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=12,
         always=True,
+        marks=(":", "="),
+        cue=r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}""",
     ),
-    Kind("access", "(AKIA[A-Z0-9]+)", min_length=18, always=True),
-    Kind("hex", "([0-9a-f]{16,})", always=True),
+    Kind("access", "(AKIA[A-Z0-9]+)", min_length=18, always=True, marks=("AKIA",)),
+    Kind("hex", "([0-9a-f]{16,})", always=True, cue="[0123456789abcdef]{16,}"),
 )
 # Published token formats, and values that merely look random. Manuals and tests are full of both.
 OWNED_KINDS = (
-    Kind("vendor", r"((?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{16,})"),
-    Kind("web_token", r"(eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,})"),
-    Kind("private_key", r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)"),
-    Kind("url_password", r"://[^\s:/@]++:([^\s/@]{6,}+)(?=@)"),
-    Kind("opaque", r"(?<![\w+])(?=[\w+]{24})(?=[\w+]*?\d)(?=[\w+]*?[a-z][\d+_]*+[A-Z])([\w+]++={0,2})"),
+    Kind(
+        "vendor",
+        r"((?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{16,})",
+        marks=("_", "glpat-", "xox", "AIza"),
+    ),
+    Kind("web_token", r"(eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,})", marks=("eyJ",)),
+    Kind(
+        "private_key",
+        r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)",
+        marks=("-----BEGIN ",),
+    ),
+    Kind("url_password", r"://[^\s:/@]++:([^\s/@]{6,}+)(?=@)", marks=("://",)),
+    Kind(
+        "opaque",
+        r"(?<![\w+])(?=[\w+]{24})(?=[\w+]*?\d)(?=[\w+]*?[a-z][\d+_]*+[A-Z])([\w+]++={0,2})",
+        cue=r"[A-Z](?<=[a-z\d+_][A-Z])",
+    ),
 )
 KINDS = BASE_KINDS + OWNED_KINDS
 
@@ -134,4 +159,4 @@ def _scan(kind: Kind) -> Column:
         )
 
     described = F.transform(F.filter(parts, lambda part: part["whole"].isNotNull()), describe)
-    return F.when(F.col("text").rlike(kind.pattern), described).otherwise(F.array())
+    return F.when(kind.may_be_in(F.col("text")), described).otherwise(F.array())
