@@ -151,3 +151,9 @@ def test_listings(spark):
     listed = explore.listed_by_id(rows)
     assert tuples(listed, "place", "sale_id") == [(1, ""), (2, "TX-1000"), (3, "TX-200"), (4, "tx-1")]
     assert bag(explore.preview(rows, 2)).total() == 2
+
+
+def test_the_latest_sales_are_counted_over_all_partitions(spark):
+    rows = sales(spark, [sale(f"TX-{n}", sold_at=at(minutes=n)) for n in range(200)]).repartition(5)
+    assert tuples(explore.most_recent(rows, 2), "sale_id", "total_sales") == [("TX-199", 200), ("TX-198", 200)]
+    assert explore.most_recent(rows, 0).collect() == explore.most_recent(rows.where("sale_id = ''")).collect() == []

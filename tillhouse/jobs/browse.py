@@ -19,7 +19,7 @@ def channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_sales(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Show the most recent unified sales and how many sales there are."""
-    return explore.most_recent(Layers(spark, data_dir).stored_sales(*SALE_COLUMNS, "_source"), count)
+    return explore.most_recent(Layers(spark, data_dir).unified().select(*SALE_COLUMNS, "_source"), count)
 
 
 def sorted_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Quick looks at a table."""
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.operators.ordering import number_rows
 
@@ -12,12 +14,16 @@ def preview(rows: DataFrame, count: int = 10) -> DataFrame:
 
 
 def most_recent(sales: DataFrame, count: int = 10) -> DataFrame:
-    """The `count` latest sales with their place, each next to the number of all sales."""
-    order = [F.desc_nulls_last("sold_at"), F.asc("sale_id")]
-    latest = sales.orderBy(*order).limit(count)
-    total = sales.select(F.count("*")).scalar()
-    # The window has no partitions, but it sees only the rows that the limit left.
-    return latest.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*", total.alias("total_sales"))
+    """The `count` latest sales with their place, each next to the number of all sales, from a single pass."""
+    # Times travel as numbers, since Python would read them in the local zone, where some hours occur twice.
+    times = {name: F.unix_micros(name) for name, kind in sales.dtypes if kind == "timestamp"}
+    counted = Observation()
+    observed = sales.withColumns(times).observe(counted, F.count("*").alias("total_sales"))
+    # Collecting puts the count in the job's last stage, where Spark adds a retried task's rows only once.
+    latest = observed.orderBy(F.desc_nulls_last("sold_at"), "sale_id").limit(count).collect()
+    listed = [{"place": place, **sale.asDict(), **counted.get} for place, sale in enumerate(latest, 1)]
+    schema = sales.selectExpr("0 AS place", "*", "0L AS total_sales").schema
+    return sales.sparkSession.createDataFrame(pa.Table.from_pylist(listed, to_arrow_schema(schema)), schema)
 
 
 def listed_by_id(sales: DataFrame) -> DataFrame:
