@@ -10,13 +10,15 @@ from tillhouse.functions import money
 from tillhouse.functions.times import first_not_before, utc_date, utc_month
 from tillhouse.operators.ordering import first_per_key
 from tillhouse.operators.unify import survivor_order
+from tillhouse.storage.scratch import materialize
 
 
-def subtotals(sales: DataFrame) -> DataFrame:
+def subtotals(sales: DataFrame, cells_per_task: int = 100_000) -> DataFrame:
     """Orders, customers, units and revenue for every subset of month, channel and category.
 
     `total_level` adds 4 if months are totalled over, 2 for channels and 1 for categories, which tells a total from
-    a group whose value is null.
+    a group whose value is null. A task counts the customers of about `cells_per_task` combinations of customer,
+    month, channel and category; the result does not depend on that number.
     """
     level_bits = {"sale_month": 4, "channel": 2, "category": 1}
     sums = (
@@ -24,23 +26,27 @@ def subtotals(sales: DataFrame) -> DataFrame:
         F.sum("units_sold").alias("units_sold"),
         money.add("revenue").alias("revenue"),
     )
-    per_customer = (
+    per_customer = materialize(
         sales.withColumns({"sale_month": utc_month("sold_at"), "order_count": F.lit(1)})
         .withColumns({"units_sold": F.col("quantity"), "revenue": money.tally("line_total")})
         .groupBy(*level_bits, "customer_id")
         .agg(*sums)
     )
-    # Spark's cube would shuffle eight copies of these rows to count distinct customers. With each customer's cells
-    # in one task, the copies are made and merged there instead.
     totalled_over = {name: F.expr(f"if(total_level & {bit} = 0, {name}, NULL)") for name, bit in level_bits.items()}
+
+    def at_every_level(cells: DataFrame) -> DataFrame:
+        return cells.withColumn("total_level", F.expr("explode(sequence(0, 7))")).withColumns(totalled_over)
+
+    # Spark's cube would shuffle eight copies of these rows to count distinct customers. With each customer's cells
+    # in one task, the copies are made and merged there instead. Spark would size those tasks without the copies.
+    tasks = max(per_customer.count() // cells_per_task + 1, sales.sparkSession.sparkContext.defaultParallelism)
+    known = per_customer.where("customer_id <> ''").select(*level_bits, "customer_id")
+    customers = at_every_level(known.repartition(tasks, "customer_id")).distinct()
     return (
-        per_customer.repartition("customer_id")
-        .withColumn("total_level", F.expr("explode(sequence(0, 7))"))
-        .withColumns(totalled_over)
-        .groupBy("total_level", *level_bits, "customer_id")
-        .agg(*sums)
+        at_every_level(per_customer.groupBy(*level_bits).agg(*sums))
+        .unionByName(customers.groupBy("total_level", *level_bits).count(), allowMissingColumns=True)
         .groupBy("total_level", *level_bits)
-        .agg(*sums, F.expr("count_if(customer_id <> '') AS customer_count"))
+        .agg(*sums, F.expr("nvl(sum(count), 0) AS customer_count"))
         .withColumn("revenue", money.value("revenue"))
         .select("total_level", *level_bits, "order_count", "customer_count", "units_sold", "revenue")
     )
