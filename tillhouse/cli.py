@@ -124,7 +124,7 @@ def _refresh(warehouse: Warehouse, arguments: Arguments) -> DataFrame | str:
     if arguments.stage == "first":
         refresh.refresh_first_stage(warehouse, _feeds(warehouse, arguments), **options)
     elif arguments.stage == "second":
-        refresh.refresh_second_stage(warehouse)
+        refresh.refresh_second_stage(warehouse, incremental=arguments.incremental)
     else:
         refresh.refresh_all(warehouse, _feeds(warehouse, arguments), clean=arguments.clean, **options)
     return table_totals(warehouse).orderBy("table_name")
@@ -336,7 +336,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--stage", choices=["first", "second"], help="only bronze and silver, or unified and gold")
     options.add_argument("--clean", action="store_true", help="discard the tables and the topic's progress first")
     options.add_argument("--strict", action="store_true", help="stop before silver if a value cannot be typed")
-    options.add_argument("--incremental", action="store_true", help="parse only the new messages")
+    options.add_argument("--incremental", action="store_true", help="take in only new messages and a changed export")
     options.add_argument("--dry-run", action="store_true", help="only check the inputs")
 
     options = command("stream", _stream, topic)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import changes, gold
-from tillhouse.operators.joins import join_lookup, rows_with_ids
 from tillhouse.plans.correction_log import corrections_in_force, log_corrections, log_rollback
 from tillhouse.plans.marts import PATCHED, revise_marts
 from tillhouse.plans.refresh import store_unified
-from tillhouse.schemas import GOLD_DAILY, SALE_HISTORY, SILVER_COLUMNS, SILVER_UNIFIED, TILL_SALES
+from tillhouse.plans.upserts import corrections_of, stored_sales
+from tillhouse.schemas import GOLD_DAILY, SALE_HISTORY, SILVER_UNIFIED, TILL_SALES
 from tillhouse.sources.csv_files import CsvFiles
 from tillhouse.sources.drops import DropFolder
 from tillhouse.storage.history import TableHistory
@@ -25,29 +25,20 @@ from tillhouse.suppression import without_erased
 
 def merge_changes(warehouse: Warehouse, change_set: DataFrame) -> DataFrame:
     """Apply a stored change set to the unified table in one commit. Returns each change's (sale_id, outcome)."""
-    before = _stored_sales(warehouse, change_set)
+    before = stored_sales(warehouse, change_set)
     written = change_set.where("NOT _removed").select(*before.columns, "_removed")
     warehouse.merge(SILVER_UNIFIED, before.withColumn("_removed", F.lit(True)).union(written))
     merged = warehouse.read_changes(SILVER_UNIFIED, warehouse.folder(SILVER_UNIFIED).last_appended())
     return changes.change_outcomes(merged.where("_removed"), change_set)
 
 
-def upsert_sales(warehouse: Warehouse, silver: DataFrame) -> None:
-    """Merge stored silver rows into the unified table, where they outrank the row there and no correction decides."""
-    arriving, corrections = silver.select(*SILVER_COLUMNS), corrections_in_force(warehouse)
-    if corrections is not None:
-        corrected = _of_sales(corrections, silver).select("sale_id").distinct()
-        arriving = join_lookup(arriving, corrected, ["sale_id"], "left_anti")
-    warehouse.merge(SILVER_UNIFIED, changes.survivor_changes(_stored_sales(warehouse, silver), arriving))
-
-
 def correct_sales(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
     """Log corrections, so that they outlast refreshes, and merge the one that now decides each of their sales."""
     warehouse.require(SILVER_UNIFIED)
     earlier = corrections_in_force(warehouse)
     rivals = log_corrections(warehouse, corrections)
     if earlier is not None:
-        rivals = rivals.unionByName(_of_sales(earlier, rivals))
+        rivals = rivals.unionByName(corrections_of(earlier, rivals))
     return merge_changes(warehouse, materialize(changes.deciding(rivals)))
 
 
@@ -97,11 +88,3 @@ def backfill_daily_mart(warehouse: Warehouse, sales: DataFrame, first_day: date,
 def load_till_file(warehouse: Warehouse, till_file: CsvFiles) -> None:
     """Append the old till's entries that have a positive price. They have no key, so loading twice doubles them."""
     warehouse.append(TILL_SALES, till_file.read(warehouse.spark).where("price > 0"))
-
-
-def _stored_sales(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
-    return rows_with_ids(warehouse.read(SILVER_UNIFIED), wanted, "sale_id")
-
-
-def _of_sales(corrections: DataFrame, wanted: DataFrame) -> DataFrame:
-    return join_lookup(corrections, wanted.select("sale_id").distinct(), ["sale_id"], "left_semi")

@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.silver import clean_cells, clean_messages
 from tillhouse.operators.validation import quarantined_records, rejections
-from tillhouse.plans.corrections import upsert_sales
 from tillhouse.plans.marts import revise_marts
 from tillhouse.plans.refresh import is_widened, rebuild_silver_batch, rebuild_silver_stream
+from tillhouse.plans.upserts import upsert_sales
 from tillhouse.schemas import BATCH_SOURCE, QUARANTINE, REPAIRED_SALES, SILVER_BATCH, SILVER_STREAM, STREAM_SOURCE
 from tillhouse.session import for_each
 from tillhouse.storage.warehouse import Warehouse

@@ -8,9 +8,10 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
-from tillhouse.plans.corrections import merge_amendments, upsert_sales
+from tillhouse.plans.corrections import merge_amendments
 from tillhouse.plans.marts import revise_marts
 from tillhouse.plans.refresh import extend_silver_stream
+from tillhouse.plans.upserts import upsert_sales
 from tillhouse.schemas import CORRECTIONS, SILVER_STREAM, SILVER_UNIFIED
 from tillhouse.sources.topics import Topic
 from tillhouse.storage.warehouse import Warehouse
