@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tillhouse.plans import corrections
 from tillhouse.plans.inventory import audit_history
 from tillhouse.plans.marts import revise_marts
 from tillhouse.plans.refresh import Feeds, refresh_all, store_unified
+from tillhouse.plans.upserts import unify_again
 from tillhouse.schemas import BRONZE_STREAM, GOLD_CHANNEL, LAYER_TABLES, SILVER_COLUMNS, SILVER_STREAM, SILVER_UNIFIED
 from tillhouse.storage.history import TableHistory
 from tillhouse.storage.scratch import materialize
@@ -69,10 +71,16 @@ def version_changes(
     silver = materialize(_arriving_sales(replay).unionByName(replay.booked(), allowMissingColumns=True))
     amendments = materialize(corrections_from_amendments(replay.recording.amendments()))
     replay.warehouse.create(SILVER_UNIFIED, silver.drop(_ARRIVAL).schema)
-    for snapshot in snapshots:
+    for snapshot in snapshots[:1]:
         arrived = silver.where(F.isnull(_ARRIVAL) | (F.col(_ARRIVAL) <= snapshot.committed_at)).drop(_ARRIVAL)
         in_effect = amendments.where(F.col("changed_at") <= snapshot.committed_at)
         store_unified(replay.warehouse, unify_corrected(arrived, in_effect), snapshot)
+    for parent, snapshot in pairwise(snapshots):
+        arrived = silver.where((F.col(_ARRIVAL) > parent.committed_at) & (F.col(_ARRIVAL) <= snapshot.committed_at))
+        in_effect = amendments.where(F.col("changed_at") <= snapshot.committed_at)
+        is_new = F.col("changed_at") > parent.committed_at
+        with replay.warehouse.one_snapshot([SILVER_UNIFIED], snapshot):
+            unify_again(replay.warehouse, arrived.drop(_ARRIVAL), in_effect.where(is_new), in_effect.where(~is_new))
 
     if from_id is None:
         from_id = TableHistory(replay.warehouse, SILVER_UNIFIED).snapshot_at(APRIL)

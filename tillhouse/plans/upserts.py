@@ -6,6 +6,7 @@ from tillhouse.operators import changes
 from tillhouse.operators.joins import join_lookup, rows_with_ids
 from tillhouse.plans.correction_log import corrections_in_force
 from tillhouse.schemas import SILVER_COLUMNS, SILVER_UNIFIED
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -18,6 +19,19 @@ def upsert_sales(warehouse: Warehouse, silver: DataFrame) -> None:
     warehouse.merge(SILVER_UNIFIED, changes.survivor_changes(stored_sales(warehouse, silver), arriving))
 
 
+def unify_again(warehouse: Warehouse, silver: DataFrame, corrections: DataFrame, earlier: DataFrame) -> None:
+    """Decide anew, in one merge, the sales that new `silver` rows or new `corrections` name.
+
+    `earlier` are the corrections that the table already shows. Where none decides, the stored row stands for all
+    earlier reports of its sale, since it has beaten them.
+    """
+    named = silver.select("sale_id").union(corrections.select("sale_id"))
+    before = materialize(stored_sales(warehouse, named))
+    deciding = changes.deciding(earlier.unionByName(corrections)).join(named.distinct(), "sale_id", "left_semi")
+    after = changes.unify_corrected(before.unionByName(silver), deciding).selectExpr("*", "false AS _removed")
+    warehouse.merge(SILVER_UNIFIED, after.union(before.selectExpr("*", "true AS _removed")))
+
+
 def stored_sales(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
     return rows_with_ids(warehouse.read(SILVER_UNIFIED), wanted, "sale_id")
 
