@@ -23,6 +23,9 @@ _FEW_BUYERS = 20
 _HELD_BACK_SHARE = 0.1
 _CLUSTER_WEIGHTS = [tenths / 10 for tenths in range(10)]
 _RANKS_PER_TASK = 10_000
+_PURCHASES_PER_BLOCK = 1_000_000
+# Up to this many, a customer's products are handled as one list.
+_FEW_PRODUCTS = 200
 
 
 def recommend(sales: DataFrame, count: int = 10, clusters: int = 16, seed: int = 0) -> DataFrame:
@@ -35,10 +38,31 @@ def recommend(sales: DataFrame, count: int = 10, clusters: int = 16, seed: int =
     rankings = _rank_products(customers.join(purchases), clusters + 1)
 
     # Whatever a customer bought, `count` more ranks than they have products are sure to hold enough new ones.
-    # The guest account's many ranks are dealt out to several tasks.
+    large = Lookup(customers.table.where(f"products > {_FEW_PRODUCTS}"), ["customer_id"])
+    usual = _from_short_lists(customers.table, large.join(purchases, "left_anti"), rankings, count)
+    if not large.row_count:
+        return usual
+    return usual.union(_from_whole_rankings(large.table, large.join(purchases, "left_semi"), rankings, count))
+
+
+def _from_short_lists(customers: DataFrame, purchases: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """Offers for customers with few products. They need only the top of a ranking, so no candidate is shuffled."""
+    top = rankings.where(f"rank <= {_FEW_PRODUCTS + count}")
+    lists = top.groupBy("cluster").agg(F.expr("sort_array(collect_list(struct(rank, product))).product AS best"))
+    owners = purchases.groupBy("customer_id").agg(F.collect_list("product").alias("owned"))
+    unbought = f"slice(array_except(slice(best, 1, size(owned) + {count}), owned), 1, {count})"
+    return (
+        join_lookup(owners.join(customers, "customer_id"), lists, ["cluster"])
+        .selectExpr("customer_id", f"posexplode({unbought}) AS (position, product)")
+        .selectExpr("customer_id", "position + 1 AS place", "product")
+    )
+
+
+def _from_whole_rankings(customers: DataFrame, purchases: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """Offers for customers with any number of products. The guest account's many ranks go to several tasks."""
     last_rank = f"products + {count}"
     ranks = (
-        customers.table.selectExpr("*", f"explode(sequence(1, {last_rank}, {_RANKS_PER_TASK})) AS start")
+        customers.selectExpr("*", f"explode(sequence(1, {last_rank}, {_RANKS_PER_TASK})) AS start")
         .repartition("customer_id", "start")
         .selectExpr("*", f"explode(sequence(start, least(start + {_RANKS_PER_TASK - 1}, {last_rank}))) AS rank")
         .select("customer_id", "cluster", "rank")
@@ -69,18 +93,28 @@ def _taste_clusters(purchases: DataFrame, clusters: int, seed: int) -> DataFrame
     their buyers, which soon pulls together those who buy alike. Products that hardly anyone or nearly everyone
     buys weigh little.
     """
-    customer_means = [F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in _AXES]
-    product_means = [F.expr(f"avg({axis}) AS {axis}") for axis in _AXES]
+    sizes = materialize(purchases.groupBy("customer_id").count())
+    buyer_count, purchase_count = sizes.selectExpr("count(*)", "nvl(sum(count), 0)").first()
+    blocks = max(purchase_count // _PURCHASES_PER_BLOCK + 1, purchases.sparkSession.sparkContext.defaultParallelism)
+    # A customer's purchases lie in one block, unless there are so many that they must be spread over all.
+    marked = join_lookup(purchases, sizes.where(f"count > {_PURCHASES_PER_BLOCK // 100}"), ["customer_id"], "left")
+    block = F.expr(f"pmod(hash(customer_id, if(count IS NULL, NULL, product)), {blocks}) AS block")
+    dealt = marked.select("customer_id", "product", block).where("customer_id IS NOT NULL AND product IS NOT NULL")
+    dealt = dealt.where("block IS NOT NULL").repartitionById(blocks, "block")
+
+    def at_purchases(points: DataFrame, key: str, weight: str) -> DataFrame:
+        """The purchases stay in their blocks, and a point travels once to each block that needs it."""
+        copies = points.selectExpr(key, *_AXES, f"{weight} AS weight", "explode(blocks) AS block")
+        return dealt.join(copies.repartitionById(blocks, "block").hint("shuffle_hash"), ["block", key])
+
     random_points = (f"xxhash64(product, '{axis}', {seed}) / 1e19 AS {axis}" for axis in _AXES)
-    placed = purchases.selectExpr("customer_id", "1 AS weight", *random_points)
+    placed = dealt.selectExpr("block", "customer_id", "1 AS weight", *random_points)
     for _ in range(_SMOOTHING_PASSES):
-        buyers = Lookup(placed.groupBy("customer_id").agg(*customer_means), ["customer_id"])
-        weight = F.expr(f"count(*) / (count(*) + {_FEW_BUYERS}) * log1p({buyers.row_count} / count(*)) AS weight")
-        products = buyers.join(purchases).groupBy("product").agg(weight, *product_means)
-        placed = join_lookup(purchases, products, ["product"])
+        products = _means(at_purchases(_means(placed, "customer_id"), "customer_id", "1"), "product")
+        placed = at_purchases(products, "product", f"total / (total + {_FEW_BUYERS}) * log1p({buyer_count} / total)")
 
     # Taste is the direction away from the average customer; the distance mostly reflects how little one bought.
-    customers = materialize(placed.groupBy("customer_id").agg(*customer_means))
+    customers = materialize(_means(placed, "customer_id").select("customer_id", *_AXES))
     centre = customers.selectExpr(*(f"coalesce(avg({axis}), 0)" for axis in _AXES)).first()
     offsets = [f"({axis} - double({mean!r}))" for axis, mean in zip(_AXES, centre, strict=True)]
     measured = customers.selectExpr("*", f"sqrt({' + '.join(f'{x} * {x}' for x in offsets)}) + 1e-12 AS distance")
@@ -89,6 +123,14 @@ def _taste_clusters(purchases: DataFrame, clusters: int, seed: int) -> DataFrame
     return clustered.select("customer_id", "cluster")
 
 
+def _means(placed: DataFrame, key: str) -> DataFrame:
+    """Each key's weighted mean point, its `total` weight, and the `blocks` that hold its purchases."""
+    weighted = (F.expr(f"sum(weight * {axis}) AS {axis}") for axis in _AXES)
+    means = (F.expr(f"sum({axis}) / sum(weight) AS {axis}") for axis in _AXES)
+    per_block = placed.groupBy("block", key).agg(F.sum("weight").alias("weight"), *weighted)
+    return per_block.groupBy(key).agg(F.sum("weight").alias("total"), F.collect_list("block").alias("blocks"), *means)
+
+
 def _rank_products(purchases: DataFrame, clusters: int) -> DataFrame:
     """(cluster, rank, product): for each cluster all products, from the likeliest purchase there to the least."""
     per_cluster = ", ".join(
