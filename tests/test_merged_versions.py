@@ -1,6 +1,6 @@
 """Versions of the unified table that are stored as changes, and what it takes to read them."""
 
-from tests.support import amendment, amendments, at, bag, sale, sales, values
+from tests.support import amendment, amendments, at, bag, physical_plan, sale, sales, values
 from tillhouse.operators.changes import corrections_from_amendments, unify_corrected
 from tillhouse.plans import upserts
 from tillhouse.plans.refresh import store_unified
@@ -24,3 +24,11 @@ def test_a_new_version_holds_only_the_sales_that_were_named(spark, warehouse):
     rebuilt = unify_corrected(old.union(new), earlier.union(later))
     assert bag(warehouse.read(SILVER_UNIFIED), *SALE_COLUMNS) == bag(rebuilt, *SALE_COLUMNS)
     assert "idle" not in values(warehouse.read_changes(SILVER_UNIFIED, 0), "sale_id")
+
+
+def test_looking_sales_up_does_not_sort_the_table(spark, warehouse, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store_unified(warehouse, sales(spark, [sale(key) for key in "abc"]))
+    found = upserts.stored_sales(warehouse, sales(spark, [sale(key) for key in "aacd"]))
+    assert "Sort" not in physical_plan(found)
+    assert sorted(values(found, "sale_id")) == ["a", "c"]
