@@ -5,7 +5,9 @@ from tillhouse.operators.changes import corrections_from_amendments, unify_corre
 from tillhouse.plans import upserts
 from tillhouse.plans.refresh import store_unified
 from tillhouse.schemas import SALE_COLUMNS, SILVER_UNIFIED
+from tillhouse.storage.history import TableHistory
 from tillhouse.storage.scratch import materialize
+from tillhouse.storage.warehouse import Snapshot, Warehouse
 
 
 def test_a_new_version_holds_only_the_sales_that_were_named(spark, warehouse):
@@ -32,3 +34,17 @@ def test_looking_sales_up_does_not_sort_the_table(spark, warehouse, configure):
     found = upserts.stored_sales(warehouse, sales(spark, [sale(key) for key in "aacd"]))
     assert "Sort" not in physical_plan(found)
     assert sorted(values(found, "sale_id")) == ["a", "c"]
+
+
+def test_an_earlier_merge_is_read_without_a_shuffle_and_outlasts_later_commits(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse = Warehouse.temporary(spark, keep_history=True)
+    store_unified(warehouse, sales(spark, [sale("a"), sale("b")]))
+    for quantity in (5, 6):
+        with warehouse.one_snapshot([SILVER_UNIFIED], Snapshot(quantity)):
+            changed = sales(spark, [sale("a", quantity=quantity)])
+            warehouse.merge(SILVER_UNIFIED, changed.selectExpr("*", "false AS _removed"))
+    earlier = TableHistory(warehouse, SILVER_UNIFIED).read(5)
+    assert "Exchange" not in physical_plan(earlier)
+    store_unified(warehouse, sales(spark, [sale("c")]))
+    assert bag(earlier, "sale_id", "quantity") == {("a", 5): 1, ("b", 2): 1}
