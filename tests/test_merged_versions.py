@@ -48,3 +48,12 @@ def test_an_earlier_merge_is_read_without_a_shuffle_and_outlasts_later_commits(s
     assert "Exchange" not in physical_plan(earlier)
     store_unified(warehouse, sales(spark, [sale("c")]))
     assert bag(earlier, "sale_id", "quantity") == {("a", 5): 1, ("b", 2): 1}
+
+
+def test_changes_are_told_by_their_own_folder_without_a_pattern(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "changes"), "under_changes")
+    store_unified(warehouse, sales(spark, [sale("a"), sale("b")]))
+    warehouse.merge(SILVER_UNIFIED, sales(spark, [sale("a")]).selectExpr("*", "true AS _removed"))
+    assert "RLIKE" not in physical_plan(warehouse.read(SILVER_UNIFIED))
+    assert values(warehouse.read(SILVER_UNIFIED), "sale_id") == ["b"]
+    assert values(warehouse.read_changes(SILVER_UNIFIED, 0), "sale_id") == ["a"]
