@@ -94,8 +94,16 @@ def corrections_from_amendments(amendments: DataFrame) -> DataFrame:
     )
 
 
-def changes_filling_categories(sales: DataFrame) -> DataFrame:
-    """The sales without a category, each with the one that most sales of its product have."""
+def lacking_category(sales: DataFrame) -> DataFrame:
+    """The sales that name a product but no category."""
+    return sales.where("product <> '' AND (category IS NULL OR category = '')")
+
+
+def changes_filling_categories(sales: DataFrame, lacking: DataFrame | None = None) -> DataFrame:
+    """The sales without a category, each with the one that most sales of its product have.
+
+    `lacking` may give a stored copy of `lacking_category(sales)`, which spares finding them again.
+    """
     usual = (
         sales.where("product <> '' AND category <> ''")
         .groupBy("product", "category")
@@ -103,8 +111,8 @@ def changes_filling_categories(sales: DataFrame) -> DataFrame:
         .groupBy("product")
         .agg(F.expr("min(struct(-count, category)).category AS category"))
     )
-    lacking = sales.where("product <> '' AND (category IS NULL OR category = '')").drop("category")
-    return join_lookup(lacking, usual, ["product"]).selectExpr(*SILVER_COLUMNS, "false AS _removed")
+    lacking = lacking_category(sales) if lacking is None else lacking
+    return join_lookup(lacking.drop("category"), usual, ["product"]).selectExpr(*SILVER_COLUMNS, "false AS _removed")
 
 
 def sale_states(sales: DataFrame, amendments: DataFrame) -> DataFrame:

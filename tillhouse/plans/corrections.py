@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import changes, gold
+from tillhouse.operators.joins import rows_with_ids
 from tillhouse.plans.correction_log import corrections_in_force, log_corrections, log_rollback
 from tillhouse.plans.marts import PATCHED, revise_marts
 from tillhouse.plans.refresh import store_unified
@@ -23,9 +24,12 @@ from tillhouse.storage.warehouse import Snapshot, Warehouse
 from tillhouse.suppression import without_erased
 
 
-def merge_changes(warehouse: Warehouse, change_set: DataFrame) -> DataFrame:
-    """Apply a stored change set to the unified table in one commit. Returns each change's (sale_id, outcome)."""
-    before = stored_sales(warehouse, change_set)
+def merge_changes(warehouse: Warehouse, change_set: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Apply a stored change set to the unified table in one commit. Returns each change's (sale_id, outcome).
+
+    `among` may give rows of the table that include all that change. Then only those are searched.
+    """
+    before = stored_sales(warehouse, change_set) if among is None else rows_with_ids(among, change_set, "sale_id")
     written = change_set.where("NOT _removed").select(*before.columns, "_removed")
     warehouse.merge(SILVER_UNIFIED, before.withColumn("_removed", F.lit(True)).union(written))
     merged = warehouse.read_changes(SILVER_UNIFIED, warehouse.folder(SILVER_UNIFIED).last_appended())
@@ -66,7 +70,10 @@ def roll_back(warehouse: Warehouse, snapshot_id: int) -> None:
 
 def fill_categories(warehouse: Warehouse) -> DataFrame:
     """Give sales without a category their product's usual one. Being a guess, it lasts until the next refresh."""
-    return merge_changes(warehouse, materialize(changes.changes_filling_categories(warehouse.read(SILVER_UNIFIED))))
+    sales = warehouse.read(SILVER_UNIFIED)
+    # These sales lie all over the table, so every search for them would read all of it.
+    lacking = materialize(changes.lacking_category(sales))
+    return merge_changes(warehouse, materialize(changes.changes_filling_categories(sales, lacking)), among=lacking)
 
 
 def rebuild_sale_history(warehouse: Warehouse, original_sales: DataFrame, amendments: DataFrame) -> None:
