Stop scanning shared files again in sql_history_audit

Symptom: sql_history_audit read each stored file again for every version that shows it, and each refresh read the unified table's earlier merges twice to look sales up.
Evidence: At sf0.01 its plans held 270 scans and 172 exchanges, and the run was stopped in the final query at 1,533 MB of Spark driver memory, so larger inputs were not measured.
Fix: Versions that share files now share their scan, and each row is paired with the commits that show it. A lookup scans the merged table once, and listing commits no longer joins the log to itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2116 -> 2048 s, shuffle 2.91 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 10.47 -> 8.43 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 8191 -> 6068 s, shuffle 17.41 -> 17.41 GB, spill 0.00 -> 0.00 GB, read 56.04 -> 47.22 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2266 -> 1936 s, shuffle 2.90 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 10.48 -> 8.44 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -53,11 +53,11 @@ def audit_history(warehouse: Warehouse, names: Sequence[str] = LAYER_TABLES) ->
     for name in filter(warehouse.exists, names):
         snapshots, versions = TableHistory(warehouse, name).register_views()
         queries.append(f"""
-            SELECT '{name}', version_no, snapshot_id, committed_at, nvl(row_count, 0), revenue
+            SELECT /*+ BROADCAST(totals) */ '{name}', version_no, snapshot_id, committed_at, nvl(row_count, 0), revenue
             FROM {snapshots} LEFT JOIN (
                 SELECT snapshot_id, count(*) AS row_count, {money.total_sql(_revenue_column(name))} AS revenue
                 FROM {versions} GROUP BY snapshot_id
-            ) USING (snapshot_id)
+            ) totals USING (snapshot_id)
         """)
     return warehouse.spark.sql(" UNION ALL ".join(queries))
 

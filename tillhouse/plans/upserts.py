@@ -33,7 +33,7 @@ def unify_again(warehouse: Warehouse, silver: DataFrame, corrections: DataFrame,
 
 
 def stored_sales(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
-    return rows_with_ids(warehouse.read(SILVER_UNIFIED), wanted, "sale_id")
+    return warehouse.look_up(SILVER_UNIFIED, lambda stored: rows_with_ids(stored, wanted, "sale_id"))
 
 
 def corrections_of(corrections: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ class Layout:
 
     def overlay_sql(self, base: str, changes: str, without: Sequence[str] = ()) -> str:
         """The current rows. Per key the latest load wins, and within a load a new row wins over a removal."""
-        same_key = " AND ".join(f"b.{key} {'=' if key == self.bucket_by else '<=>'} c.{key}" for key in self.keys)
+        same_key = self._same_key_sql()
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _load DESC, _removed)"
         unwanted = ", ".join(["_removed", "_load", *without])
         return f"""
@@ -72,6 +72,25 @@ class Layout:
             WHERE _age = 1 AND NOT _removed
         """
 
+    def versions_sql(self, base: str, changes: str, commits: str) -> str:
+        """`overlay_sql` for all `commits` at once: each of them beside the rows that its last load `_as_of` left."""
+        return f"""
+            SELECT /*+ SHUFFLE_HASH(c) */ * EXCEPT (_as_of, _removed, _load)
+            FROM {commits} CROSS JOIN {base} b
+            LEFT ANTI JOIN {changes} c ON {self._same_key_sql()} AND c._load <= _as_of
+            UNION ALL
+            SELECT * EXCEPT (_as_of, _removed, _load, _until)
+            FROM {commits} CROSS JOIN (SELECT *, {self.next_change_sql()} AS _until FROM {changes})
+            WHERE NOT _removed AND _load <= _as_of AND (_until IS NULL OR _as_of < _until)
+        """
+
+    def next_change_sql(self) -> str:
+        """The load that overrules a stored row, or null if none does. Rows that are no changes have no `_load`."""
+        return f"lead(_load) IGNORE NULLS OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _load, _removed DESC)"
+
+    def _same_key_sql(self) -> str:
+        return " AND ".join(f"b.{key} {'=' if key == self.bucket_by else '<=>'} c.{key}" for key in self.keys)
+
 
 @dataclass(frozen=True)
 class TableFolder:

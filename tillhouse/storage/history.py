@@ -1,9 +1,11 @@
 """Listing and reading the earlier versions of a table in a warehouse that keeps history."""
 
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import partial, reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import InputError
@@ -30,13 +32,13 @@ class TableHistory:
         self._folder = warehouse.folder(name)
         log = self._folder.history()
         self._logged = warehouse.spark.read.schema(_LOG_SCHEMA).json([log] if warehouse.files.exists(log) else [])
-        self._log = self._unexpired()
+        self._is_kept = self._unexpired()
 
     def commits(self) -> DataFrame:
         """One row per commit, in order, with its parent and the number of rows that it wrote."""
-        parents = self._logged.selectExpr("version_no + 1 AS version_no", "snapshot_id AS parent_snapshot_id")
         return (
-            self._log.join(parents, "version_no", "left")
+            self._logged.withColumn("parent_snapshot_id", F.lag("snapshot_id").over(Window.orderBy("version_no")))
+            .where(self._is_kept)
             .select("version_no", "snapshot_id", "parent_snapshot_id", "committed_at", "operation", "added_rows")
             .orderBy("version_no")
         )
@@ -59,7 +61,10 @@ class TableHistory:
         return without_erased(self._warehouse, self._rows_at(self.commit(snapshot_id)))
 
     def read_all(self) -> DataFrame:
-        """The rows of every readable version, under its `snapshot_id`. A filter on that reads only its files."""
+        """The rows of every readable version, under its `snapshot_id`. Versions that share files share their scan.
+
+        A filter on `snapshot_id` reads only that version's files, and any changes merged before the next replacement.
+        """
         return without_erased(self._warehouse, self._every_version())
 
     def register_views(self) -> tuple[str, str]:
@@ -77,7 +82,7 @@ class TableHistory:
         (current_then,) = self._log.where(F.col("committed_at") <= limit).agg(F.max("version_no")).first()
         if current_then:
             self._folder.mark_expired_before(current_then)
-            self._log = self._unexpired()
+            self._is_kept = self._unexpired()
             self._warehouse.purge(self._name, but={path for (path,) in self._log.select("folder").distinct().collect()})
 
     def row_counts(self) -> DataFrame:
@@ -102,14 +107,37 @@ class TableHistory:
             .orderBy("version_no")
         )
 
-    def _unexpired(self) -> DataFrame:
-        return self._logged.where(F.col("version_no") >= self._folder.first_kept_commit())
+    @property
+    def _log(self) -> DataFrame:
+        return self._logged.where(self._is_kept)
 
-    def _rows_at(self, commit: Row) -> DataFrame:
-        return self._warehouse.read_loads(self._name, last=commit.load_id, version=commit.folder)
+    def _unexpired(self) -> Column:
+        return F.col("version_no") >= self._folder.first_kept_commit()
+
+    def _rows_at(self, commit: Row, first_load: int = 0) -> DataFrame:
+        return self._warehouse.read_loads(self._name, first_load, commit.load_id, commit.folder)
 
     def _every_version(self) -> DataFrame:
         readable = self._log.where(F.col("folder").isin(self._folder.versions())).drop("committed_at").collect()
-        versions = (self._rows_at(one).selectExpr(f"{one.snapshot_id}L AS snapshot_id", "*") for one in readable)
+        by_folder = groupby(sorted(readable, key=lambda commit: commit.version_no), lambda commit: commit.folder)
+        versions = (rows for folder, commits in by_folder for rows in self._versions_in(folder, list(commits)))
         none = self._warehouse.read(self._name).selectExpr("bigint(NULL) AS snapshot_id", "*").limit(0)
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), versions, none)
+
+    def _versions_in(self, folder: str, commits: Sequence[Row]) -> Iterator[DataFrame]:
+        """A folder's rows, in parts, each row under the `snapshot_id` of every one of `commits` that shows it."""
+        if len(commits) == 1:
+            yield self._rows_at(commits[0]).selectExpr(f"{commits[0].snapshot_id}L AS snapshot_id", "*")
+        elif self._folder.has_changes(folder):
+            yield self._warehouse.read_merges(self._name, folder, self._listed(commits))
+        else:
+            first_unread = 0
+            for place, commit in enumerate(commits):
+                if commit.load_id >= first_unread:
+                    yield self._listed(commits[place:]).drop("_as_of").crossJoin(self._rows_at(commit, first_unread))
+                    first_unread = commit.load_id + 1
+
+    def _listed(self, commits: Sequence[Row]) -> DataFrame:
+        """Each `snapshot_id` with its last load. Spark filters literals as it plans, and drops the scans left idle."""
+        listed = ", ".join(f"({commit.snapshot_id}L, {commit.load_id}L)" for commit in commits)
+        return F.broadcast(self._warehouse.spark.sql(f"VALUES {listed} AS commits(snapshot_id, _as_of)"))

@@ -7,7 +7,7 @@ write goes to a new folder, which the table takes on once it is complete. Each t
 import math
 import secrets
 import time
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
@@ -102,6 +102,21 @@ class Warehouse:
             rows = _overlaid(rows, layout, version not in self._own_versions or folder.has_changes(version))
         return rows.drop(*layout.hidden) if layout.hidden and not with_hidden else rows
 
+    def look_up(self, name: str, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows, hidden columns included, that `pick` selects by their keys.
+
+        `read` scans merged changes twice. This scans every file once, but sorts the rows that are picked, so it suits
+        only a part of a table.
+        """
+        self.require(name)
+        folder = self.folder(name)
+        version = folder.current()
+        if not version or not folder.has_changes(version):
+            return pick(self.read(name, with_hidden=True))
+        layout = folder.layout(version)
+        picked = pick(self.namespace.read_files(name, layout)).withColumn("_until", F.expr(layout.next_change_sql()))
+        return picked.where("_until IS NULL AND (_load IS NULL OR NOT _removed)").drop("_removed", "_load", "_until")
+
     def read_loads(self, name: str, first: int = 0, last: float = math.inf, version: str | None = None) -> DataFrame:
         """The rows that the loads from `first` through `last` leave, in the current or another stored `version`.
 
@@ -109,15 +124,15 @@ class Warehouse:
         """
         folder = self.folder(name)
         version = version or folder.current()
-        layout = folder.layout(version)
-        if layout.keys and layout.bucket_by and not first and version in self._own_versions & {folder.current()}:
-            # Only through the catalog does Spark know of the buckets, and lay the changes over them without a shuffle.
-            rows = self.namespace.read_files(name, layout)
-            rows = rows.where(f"_load IS NULL OR _load <= {min(last, folder.last_load())}")
-        else:
-            rows = self._read_files(name, version, first, last)
+        layout, rows = folder.layout(version), self._stored_rows(name, version, first, last)
         return _overlaid(rows, layout, folder.has_changes(version)).drop(*layout.hidden) if layout.keys else rows
 
+    def read_merges(self, name: str, version: str, commits: DataFrame) -> DataFrame:
+        """A stored `version` of a table with keys as each of `commits` left it; `_as_of` is a commit's last load."""
+        layout, rows = self.folder(name).layout(version), self._stored_rows(name, version, 0, math.inf)
+        parts = {"base": rows.where(f"NOT {IS_CHANGE}"), "changes": rows.where(IS_CHANGE), "commits": commits}
+        return self.spark.sql(layout.versions_sql("{base}", "{changes}", "{commits}"), **parts).drop(*layout.hidden)
+
     def read_changes(self, name: str, first: int) -> DataFrame:
         """The changes that were merged from load `first` on, as they were given."""
         return self._read_files(name, self.folder(name).current(), first, math.inf).where(IS_CHANGE).drop("_load")
@@ -265,6 +280,15 @@ class Warehouse:
         buckets = bucket_count(self.spark) if arrangement.get("bucket_by") else None
         return Layout.of(schema, buckets=buckets, **arrangement)
 
+    def _stored_rows(self, name: str, version: str, first: int, last: float) -> DataFrame:
+        folder = self.folder(name)
+        layout = folder.layout(version)
+        if layout.keys and layout.bucket_by and not first and version in self._own_versions & {folder.current()}:
+            # Only through the catalog does Spark know of the buckets, and lay the changes over them without a shuffle.
+            rows = self.namespace.read_files(name, layout)
+            return rows.where(f"_load IS NULL OR _load <= {min(last, folder.last_load())}")
+        return self._read_files(name, version, first, last)
+
     def _read_files(self, name: str, version: str, first: int, last: float) -> DataFrame:
         folder = self.folder(name)
         loads = [path for load_id, path in folder.loads(version).items() if first <= load_id <= last]
