Go on from the erased tables in warehouse_full_cycle

Symptom: The last refresh of warehouse_full_cycle loaded the unchanged export again, parsed every old message again, and rebuilt the unified table and marts that the erasure had just built.
Evidence: At sf0.1 the job read 3,847,315 rows and shuffled 54 MB. Its last refresh parsed 134,530 messages, of which 24,400 were new, and shuffled all sales a third time.
Fix: An erasure now keeps the record of what each table was built from, and the job refreshes incrementally, so only new messages are parsed and merged. Corrections overrule them within their own shuffle, without a broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2458 -> 1898 s, shuffle 5.37 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 12.04 -> 10.15 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9998 -> 7596 s, shuffle 33.57 -> 25.45 GB, spill 4.68 -> 4.92 GB, read 75.39 -> 63.65 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 2264 -> 2002 s, shuffle 5.16 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 11.89 -> 10.04 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -21,15 +21,17 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> list[str]:
     erased = requests.selectExpr("trim(customer_id) AS customer_id").where("customer_id <> ''")
     if warehouse.exists(ERASED_CUSTOMERS):
         erased = erased.union(warehouse.read(ERASED_CUSTOMERS))
-    warehouse.replace(ERASED_CUSTOMERS, erased.distinct())
 
     def delete_from(name: str) -> None:
         rows = warehouse.read(name, with_hidden=True)
         if names_customers(rows):
             warehouse.rewrite(name, without_erased(warehouse, rows))
 
-    for_each(warehouse.spark, set(warehouse.stored_names()) - {SILVER_UNIFIED, ERASED_CUSTOMERS}, delete_from)
-    refresh.refresh_second_stage(warehouse)
+    with refresh.keeping_export_loaded(warehouse):
+        warehouse.replace(ERASED_CUSTOMERS, erased.distinct())
+        for_each(warehouse.spark, set(warehouse.stored_names()) - {SILVER_UNIFIED, ERASED_CUSTOMERS}, delete_from)
+    # Silver has been rewritten, so this rebuilds. It also notes from what, so the next refresh can go on from here.
+    refresh.refresh_second_stage(warehouse, incremental=True)
 
     for name in warehouse.stored_names():
         warehouse.purge(name)

@@ -4,7 +4,8 @@ Every table but the message log is recomputed from committed tables, and the log
 refresh can be repeated, or restarted after a failure at any point, without cleaning up first.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -162,6 +163,20 @@ def update_silver_batch(warehouse: Warehouse) -> None:
     _rebuild_if_stale(warehouse, SILVER_BATCH, origin, lambda: rebuild_silver_batch(warehouse))
 
 
+@contextmanager
+def keeping_export_loaded(warehouse: Warehouse) -> Iterator[None]:
+    """Let the block erase customers without making the next incremental refresh load an unchanged export again.
+
+    Deleting their rows from a batch table that was up to date leaves just what a new load would.
+    """
+    sources = {BRONZE_BATCH: ERASED_CUSTOMERS, SILVER_BATCH: BRONZE_BATCH}
+    origins = {name: warehouse.folder(name).origin() or {} for name in sources}
+    fresh = [name for name, source in sources.items() if origins[name].get(source) == warehouse.folder(source).state()]
+    yield
+    for name in fresh:
+        warehouse.folder(name).note_origin(origins[name] | _states(warehouse, sources[name]))
+
+
 def rebuild_silver_stream(warehouse: Warehouse, widen: bool = False) -> None:
     """Parse the whole message log. `widen` adds the members that producers introduced later, for good."""
     warehouse.require(BRONZE_STREAM)
@@ -205,7 +220,8 @@ def extend_unified(warehouse: Warehouse) -> bool:
         return True
     extends = noted is not None and noted["inputs"] == inputs
     if extends:
-        upsert_sales(warehouse, warehouse.read_loads(SILVER_STREAM, noted["last_load"] + 1, last_load, version))
+        new_sales = warehouse.read_loads(SILVER_STREAM, noted["last_load"] + 1, last_load, version)
+        upsert_sales(warehouse, new_sales, bulk=True)
     else:
         rebuild_unified(warehouse)
     unified.note_origin(origin)

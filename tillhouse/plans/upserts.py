@@ -10,10 +10,17 @@ from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
-def upsert_sales(warehouse: Warehouse, silver: DataFrame) -> None:
-    """Merge stored silver rows into the unified table, where they outrank the row there and no correction decides."""
+def upsert_sales(warehouse: Warehouse, silver: DataFrame, *, bulk: bool = False) -> None:
+    """Merge stored silver rows into the unified table, where they outrank the row there and no correction decides.
+
+    A stream's small batch looks its corrections up. With `bulk`, the keys of all corrections join the rows' own
+    shuffle instead, so that nothing is broadcast however many rows there are.
+    """
     arriving, corrections = silver.select(*SILVER_COLUMNS), corrections_in_force(warehouse)
-    if corrections is not None:
+    if corrections is not None and bulk:
+        overruling = corrections.selectExpr("sale_id", "changed_at", "change_id", "file_name", "true AS _removed")
+        arriving = changes.unify_corrected(arriving, overruling)
+    elif corrections is not None:
         corrected = corrections_of(corrections, silver).select("sale_id").distinct()
         arriving = join_lookup(arriving, corrected, ["sale_id"], "left_anti")
     warehouse.merge(SILVER_UNIFIED, changes.survivor_changes(stored_sales(warehouse, silver), arriving))
