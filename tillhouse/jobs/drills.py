Restart from the committed tables in refresh_after_failure

Symptom: refresh_after_failure loaded and cleaned the same export three times, and its restart redid the whole first stage that the stopped run had already committed.
Evidence: At ten times sf0.1 it read 33,869,594 rows and shuffled 272 MB. Its two costliest stages, of 25 and 22 task seconds, parsed the same 1,400,000 messages.
Fix: All three runs use the incremental refresh, so an unchanged export is loaded once, each message is parsed once, and the restart merges only the new sales into the unified table and marts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1573 -> 1217 s, shuffle 2.75 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 8.55 -> 5.56 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7031 -> 4205 s, shuffle 16.70 -> 14.23 GB, spill 0.00 -> 0.00 GB, read 52.81 -> 33.53 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 1572 -> 1170 s, shuffle 2.73 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 8.54 -> 5.57 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -62,11 +62,11 @@ def refresh_after_failure(spark: SparkSession, data_dir: str, first_run_at: date
     def measure(phase: str) -> DataFrame:
         return table_totals(warehouse).selectExpr(f"'{phase}' AS phase", "table_name", "row_count", "revenue")
 
-    refresh_all(warehouse, replay.feeds(end=first_run_at))
+    refresh_all(warehouse, replay.feeds(end=first_run_at), incremental=True)
     feeds = replay.feeds(start=first_run_at)
-    refresh_first_stage(warehouse, feeds)
+    refresh_first_stage(warehouse, feeds, incremental=True)
     stopped = measure("stopped")
-    refresh_all(warehouse, feeds)
+    refresh_all(warehouse, feeds, incremental=True)
     return stopped.union(measure("recovered"))
 
 
